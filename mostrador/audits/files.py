@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.entities import AUDIT_TIME, ENTITIES, Entity
+from mostrador.functions.json_arrays import with_json_objects
 from mostrador.operators.frames import union_all
 from mostrador.operators.joins import lookup
 from mostrador.operators.quality import is_valid
 from mostrador.plans.model import Source, open_model
 from mostrador.sources.archive import read_archive
-from mostrador.sources.landing import STRICT_JSON
 from mostrador.sources.raw import LINEAGE
 
 LINE_END = r"\r\n?|\n"
@@ -37,25 +37,14 @@ def _check_csv(files: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _check_json(files: DataFrame) -> DataFrame:
-    # Spark's parser ignores what follows the first value. An end mark that no file can contain, its own
-    # digest, is only reached in second place if the file is exactly one array.
-    digest = F.sha2("contenido", 256)
-    marked = F.concat(F.lit("["), "contenido", F.lit(',[{"_end":"'), digest, F.lit('"}]]'))
-    files = files.withColumn("parsed", F.from_json(marked, "array<array<struct<_end:string>>>", STRICT_JSON))
-    objects, end_mark = F.get("parsed", 0), F.get(F.get("parsed", 1), 0)["_end"]
-    is_array_of_objects = (end_mark == digest) & F.forall(objects, lambda element: element.isNotNull())
-    is_blank = ~F.col("contenido").rlike(r"\S")
-    files = files.withColumns(
-        {"is_blank": is_blank, "records": F.when(is_blank, 0).when(is_array_of_objects, F.size(objects)).cast("bigint")}
-    )
-    return files.select(
+    return with_json_objects(files, "contenido", [], "objects").select(
         "archivo_id",
-        F.when(F.col("is_blank"), "empty")
-        .when(F.col("records").isNull(), "bad_json")
-        .when(F.col("records") == 0, "no_records")
+        F.when(~F.col("contenido").rlike(r"\S"), "empty")
+        .when(F.col("objects").isNull(), "bad_json")
+        .when(F.array_size("objects") == 0, "no_records")
         .otherwise("ok")
         .alias("status"),
-        "records",
+        F.array_size("objects").cast("bigint").alias("records"),
         F.lit(None).cast("bigint").alias("ragged_records"),
     )
 

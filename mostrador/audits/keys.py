@@ -1,4 +1,4 @@
-"""Audits of keys: ids with several versions, and references that lead nowhere."""
+"""Audits of keys: ids with several versions, and foreign keys that lead nowhere."""
 
 from __future__ import annotations
 
@@ -86,4 +86,6 @@ def fact_rejected_lines(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("bad_amount")
     )
     rejected = FACT.candidates(open_model(spark, source).clean).where(~is_valid(FACT.rules))
-    return rejected.select("order_item_id", "order_id", "product_id", "customer_id", "monto_total", reason.alias("reason"))
+    return rejected.select(
+        "order_item_id", "order_id", "product_id", "customer_id", "monto_total", reason.alias("reason")
+    )

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from mostrador.entities import AUDIT_TIME, CUSTOMERS, ENTITIES, ORDERS, PRICE, PRODUCTS, Entity
 from mostrador.functions.parsing import parsed
 from mostrador.functions.text import sql_string
-from mostrador.jobs.gold import store
 from mostrador.operators.frames import union_all
 from mostrador.operators.quality import Severity, broken_rule_names, is_valid
 from mostrador.plans.model import Source, open_model
-from mostrador.sources.tables import TableSpec
+from mostrador.sources.tables import TableSpec, store
 from mostrador.sources.warehouse import Warehouse
 
 # The field that each entity's warn rule is about.

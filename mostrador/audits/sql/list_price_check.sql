@@ -9,7 +9,9 @@ WITH prices AS (
     ) = 1
 )
 SELECT product_key, count(*) AS sale_count, count(*) - count(listed) AS unlisted,
-       count(*) FILTER (precio_unitario < listed) AS below_list, count(*) FILTER (precio_unitario > listed) AS above_list,
-       CAST(coalesce(sum(cantidad * CAST(precio_unitario - listed AS DECIMAL(26, 2))), 0) AS DECIMAL(37, 2)) AS price_gap
+       count(*) FILTER (precio_unitario < listed) AS below_list,
+       count(*) FILTER (precio_unitario > listed) AS above_list,
+       CAST(coalesce(sum(cantidad * CAST(precio_unitario - listed AS DECIMAL(26, 2))), 0) AS DECIMAL(37, 2))
+           AS price_gap
 FROM sales ASOF LEFT JOIN prices USING (product_key, fecha)
 GROUP BY product_key

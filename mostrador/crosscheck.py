@@ -1,18 +1,47 @@
 """Independent statements of the results, in DuckDB's SQL, against which the tests compare the Spark jobs.
 
-Each package keeps them in its `sql` folder, one file per result. They build on the common table
-expressions in `plans/sql`, and expect the raw tables and the file archive as views under their names.
+A function's statement is the file with its name in the `sql` folder beside its module. It builds on
+the common table expressions in `plans/sql`, and expects the raw tables and the file archive as views
+under their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
+# The functions whose records come from the archived files; all others start from the raw tables.
+FROM_FILES = (
+    "landing_to_star_job",
+    "incremental_file_refresh",
+    "bronze_customers",
+    "bronze_products",
+    "bronze_orders",
+    "bronze_order_lines",
+    "ingest_resume",
+    "landing_file_check",
+    "ingest_csv",
+    "ingest_json_array",
+    "ingest_lineage",
+    "incremental_refresh",
+)
 
-def _read(package: str, name: str) -> str:
-    return files(f"mostrador.{package}").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
+def _sql_file(package: str, name: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"
 
-def crosscheck_sql(package: str, name: str, records: str = "raw_records") -> str:
-    """A complete statement for one result. With `file_records` it starts from the archive, not the raw tables."""
-    return f"WITH\n{_read('plans', records)},\n{_read('plans', 'layers')}\nSELECT * FROM (\n{_read(package, name)})"
+
+def over_model(statement: str, from_files: bool = False) -> str:
+    """`statement` preceded by the common table expressions of every layer."""
+    parts = ("file_records" if from_files else "raw_records", "layers")
+    shared = ",\n".join(_sql_file("mostrador.plans", part).read_text("utf-8").rstrip() for part in parts)
+    return f"WITH\n{shared}\nSELECT * FROM (\n{statement}\n)"
+
+
+def crosscheck_sql(function: Callable) -> str | None:
+    """The complete statement of what a function returns; None for estimates, samples and models."""
+    statement = _sql_file(function.__module__.rpartition(".")[0], function.__name__)
+    if not statement.is_file():
+        return None
+    return over_model(statement.read_text("utf-8"), function.__name__ in FROM_FILES)

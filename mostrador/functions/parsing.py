@@ -11,6 +11,9 @@ from mostrador.functions.text import sql_name, sql_string
 
 # A bare cast would take "2024" as a date and "10:30" as a time today, so demand a full ISO day.
 ISO_DAY = r"^ *(?!0000)\d{4}-\d\d-\d\d( *$|[ T]\d\d:\d\d)"
+# A bare cast would take digits of any script, and an exponent such as 1e-999999999 kills its task.
+PLAIN_NUMBER = r"^[ +\-\d.]++([eE][+-]?\d{1,3} *)?$"
+SHAPES = {"date": ISO_DAY, "timestamp": ISO_DAY, "decimal": PLAIN_NUMBER}
 
 
 def parsed(column: str, data_type: str, strict: bool = False) -> str:
@@ -23,8 +26,8 @@ def parsed(column: str, data_type: str, strict: bool = False) -> str:
     if data_type == "string":
         return text
     value = f"try_cast({text} AS {data_type})"
-    if data_type in ("date", "timestamp"):
-        value = f"CASE WHEN {matches(column, ISO_DAY)} THEN {value} END"
+    if shape := SHAPES.get(data_type.partition("(")[0]):
+        value = f"CASE WHEN {matches(column, shape)} THEN {value} END"
     if strict:
         error = f"raise_error(concat({sql_string(f'Cannot read {column} as {data_type}: ')}, {text}))"
         value = f"CASE WHEN {text} IS NOT NULL THEN coalesce({value}, {error}) END"

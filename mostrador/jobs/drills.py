@@ -49,7 +49,7 @@ def cut_off_update(bronze: Bronze) -> None:
             raise PlannedStopError(PLANNED_FAILURE)
 
     with suppress(PlannedStopError):
-        run_update(bronze.landed(), bronze.checkpoint, write_then_stop)
+        run_update(bronze.landed(), bronze.table, write_then_stop)
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:

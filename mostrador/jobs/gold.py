@@ -19,7 +19,7 @@ from mostrador.plans.tables import (
     GoldTable,
 )
 from mostrador.session import in_parallel
-from mostrador.sources.tables import SnapshotTable, TableSpec
+from mostrador.sources.tables import SnapshotTable, store
 from mostrador.sources.update_log import UpdateLog
 from mostrador.sources.warehouse import Warehouse
 
@@ -64,13 +64,6 @@ def refresh_wide_sales(warehouse: Warehouse) -> None:
         table.mark_built_from(model.state)
 
 
-def store(rows: DataFrame, spec: TableSpec, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace a table by `rows` and read it back."""
-    table = SnapshotTable(warehouse or Warehouse.scratch(rows.sparkSession), spec)
-    table.replace(rows)
-    return table.read()
-
-
 def _publish_one(spark: SparkSession, source: Source, warehouse: Warehouse | None, table: GoldTable) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
     publish(warehouse, open_model(spark, source), [table])

@@ -25,11 +25,12 @@ from mostrador.streaming.bronze import Bronze
 from mostrador.streaming.silver import OnViolation, Silver
 
 
-def refresh(warehouse: Warehouse, on_violation: OnViolation = OnViolation.STOP) -> None:
+def refresh(warehouse: Warehouse, on_violation: OnViolation = OnViolation.STOP, force_gold: bool = False) -> None:
     """Take the files that landed since the last refresh through bronze, silver and gold.
 
     It creates whatever is missing first and is safe to run at any time: without new files it changes
     nothing, and after a crash it resumes. Gold is only replaced once all of silver has succeeded.
+    `force_gold` recomputes it from an unchanged silver too, as is needed after its definition changed.
     """
 
     def ingest(entity: Entity) -> DataFrame:
@@ -39,7 +40,7 @@ def refresh(warehouse: Warehouse, on_violation: OnViolation = OnViolation.STOP)
 
     warehouse.set_up()
     update_silver(warehouse, ingest, on_violation)
-    refresh_gold(warehouse)
+    refresh_gold(warehouse, force=force_gold)
 
 
 def update_silver(warehouse: Warehouse, raw_stream: Callable[[Entity], DataFrame], on_violation: OnViolation) -> None:

@@ -31,7 +31,8 @@ compared AS (
     FROM states
     FULL JOIN (SELECT step + 1 AS step, order_item_id, content AS former FROM states) USING (step, order_item_id)
 )
-SELECT as_of AS lote, count(content) FILTER (former IS NULL) AS inserted, count(*) FILTER (content != former) AS updated,
+SELECT as_of AS lote, count(content) FILTER (former IS NULL) AS inserted,
+       count(*) FILTER (content != former) AS updated,
        count(former) FILTER (content IS NULL) AS deleted, count(content) AS rows_total,
        CAST(coalesce(sum(monto_total), 0) AS DECIMAL(37, 2)) AS ventas
 FROM steps LEFT JOIN compared USING (step)

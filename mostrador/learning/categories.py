@@ -31,10 +31,10 @@ def _clues() -> Column:
 def _commonest_other_label(products: DataFrame) -> Column:
     """The most frequent label among all products but the row's own, ties to the least; null without one."""
     labels = products.where("categoria IS NOT NULL").groupBy("categoria").count()
-    options = [
-        F.struct((F.col("categoria").eqNullSafe(label).cast("bigint") - count).alias("rarity"), F.lit(label).alias("label"))
-        for label, count in labels.orderBy(F.desc("count"), "categoria").limit(2).collect()
-    ]
+    options = []
+    for label, count in labels.orderBy(F.desc("count"), "categoria").limit(2).collect():
+        other_holders = count - F.col("categoria").eqNullSafe(label).cast("bigint")
+        options.append(F.struct((-other_holders).alias("rarity"), F.lit(label).alias("label")))
     if not options:
         return F.lit(None).cast("string")
     best = F.array_min(F.array(*options))

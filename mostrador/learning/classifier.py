@@ -22,7 +22,9 @@ def with_probability(train: DataFrame, rows: DataFrame, features: Sequence[Colum
     if positives in (0, examples):
         return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    vectors = train.select(array_to_vector(F.array(*values)).alias("features"), F.col(label).cast("double").alias("label"))
+    vectors = train.select(
+        array_to_vector(F.array(*values)).alias("features"), F.col(label).cast("double").alias("label")
+    )
     model = LogisticRegression(regParam=REGULARIZATION, tol=1e-5).fit(vectors)
     # As an expression the model runs in generated code, and need not be shipped to the executors.
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray(), strict=True))

@@ -40,7 +40,8 @@ def demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
     A category's recent daily level is scaled by weekday and season factors. These are shared by all
     categories, since the days of a single one are too noisy to learn them from.
     """
-    daily = materialize(open_model(spark, source).sales().groupBy("categoria", "fecha").agg(F.sum("cantidad").alias("units")))
+    sales = open_model(spark, source).sales()
+    daily = materialize(sales.groupBy("categoria", "fecha").agg(F.sum("cantidad").alias("units")))
     first_test_day = F.date_sub(daily.agg(F.max("fecha")).scalar(), HORIZON_DAYS - 1)
     daily = daily.withColumn("first_test_day", first_test_day).withColumn("age", F.datediff("first_test_day", "fecha"))
     earlier = daily.where("age > 0")

@@ -32,9 +32,8 @@ def recommend(purchases: DataFrame, k: int) -> DataFrame:
     from it. Only those are scored, which is exact and stays proportional to the purchases.
     """
     products = purchases.groupBy("product_key", "subcategoria").agg(F.count("*").alias("buyers"))
-    shelves = running_totals(
-        _on_shelves(products), ["shelf"], [F.desc("buyers"), "product_key"], {"rank": F.lit(1), "reach": F.col("buyers")}
-    ).select("shelf", "rank", "product_key", "buyers", "reach_total")
+    measures = {"rank": F.lit(1), "reach": F.col("buyers")}
+    shelves = running_totals(_on_shelves(products), ["shelf"], [F.desc("buyers"), "product_key"], measures)
 
     tastes = _on_shelves(purchases).groupBy("customer_key", "shelf").agg(F.count("*").alias("bought"))
     last_rank = F.col("bought") + k
@@ -63,5 +62,5 @@ def product_recommendations(spark: SparkSession, source: Source, k: int = 10) ->
     purchases = sales.groupBy("customer_key", "product_key", "subcategoria").agg(
         F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day")
     )
-    purchases = with_age(materialize(purchases), "first_day", latest="last_day")
-    return recommend(purchases.where(F.col("age") >= HOLDOUT_DAYS).select("customer_key", "product_key", "subcategoria"), k)
+    known = with_age(materialize(purchases), "first_day", latest="last_day").where(F.col("age") >= HOLDOUT_DAYS)
+    return recommend(known.select("customer_key", "product_key", "subcategoria"), k)

@@ -24,7 +24,7 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The squared `distance` from `point` to the nearest centre, and that centre's number `cluster`."""
     options = []
     for number, centre in enumerate(centres):
-        distance = " + ".join(f"pow(point[{axis}] - double('{float(value)!r}'), 2)" for axis, value in enumerate(centre))
+        distance = " + ".join(f"pow(point[{axis}] - ({value:.17e}), 2)" for axis, value in enumerate(centre))
         options.append(f"struct({distance} AS distance, {number} AS cluster)")
     return F.expr(f"array_min(array({', '.join(options)}))")
 
@@ -52,7 +52,9 @@ def customer_clusters(spark: SparkSession, source: Source, k: int = 5) -> DataFr
     customers = recency_frequency_spend(open_model(spark, source).sales())
     logs = [F.log1p(measure) for measure in MEASURES]
     scales = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    point = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, scales, strict=True)]
+    point = [
+        (value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, scales, strict=True)
+    ]
     return k_means(customers.withColumn("point", F.array(*point)), k).drop("point")
 
 
@@ -64,7 +66,8 @@ def product_communities(spark: SparkSession, source: Source, min_baskets: int =
     """
     baskets = Baskets(basket_items(open_model(spark, source).sales()))
     pairs = next(baskets.frequent_sets(min_baskets, max_size=2))
-    members = materialize(modularity_communities(pairs.selectExpr("item_1 AS src", "item_2 AS dst", "baskets AS weight")))
+    edges = pairs.selectExpr("item_1 AS src", "item_2 AS dst", "baskets AS weight")
+    members = materialize(modularity_communities(edges))
     communities = members.groupBy("community").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return (
         baskets.items.selectExpr("item AS node")

@@ -30,7 +30,8 @@ class Baskets:
         self._large = materialize(
             sizes.where(F.col("count") > block_items).withColumn("blocks", F.ceil(F.col("count") / block_items))
         )
-        self._largest = [row.basket for row in self._large.orderBy(F.desc("count"), "basket").limit(MASK_BITS).collect()]
+        largest = self._large.orderBy(F.desc("count"), "basket").limit(MASK_BITS)
+        self._largest = [row.basket for row in largest.collect()]
 
     def count(self) -> Column:
         """The number of baskets, as a value for use in any expression."""
@@ -42,7 +43,8 @@ class Baskets:
 
     def _split(self, masked_baskets: int, min_baskets: int = 1) -> tuple[DataFrame, DataFrame]:
         """The items in at least `min_baskets` with their masks, and their rows in the baskets that no mask covers."""
-        bits = [F.when(F.col("basket") == basket, 1 << bit) for bit, basket in enumerate(self._largest[:masked_baskets])]
+        masked = self._largest[:masked_baskets]
+        bits = [F.when(F.col("basket") == basket, 1 << bit) for bit, basket in enumerate(masked)]
         rows = self.items.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
         masks = rows.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
         masks = masks.where(F.col("baskets") >= min_baskets).drop("baskets")
@@ -88,7 +90,7 @@ class Baskets:
             sets = lookup(candidates, frequent.select(*items), items, "left_semi")
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """The pairs `item_1` < `item_2` in enough `baskets`, with each item's own count as `baskets_1` and `baskets_2`."""
+        """The pairs `item_1` < `item_2` in enough `baskets`, with the items' own `baskets_1` and `baskets_2`."""
         pairs = next(self.frequent_sets(min_baskets, max_size=2))
         for place in (1, 2):
             counts = self.item_counts().selectExpr(f"item AS item_{place}", f"baskets AS baskets_{place}")
@@ -107,5 +109,5 @@ class Baskets:
         ]
         pairs = self._extend(materialize(ordinary), 1).where("mask = 0").select("item_1", "item_2").distinct()
         others = pairs.select(F.explode(F.array("item_1", "item_2")).alias("item")).groupBy("item").count()
-        neighbours = F.lit(through_masks).cast("array<bigint>")[F.col("mask").cast("int")] + F.coalesce("count", F.lit(0))
+        neighbours = F.lit(through_masks)[F.col("mask").cast("int")] + F.coalesce("count", F.lit(0))
         return masks.join(others, "item", "left").select("item", neighbours.alias("neighbours"))

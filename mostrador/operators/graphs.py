@@ -70,7 +70,8 @@ def cooccurrence_pagerank(items: DataFrame, tolerance: float = 2e-4) -> DataFram
         image = f"degree * guess - {DAMPING}D * (received - baskets * guess)"
         return materialize(state.join(received, "item").withColumn("image", F.expr(image)).drop("received"))
 
-    state = with_image(materialize(nodes).selectExpr("*", "0D AS x", "1D AS residual", "0D AS path", "0D AS path_image"))
+    start = materialize(nodes).selectExpr("*", "0D AS x", "1D AS residual", "0D AS path", "0D AS path_image")
+    state = with_image(start)
     previous = None
     while True:
         worst, energy, curvature = state.selectExpr(
@@ -82,12 +83,12 @@ def cooccurrence_pagerank(items: DataFrame, tolerance: float = 2e-4) -> DataFram
         memory = energy / previous[0] if previous else 0.0
         step = energy / (curvature - memory * energy / previous[1]) if previous else energy / curvature
         previous = energy, step
-        state = state.withColumns(
-            {"path": F.col("guess") + memory * F.col("path"), "path_image": F.col("image") + memory * F.col("path_image")}
-        ).withColumns(
-            {"x": F.col("x") + step * F.col("path"), "residual": F.col("residual") - step * F.col("path_image")}
+        state = with_image(
+            state.withColumn("path", F.col("guess") + memory * F.col("path"))
+            .withColumn("path_image", F.col("image") + memory * F.col("path_image"))
+            .withColumn("x", F.col("x") + step * F.col("path"))
+            .withColumn("residual", F.col("residual") - step * F.col("path_image"))
         )
-        state = with_image(state)
 
     # An item without edges receives nothing but the even share, which is 1 on this scale.
     weights = items.select("item").distinct().join(state, "item", "left")

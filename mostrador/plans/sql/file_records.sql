@@ -2,7 +2,8 @@
 csv_lines AS (
     SELECT archivo_id, entidad, lote, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number
     FROM (
-        SELECT *, list_filter(regexp_split_to_array(contenido, '\r?\n'), lambda line: regexp_matches(line, '\S')) AS lines
+        SELECT *,
+               list_filter(regexp_split_to_array(contenido, '\r?\n'), lambda line: regexp_matches(line, '\S')) AS lines
         FROM archivos
         WHERE entidad IN ('clientes', 'productos')
     )

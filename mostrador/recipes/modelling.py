@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.entities import CUSTOMERS, LINES, ORDERS, PRODUCTS
+from mostrador.entities import CUSTOMERS, LINES, ORDERS
 from mostrador.functions import dates, money
 from mostrador.operators.dimensions import as_dimension, date_bounds, days_between
 from mostrador.operators.joins import lookup
@@ -47,7 +47,9 @@ def join_star(spark: SparkSession, source: Source) -> DataFrame:
     model = open_model(spark, source)
     rows = lookup(model.gold(FACT), model.gold(DIM_CUSTOMER).select("customer_key", "pais"), "customer_key")
     rows = lookup(rows, model.gold(DIM_PRODUCT).select("product_key", "categoria"), "product_key")
-    return rows.groupBy("pais", "categoria").agg(F.count("*").alias("fact_rows"), money.total("monto_total").alias("ventas"))
+    return rows.groupBy("pais", "categoria").agg(
+        F.count("*").alias("fact_rows"), money.total("monto_total").alias("ventas")
+    )
 
 
 def agg_min_max(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,7 +10,7 @@ from mostrador.operators.frames import small_table
 from mostrador.plans.model import Model
 from mostrador.plans.tables import bronze_spec
 from mostrador.sources.archive import archive_id, land_files, read_archive
-from mostrador.sources.landing import read_files
+from mostrador.sources.landing import read_landed
 from mostrador.sources.raw import DELIVERY, RawTables, delivery_numbers
 from mostrador.sources.tables import AppendTable, SnapshotTable, TableSpec
 from mostrador.sources.warehouse import Warehouse
@@ -22,15 +22,15 @@ from mostrador.streaming.updates import run_update
 def _copy_stream(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append what is new in a stream to a table, and read that table by its name."""
     table = AppendTable(warehouse, TableSpec("live", name, "The rows of a stream, each once", dict(stream.dtypes)))
-    run_update(stream, warehouse.checkpoint(name), table.append)
+    run_update(stream, table, table.append)
     return warehouse.spark.table(table.name)
 
 
 def _file_records(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     land_files(read_archive(spark, data_dir), warehouse, [entity])
-    records = read_files(spark, str(warehouse.landing_folder(entity)), entity.file_format, entity.fields)
-    return _copy_stream(records, warehouse, entity.name)
+    records = read_landed(spark, str(warehouse.landing_folder(entity)), entity)
+    return _copy_stream(records.select(*entity.fields), warehouse, entity.name)
 
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for update, number in enumerate(delivery_numbers(archive)):
         land_files(archive.where(F.col(DELIVERY) == number), warehouse, [CUSTOMERS])
         bronze.update()
-        report.append((number, *bronze.table.read_batch(update).agg(F.count_distinct("_source_file"), F.count("*")).first()))
+        files, records = bronze.table.read_batch(update).agg(F.count_distinct("_source_file"), F.count("*")).first()
+        report.append((number, files, records))
     return small_table(spark, report, "lote int, files_with_records bigint, records bigint")
 
 
@@ -89,7 +90,8 @@ def table_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the typed orders into a table that is created on first use, and read it back."""
-    return _copy_stream(ORDERS.typed(RawTables(spark, data_dir).read_stream(ORDERS)), Warehouse.scratch(spark), ORDERS.name)
+    orders = ORDERS.typed(RawTables(spark, data_dir).read_stream(ORDERS))
+    return _copy_stream(orders, Warehouse.scratch(spark), ORDERS.name)
 
 
 def materialized_view_sink(spark: SparkSession, data_dir: str) -> DataFrame:

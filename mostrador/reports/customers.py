@@ -33,7 +33,8 @@ def recency_frequency_spend(sales: DataFrame) -> DataFrame:
         .groupBy("customer_key")
         .agg(F.max("fecha").alias("last_day"), F.count("*").alias("frequency"), total("ventas").alias("monetary"))
     )
-    return with_age(customers, "last_day", "recency_days").select("customer_key", "recency_days", "frequency", "monetary")
+    customers = with_age(customers, "last_day", "recency_days")
+    return customers.select("customer_key", "recency_days", "frequency", "monetary")
 
 
 def customer_rfm(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,7 +73,8 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
     grid = (
         activity.where("month = cohort")
-        .select("cohort", F.col("active").alias("cohort_size"), activity.agg(F.max("month")).scalar().alias("last_month"))
+        .selectExpr("cohort", "active AS cohort_size")
+        .withColumn("last_month", activity.agg(F.max("month")).scalar())
         .withColumn("month_offset", F.explode(F.sequence(F.lit(0), months_since_cohort("last_month"))))
     )
     observed = activity.withColumn("month_offset", months_since_cohort("month"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mostrador.entities import LINES
-from mostrador.jobs.gold import store
+from mostrador.operators.ranking import exact_percentiles
+from mostrador.operators.scratch import materialize
 from mostrador.plans.model import Source, open_model
-from mostrador.sources.tables import TableSpec
+from mostrador.sources.tables import TableSpec, store
 from mostrador.sources.warehouse import Warehouse
 
 # 2**14 entries give a standard error of 0.8%, and exact or nearly exact counts below that many.
@@ -17,11 +20,13 @@ TRAILING_DAYS = (30, 90)
 PERCENTILES = (50, 90, 99)
 # The rank of a quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
+# The quantile sketch holds doubles, which lose cents from here on; such data gets exact percentiles.
+LARGEST_EXACT_DOUBLE = 10**13
 
 # A product is reported from this share of the rows; its count is off by less than 0.05% of them.
 HEAVY_SHARE = 0.004
 TRACKED_PRODUCTS = 10_000
-MERGE_GROUPS = 256
+SKETCH_GROUPS = 64
 
 DAILY_BUYERS = TableSpec(
     "gold",
@@ -79,31 +84,31 @@ def approx_rolling_buyers(spark: SparkSession, source: Source, warehouse: Wareho
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and tail of line amounts per category and year; each is an amount that occurs."""
+    sales = open_model(spark, source).sales()
+    group = ["categoria", "anio"]
     quantiles = F.percentile_approx("monto_total", [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY)
-    return (
-        open_model(spark, source)
-        .sales()
-        .groupBy("categoria", "anio")
-        .agg(F.count("*").alias("sale_count"), quantiles.alias("amounts"))
-        .select("*", F.posexplode("amounts").alias("index", "amount"))
-        .select("categoria", "anio", F.lit(list(PERCENTILES))[F.col("index")].alias("percentile"), "sale_count", "amount")
+    groups = materialize(sales.groupBy(*group).agg(F.count("*").alias("n"), quantiles.alias("amounts")))
+    if not groups.where(F.array_max("amounts") >= LARGEST_EXACT_DOUBLE).isEmpty():
+        amounts = F.array(*(f"p{percent}" for percent in PERCENTILES))
+        groups = exact_percentiles(sales, group, "monto_total", PERCENTILES).withColumn("amounts", amounts)
+    return groups.select(*group, "n", F.posexplode("amounts").alias("index", "amount")).select(
+        *group, F.lit(list(PERCENTILES))[F.col("index")].alias("percentile"), F.col("n").alias("sale_count"), "amount"
     )
 
 
 def approx_heavy_products(spark: SparkSession, source: Source) -> DataFrame:
     """The products that hold a large share of the raw order-line feed, repeats and invalid lines included.
 
-    One pass fills a frequent-items sketch per partition. These are merged in groups first, so that
-    no task has to receive them all.
+    One pass fills a few frequent-items sketches per task, each for its own share of the product ids,
+    so that merging them is spread over as many tasks.
     """
     products = LINES.typed(open_model(spark, source).raw(LINES)).select("product_id").dropna()
-    sketches = products.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
-        F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS})").alias("sketch"), F.count("*").alias("rows")
-    )
-    merged = f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS})"
-    heaviest = sketches.agg(F.expr(merged).alias("sketch"), F.sum("rows").alias("total_rows")).select(
-        F.inline(F.expr(f"approx_top_k_estimate(sketch, {round(2 / HEAVY_SHARE)})")), "total_rows"
-    )
-    return heaviest.where(F.col("count") >= HEAVY_SHARE * F.col("total_rows")).selectExpr(
-        "item AS product_id", "count AS estimated_rows", "total_rows"
+    heaviest = F.expr(f"approx_top_k(product_id, {math.ceil(1 / HEAVY_SHARE)}, {TRACKED_PRODUCTS})")
+    return (
+        products.groupBy(F.pmod(F.xxhash64("product_id"), F.lit(SKETCH_GROUPS)))
+        .agg(heaviest.alias("heaviest"), F.count("*").alias("rows"))
+        .withColumn("total_rows", F.sum("rows").over(Window.partitionBy()))
+        .select(F.inline("heaviest"), "total_rows")
+        .where(F.col("count") >= HEAVY_SHARE * F.col("total_rows"))
+        .selectExpr("item AS product_id", "count AS estimated_rows", "total_rows")
     )

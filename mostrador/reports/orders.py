@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from mostrador.entities import CANCELLED, IN_PROGRESS, ORDERS
 from mostrador.functions.money import TOTAL_AMOUNT, ratio, total
-from mostrador.jobs.gold import store
 from mostrador.operators.joins import lookup
 from mostrador.operators.ranking import exact_percentiles, running_totals
 from mostrador.operators.scratch import materialize
 from mostrador.plans.model import Source, open_model
 from mostrador.plans.sales import order_totals
 from mostrador.plans.tables import FACT_COLUMNS
-from mostrador.sources.tables import TableSpec
+from mostrador.sources.tables import TableSpec, store
 from mostrador.sources.warehouse import Warehouse
 
 CUBE_DIMENSIONS = {"anio": "int", "canal_venta": "string", "segmento": "string", "estado_pedido": "string"}
@@ -101,4 +100,5 @@ def order_sample(
         .select("order_id", ratio("place_total", quota).alias("weight"))
     )
     sample = store(lookup(sales, drawn, "order_id"), ORDER_SAMPLE, warehouse)
-    return order_totals(sample, "canal_venta", "weight").select("order_id", "canal_venta", "sale_count", "ventas", "weight")
+    totals = order_totals(sample, "canal_venta", "weight")
+    return totals.select("order_id", "canal_venta", "sale_count", "ventas", "weight")

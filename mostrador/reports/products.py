@@ -81,10 +81,11 @@ def stock_cover(spark: SparkSession, source: Source) -> DataFrame:
     """For every product, the days that its stock lasts at the selling rate of the last ninety days."""
     model = open_model(spark, source)
     daily = materialize(model.sales().groupBy("product_key", "fecha").agg(F.sum("cantidad").alias("units")))
+    recent_units = F.when(F.col("age") < RECENT_DAYS, F.col("units"))
     sold = (
         with_age(daily, "fecha")
         .groupBy("product_key")
-        .agg(F.sum(F.when(F.col("age") < RECENT_DAYS, F.col("units"))).alias("units"), F.max("fecha").alias("last_sold"))
+        .agg(F.sum(recent_units).alias("units"), F.max("fecha").alias("last_sold"))
     )
     on_hand = F.when(F.col("stock_actual") < 0, 0).otherwise(F.col("stock_actual")).cast("bigint")
     return (

@@ -14,7 +14,8 @@ triples AS (
 sets AS (
     SELECT items FROM pairs
     UNION ALL SELECT grown FROM triples
-    UNION ALL SELECT list_append(grown, product_key) FROM triples JOIN baskets USING (order_id) WHERE grown[-1] < product_key
+    UNION ALL
+    SELECT list_append(grown, product_key) FROM triples JOIN baskets USING (order_id) WHERE grown[-1] < product_key
 )
 SELECT array_to_string(items, ',') AS products, CAST(len(items) AS INTEGER) AS set_size, count(*) AS baskets,
        count(*) / (SELECT count(DISTINCT order_id) FROM sales) AS support

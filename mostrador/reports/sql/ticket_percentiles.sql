@@ -4,6 +4,10 @@ SELECT canal_venta, segmento, pedidos, tickets[(25 * pedidos + 99) // 100] AS p2
        tickets[(99 * pedidos + 99) // 100] AS p99, tickets[-1] AS max_ticket
 FROM (
     SELECT canal_venta, segmento, count(*) AS pedidos, list(ticket ORDER BY ticket) AS tickets
-    FROM (SELECT order_id, canal_venta, segmento, CAST(sum(monto_total) AS DECIMAL(37, 2)) AS ticket FROM sales GROUP BY ALL)
+    FROM (
+        SELECT order_id, canal_venta, segmento, CAST(sum(monto_total) AS DECIMAL(37, 2)) AS ticket
+        FROM sales
+        GROUP BY ALL
+    )
     GROUP BY ALL
 )

@@ -86,13 +86,14 @@ def sales_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     daily = materialize(model.sales().groupBy("categoria", "fecha").agg(total("monto_total").alias("ventas")))
     bounds = date_bounds(model.calendar(), "fecha").select(F.struct("first_day", "last_day"))
     categories = daily.select("categoria").distinct().withColumn("bounds", bounds.scalar())
-    series = lookup(
-        days_between(categories.select("categoria", "bounds.*")), daily, ["categoria", "fecha"], "left", nulls_match=True
-    ).withColumn("ventas", F.coalesce("ventas", F.lit(0)).cast(TOTAL_AMOUNT))
+    days = days_between(categories.select("categoria", "bounds.*"))
+    series = lookup(days, daily, ["categoria", "fecha"], "left", nulls_match=True)
+    series = series.withColumn("ventas", F.coalesce("ventas", F.lit(0)).cast(TOTAL_AMOUNT))
 
     weeks = Window.partitionBy("categoria", F.weekday("fecha")).orderBy("fecha").rowsBetween(-BASELINE_WEEKS, -1)
     value = F.col("ventas").cast("double")
-    has_baseline = (F.count("*").over(weeks) == BASELINE_WEEKS) & (F.min("ventas").over(weeks) < F.max("ventas").over(weeks))
+    has_varied = F.min("ventas").over(weeks) < F.max("ventas").over(weeks)
+    has_baseline = (F.count("*").over(weeks) == BASELINE_WEEKS) & has_varied
     return (
         series.withColumn("expected", F.avg(value).over(weeks))
         .withColumn("z", F.when(has_baseline, ratio(value - F.col("expected"), F.stddev_samp(value).over(weeks))))

@@ -30,6 +30,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         **PRUNABLE_TIMESTAMPS,
         "spark.ui.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One refresh generates more classes than the default cache holds, and the next would compile them again.
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     return configure(builder.config(map={**defaults, **(settings or {})}).getOrCreate())
 

@@ -1,40 +1,42 @@
-"""Reading delivered CSV and JSON files."""
+"""Reading delivered CSV and JSON files as streams, every field as text and with its lineage."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.entities import Entity
+from mostrador.functions.json_arrays import with_json_objects
+from mostrador.sources.raw import LINEAGE
 from mostrador.sources.tables import NEVER_FORGET_FILES, ddl
 
-# Spark tolerates these departures from JSON unless told otherwise.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-READER_OPTIONS = {
-    "csv": {"header": "true", "escape": '"'},
-    "json": {"multiLine": "true", **STRICT_JSON},
-}
+def with_lineage(rows: DataFrame) -> DataFrame:
+    """Add to the rows of a file source the file that each came from and the time at which it was read."""
+    return rows.withColumns({"_source_file": F.col("_metadata.file_path"), "_ingested_at": F.current_timestamp()})
 
 
-def read_files(spark: SparkSession, folder: str, file_format: str, fields: Iterable[str]) -> DataFrame:
-    """A stream of the records in the files that arrive in `folder`, every field as text.
+def read_csv_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+    """The records of the CSV files that arrive in `folder`. The header is skipped, and fields bind by position."""
+    reader = spark.readStream.schema(ddl(dict.fromkeys(fields, "string"))).options(**NEVER_FORGET_FILES)
+    return with_lineage(reader.csv(folder, header=True, escape='"'))
 
-    A CSV file has a header, which is skipped; its fields bind by position. A JSON file is one array
-    of objects, and gives a single row of nulls if it is broken. A JSON file cannot be split between
-    tasks, so large deliveries should come as many files.
-    """
-    reader = spark.readStream.format(file_format).schema(ddl(dict.fromkeys(fields, "string")))
-    return reader.options(**READER_OPTIONS[file_format], **NEVER_FORGET_FILES).load(folder)
 
+def read_json_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+    """The records of the files that arrive in `folder`, each one JSON array of objects.
 
-def with_lineage(records: DataFrame) -> DataFrame:
-    """Add the file that each record came from and the time at which it was read."""
-    return records.withColumns({"_source_file": F.col("_metadata.file_path"), "_ingested_at": F.current_timestamp()})
+    A broken file gives a single row of nulls, so that it leaves a trace. An array cannot be split
+    between tasks, so a large delivery should come as many files.
+    """
+    files = with_lineage(spark.readStream.options(**NEVER_FORGET_FILES).text(folder, wholetext=True))
+    files = with_json_objects(files, "value", fields, "objects")
+    records = files.select(F.explode(F.coalesce("objects", F.array(F.lit(None)))).alias("record"), *LINEAGE)
+    return records.select(*(F.col("record")[field].alias(field) for field in fields), *LINEAGE)
 
 
 def read_landed(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """A stream of an entity's landed records with their lineage."""
-    return with_lineage(read_files(spark, folder, entity.file_format, entity.fields))
+    """The records of an entity's files that arrive in `folder`."""
+    read = {"csv": read_csv_files, "json": read_json_files}[entity.file_format]
+    return read(spark, folder, list(entity.fields))

@@ -39,7 +39,8 @@ class RawTables:
 
     def read(self, entity: Entity) -> DataFrame:
         """All rows of an entity."""
-        return self.spark.read.schema(ddl(raw_columns(entity))).parquet(str(self._folder / f"{entity.raw_name}.parquet"))
+        table = self._folder / f"{entity.raw_name}.parquet"
+        return self.spark.read.schema(ddl(raw_columns(entity))).parquet(str(table))
 
     def read_delivery(self, entity: Entity, number: int) -> DataFrame:
         """The rows of an entity that one delivery brought."""
@@ -49,7 +50,8 @@ class RawTables:
         """An entity's table as a stream of the files that are added to it."""
         # A stream accepts a single file only through a pattern; this one matches just the table.
         pattern = self._folder / f"{{{entity.raw_name}.parquet}}"
-        return self.spark.readStream.schema(ddl(raw_columns(entity))).options(**NEVER_FORGET_FILES).parquet(str(pattern))
+        reader = self.spark.readStream.schema(ddl(raw_columns(entity))).options(**NEVER_FORGET_FILES)
+        return reader.parquet(str(pattern))
 
     def deliveries(self, *entities: Entity) -> list[int]:
         """The deliveries found in the given entities, or in any of the four, ascending."""

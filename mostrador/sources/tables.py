@@ -18,7 +18,7 @@ from mostrador.functions.text import sql_name, sql_string
 from mostrador.operators.joins import lookup
 from mostrador.operators.versions import CHANGE, difference, net_changes
 from mostrador.sources.storage import Location
-from mostrador.sources.warehouse import Warehouse
+from mostrador.sources.warehouse import LAYERS, Warehouse
 
 # Spark forgets files after a week by default, and then ignores any file that looks older.
 NEVER_FORGET_FILES = {"maxFileAge": "36500d"}
@@ -40,8 +40,13 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
 
 
-class _NumberedFolders:
-    """A table folder whose subfolders are called `<kind>-<number>`."""
+def _numbers(folder: Location, kind: str) -> list[int]:
+    found = (re.fullmatch(rf"{kind}-(-?\d+)", name) for name in folder.names())
+    return sorted(int(match[1]) for match in found if match)
+
+
+class Table:
+    """A folder whose committed subfolders are called `<kind>-<number>`."""
 
     kind: str
 
@@ -52,11 +57,11 @@ class _NumberedFolders:
         self.name = f"{warehouse.namespace(spec.layer)}.{sql_name(spec.name)}"
         self.folder = warehouse.root / spec.layer / spec.name
         self.folder.create_folder()
+        self.checkpoint = warehouse.checkpoint(spec.layer, spec.name)
 
     def numbers(self) -> list[int]:
         """The committed numbers, ascending."""
-        found = (re.fullmatch(rf"{self.kind}-(-?\d+)", name) for name in self.folder.names())
-        return sorted(int(match[1]) for match in found if match)
+        return _numbers(self.folder, self.kind)
 
     def next_number(self) -> int:
         """The number after the highest committed one."""
@@ -70,16 +75,15 @@ class _NumberedFolders:
         return self.folder / f"{self.kind}-{number}"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        names = map(sql_name, self.spec.columns)
-        types = self.spec.columns.values()
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in zip(names, types, strict=True)))
+        columns = {sql_name(name): data_type for name, data_type in self.spec.columns.items()}
+        return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()))
 
     def _scan(self, numbers: list[int]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.spec.columns))
         return reader.parquet(*(str(self._subfolder(number)) for number in numbers)).select(*self.spec.columns)
 
 
-class AppendTable(_NumberedFolders):
+class AppendTable(Table):
     """A table that grows by whole batches. Opening it creates it if it is missing."""
 
     kind = "batch"
@@ -123,7 +127,7 @@ class AppendTable(_NumberedFolders):
         return self.spark.readStream.options(**NEVER_FORGET_FILES).table(self.name)
 
 
-class SnapshotTable(_NumberedFolders):
+class SnapshotTable(Table):
     """A table that is replaced as a whole. Its catalog name is a view of the newest version.
 
     Earlier versions stay in place, so that a query that is still reading one can finish.
@@ -190,6 +194,24 @@ class SnapshotTable(_NumberedFolders):
         return self._scan([version for version in self.numbers() if through is None or version <= through][-1:])
 
 
+def store(rows: DataFrame, spec: TableSpec, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace a snapshot table by `rows` and read it back; without a warehouse, in a scratch one."""
+    table = SnapshotTable(warehouse or Warehouse.scratch(rows.sparkSession), spec)
+    table.replace(rows)
+    return table.read()
+
+
+def superseded_versions(warehouse: Warehouse) -> list[Location]:
+    """The snapshot versions that no reader or restarted stream needs: all but each table's last two.
+
+    Nothing here deletes them, because only the people who run the queries know when those have finished.
+    """
+    layers = [warehouse.root / layer for layer in LAYERS if layer != "landing"]
+    tables = [layer / name for layer in layers if layer.exists() for name in sorted(layer.names())]
+    kind = SnapshotTable.kind
+    return [table / f"{kind}-{version}" for table in tables for version in _numbers(table, kind)[:-2]]
+
+
 class MergeTable:
     """A table of distinct rows that takes inserts, updates and deletes without being rewritten.
 

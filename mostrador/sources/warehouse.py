@@ -70,9 +70,9 @@ class Warehouse:
         folder.create_folder()
         return folder
 
-    def checkpoint(self, stream_name: str) -> Location:
-        """Where a stream records its progress."""
-        return self.root / "checkpoints" / stream_name
+    def checkpoint(self, layer: str, table: str) -> Location:
+        """Where the stream that feeds a table records its progress."""
+        return self.root / "checkpoints" / layer / table
 
     def draft(self) -> Draft:
         """A private folder on the same file system as the tables, to write into before committing."""

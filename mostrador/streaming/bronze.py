@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from mostrador.entities import Entity
 from mostrador.plans.tables import bronze_spec
 from mostrador.sources.landing import read_landed
-from mostrador.sources.storage import Location
 from mostrador.sources.tables import AppendTable
 from mostrador.sources.warehouse import Warehouse
 from mostrador.streaming.updates import run_update
@@ -21,15 +20,10 @@ class Bronze:
         self._entity = entity
         self.table = AppendTable(warehouse, bronze_spec(entity))
 
-    @property
-    def checkpoint(self) -> Location:
-        """Where the stream notes which files it has read."""
-        return self._warehouse.checkpoint(f"bronze-{self._entity.name}")
-
     def landed(self) -> DataFrame:
         """The records in the landing folder, as a stream."""
         return read_landed(self._warehouse.spark, str(self._warehouse.landing_folder(self._entity)), self._entity)
 
     def update(self) -> None:
         """Append the records of the files that landed since the last update."""
-        run_update(self.landed(), self.checkpoint, self.table.append)
+        run_update(self.landed(), self.table, self.table.append)

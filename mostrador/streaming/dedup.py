@@ -38,7 +38,7 @@ def update_distinct_lines(warehouse: Warehouse) -> DataFrame:
     """Append the bronze order lines that were never seen before, and return the table. Nothing is forgotten."""
     table = AppendTable(warehouse, DISTINCT_LINES)
     stream = LINES.typed(bronze_stream(warehouse, LINES))
-    run_update(stream, warehouse.checkpoint(table.spec.name), lambda rows, batch: append_first_seen(table, rows, batch))
+    run_update(stream, table, lambda rows, batch: append_first_seen(table, rows, batch))
     return table.read()
 
 
@@ -76,7 +76,7 @@ def update_recently_distinct_lines(warehouse: Warehouse) -> None:
     """Append the bronze order lines that were not seen in the last thirty days of loading."""
     table = _recently_distinct_table(warehouse)
     lines = drop_recent_repeats(LINES.typed(bronze_stream(warehouse, LINES), "_ingested_at"), "_ingested_at", MEMORY)
-    checkpoint = warehouse.checkpoint(RECENTLY_DISTINCT_LINES.name)
+    checkpoint = warehouse.checkpoint(RECENTLY_DISTINCT_LINES.layer, RECENTLY_DISTINCT_LINES.name)
     start_update(lines, checkpoint, lambda writer: writer.toTable(table, "parquet"), ROCKSDB_STATE).awaitTermination()
     warehouse.spark.catalog.refreshTable(table)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +25,12 @@ def replay_deliveries(raw: RawTables, warehouse: Warehouse, *entities: Entity) -
     """Append the deliveries to the entities' bronze tables in ascending order, yielding each one's number."""
     tables = {entity: AppendTable(warehouse, bronze_spec(entity)) for entity in entities}
 
-    def deliver(number: int) -> int:
-        in_parallel(raw.spark, lambda entity: tables[entity].append(raw.read_delivery(entity, number), number), entities)
-        return number
+    def deliver(number: int, entity: Entity) -> None:
+        tables[entity].append(raw.read_delivery(entity, number), number)
 
-    return map(deliver, raw.deliveries(*entities))
+    for number in raw.deliveries(*entities):
+        in_parallel(raw.spark, partial(deliver, number), entities)
+        yield number
 
 
 def replay_by_load_time(raw: RawTables, warehouse: Warehouse, entity: Entity, steps: int) -> Iterator[int]:

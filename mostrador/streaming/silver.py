@@ -65,14 +65,17 @@ class Silver:
 
     def update(self, raw_stream: DataFrame, on_violation: OnViolation = OnViolation.STOP) -> None:
         """Take in the raw rows that the stream gained since the last update."""
-        checkpoint = self._warehouse.checkpoint(f"silver-{self._entity.name}")
         fields = raw_stream.select(*self._entity.fields)
         self._attempt(
-            lambda set_aside: run_update(fields, checkpoint, partial(self._commit, set_aside=set_aside)), on_violation
+            lambda set_aside: run_update(fields, self.table, partial(self._commit, set_aside=set_aside)), on_violation
         )
 
     def append(self, raw: DataFrame, batch: int, on_violation: OnViolation = OnViolation.STOP) -> None:
         """Take in one numbered delivery without a stream. Numbers must ascend; a known one is skipped."""
+        if self.table.checkpoint.exists():
+            raise ValueError(f"{self.table.name} is fed by a stream, which numbers its batches itself")
+        if not self.table.has(batch) and any(number > batch for number in self.table.numbers()):
+            raise ValueError(f"Delivery {batch} comes after a higher one in {self.table.name}")
         self._attempt(lambda set_aside: self._commit(raw, batch, set_aside), on_violation)
 
     def _attempt(self, update: Callable[[bool], None], on_violation: OnViolation) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mostrador.session import PRUNABLE_TIMESTAMPS
 from mostrador.sources.storage import Location
+from mostrador.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -55,16 +56,19 @@ def start_update(
 
 def run_update(
     stream: DataFrame,
-    checkpoint: Location,
+    target: Table,
     handle: BatchHandler,
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Hand what arrived since the checkpoint to `handle`, and wait until it is done.
+    """Hand what arrived since the last update of `target` to `handle`, and wait until it is done.
 
     After a failure the next update gets the same rows under the same batch number again, so
     `handle` must be safe to repeat. An error that it raises reaches the caller unwrapped.
     """
+    if not target.checkpoint.exists() and target.numbers():
+        # The stream would number its batches from zero again, and the table would skip them as replays.
+        raise ValueError(f"{target.name} has rows but no stream progress; rebuild it in an empty warehouse")
     errors: list[Exception] = []
 
     def handle_and_note_errors(rows: DataFrame, batch: int) -> None:
@@ -78,7 +82,7 @@ def run_update(
         return writer.outputMode(output_mode).foreachBatch(handle_and_note_errors).start()
 
     try:
-        start_update(stream, checkpoint, start, settings).awaitTermination()
+        start_update(stream, target.checkpoint, start, settings).awaitTermination()
     except StreamingQueryException:
         if not errors:
             raise
