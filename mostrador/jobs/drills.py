@@ -22,7 +22,7 @@ from mostrador.operators.quality import RuleViolationError, valid_rows
 from mostrador.plans import star
 from mostrador.plans.model import Model, StoredModel
 from mostrador.plans.tables import FACT, CleanRows, bronze_spec
-from mostrador.session import in_parallel
+from mostrador.session import in_parallel, side_by_side
 from mostrador.sources.archive import land_files, read_archive
 from mostrador.sources.raw import DELIVERY, RawTables
 from mostrador.sources.tables import AppendTable, SnapshotTable
@@ -89,7 +89,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     report, before = [], 0
     for number in replay_deliveries(RawTables(spark, data_dir), warehouse, LINES):
         stored = update_distinct_lines(warehouse)
-        rows_in, after = in_parallel(spark, lambda rows: rows.count(), [delivered.read_batch(number), stored])
+        rows_in, after = side_by_side(spark, delivered.read_batch(number).count, stored.count)
         report.append((number, rows_in, after - before, rows_in - (after - before), after))
         before = after
     schema = "lote int, rows_in bigint, rows_new bigint, rows_repeated bigint, rows_total bigint"
@@ -120,12 +120,15 @@ def _fact_totals(warehouse: Warehouse) -> tuple:
     return tuple(fact.agg(F.count("*"), total("monto_total")).first())
 
 
-def _count_lines_in_fact(lines: DataFrame, model: Model) -> int:
-    """How many of these clean lines give at least one fact row."""
+def _lines_in_fact(lines: AppendTable, batch: int, model: Model) -> tuple[int, int]:
+    """How many clean lines give at least one fact row: of those before that batch, and of those in it."""
+    old, new = lines.read(through=batch - 1), lines.read_batch(batch)
+    marked = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     headers = star.order_headers(model.clean(ORDERS), star.customer_dimension(model.clean(CUSTOMERS)))
     usable = headers.where("customer_key IS NOT NULL AND date_key IS NOT NULL").dropDuplicates(["order_id"])
     products = star.product_dimension(model.clean(PRODUCTS).select("product_id").distinct())
-    return valid_rows(star.fact_candidates(lines, usable, products), FACT.rules).count()
+    placed = valid_rows(star.fact_candidates(marked, usable, products), FACT.rules)
+    return tuple(placed.selectExpr("count_if(NOT is_new)", "count_if(is_new)").first())
 
 
 def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,17 +140,16 @@ def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     silver = {entity: Silver(warehouse, entity) for entity in ENTITIES}
     lines = silver[LINES].table
+
+    def refresh_fact() -> tuple:
+        refresh_gold(warehouse, [FACT])
+        return _fact_totals(warehouse)
+
     report, placed_before = [], 0
     for number in load_deliveries(RawTables(spark, data_dir), silver):
-        refresh_gold(warehouse, [FACT])
-        model = StoredModel(warehouse)
-        measurements = [
-            lines.read().count,
-            partial(_fact_totals, warehouse),
-            partial(_count_lines_in_fact, lines.read(through=number - 1), model),
-            partial(_count_lines_in_fact, lines.read_batch(number), model),
-        ]
-        clean, totals, placed_old, placed_new = in_parallel(spark, lambda measure: measure(), measurements)
+        totals, clean, (placed_old, placed_new) = side_by_side(
+            spark, refresh_fact, lines.read().count, partial(_lines_in_fact, lines, number, StoredModel(warehouse))
+        )
         # Silver only grows, so a line never leaves the fact and every additional old line is a recovered one.
         report.append((number, clean, *totals, clean - placed_old - placed_new, placed_old - placed_before))
         placed_before = placed_old + placed_new

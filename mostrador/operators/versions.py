@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.functions.text import sql_name
+
 CHANGE = "_change"
 
 
@@ -18,9 +20,9 @@ def latest_versions(rows: DataFrame, *keys: str, by: str = "audit_timestamp") ->
     Ties go to the greatest remaining fields in column order, and null is least, so the result
     does not depend on the order in which the versions arrived.
     """
-    ranked = [name for name in dict.fromkeys([by, *rows.columns]) if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_latest"))
-    return winners.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
+    ranked = ", ".join(sql_name(name) for name in dict.fromkeys([by, *rows.columns]) if name not in keys)
+    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({ranked})) AS _latest"))
+    return winners.selectExpr(*(("" if name in keys else "_latest.") + sql_name(name) for name in rows.columns))
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from mostrador.operators.frames import union_all
 from mostrador.operators.graphs import cooccurrence_pagerank
 from mostrador.plans.model import Source, open_model
 from mostrador.plans.sales import basket_items
-from mostrador.session import in_parallel
+from mostrador.session import side_by_side
 
 
 def _baskets(spark: SparkSession, source: Source) -> Baskets:
@@ -73,6 +73,5 @@ def approx_similar_products(
 def copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Each sold product's neighbours and PageRank in the network whose edges weigh the orders two products share."""
     baskets = _baskets(spark, source)
-    measures = [baskets.neighbour_counts, lambda: cooccurrence_pagerank(baskets.items)]
-    neighbours, scores = in_parallel(spark, lambda measure: measure(), measures)
+    neighbours, scores = side_by_side(spark, baskets.neighbour_counts, lambda: cooccurrence_pagerank(baskets.items))
     return neighbours.join(scores, "item").withColumnRenamed("item", "product_key")

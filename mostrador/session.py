@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -45,6 +45,12 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Adaptive execution merges partitions that turn out small, but cannot add any.
         SHUFFLE_PARTITIONS: str(cores if is_local(spark) else max(2000, 4 * cores)),
+        # Deliveries are small files, and Spark would otherwise give a task only thirty-two of them.
+        "spark.sql.files.openCostInBytes": "512k",
+        # A delivery fills only a part of a raw table's files, and that part should still occupy every core.
+        "spark.sql.files.minPartitionNum": str(4 * cores),
+        # Left alone, a stream starts one task for each new file only to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
@@ -76,3 +82,8 @@ def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run different actions at once, and return their results in order."""
+    return in_parallel(spark, lambda action: action(), actions)

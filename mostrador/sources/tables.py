@@ -109,8 +109,9 @@ class AppendTable(Table):
         self._conform(rows).write.parquet(str(folder))
 
     def commit(self, folder: Location, batch: int) -> None:
-        """Make a written folder part of the table, unless that batch is there already."""
+        """Make a draft folder part of the table, unless that batch is there already. No folder means no rows."""
         if not self.has(batch):
+            folder.create_folder()
             folder.move_to(self._subfolder(batch))
             self.spark.catalog.refreshTable(self.name)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,6 @@ RECENTLY_DISTINCT_LINES = TableSpec(
 )
 
 MEMORY = "30 days"
-COPY_GROUPS = 256
 REPLAY_STEPS = 4
 
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
@@ -29,6 +31,8 @@ ROCKSDB_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Expired rows leave with the next update, which saves an empty batch after every one.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -46,18 +50,19 @@ def drop_recent_repeats(stream: DataFrame, time: str, memory: str) -> DataFrame:
     """Drop the rows that equal, but for `time`, a row that came at most `memory` earlier.
 
     State is released as the watermark passes, so `time` must ascend from one batch to the next.
-    The first step thins out each row's copies in many separate groups, which keeps a flood of one
-    row away from the single task that decides about it.
+    Spark sends all copies of a row to the task that holds its state. They are thinned out before
+    that shuffle, so a flood of one row arrives as a single row per few thousand.
     """
     fields = [name for name in stream.columns if name != time]
-    return (
-        stream.withWatermark(time, memory)
-        .withColumn("_copy_group", F.spark_partition_id() % COPY_GROUPS)
-        .dropDuplicatesWithinWatermark([*fields, "_copy_group"])
-        .drop("_copy_group")
-        .dropDuplicatesWithinWatermark(fields)
-        .drop(time)
-    )
+
+    # Nested and self-contained, so that executors can run it without having this package.
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = pa.table(batch).group_by(fields, use_threads=False).aggregate([(time, "min")])
+            yield from firsts.rename_columns({f"{time}_min": time}).select(batch.schema.names).to_batches()
+
+    thinned = stream.mapInArrow(first_copies, stream.schema)
+    return thinned.withWatermark(time, memory).dropDuplicatesWithinWatermark(fields).drop(time)
 
 
 def _recently_distinct_table(warehouse: Warehouse) -> str:

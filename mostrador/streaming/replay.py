@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,38 +10,45 @@ from pyspark.sql import functions as F
 from mostrador.entities import Entity
 from mostrador.plans.tables import bronze_spec
 from mostrador.session import in_parallel
-from mostrador.sources.raw import RawTables
+from mostrador.sources.raw import DELIVERY, RawTables
 from mostrador.sources.tables import AppendTable
 from mostrador.sources.warehouse import Warehouse
 
+# A delivery comes out of few tasks. Small row groups let all cores share the reading of their files.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "50000"}
+
 
 def bronze_stream(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """An entity's bronze table as a stream."""
     return AppendTable(warehouse, bronze_spec(entity)).read_stream()
 
 
-def replay_deliveries(raw: RawTables, warehouse: Warehouse, *entities: Entity) -> Iterator[int]:
-    """Append the deliveries to the entities' bronze tables in ascending order, yielding each one's number."""
-    tables = {entity: AppendTable(warehouse, bronze_spec(entity)) for entity in entities}
+def _replay(warehouse: Warehouse, history: Mapping[Entity, DataFrame]) -> Iterator[int]:
+    """Split each entity's rows by delivery in one pass, then let the deliveries into bronze one by one."""
+    tables = {entity: AppendTable(warehouse, bronze_spec(entity)) for entity in history}
+    with warehouse.draft() as draft:
+
+        def split(entity: Entity) -> set[int]:
+            folder = draft / entity.name
+            history[entity].write.options(**SMALL_ROW_GROUPS).partitionBy(DELIVERY).parquet(str(folder))
+            return {int(name.partition("=")[2]) for name in folder.names() if "=" in name}
 
-    def deliver(number: int, entity: Entity) -> None:
-        tables[entity].append(raw.read_delivery(entity, number), number)
+        for number in sorted(set().union(*in_parallel(warehouse.spark, split, history))):
+            for entity, table in tables.items():
+                table.commit(draft / entity.name / f"{DELIVERY}={number}", number)
+            yield number
 
-    for number in raw.deliveries(*entities):
-        in_parallel(raw.spark, partial(deliver, number), entities)
-        yield number
+
+def replay_deliveries(raw: RawTables, warehouse: Warehouse, *entities: Entity) -> Iterator[int]:
+    """Append the deliveries to the entities' bronze tables in ascending order, yielding each one's number."""
+    return _replay(warehouse, {entity: raw.read(entity) for entity in entities})
 
 
 def replay_by_load_time(raw: RawTables, warehouse: Warehouse, entity: Entity, steps: int) -> Iterator[int]:
     """Append an entity's rows to bronze in `steps` equal spans of `_ingested_at`, yielding after each."""
     rows = raw.read(entity)
-    table = AppendTable(warehouse, bronze_spec(entity))
-    loaded = F.unix_micros("_ingested_at")
-    first, last = rows.agg(F.min(loaded), F.max(loaded)).first()
+    first, last = rows.agg(F.min(F.unix_micros("_ingested_at")), F.max(F.unix_micros("_ingested_at"))).first()
     if first is None:
-        return
-    span = (last - first) // steps + 1
-    for step in range(steps):
-        start, end = (F.timestamp_micros(F.lit(first + span * edge)) for edge in (step, step + 1))
-        table.append(rows.where((F.col("_ingested_at") >= start) & (F.col("_ingested_at") < end)), step)
-        yield step
+        return iter(())
+    step = F.expr(f"(unix_micros(_ingested_at) - ({first})) div {(last - first) // steps + 1}")
+    return _replay(warehouse, {entity: rows.withColumn(DELIVERY, step)})

@@ -106,6 +106,4 @@ class Silver:
             rows.write.partitionBy("outcome").parquet(str(draft / "rows"))
             self._log.record(self.table.spec, batch, counter.counts())
             for name, table in tables.items():
-                folder = draft / "rows" / f"outcome={name}"
-                folder.create_folder()
-                table.commit(folder, batch)
+                table.commit(draft / "rows" / f"outcome={name}", batch)

@@ -22,12 +22,7 @@ _STARTING = threading.Lock()
 @contextmanager
 def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give settings to the stream that starts inside the block. It keeps a copy; the session is restored."""
-    settings = {
-        **PRUNABLE_TIMESTAMPS,
-        # Left alone, Spark starts one task for each new file only to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        **settings,
-    }
+    settings = {**PRUNABLE_TIMESTAMPS, **settings}
     with _STARTING:
         previous = {key: spark.conf.get(key, None) for key in settings}
         try:
