@@ -12,7 +12,9 @@ from mostrador.operators.joins import lookup
 from mostrador.operators.quality import is_valid
 from mostrador.plans.model import Source, open_model
 from mostrador.sources.archive import read_archive
+from mostrador.sources.landing import read_whole_files
 from mostrador.sources.raw import LINEAGE
+from mostrador.sources.warehouse import Warehouse
 
 LINE_END = r"\r\n?|\n"
 QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"?'
@@ -50,7 +52,10 @@ def _check_json(files: DataFrame) -> DataFrame:
 
 
 def check_files(archive: DataFrame) -> DataFrame:
-    """The status, record counts and original of each file of the four entities. No content is shuffled."""
+    """The status, record counts and original of each file of the four entities. No content is shuffled.
+
+    `archive` has one row per file: its `entidad`, its `contenido` and an `archivo_id` of any type.
+    """
     files = archive.where(F.col("entidad").isin(*(entity.name for entity in ENTITIES)))
     findings = union_all(
         _check_csv(rows, entity) if entity.file_format == "csv" else _check_json(rows)
@@ -77,6 +82,17 @@ def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(read_archive(spark, data_dir))
 
 
+def check_landing_folders(warehouse: Warehouse) -> DataFrame:
+    """The findings of `landing_file_check` for the files in a warehouse's landing folders, by their `path`."""
+    files = union_all(
+        read_whole_files(warehouse.spark, str(warehouse.landing_folder(entity)))
+        .toDF("archivo_id", "contenido")
+        .withColumn("entidad", F.lit(entity.name))
+        for entity in ENTITIES
+    )
+    return check_files(files).withColumnRenamed("archivo_id", "path")
+
+
 def _audit_files(raw: DataFrame, entity: Entity) -> DataFrame:
     rows = entity.typed(raw, *LINEAGE)
     delivered = rows.groupBy(F.col("_source_file").alias("source_file")).agg(

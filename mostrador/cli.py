@@ -9,9 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from mostrador.audits.files import check_landing_folders
 from mostrador.catalogue import runnable_functions
 from mostrador.jobs.gold import refresh_wide_sales
-from mostrador.jobs.refresh import refresh
+from mostrador.jobs.merges import merge_all
+from mostrador.jobs.refresh import ingest, refresh
 from mostrador.operators.quality import RuleViolationError
 from mostrador.plans.model import StoredModel
 from mostrador.session import build_session, in_parallel
@@ -25,6 +27,7 @@ from mostrador.streaming.silver import OnViolation
 
 log = logging.getLogger(__name__)
 
+SHOWN_FILES = 100
 LIVE_VIEWS = (
     update_status_totals,
     update_purchase_runs,
@@ -45,17 +48,24 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--landing", help="the folder with the entities' landing folders, if not in the root")
         return options
 
+    def ingesting_command(name: str, summary: str) -> argparse.ArgumentParser:
+        options = command(name, summary)
+        options.add_argument(
+            "--on-violation",
+            type=OnViolation,
+            choices=list(OnViolation),
+            default=OnViolation.STOP,
+            help="what to do about order lines without an order or product id (default: stop)",
+        )
+        options.add_argument("--strict-types", action="store_true", help="fail on a value that cannot be read")
+        return options
+
     command("setup", "Create the namespaces and landing folders.")
-    options = command("refresh", "Take newly landed files through bronze, silver and gold.")
-    options.add_argument(
-        "--on-violation",
-        type=OnViolation,
-        choices=list(OnViolation),
-        default=OnViolation.STOP,
-        help="what to do about order lines without an order or product id (default: stop)",
-    )
+    command("check", "Show the landed files with faults that ingestion would pass in silence.")
+    options = ingesting_command("refresh", "Take newly landed files through bronze, silver and gold.")
     options.add_argument("--force-gold", action="store_true", help="recompute gold even if silver has not changed")
     options.add_argument("--wide-sales", action="store_true", help="also store the sales that reports read")
+    ingesting_command("merge", "Take newly landed files into silver, and merge them into the incremental tables.")
     command("live", "Bring the live views up to date with bronze.")
     command("superseded", "Print the folders of table versions that are no longer needed.")
     options = command("run", "Run a job, audit, report or model by name.", needs_warehouse=False)
@@ -71,8 +81,13 @@ def _list() -> None:
         print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _check(warehouse: Warehouse) -> None:
+    faulty = check_landing_folders(warehouse).where("status != 'ok' OR ragged_records > 0 OR copy_of IS NOT NULL")
+    faulty.orderBy("path").show(SHOWN_FILES, truncate=False)
+
+
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    refresh(warehouse, options.on_violation, force_gold=options.force_gold)
+    refresh(warehouse, options.on_violation, options.strict_types, options.force_gold)
     if options.wide_sales:
         refresh_wide_sales(warehouse)
     UpdateLog(warehouse).row_counts().orderBy("dataset").show(truncate=False)
@@ -103,8 +118,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         match options.command:
             case "setup":
                 warehouse.set_up()
+            case "check":
+                _check(warehouse)
             case "refresh":
                 _refresh(warehouse, options)
+            case "merge":
+                ingest(warehouse, options.on_violation, options.strict_types)
+                merge_all(warehouse)
             case "live":
                 in_parallel(spark, lambda update: update(warehouse), LIVE_VIEWS)
             case "superseded":

@@ -50,9 +50,9 @@ class Entity:
         """The fields as delivered, all text."""
         return dict.fromkeys(self.fields, "string")
 
-    def typed(self, raw: DataFrame, *extra: str) -> DataFrame:
+    def typed(self, raw: DataFrame, *extra: str, strict: bool = False) -> DataFrame:
         """Raw rows with each field read as its type, followed by the `extra` columns."""
-        return parse_columns(raw, self.fields, *extra)
+        return parse_columns(raw, self.fields, *extra, strict=strict)
 
     def valid(self, raw: DataFrame, *extra: str) -> DataFrame:
         """The typed rows that pass the drop and fail rules, repeats included."""

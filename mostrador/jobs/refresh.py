@@ -25,27 +25,42 @@ from mostrador.streaming.bronze import Bronze
 from mostrador.streaming.silver import OnViolation, Silver
 
 
-def refresh(warehouse: Warehouse, on_violation: OnViolation = OnViolation.STOP, force_gold: bool = False) -> None:
-    """Take the files that landed since the last refresh through bronze, silver and gold.
-
-    It creates whatever is missing first and is safe to run at any time: without new files it changes
-    nothing, and after a crash it resumes. Gold is only replaced once all of silver has succeeded.
-    `force_gold` recomputes it from an unchanged silver too, as is needed after its definition changed.
-    """
+def ingest(warehouse: Warehouse, on_violation: OnViolation = OnViolation.STOP, strict_types: bool = False) -> None:
+    """Take the files that landed since the last update through bronze and silver, creating what is missing."""
 
-    def ingest(entity: Entity) -> DataFrame:
+    def update_bronze(entity: Entity) -> DataFrame:
         bronze = Bronze(warehouse, entity)
         bronze.update()
         return bronze.table.read_stream()
 
     warehouse.set_up()
-    update_silver(warehouse, ingest, on_violation)
+    update_silver(warehouse, update_bronze, on_violation, strict_types)
+
+
+def refresh(
+    warehouse: Warehouse,
+    on_violation: OnViolation = OnViolation.STOP,
+    strict_types: bool = False,
+    force_gold: bool = False,
+) -> None:
+    """Take the files that landed since the last refresh through bronze, silver and gold.
+
+    It is safe to run at any time: without new files it changes nothing, and after a crash it resumes.
+    Gold is only replaced once all of silver has succeeded. `force_gold` recomputes it from an
+    unchanged silver too, as is needed after its definition changed.
+    """
+    ingest(warehouse, on_violation, strict_types)
     refresh_gold(warehouse, force=force_gold)
 
 
-def update_silver(warehouse: Warehouse, raw_stream: Callable[[Entity], DataFrame], on_violation: OnViolation) -> None:
+def update_silver(
+    warehouse: Warehouse,
+    raw_stream: Callable[[Entity], DataFrame],
+    on_violation: OnViolation,
+    strict_types: bool = False,
+) -> None:
     """Update the four silver tables side by side, each from its stream of raw rows."""
-    tables = {entity: Silver(warehouse, entity) for entity in ENTITIES}
+    tables = {entity: Silver(warehouse, entity, strict_types) for entity in ENTITIES}
     in_parallel(warehouse.spark, lambda entity: tables[entity].update(raw_stream(entity), on_violation), ENTITIES)
 
 

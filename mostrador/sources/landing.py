@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mostrador.entities import Entity
 from mostrador.functions.json_arrays import with_json_objects
+from mostrador.operators.frames import small_table
 from mostrador.sources.raw import LINEAGE
 from mostrador.sources.tables import NEVER_FORGET_FILES, ddl
 
@@ -36,6 +37,15 @@ def read_json_files(spark: SparkSession, folder: str, fields: Sequence[str]) ->
     return records.select(*(F.col("record")[field].alias(field) for field in fields), *LINEAGE)
 
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `text` of each file that is in `folder` now."""
+    files = spark.read.format("binaryFile").load(folder)
+    filled = files.selectExpr("_metadata.file_path AS path", "string(content) AS text")
+    # Spark lists a file of zero bytes, but gives no row for it.
+    listed = small_table(spark, ([uri.replace("file:///", "file:/")] for uri in files.inputFiles()), "path string")
+    return filled.union(listed.join(filled, "path", "left_anti").withColumn("text", F.lit("")))
+
+
 def read_landed(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """The records of an entity's files that arrive in `folder`."""
     read = {"csv": read_csv_files, "json": read_json_files}[entity.file_format]

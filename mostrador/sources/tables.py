@@ -59,9 +59,9 @@ class Table:
         self.folder.create_folder()
         self.checkpoint = warehouse.checkpoint(spec.layer, spec.name)
 
-    def numbers(self) -> list[int]:
-        """The committed numbers, ascending."""
-        return _numbers(self.folder, self.kind)
+    def numbers(self, through: int | None = None) -> list[int]:
+        """The committed numbers, ascending: all, or those up to and including `through`."""
+        return [number for number in _numbers(self.folder, self.kind) if through is None or number <= through]
 
     def next_number(self) -> int:
         """The number after the highest committed one."""
@@ -117,12 +117,16 @@ class AppendTable(Table):
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows committed so far, or only up to and including a batch. Later appends don't alter them."""
-        return self._scan([batch for batch in self.numbers() if through is None or batch <= through])
+        return self._scan(self.numbers(through))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
         return self._scan([batch])
 
+    def read_batches(self, batches: list[int]) -> DataFrame:
+        """The rows that these batches added."""
+        return self._scan(batches)
+
     def read_stream(self) -> DataFrame:
         """The table as a stream of the rows that are appended to it."""
         return self.spark.readStream.options(**NEVER_FORGET_FILES).table(self.name)
@@ -192,7 +196,7 @@ class SnapshotTable(Table):
 
     def read(self, through: int | None = None) -> DataFrame:
         """The newest version, or the newest up to and including `through`; empty if there is none."""
-        return self._scan([version for version in self.numbers() if through is None or version <= through][-1:])
+        return self._scan(self.numbers(through)[-1:])
 
 
 def store(rows: DataFrame, spec: TableSpec, warehouse: Warehouse | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def first_seen(rows: DataFrame, tables: Sequence[AppendTable], batch: int, time:
 
     Copies of a row share its `time`, so only the stored days that the batch touches are read.
     """
-    if not any(number < batch for table in tables for number in table.numbers()):
+    if not any(table.numbers(through=batch - 1) for table in tables):
         return rows.distinct()
     seen = union_all(table.read(through=batch - 1) for table in tables)
     return unseen_rows(rows, near_in_time(seen, rows, time))
@@ -45,11 +45,11 @@ def upsert_latest(table: MergeTable, rows: DataFrame, key: str, batch: int) -> N
 
 
 def recompute_keys(
-    table: MergeTable, inputs: AppendTable, key: str, compute: Callable[[DataFrame], DataFrame], batch: int
+    table: MergeTable, keys: DataFrame, inputs: DataFrame, compute: Callable[[DataFrame], DataFrame], batch: int
 ) -> None:
-    """Recompute the table's rows for the keys to which that batch of `inputs` added something."""
-    touched = inputs.read_batch(batch).select(key).distinct()
-    history = lookup(inputs.read(through=batch), touched, key, "left_semi")
+    """Replace the table's rows for these `keys` by what `compute` makes of all their `inputs`."""
+    touched = keys.distinct()
+    history = lookup(inputs, touched, keys.columns, "left_semi")
     table.merge(table.read(matching=touched), compute(history), batch)
 
 

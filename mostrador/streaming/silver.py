@@ -46,12 +46,14 @@ class Silver:
     """An entity's clean table, and the tables of the rows that it rejected.
 
     Between them they hold each distinct typed row exactly once, which is how an update recognises
-    a repeat and counts every row only once against the rules.
+    a repeat and counts every row only once against the rules. With `strict_types`, an unreadable
+    value fails the update instead of becoming null.
     """
 
-    def __init__(self, warehouse: Warehouse, entity: Entity):
+    def __init__(self, warehouse: Warehouse, entity: Entity, strict_types: bool = False):
         self._warehouse = warehouse
         self._entity = entity
+        self._strict_types = strict_types
         self._log = UpdateLog(warehouse)
         self.table = AppendTable(warehouse, silver_spec(entity))
         self.rejected = {"dropped": self._rejects("dropped", Severity.DROP)}
@@ -98,7 +100,7 @@ class Silver:
             .when(breaks(rules, Severity.DROP), "dropped")
             .otherwise("kept")
         )
-        typed = self._entity.typed(raw)
+        typed = self._entity.typed(raw, strict=self._strict_types)
         counter = RuleCounter(rules)
         with self._warehouse.draft() as draft, naming_violations():
             rows = first_seen(typed if set_aside else abort_on_violation(typed, rules), list(tables.values()), batch)

@@ -24,6 +24,12 @@ def test_from_landed_files_to_live_views_and_a_report(spark, tmp_path, capsys):
     assert main(["refresh", *where, "--on-violation", "set-aside", "--wide-sales"]) == 0
     assert "fact_ventas" in capsys.readouterr().out
 
+    (tmp_path / "inbox" / "pedidos" / "cut-short.json").write_text('[{"order_id": 2')
+    assert main(["check", *where]) == 0
+    assert "bad_json" in capsys.readouterr().out
+    assert main(["merge", *where]) == 0
+    assert rows_of(spark.table("cli_gold.fact_ventas_incremental").select("order_item_id")) == [(1,)]
+
     assert main(["live", *where]) == 0
     assert rows_of(spark.table("cli_live.alertas_de_stock").select("product_id", "stock_actual")) == [(1, 3)]
     assert main(["run", "sales_by_channel", *where, "--output", output]) == 0

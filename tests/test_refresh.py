@@ -6,8 +6,11 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from mostrador import OnViolation, StoredModel, Warehouse, refresh
+from mostrador.audits.files import check_landing_folders, landing_file_check
 from mostrador.entities import CUSTOMERS, LINES, ORDERS
 from mostrador.jobs.drills import cut_off_update
 from mostrador.jobs.gold import refresh_wide_sales
@@ -16,6 +19,7 @@ from mostrador.operators.quality import RuleViolationError
 from mostrador.plans.tables import FACT
 from mostrador.reports.dashboard import sales_by_segment
 from mostrador.reports.products import product_abc
+from mostrador.sources.archive import archive_id, land_files, read_archive
 from mostrador.sources.tables import AppendTable
 from mostrador.sources.update_log import UpdateLog
 from mostrador.sources.warehouse import LAYERS
@@ -90,6 +94,23 @@ def test_a_missing_foreign_key_stops_every_update_until_it_is_set_aside(warehous
     assert failed_rules(warehouse, "silver") == {"fks_no_nulas": 1, "cantidad_mayor_a_cero": 1}
 
 
+def test_strict_types_stop_on_an_unreadable_value_that_would_otherwise_be_null(warehouse):
+    land(warehouse, "all", *PARENTS, line(1), line(2, descuento="10%"))
+    with pytest.raises(SparkRuntimeException, match="Cannot read descuento as decimal.*10%"):
+        refresh(warehouse, OnViolation.RECOVER, strict_types=True)
+    assert named(warehouse, "silver", LINES.name).count() == 0
+    refresh(warehouse)
+    assert rows_of(named(warehouse, "silver", LINES.name).select(LINES.key, "descuento")) == [(1, 0), (2, None)]
+
+
+def test_the_landing_folders_are_checked_like_the_archive(spark, warehouse, awkward_dir):
+    land_files(read_archive(spark, awkward_dir), warehouse)
+    findings = ["entidad", "status", "records", "ragged_records"]
+    landed = check_landing_folders(warehouse).select(archive_id("path"), *findings, F.isnull("copy_of"))
+    archived = landing_file_check(spark, awkward_dir).select("archivo_id", *findings, F.isnull("copy_of"))
+    assert rows_of(landed) == rows_of(archived)
+
+
 def test_versions_multiply_the_star_but_not_the_sales_and_reports_read_stored_tables(spark, warehouse):
     land(warehouse, "all", *PARENTS, customer(1, audit_timestamp="2024-03-02 10:00:00"), line(1))
     refresh(warehouse)
