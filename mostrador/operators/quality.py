@@ -98,19 +98,14 @@ def naming_violations() -> Iterator[None]:
         raise RuleViolationError(violation[1]) from error
 
 
-def _rule_results(rules: Sequence[Rule]) -> Column:
-    """Aggregate: one (rule, severity, passed, failed) struct per rule."""
+def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Passed and failed rows per rule, in one pass. All rules see all rows, so failures may overlap."""
     results = (
         f"struct({sql_string(rule.name)} AS rule, {sql_string(rule.severity)} AS severity, "
         f"count_if(NOT {rule.broken}) AS passed, count_if({rule.broken}) AS failed)"
         for rule in rules
     )
-    return F.expr(f"array({', '.join(results)})")
-
-
-def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Passed and failed rows per rule, in one pass. All rules see all rows, so failures may overlap."""
-    return rows.agg(_rule_results(rules).alias("rules")).select(F.inline("rules"))
+    return rows.selectExpr(f"array({', '.join(results)}) AS rules").select(F.inline("rules"))
 
 
 class RuleCounter:
@@ -127,15 +122,20 @@ class RuleCounter:
         retried. Filters added later stay above it, so rows are counted before they are dropped.
         """
         kept = is_valid(self._rules)
+        failures = ", ".join(f"count_if({rule.broken})" for rule in self._rules)
         return rows.observe(
             self._observation,
             F.count("*").alias("rows_checked"),
             F.count_if(kept).alias("rows_kept"),
-            F.count_if(kept & breaks(self._rules, Severity.WARN)).alias("rows_warned"),
-            _rule_results(self._rules).alias("rules"),
+            F.count_if(breaks(self._rules, Severity.WARN) & kept).alias("rows_warned"),
+            F.expr(f"array({failures}) AS failures"),
         )
 
     def counts(self) -> dict:
         """Rows checked, kept and warned about, and the results per rule, once the action has finished."""
-        observed = self._observation.get
-        return {**observed, "rules": [result.asDict() for result in observed["rules"]]}
+        counts = dict(self._observation.get)
+        results = [
+            {"rule": rule.name, "severity": rule.severity, "passed": counts["rows_checked"] - failed, "failed": failed}
+            for rule, failed in zip(self._rules, counts.pop("failures"), strict=True)
+        ]
+        return {**counts, "rules": results}
