@@ -17,49 +17,48 @@ from mostrador.sources.raw import DELIVERY
 RELATIONS = {"order_customer": (ORDERS, CUSTOMERS), "line_order": (LINES, ORDERS), "line_product": (LINES, PRODUCTS)}
 
 
-def _repeated_keys(valid: DataFrame, entity: Entity) -> DataFrame:
+def _repeated_keys(clean: DataFrame, entity: Entity) -> DataFrame:
     def varies(field: str) -> Column:
         return (F.min(field) != F.max(field)) | F.count(field).between(1, F.count("*") - 1)
 
     content = [name for name in entity.fields if name not in (entity.key, AUDIT_TIME)]
     # Most ids occur once, and finding the others needs only the id column.
-    repeated_ids = valid.groupBy(entity.key).count().where("count > 1").select(entity.key)
+    repeated_ids = clean.groupBy(entity.key).count().where("count > 1").select(entity.key)
     contents = (
-        lookup(valid, repeated_ids, entity.key, "left_semi")
-        .distinct()
+        lookup(clean, repeated_ids, entity.key, "left_semi")
         .groupBy(entity.key, *content)
         .agg(F.count("*").alias("versions"), F.min(AUDIT_TIME).alias("first"), F.max(AUDIT_TIME).alias("last"))
     )
-    return (
-        contents.groupBy(F.lit(entity.name).alias("dataset"), F.col(entity.key).alias("record_id"))
-        .agg(
-            F.sum("versions").alias("versions"),
-            F.count("*").alias("distinct_contents"),
-            F.concat_ws(",", *(F.when(varies(field), field) for field in content)).alias("changed_fields"),
-            F.min("first").alias("first_audit"),
-            F.max("last").alias("last_audit"),
-        )
-        .where("versions > 1")
+    return contents.groupBy(F.lit(entity.name).alias("dataset"), F.col(entity.key).alias("record_id")).agg(
+        F.sum("versions").alias("versions"),
+        F.count("*").alias("distinct_contents"),
+        F.concat_ws(",", *(F.when(varies(field), field) for field in content)).alias("changed_fields"),
+        F.min("first").alias("first_audit"),
+        F.max("last").alias("last_audit"),
     )
 
 
 def repeated_key_report(spark: SparkSession, source: Source) -> DataFrame:
     """The ids with several clean versions, which multiply fact rows, and the fields in which they differ."""
     model = open_model(spark, source)
-    return union_all(_repeated_keys(model.valid(entity), entity) for entity in ENTITIES)
+    return union_all(_repeated_keys(model.clean(entity), entity) for entity in ENTITIES)
 
 
 def _orphans(model: Model, relation: str, child: Entity, parent: Entity) -> DataFrame:
     key = parent.key
     parents = parent.typed(model.raw(parent)).groupBy(key).agg(F.bool_or(is_valid(parent.rules)).alias("is_clean"))
-    children = child.valid(model.raw(child), DELIVERY).where(F.col(key).isNotNull())
-    return (
-        lookup(children, parents, key, "left")
-        .where("is_clean IS NOT TRUE")
-        .groupBy(*child.fields, "is_clean")
+    # Both sides have one row per id before they meet, so neither copies nor a popular parent weigh on the join.
+    references = (
+        child.valid(model.raw(child), DELIVERY)
+        .where(F.col(key).isNotNull())
+        .groupBy(*child.fields)
         .agg(F.min(DELIVERY).alias(DELIVERY))
-        .groupBy(key, "is_clean")
+        .groupBy(key)
         .agg(F.count("*").alias("child_rows"), F.min(DELIVERY).alias("first_lote"))
+    )
+    return (
+        references.join(parents, key, "left")
+        .where("is_clean IS NOT TRUE")
         .select(
             F.lit(relation).alias("relation"),
             F.col(key).alias("missing_id"),

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from mostrador import Model
-from mostrador.entities import CUSTOMERS, LINES, ORDERS, PRODUCTS
+from mostrador.audits import amounts, files, keys
+from mostrador.entities import CUSTOMERS, ENTITIES, LINES, ORDERS, PRODUCTS
 from mostrador.operators.scratch import materialize
 from mostrador.plans.tables import FACT, silver_spec
 from mostrador.reports import dashboard, orders, products
+from mostrador.sources.raw import RawTables
 from mostrador.sources.tables import AppendTable
 from mostrador.streaming.incremental import first_seen
 from tests.compare import executed_plan, settings
@@ -24,6 +27,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
     "spark.sql.maxMetadataStringLength": "10000",
 }
+FLOOD = 50_000
 
 
 @pytest.fixture
@@ -53,6 +57,54 @@ def hot_shop(spark):
     return Model(tables.get)
 
 
+@pytest.fixture(scope="module")
+def flooded_shop(spark, sample_dir):
+    """The sample tables, each with `FLOOD` more copies of one of its valid rows."""
+    tables = {}
+    for entity in ENTITIES:
+        raw = RawTables(spark, sample_dir).read(entity)
+        valid = entity.valid(raw, *raw.columns[len(entity.fields) :]).dropna().orderBy(entity.key).limit(1)
+        row = valid.withColumns({name: F.col(name).cast("string") for name in entity.fields})
+        copies = row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(FLOOD)))).drop("copy")
+        tables[entity] = materialize(raw.unionByName(copies))
+    return Model(tables.get)
+
+
+def rows_per_shuffle(node):
+    """How many rows each shuffle of an executed plan has carried."""
+    kind = node.getClass().getSimpleName()
+    if kind == "ShuffleExchangeExec":
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    if kind == "AdaptiveSparkPlanExec":
+        children = [node.executedPlan()]
+    elif kind.endswith("QueryStageExec"):
+        children = [node.plan()]
+    else:
+        children = [node.children().apply(position) for position in range(node.children().size())]
+    for child in children:
+        yield from rows_per_shuffle(child)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        keys.repeated_key_report,
+        keys.orphan_key_report,
+        keys.fact_rejected_lines,
+        files.source_file_audit,
+        amounts.order_total_reconciliation,
+        amounts.list_price_check,
+        dashboard.sales_by_segment,
+        orders.cancellation_rate,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_copies_are_combined_before_any_shuffle(spark, as_if_huge, flooded_shop, query):
+    result = query(spark, flooded_shop)
+    assert result.collect()
+    assert 0 < max(rows_per_shuffle(result._jdf.queryExecution().executedPlan())) < FLOOD
+
+
 @pytest.mark.parametrize("fact", [lambda model: model.gold(FACT), lambda model: model.sales()], ids=["star", "sales"])
 def test_all_three_joins_split_their_hot_key(as_if_huge, hot_shop, fact):
     plan = executed_plan(fact(hot_shop))
