@@ -7,6 +7,8 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,12 @@ from pyspark.sql import functions as F
 from mostrador.llm.decontamination import find_contamination
 from mostrador.llm.frames import read_table, text_or_empty
 from mostrador.llm.mixing import cyclic_weights, mix_sources
+from mostrador.llm.neighbours import nearest_neighbours
 from mostrador.llm.quality import fit_quality_model, score_quality
+from mostrador.llm.secret_scan import BASE_RULES, find_secrets
+from mostrador.llm.sharding import assign_shards
+from mostrador.llm.simhash import near_duplicate_groups
+from mostrador.llm.substrings import remove_repeated_passages
 from mostrador.llm.tokens import count_tokens
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -24,6 +31,14 @@ QUALITY_FOLDS = 5
 QUALITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+BENCHMARK_WINDOW = 10
+REPEAT_WINDOW = 35
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
+SHARDS = 40
+RECORD_OVERHEAD_BYTES = 16
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +65,17 @@ def mixed(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, cyclic_weights(SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
 
 
+def text_digest() -> Column:
+    """A value that the documents with equal texts share; null and empty texts are equal."""
+    return F.unhex(F.md5(text_or_empty()))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product that hashing finds."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings, NEIGHBOURS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words, its source's words and target, and the words that the mix takes from it."""
     taken = (F.col("size") * F.col("repeats")).alias("taken")
@@ -58,7 +84,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word benchmark passages, and of which items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), window=10)
+    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), BENCHMARK_WINDOW)
     return found.select(
         "doc_id",
         "n_words",
@@ -80,3 +106,52 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return count_tokens(_documents(spark, data_dir), path).select("doc_id", _n_bytes().alias("n_bytes"), "n_tokens", over_limit)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in passages of 35 words that occur elsewhere too, and a digest of the rest."""
+    kept = remove_repeated_passages(_documents(spark, data_dir), REPEAT_WINDOW)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its secrets of each base kind, a digest of those, and the spans of all kinds."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda span: span["rule"] < len(BASE_RULES))
+    return find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(of_kind(rule.kind) for rule in BASE_RULES),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SimHash in hexadecimal and the lowest id in its group of near duplicates."""
+    groups = near_duplicate_groups(_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place in forty shards whose row counts are level, with equal texts kept together."""
+    records = _documents(spark, data_dir).select(
+        "doc_id",
+        (_n_bytes() + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
+        text_digest().alias("digest"),
+    )
+    return assign_shards(records, SHARDS, F.col("digest")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def crosscheck_sql(report: Callable) -> str | None:
+    """A report's result stated independently in DuckDB's SQL, over views of the tables; None where SQL cannot say it."""
+    statement = files("mostrador.llm") / "sql" / f"{report.__name__}.sql"
+    return statement.read_text("utf-8") if report.__module__ == __name__ and statement.is_file() else None
