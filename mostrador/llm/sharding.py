@@ -19,15 +19,19 @@ ADMISSION_TICKETS = 1024
 
 
 def _neighbourhood(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each linked node's label with its neighbours in all (`degree`), `at_home`, and (`at_best`) in its `best` shard."""
-    votes = lookup(edges, labels.selectExpr("node AS dst", "shard AS offer"), "dst").groupBy(F.col("src").alias("node"), "offer")
-    votes = votes.agg(F.count("*").alias("votes")).join(labels, "node")
-    best = F.max(F.struct("votes", F.xxhash64("draw", "offer"), "offer"))
+    """Each linked node's label with its neighbours `at_home` and, as `at_best`, in its `best` shard.
+
+    `crowd` is the lowest degree among the latter.
+    """
+    offers = labels.selectExpr("node AS dst", "shard AS offer", "degree AS crowd")
+    votes = lookup(edges, offers, "dst").groupBy(F.col("src").alias("node"), "offer")
+    votes = votes.agg(F.count("*").alias("votes"), F.min("crowd").alias("crowd")).join(labels, "node")
+    best = F.max(F.struct("votes", F.xxhash64("draw", "offer"), "offer", "crowd"))
     return votes.groupBy(*labels.columns).agg(
-        F.sum("votes").alias("degree"),
         F.sum(F.when(F.col("offer") == F.col("shard"), F.col("votes")).otherwise(0)).alias("at_home"),
         best["votes"].alias("at_best"),
         best["offer"].alias("best"),
+        best["crowd"].alias("crowd"),
     )
 
 
@@ -35,7 +39,8 @@ def _admitted_moves(edges: DataFrame, state: DataFrame, capacity: int) -> DataFr
     """The nodes that move in this step, each with its `target`.
 
     Of two neighbours who both want to move, the one with more links waits. So every move lowers the cut by its
-    gain, and the steps come to an end. A shard admits the highest gains first, up to its capacity less what stays.
+    gain, and the steps come to an end. A shard admits nodes up to its capacity less what stays. Those who gain most
+    and join the smallest crowd come first, so that a group too large for the shard does not shut out small ones.
     """
     wishes = state.where("at_best > at_home")
     turns = wishes.select("node", F.struct("degree", "draw", "node").alias("turn"))
@@ -43,8 +48,8 @@ def _admitted_moves(edges: DataFrame, state: DataFrame, capacity: int) -> DataFr
     waiting = lookup(rivals, turns.toDF("dst", "other_turn"), "dst").where("other_turn < own_turn")
     movers = wishes.join(waiting.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
     # Movers queue in classes, by the order of their gain and a ticket, so a shard's queue has a bounded length.
-    gain, ticket = F.floor(F.log2(F.col("at_best") - F.col("at_home"))), F.pmod("draw", F.lit(ADMISSION_TICKETS))
-    movers = stored(movers.select("node", "weight", "shard", F.col("best").alias("target"), gain.alias("gain"), ticket.alias("ticket")))
+    classes = ("floor(log2((at_best - at_home) / crowd)) AS gain", f"pmod(draw, {ADMISSION_TICKETS}) AS ticket")
+    movers = stored(movers.selectExpr("node", "weight", "shard", "best AS target", *classes))
 
     staying = state.select("shard", "weight").union(movers.select("shard", -F.col("weight")))
     staying = staying.groupBy(F.col("shard").alias("target")).agg(F.sum("weight").alias("staying"))
@@ -56,13 +61,14 @@ def _admitted_moves(edges: DataFrame, state: DataFrame, capacity: int) -> DataFr
 
 def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, capacity: int) -> DataFrame:
     """The `_neighbourhood` of all linked nodes, once no move is admitted any more."""
-    labels = nodes.join(edges.select(F.col("src").alias("node")).distinct(), "node", "left_semi")
+    labels = nodes.join(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")), "node")
     labels = labels.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int"))
     while True:
         state = stored(_neighbourhood(edges, labels))
         if state.where("at_best > at_home").isEmpty() or (moves := _admitted_moves(edges, state, capacity)).isEmpty():
             return state
-        labels = state.join(moves, "node", "left").select(*nodes.columns, F.coalesce("target", "shard").alias("shard"))
+        moved = state.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
+        labels = moved.select(*labels.columns)
 
 
 def _levelled(nodes: DataFrame, state: DataFrame, shards: int, total: int) -> DataFrame:
