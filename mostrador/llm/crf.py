@@ -17,7 +17,9 @@ TOLERANCE = 1e-8
 MAX_FIT_STEPS = 5000
 
 
-def _messages(emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int, stickiness: float) -> np.ndarray:
+def _messages(
+    emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int, stickiness: float
+) -> np.ndarray:
     """The log-odds that each position receives from the part of its chain that lies towards `starts`."""
     received = np.zeros(len(emissions))
     longest_first = np.argsort(-lengths)

@@ -113,12 +113,17 @@ def _hits(phrases: Broadcast, earlier_spans: Column) -> Column:
 
     @F.arrow_udf(schema)
     def benchmark_hits(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        shards = (_shard_hits(texts[part], earlier[part].to_pylist(), phrases.value) for part in slices(texts, SHARD_BYTES))
+        parts = slices(texts, SHARD_BYTES)
+        shards = (_shard_hits(texts[part], earlier[part].to_pylist(), phrases.value) for part in parts)
         return pa.array([row for shard in shards for row in shard], arrow_type)
 
     return benchmark_hits(F.col("text"), earlier_spans)
 
 
+def _total_length(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda words, span: words + span["end"] - span["start"])
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -147,7 +152,7 @@ def find_contamination(
         docs,
         F.col(hits),
         n_words=lambda found: found["n_words"],
-        n_hit=lambda found: F.aggregate(found["spans"], F.lit(0).cast("long"), lambda n, at: n + at["end"] - at["start"]),
+        n_hit=lambda found: _total_length(found["spans"]),
         contaminated=lambda found: F.size(found["spans"]) > 0,
         removal_spans=lambda found: found["spans"],
         item_ids=lambda _: F.array_sort(items),

@@ -35,11 +35,11 @@ def _terms(passages: DataFrame, key: str) -> DataFrame:
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per `template` and `term`: the `license`, the term's `idf`, and its `share` of the template's unit vector."""
-    wordings = [(name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
-    rows = (
-        F.struct(F.struct(F.lit(name).alias("license"), F.lit(number).alias("number")).alias("template"), F.lit(text).alias("text"))
-        for number, (name, text) in enumerate(wordings)
-    )
+    rows = [
+        F.struct(F.struct(F.lit(name).alias("license"), F.lit(number)).alias("template"), F.lit(text).alias("text"))
+        for name, texts in templates.items()
+        for number, text in enumerate((*texts, f"SPDX-License-Identifier: {name}"))
+    ]
     terms = _terms(spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))), "template")
     rarity = terms.groupBy("term").agg(F.log(1 + len(templates) / F.count_distinct("template.license")).alias("idf"))
     terms = terms.join(F.broadcast(rarity), "term").withColumn("weight", F.col("frequency") * F.col("idf"))
@@ -79,9 +79,11 @@ def _passages(is_license_file: Column) -> Column:
 
 def _stated_licenses(notices: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
     """The `license` and `similarity` of the best of each distinct `notice`'s `passages`, if it reaches `threshold`."""
-    passages = notices.select("notice", F.explode("passages").alias("text")).withColumn("passage", F.unhex(F.md5("text")))
+    passages = notices.select("notice", F.explode("passages").alias("text"))
+    passages = passages.withColumn("passage", F.unhex(F.md5("text")))
     matches = match_templates(stored(passages.select("passage", "text").distinct()), templates)
-    matches = lookup(passages.select("notice", "passage").distinct(), matches.where(F.col("similarity") >= threshold), "passage")
+    matches = matches.where(F.col("similarity") >= threshold)
+    matches = lookup(passages.select("notice", "passage").distinct(), matches, "passage")
     # Reserving all rights is what a notice says when it grants none, and it often precedes a grant.
     best = F.max(F.struct((F.col("license") != RESERVED).alias("grants"), "similarity", "license"))
     return stored(matches.groupBy("notice").agg(best.alias("best")).select("notice", "best.license", "best.similarity"))
@@ -94,12 +96,15 @@ def _inherited_licenses(directories: DataFrame, license_files: DataFrame) -> Dat
     steps = F.filter(F.split("directory", "/"), lambda step: step != "")
     lineage = directories.select("directory", steps.alias("steps"))
     lineage = lineage.select("directory", "steps", F.explode(F.sequence(F.lit(0), F.size("steps"))).alias("depth"))
-    lineage = lineage.select("directory", "depth", F.array_join(F.slice("steps", 1, F.col("depth")), "/").alias("ancestor"))
+    ancestor = F.array_join(F.slice("steps", 1, F.col("depth")), "/")
+    lineage = lineage.select("directory", "depth", ancestor.alias("ancestor"))
     nearest = lookup(lineage, declared, "ancestor").groupBy("directory").agg(F.max_by("best", "depth").alias("best"))
     return stored(nearest.select("directory", "best.*"))
 
 
-def detect_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.5) -> DataFrame:
+def detect_licenses(
+    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.5
+) -> DataFrame:
     """`files` (`path`, `text`) without their text, and with `license`, `similarity`, `origin` and `license_path`.
 
     A file whose own text states a licence, with a cosine of `threshold` or more, has the origin `notice`. Any other
@@ -123,7 +128,7 @@ def detect_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = T
     notices = files.where(F.size(passages) > 0).select(F.col(notice).alias("notice"), F.col(passages).alias("passages"))
     stated = _stated_licenses(notices, templates, threshold)
 
-    license_files = files.where(F.col(is_license_file)).select("path", F.col(directory).alias("directory"), F.col(notice).alias("notice"))
+    license_files = files.where(is_license_file).select("path", directory, notice).toDF("path", "directory", "notice")
     license_files = lookup(license_files, stated, "notice", "left").fillna({"license": UNKNOWN})
     directories = files.select(F.col(directory).alias("directory")).dropna().distinct()
     files, own = attach(files.drop(passages), {"notice": F.col(notice)}, stated)

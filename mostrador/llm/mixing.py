@@ -50,7 +50,10 @@ def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame
     while True:
         is_clamped = cap <= weight * level
         words, clamped, clamped_words, free_weight = sources.agg(
-            F.sum("source_size"), F.count_if(is_clamped), F.sum(F.when(is_clamped, cap)), F.sum(F.when(~is_clamped, weight))
+            F.sum("source_size"),
+            F.count_if(is_clamped),
+            F.sum(F.when(is_clamped, cap)),
+            F.sum(F.when(~is_clamped, weight)),
         ).first()
         if clamped == clamped_before or not free_weight:
             return sources.withColumn("target", F.least(cap, weight * level))
@@ -87,7 +90,9 @@ def _size() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
 
 
-def mix_sources(docs: DataFrame, weigh: Weighing, share: float = 1.0, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weigh: Weighing, share: float = 1.0, max_epochs: float = 2.0, seed: int = 0
+) -> DataFrame:
     """`docs` (`doc_id`, `text`, `source`) with `repeats`, how often the mix takes each document.
 
     Also added: `size`, its words; `source_size`; and `target`, the words that its source is to give. A source misses

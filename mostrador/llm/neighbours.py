@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,80 +94,99 @@ def perturbation_sets(projections: int, count: int) -> np.ndarray:
     return np.array([[boundary in crossed for boundary in range(last + 1)] for crossed in sets], np.int64)
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+class Vectors(NamedTuple):
+    """Vectors inside a task: their ids, and a row of coordinates for each."""
 
+    ids: np.ndarray
+    matrix: np.ndarray
 
-def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Row and column numbers of each query's `k` best vectors other than itself, and of those that nearly tie.
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> Vectors:
+        """The columns `id` and `vector` of rows that are not empty."""
+        return cls(rows["id"].to_numpy(), _matrix(rows["vector"]))
 
-    `ids` ascend. Of vectors that are exactly alike only the first can rank, so the others are not scored.
+    def pick(self, rows: slice | np.ndarray) -> Vectors:
+        """Some of these vectors, by row number."""
+        return Vectors(self.ids[rows], self.matrix[rows])
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
+
+
+def _places_among_equals(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
+def _short_list(queries: Vectors, entries: Vectors, k: int) -> np.ndarray:
+    """Row numbers of each query with its `k` best entries other than itself, and with those that nearly tie.
+
+    The entries' ids ascend. Of entries that are exactly alike only the first can rank, so the others are not scored.
     """
-    _, kinds = np.unique(vectors.view(f"V{vectors.shape[1] * 8}").ravel(), return_inverse=True)
+    _, kinds = np.unique(entries.matrix.view(f"V{entries.matrix[0].nbytes}").ravel(), return_inverse=True)
     order = np.argsort(kinds, kind="stable")
-    usable = np.sort(order[np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order]) <= k])
-    vectors, ids, found = vectors[usable], ids[usable], []
-    # The matrix product rounds differently from place to place, so it only draws up the short list.
-    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    step = max(1, (1 << 20) // len(ids))
-    for start in range(0, len(queries), step):
-        block = slice(start, start + step)
-        scores = np.where(query_ids[block, None] == ids, -np.inf, queries[block] @ vectors.T)
-        floor = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))] - slack[block]
+    usable = np.sort(order[_places_among_equals(kinds[order]) <= k])
+    entries, k, found = entries.pick(usable), min(k, len(usable)), []
+    # The matrix product rounds differently from place to place, so it cannot decide near ties.
+    slack = 1e-12 * np.linalg.norm(queries.matrix, axis=1) * np.linalg.norm(entries.matrix, axis=1).max()
+    step = max(1, (1 << 20) // len(usable))
+    for start in range(0, len(queries.ids), step):
+        block = queries.pick(slice(start, start + step))
+        scores = np.where(block.ids[:, None] == entries.ids, -np.inf, block.matrix @ entries.matrix.T)
+        floor = np.partition(scores, -k, axis=1)[:, -k] - slack[start : start + step]
         rows, columns = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
         found.append(np.stack([start + rows, usable[columns]]))
     return np.concatenate(found, axis=1)
 
 
-def _reranked(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, pairs: np.ndarray, k: int) -> pa.Table:
+def _reranked(queries: Vectors, entries: Vectors, pairs: np.ndarray, k: int) -> pa.Table:
     """Each query's `k` best of the distinct `pairs` of row numbers, by products summed in coordinate order."""
-    _, distinct = np.unique(
-        np.unique(query_ids, return_inverse=True)[1][pairs[0]] * len(ids) + np.unique(ids, return_inverse=True)[1][pairs[1]],
-        return_index=True,
-    )
+    askers, found = (np.unique(side.ids, return_inverse=True)[1] for side in (queries, entries))
+    _, distinct = np.unique(askers[pairs[0]] * len(found) + found[pairs[1]], return_index=True)
     rows, columns = pairs[:, distinct]
     scores = np.zeros(len(rows))
-    for own, other in zip(queries.T, vectors.T, strict=True):
+    for own, other in zip(queries.matrix.T, entries.matrix.T, strict=True):
         scores += own.take(rows) * other.take(columns)
-    order = np.lexsort((ids[columns], -scores, query_ids[rows]))
-    askers = query_ids[rows[order]]
-    best = order[np.arange(len(order)) - np.searchsorted(askers, askers) < k]
-    return pa.table({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]})
+    query_ids, ids = queries.ids[rows], entries.ids[columns]
+    order = np.lexsort((ids, -scores, query_ids))
+    best = order[_places_among_equals(query_ids[order]) < k]
+    return pa.table({"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]})
 
 
 def _search_cells(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """Score each probe against the entries of its `cell`, and merge the candidates of the cells in this task."""
     if not len(probes) or not len(entries):
         return pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
-    sides = [side.sort_by([("cell", "ascending"), ("id", "ascending")]).combine_chunks() for side in (probes, entries)]
-    (asked, query_ids, queries), (held, ids, vectors) = (
-        (side["cell"].to_numpy(), side["id"].to_numpy(), _matrix(side["vector"].chunk(0))) for side in sides
-    )
+    sides = [side.sort_by([("cell", "ascending"), ("id", "ascending")]) for side in (probes, entries)]
+    (asked, held), (queries, vectors) = (side["cell"].to_numpy() for side in sides), map(Vectors.of, sides)
     pairs = [np.empty((2, 0), np.int64)]
     for cell in np.intersect1d(asked, held):
         rows, columns = (slice(*np.searchsorted(cells, [cell, cell + 1])) for cells in (asked, held))
-        best = _best(queries[rows], query_ids[rows], vectors[columns], ids[columns], k)
-        pairs.append(best + [[rows.start], [columns.start]])
-    return _reranked(queries, query_ids, vectors, ids, np.concatenate(pairs, axis=1), k)
+        pairs.append(_short_list(queries.pick(rows), vectors.pick(columns), k) + [[rows.start], [columns.start]])
+    return _reranked(queries, vectors, np.concatenate(pairs, axis=1), k)
 
 
-def _search(queries: DataFrame, vectors: DataFrame, family: HashFamily, k: int, part_rows: int) -> DataFrame:
-    """The `k` best vectors in the buckets that each query visits, numbered by `rank`."""
+def _hashed(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Each `id` and `vector` once for every `bucket` that `buckets_of` gives it."""
 
-    def hashed(rows: DataFrame, buckets_of) -> DataFrame:
-        @F.arrow_udf("array<long>")
-        def buckets(vectors: pa.Array) -> pa.Array:
-            chunks = (buckets_of(_matrix(vectors[start : start + 512])) for start in range(0, len(vectors), 512))
-            numbers = np.concatenate(list(chunks)).reshape(len(vectors), -1)
-            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * numbers.shape[1], numbers.ravel())
+    @F.arrow_udf("array<long>")
+    def buckets(vectors: pa.Array) -> pa.Array:
+        chunks = [buckets_of(_matrix(vectors[start : start + 512])) for start in range(0, len(vectors), 512)]
+        numbers = np.concatenate(chunks).reshape(len(vectors), -1)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * numbers.shape[1], numbers.ravel())
 
-        return stored(rows.withColumn("buckets", buckets("vector"))).select("id", "vector", F.explode("buckets").alias("bucket"))
+    rows = stored(rows.withColumn("buckets", buckets("vector")))
+    return rows.select("id", "vector", F.explode("buckets").alias("bucket"))
 
-    probes, entries = hashed(queries, family.probed_buckets), hashed(vectors, family.buckets)
+
+def _search(queries: DataFrame, vectors: DataFrame, family: HashFamily, k: int, part_rows: int) -> DataFrame:
+    """The `k` best vectors in the buckets that each query visits, numbered by `rank`."""
+    probes, entries = _hashed(queries, family.probed_buckets), _hashed(vectors, family.buckets)
     # A bucket with many entries or many probes is a grid of cells, each with a part of the one and a lane of the other.
     load = probes.groupBy("bucket").agg(F.count("*").alias("probes"))
     load = load.join(entries.groupBy("bucket").agg(F.count("*").alias("entries")), "bucket")
-    grids = stored(load.withColumns({"lanes": blocks_of(F.col("probes"), part_rows), "parts": blocks_of(F.col("entries"), part_rows)}))
+    sides = {"lanes": blocks_of(F.col("probes"), part_rows), "parts": blocks_of(F.col("entries"), part_rows)}
+    grids = stored(load.withColumns(sides))
     total = grids.selectExpr("sum(probes * parts + entries * lanes)").first()[0] or 0
     tasks = max(math.ceil(total / TASK_ROWS), 1)
 
@@ -187,40 +207,39 @@ def _search(queries: DataFrame, vectors: DataFrame, family: HashFamily, k: int,
     return ranked.select("query_id", "rank", "vec_id", "score").distinct()
 
 
-def _scan(batches: Iterator[pa.RecordBatch], queries: np.ndarray, query_ids: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], queries: Vectors, k: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        batch = batch.sort_by("id")
-        vectors, ids = _matrix(batch["vector"]), batch["id"].to_numpy()
-        yield from _reranked(queries, query_ids, vectors, ids, _best(queries, query_ids, vectors, ids, k), k).to_batches()
+        entries = Vectors.of(batch.sort_by("id"))
+        yield from _reranked(queries, entries, _short_list(queries, entries, k), k).to_batches()
 
 
-def fit_family(
+def _fit_family(
     queries: DataFrame, vectors: DataFrame, k: int, recall: float, tables: int, sample_size: int, seed: int
 ) -> HashFamily:
     """The finest hashing, and the fewest probes, with which `sample_size` queries find `recall` of their neighbours."""
     count, longest = vectors.agg(F.count("*"), F.max("length")).first()
-    asked, typical = (
-        rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(sample_size).toArrow().combine_chunks()
+    sample, typical = (
+        Vectors.of(rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(sample_size).toArrow().sort_by("id"))
         for rows in (queries, vectors)
     )
-    query_ids, sample = asked["id"].to_numpy(), _matrix(asked["vector"].chunk(0))
-    scored = vectors.mapInArrow(partial(_scan, queries=sample, query_ids=query_ids, k=k), PAIRS)
-    nearest = top_k_per_group(scored, ["query_id"], k, F.desc("score"), "vec_id").select("query_id", F.col("vec_id").alias("id"))
-    truth = vectors.join(F.broadcast(nearest), "id").toArrow().combine_chunks()
+    scored = vectors.mapInArrow(partial(_scan, queries=sample, k=k), PAIRS)
+    nearest = top_k_per_group(scored, ["query_id"], k, F.desc("score"), "vec_id").selectExpr("query_id", "vec_id AS id")
+    truth = vectors.join(F.broadcast(nearest), "id").toArrow()
 
-    spread = math.sqrt((_matrix(typical["vector"].chunk(0)) / longest).var(axis=0).sum()) or 1.0
+    dimension = sample.matrix.shape[1]
+    spread = math.sqrt((typical.matrix / longest).var(axis=0).sum()) or 1.0
     finest = max(math.ceil(math.log(BUCKET_VECTORS / count, CHANCE_COLLISION)), MIN_PROJECTIONS)
     random = np.random.default_rng(seed)
-    directions = random.normal(size=(tables, finest, sample.shape[1] + 1)) / (SLOT_WIDTH * spread)
+    directions = random.normal(size=(tables, finest, dimension + 1)) / (SLOT_WIDTH * spread)
     offsets = random.random((tables, finest))
-    askers = np.argsort(query_ids)[np.searchsorted(np.sort(query_ids), truth["query_id"].to_numpy())]
+    askers = np.searchsorted(sample.ids, truth["query_id"].to_numpy())
     for projections in range(finest if len(truth) else 0, 0, -1):
         family = HashFamily(directions[:, :projections], offsets[:, :projections], longest, MAX_PROBES)
-        met = family.probed_buckets(sample)[askers] == family.buckets(_matrix(truth["vector"].chunk(0)))[:, :, None]
+        met = family.probed_buckets(sample.matrix)[askers] == family.buckets(_matrix(truth["vector"]))[:, :, None]
         found_within = np.logical_or.accumulate(met.any(axis=1), axis=1).mean(axis=0)
         if found_within[-1] >= recall:
             return family._replace(probes=int(np.argmax(found_within >= recall)) + 1)
-    return _one_bucket(sample.shape[1])
+    return _one_bucket(dimension)
 
 
 def _one_bucket(dimension: int) -> HashFamily:
@@ -231,7 +250,7 @@ def _one_bucket(dimension: int) -> HashFamily:
 def _usable(rows: DataFrame) -> DataFrame:
     """`id`, `vector` and its `length` for each id with a finite vector other than zero; of several, the greatest."""
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, part: total + part.cast("double") * part))
-    rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), length.alias("length"))
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding", length).toDF("id", "vector", "length")
     rows = rows.where(F.col("id").isNotNull() & (F.col("length") > 0) & (F.col("length") < math.inf))
     return stored(rows.groupBy("id").agg(F.max(F.struct("vector", "length")).alias("best")).select("id", "best.*"))
 
@@ -256,14 +275,16 @@ def nearest_neighbours(
     dimension than most of `vectors`. An id with several vectors keeps the greatest. Other columns are ignored.
     """
     queries, vectors = _usable(queries), _usable(vectors)
-    commonest = vectors.groupBy(F.size("vector").alias("dimension")).count().orderBy(F.desc("count"), "dimension").first()
+    dimensions = vectors.groupBy(F.size("vector").alias("dimension")).count()
+    commonest = dimensions.orderBy(F.desc("count"), "dimension").first()
     dimension = commonest.dimension if commonest else 0
     queries, vectors = (rows.where(F.size("vector") == dimension) for rows in (queries, vectors))
     if queries.isEmpty():
         return queries.selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score")
 
-    found = stored(_search(queries, vectors, fit_family(queries, vectors, k, recall, tables, sample_size, seed), k, part_rows))
-    short = stored(queries.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("id")), "id", "left_anti"))
+    family = _fit_family(queries, vectors, k, recall, tables, sample_size, seed)
+    found = stored(_search(queries, vectors, family, k, part_rows))
+    short = stored(queries.join(found.where(F.col("rank") == k).selectExpr("query_id AS id"), "id", "left_anti"))
     if short.isEmpty():
         return found
     complete = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti")

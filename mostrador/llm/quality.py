@@ -95,7 +95,8 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shapes, sizes = _line_shapes(Words(lines.flatten(), AS_WRITTEN), documents)
     shapes, documents, sizes = shapes[sizes > 0], documents[sizes > 0], sizes[sizes > 0]
     has_previous, has_next = np.diff(documents, prepend=-1) == 0, np.diff(documents, append=-1) == 0
-    previous, following = np.roll(shapes, 1, axis=0) * has_previous[:, None], np.roll(shapes, -1, axis=0) * has_next[:, None]
+    previous = np.roll(shapes, 1, axis=0) * has_previous[:, None]
+    following = np.roll(shapes, -1, axis=0) * has_next[:, None]
     features = np.column_stack([shapes, previous, following, has_previous, has_next, np.ones(len(shapes))])
     return features, sizes, np.bincount(documents, minlength=len(texts))
 
@@ -104,7 +105,8 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
             features, _, lines = line_features(batch["text"][part])
-            packed = cut_bytes(features.astype(np.float32).ravel().view(np.uint8), offsets_of(lines) * features.shape[1] * 4)
+            as_bytes_per_line = features.astype(np.float32).view(np.uint8)
+            packed = cut_bytes(as_bytes_per_line.ravel(), offsets_of(lines) * as_bytes_per_line.shape[1])
             columns = {"lines": pa.array(lines, pa.int64()), "features": packed.cast(pa.binary())}
             yield pa.record_batch({"draw": batch["draw"][part], "label": batch["label"][part], **columns})
 

@@ -55,9 +55,10 @@ def is_held_out() -> Column:
 
 
 def scored(docs: DataFrame, data_dir: str) -> DataFrame:
-    """`docs` with their quality `score`, by a model learned from the folder's labels that are not held out."""
+    """`docs` with their quality `score`, by a model of the folder's documents whose labels are not held out."""
     labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
-    return score_quality(docs, fit_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label"))))
+    model = fit_quality_model(_documents(docs.sparkSession, data_dir), labels.selectExpr("doc_id", "quality AS label"))
+    return score_quality(docs, model)
 
 
 def mixed(docs: DataFrame) -> DataFrame:
@@ -98,14 +99,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its quality score, whether that passes, and whether its label was held out of the fit."""
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
-    return scored(_documents(spark, data_dir), data_dir).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+    docs = scored(_documents(spark, data_dir), data_dir)
+    return docs.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document, its bytes and tokens, and whether it overflows the context. The folder defaults to TOKENIZER_DIR."""
+    """Per document, its bytes and tokens, and whether it overflows. The folder defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
-    return count_tokens(_documents(spark, data_dir), path).select("doc_id", _n_bytes().alias("n_bytes"), "n_tokens", over_limit)
+    counted = count_tokens(_documents(spark, data_dir), path)
+    return counted.select("doc_id", _n_bytes().alias("n_bytes"), "n_tokens", over_limit)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,11 +150,17 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         text_digest().alias("digest"),
     )
     return assign_shards(records, SHARDS, F.col("digest")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
 def crosscheck_sql(report: Callable) -> str | None:
-    """A report's result stated independently in DuckDB's SQL, over views of the tables; None where SQL cannot say it."""
+    """A report's result stated independently in DuckDB's SQL over views of the tables, or None if there is none."""
     statement = files("mostrador.llm") / "sql" / f"{report.__name__}.sql"
     return statement.read_text("utf-8") if report.__module__ == __name__ and statement.is_file() else None

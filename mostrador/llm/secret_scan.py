@@ -31,7 +31,12 @@ class Rule(NamedTuple):
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -61,14 +66,18 @@ def _running_sums(numbers: Column) -> Column:
         distance = F.pow(F.lit(2), level).cast("int")
         return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - distance), F.lit(0)))
 
-    return _bound(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_distant))
+    def all_levels(own: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_distant)
+
+    return _bound(numbers, all_levels)
 
 
 def _spans(text: Column, rule: Rule, number: int) -> Column:
     """The secrets of a rule that matches in `text`. A match ends after all gaps and matches up to it."""
     pattern = F.lit(rule.pattern)
     matches, gaps = F.regexp_extract_all(text, pattern, 0), F.split(text, rule.pattern)
-    ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0))))
+    lengths = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
+    ends = _running_sums(lengths)
 
     def span(end: Column, secret: Column) -> Column:
         fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
@@ -83,7 +92,8 @@ def candidates(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     present = postings.groupBy("key").agg(F.collect_set("trigram").alias("present"))
     answers = (F.when(query.holds(F.col("present")), number) for number, query in queries.items() if query != ANYTHING)
-    return present.select("key", F.array_compact(F.array(*answers).cast("array<int>")).alias("rules")).where("size(rules) > 0")
+    numbers = F.array_compact(F.array(*answers).cast("array<int>"))
+    return present.select("key", numbers.alias("rules")).where("size(rules) > 0")
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -96,7 +106,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     queries = [trigram_query(rule.pattern) for rule in rules]
     # Documents that share a key only add to each other's candidates, which verification then rejects.
     key, text = F.xxhash64("doc_id", "text"), F.col("text")
-    postings = trigram_postings(docs.select(key.alias("key"), "text"), set().union(*(query.trigrams() for query in queries)))
+    needed = set().union(*(query.trigrams() for query in queries))
+    postings = trigram_postings(docs.select(key.alias("key"), "text"), only=needed)
     docs, found = attach(docs, {"key": key}, stored(candidates(postings, rules)))
 
     secrets = [F.array().cast(SPANS)]

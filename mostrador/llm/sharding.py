@@ -87,7 +87,8 @@ def _levelled(nodes: DataFrame, state: DataFrame, shards: int, total: int) -> Da
     for shard in range(shards):
         gap_ends.append(gap_ends[-1] + total // shards + (shard < total % shards) - loads.get(shard, 0))
     loose = nodes.join(settled.select("node"), "node", "left_anti").join(state.select("node", "best"), "node", "left")
-    loose = running_totals(stored(loose), [], [F.col("best").asc_nulls_last(), "draw", "node"], {"reach": F.col("weight")})
+    order = [F.col("best").asc_nulls_last(), "draw", "node"]
+    loose = running_totals(stored(loose), [], order, {"reach": F.col("weight")})
     middle = F.col("reach") - F.col("weight") / 2
     shard = F.size(F.filter(F.lit(gap_ends[1:-1]).cast("array<long>"), lambda end: end <= middle))
     return settled.union(loose.select(*nodes.columns, shard.alias("shard")))
@@ -107,11 +108,14 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFram
     edges = stored(edges.where("src != dst").select(ends.alias("ends")).select("ends.*").distinct())
     total = nodes.agg(F.sum("weight")).first()[0] or 0
     state = _propagate(nodes, edges, shards, capacity=-(-total // shards))
-    placed = running_totals(stored(_levelled(nodes, state, shards, total)), ["shard"], ["draw", "node"], {"slot": F.lit(1)})
+    placed = stored(_levelled(nodes, state, shards, total))
+    placed = running_totals(placed, ["shard"], ["draw", "node"], {"slot": F.lit(1)})
     return placed.select("node", "shard", (F.col("slot") - 1).alias("slot"))
 
 
-def assign_shards(docs: DataFrame, shards: int, group: Column, weight: Column | None = None, seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, group: Column, weight: Column | None = None, seed: int = 0
+) -> DataFrame:
     """`docs` with a `shard` from 0 and a `slot` in it, so that rows with the same `group` value stay together.
 
     Without `weight`, row counts differ by one at most; with it, each shard's sum is within one row of the mean, and
@@ -122,7 +126,8 @@ def assign_shards(docs: DataFrame, shards: int, group: Column, weight: Column |
     names = {column: spare_name() for column in ("node", "group", "weight", "draw")}
     weight = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
     # Row numbers depend on the task that makes them, so they are stored before anything relies on them.
-    numbered = {names["node"]: F.monotonically_increasing_id(), names["group"]: group, names["weight"]: weight.cast("long")}
+    values = {"node": F.monotonically_increasing_id(), "group": group, "weight": weight.cast("long")}
+    numbered = {names[column]: value for column, value in values.items()}
     docs = stored(docs.withColumns(numbered).withColumn(names["draw"], F.xxhash64(F.lit(seed), names["node"])))
     nodes = docs.select(*(F.col(name).alias(column) for column, name in names.items()))
 

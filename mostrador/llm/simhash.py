@@ -118,13 +118,14 @@ def fingerprint_links(
     A crowded cell is cut into parts of about `tile` fingerprints, and each two parts are a task's unit of work.
     """
     cells = _cells(fingerprints, max_distance, equal_blocks)
-    crowded = cells.groupBy("cell").count().where("count > 1").select("cell", blocks_of(F.col("count"), tile).alias("parts"))
-    parts = lookup(cells, crowded, "cell").groupBy("cell", "parts", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
+    crowded = cells.groupBy("cell").count().where("count > 1")
+    crowded = crowded.select("cell", blocks_of(F.col("count"), tile).alias("parts"))
+    part = F.pmod(F.xxhash64("fingerprint"), "parts").alias("part")
+    parts = lookup(cells, crowded, "cell").groupBy("cell", "parts", part)
     parts = stored(parts.agg(F.collect_list(F.struct("fingerprint", "distances")).alias("members")))
     upwards = parts.select("cell", "part", F.explode(F.sequence("part", F.col("parts") - 1)).alias("other"), "members")
-    downwards = parts.select(
-        "cell", F.explode(F.sequence(F.lit(0), "part")).alias("part"), F.col("part").alias("other"), F.col("members").alias("others")
-    )
+    downwards = parts.select("cell", F.explode(F.sequence(F.lit(0), "part")), "part", "members")
+    downwards = downwards.toDF("cell", "part", "other", "others")
     tiles = upwards.join(downwards, ["cell", "part", "other"]).select("members", "others")
     return tiles.mapInArrow(partial(_tile_links, max_distance=max_distance), "src long, dst long")
 
@@ -137,7 +138,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     breaks ties between shared ids. Texts without words link like any other. A null id comes after all others.
     Copies are combined before anything is paired, so a group of any size costs one row per distinct fingerprint.
     """
-    rows = stored(docs.select("doc_id", row_digest().alias("digest"), simhash(F.col("text"), shingle_words).alias("fingerprint")))
+    fingerprint = simhash(F.col("text"), shingle_words)
+    rows = stored(docs.select("doc_id", row_digest().alias("digest"), fingerprint.alias("fingerprint")))
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(first).alias("first")))
     components = connected_components(fingerprint_links(distinct, max_distance, **linking))

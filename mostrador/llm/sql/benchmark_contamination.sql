@@ -9,12 +9,15 @@ WITH texts AS MATERIALIZED (
     )
 ), windows AS (
     SELECT item_id, least(len(words), 10) AS width,
-        unnest(list_transform(range(1, greatest(len(words) - 9, 1) + 1), lambda i: array_to_string(words[i:i + 9], ' '))) AS phrase
+        unnest(list_transform(
+            range(1, greatest(len(words) - 9, 1) + 1), lambda i: array_to_string(words[i:i + 9], ' ')
+        )) AS phrase
     FROM texts WHERE item_id IS NOT NULL AND len(words) > 0
 ), places AS (
     SELECT row, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts WHERE item_id IS NULL
 ), ahead AS (
-    SELECT row, place, list(word) OVER (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    SELECT row, place,
+        list(word) OVER (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
     FROM places
 ), phrases AS (
     SELECT row, place, array_to_string(words[1:width], ' ') AS phrase, width

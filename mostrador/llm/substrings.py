@@ -37,7 +37,7 @@ REMOVAL = "n_words long, n_removed long, removal_spans array<struct<start: long,
 
 
 class Anchors(NamedTuple):
-    """Per anchor: its hash, the number of its text, and the words at which it and its stretch begin and the latter ends."""
+    """Per anchor: its hash, the number of its text, its first word, and the words at which its stretch is cut."""
 
     hashes: np.ndarray
     texts: np.ndarray
@@ -72,11 +72,12 @@ def _anchor_lists(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         for part in slices(batch["text"]):
             anchors = winnow(Words(batch["text"][part], AS_WRITTEN), window)
             bounds = np.searchsorted(anchors.texts, np.arange(part.stop - part.start + 1)).astype(np.int32)
-            yield pa.record_batch({"key": batch["key"][part], "anchors": pa.ListArray.from_arrays(bounds, anchors.hashes)})
+            lists = pa.ListArray.from_arrays(bounds, anchors.hashes)
+            yield pa.record_batch({"key": batch["key"][part], "anchors": lists})
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], window: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The stretch of every seed, with the mask of its `own` windows. One that recurs in a document has several `places`."""
+    """Each seed's stretch, with the mask of its `own` windows. One that recurs in a document has several `places`."""
     for batch in batches:
         for part in slices(batch["text"], 1 << 20):
             words, docs = Words(batch["text"][part], AS_WRITTEN), batch["doc"][part].to_pylist()
@@ -129,7 +130,7 @@ def _map_rows(rows: DataFrame, function, ddl: str, window: int) -> DataFrame:
 def _seeded_stretches(docs: DataFrame, window: int) -> DataFrame:
     # Two documents with one key would merely offer each other's seeds, so 64 bits are enough here.
     docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), row_digest().alias("doc"), "text")
-    lists = docs.select("key", "text").mapInArrow(partial(_anchor_lists, window=window), "key long, anchors array<long>")
+    lists = docs.drop("doc").mapInArrow(partial(_anchor_lists, window=window), "key long, anchors array<long>")
     anchors = stored(lists).select("key", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     seeds = lookup(anchors, shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("seeds"))
@@ -198,7 +199,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     @F.arrow_udf(schema)
     def removal(texts: pa.Array, hits: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(_removal(texts[part], hits[part], window), arrow_type) for part in slices(texts)])
+        parts = (_removal(texts[part], hits[part], window) for part in slices(texts))
+        return pa.concat_arrays([pa.array(rows, arrow_type) for rows in parts])
 
     docs, found = attach(docs, {"doc": row_digest()}, hits)
     docs = with_results(docs, removal(F.col("text"), F.col(found)["hits"])).drop(found)

@@ -45,7 +45,9 @@ def _combined(needs_all: bool, parts: Collection[str | Query]) -> Query:
     if not needs_all and ANYTHING in parts:
         return ANYTHING
     parts = frozenset(parts) - {ANYTHING}
-    return next(iter(parts)) if len(parts) == 1 and all(isinstance(part, Query) for part in parts) else Query(needs_all, parts)
+    if len(parts) == 1 and isinstance(only := next(iter(parts)), Query):
+        return only
+    return Query(needs_all, parts)
 
 
 def _as_query(known: set[str] | Query) -> Query:

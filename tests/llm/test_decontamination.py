@@ -55,7 +55,9 @@ def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
 @pytest.mark.parametrize("block_bytes", [10_000, 150])
 def test_hits_match_brute_force_in_one_block_or_many(spark, block_bytes):
     question, other = prose(1, 25), prose(2, 14)
-    items = [(2, question), (10, question), (10, other), (3, "Cödé"), (4, None), (5, "?!"), (None, "c d e"), (2, question)]
+    items = [
+        (2, question), (10, question), (10, other), (3, "Cödé"), (4, None), (5, "?!"), (None, "c d e"), (2, question)
+    ]
     texts = [
         f"{prose(3, 30)}, {question.upper().replace(' ', ' - ')}! {other} {prose(4, 9)}",
         " ".join(question.split()[3:13]),

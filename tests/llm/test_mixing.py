@@ -42,7 +42,8 @@ def test_each_source_comes_near_its_target_and_reruns_agree(spark):
     mixed = mix_sources(docs, weigh, share=1.2).collect()
 
     assert len(mixed) == len(rows) and all(row.size == len(split_words(row.text)) for row in mixed)
-    assert sum({row.source: row.target for row in mixed}.values()) == pytest.approx(1.2 * sum(row.size for row in mixed))
+    targets = {row.source: row.target for row in mixed}
+    assert sum(targets.values()) == pytest.approx(1.2 * sum(row.size for row in mixed))
     for source in {row.source for row in mixed}:
         own = [row for row in mixed if row.source == source]
         assert own[0].source_size == sum(row.size for row in own)

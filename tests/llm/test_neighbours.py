@@ -58,7 +58,9 @@ def test_recall_with_uneven_lengths_and_a_third_of_copies_in_split_buckets(spark
 def test_odd_vectors_take_no_part_and_few_candidates_all_come(spark):
     usable = {0: [1.0, 0.0], 1: [2.0, 5.0], 2: [2.0, -5.0], 3: [-9.0, 0.5], 20: [0.0, 1.0]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
-    rows = [*usable.items(), (1, usable[1]), (2, [1.0, 1.0]), (None, [3.0, 3.0]), *zip(range(40, 180, 20), odd, strict=True)]
+    rows = [
+        *usable.items(), (1, usable[1]), (2, [1.0, 1.0]), (None, [3.0, 3.0]), *zip(range(40, 180, 20), odd, strict=True)
+    ]
     table = small_table(spark, rows, VECTORS).selectExpr("*", "'x' AS score", "1 AS id", "2 AS vector")
     lists = lists_of(nearest_neighbours(table.where("vec_id % 20 = 0"), table, 20))
     assert lists == {query: brute_force(usable, query, 20) for query in (0, 20)}

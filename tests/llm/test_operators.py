@@ -25,7 +25,7 @@ OPERATORS = {
     "contaminated": lambda docs: find_contamination(docs, docs.selectExpr("doc_id AS item_id", "text")),
     "license": lambda docs: detect_licenses(docs.withColumn("path", F.col("source"))),
     "repeats": lambda docs: repeat_rows(mix_sources(docs, named_weights({"web": 1}))),
-    "score": lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "doc_id % 2 AS label"))),
+    "score": lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "1 AS label"))),
     "secrets": find_secrets,
     "shard": lambda docs: assign_shards(docs, 2, F.col("text")),
     "text": drop_near_duplicates,

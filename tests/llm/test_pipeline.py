@@ -17,11 +17,14 @@ STAGES = dict(corpus_pipeline.STAGES)
 def test_every_stage_takes_effect_on_planted_cases(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    labelled = docs.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("quality = 1 AND n_chars > 3000")
+    labelled = docs.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labelled = labelled.where("quality = 1 AND n_chars > 3000")
     clean = labelled.orderBy("doc_id").first().text
     item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
     # Made up for the test: junk, an exact copy, a copy in other white space, and a leaked benchmark item.
-    planted = [(5000, "BUY!! NOW!! " * 90), (5001, clean), (5002, clean.replace(" ", "  ")), (5003, f"{clean[:900]}\n{item}")]
+    planted = [
+        (5000, "BUY!! NOW!! " * 90), (5001, clean), (5002, clean.replace(" ", "  ")), (5003, f"{clean[:900]}\n{item}")
+    ]
     docs, ids = docs.unionByName(documents(spark, planted)), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, folder))
@@ -30,15 +33,21 @@ def test_every_stage_takes_effect_on_planted_cases(spark, data_root):
 
     planted_left = [sorted(doc_id for doc_id in kept if doc_id >= 5000) for kept in ids.values()]
     assert planted_left == [[5001, 5002, 5003], [5003], [], [], []]
-    assert len(ids["decontamination"]) > 700 and set(ids["mixing"].values()) == {1, 2} and ids["sharding"] == ids["mixing"]
+    assert len(ids["decontamination"]) > 700
+    assert set(ids["mixing"].values()) == {1, 2} and ids["sharding"] == ids["mixing"]
     counts = [row["count"] for row in docs.groupBy("shard").count().collect()]
     assert len(counts) == 40 and max(counts) - min(counts) <= 1
 
 
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_take_odd_rows_and_clashing_columns(spark, sample_dir, name):
-    rows = [(*row, None if place % 2 else "web") for place, row in enumerate(with_odd_rows([prose(1, 40), prose(2, 200_000)]))]
-    docs = documents(spark, rows).select("*", *(F.lit(0).alias(extra) for extra in (*CLASHING, "score", "shard", "repeats")))
+    rows = [
+        (*row, None if place % 2 else "web")
+        for place, row in enumerate(with_odd_rows([prose(1, 40), prose(2, 200_000)]))
+    ]
+    docs = documents(spark, rows).select(
+        "*", *(F.lit(0).alias(extra) for extra in (*CLASHING, "score", "shard", "repeats"))
+    )
     kept = STAGES[name](spark, docs, sample_dir).collect()
     assert kept and {(row.doc_id, row.text, row.source) for row in kept} <= set(rows)
 

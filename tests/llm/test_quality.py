@@ -73,7 +73,9 @@ def test_without_labels_the_odds_are_even(spark):
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    recalls = judged.where("held_out").groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
+    recalls = judged.where("held_out").groupBy("quality").agg(
+        F.avg((F.col("predicted") == F.col("quality")).cast("int"))
+    )
     assert len(recalls.collect()) == 2 and all(recall >= 0.9 for _, recall in recalls.collect())
 
 
@@ -82,5 +84,8 @@ def test_held_out_labels_are_never_learned(spark, sample_dir, tmp_path):
     flipped = labels.withColumn("quality", F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    before, after = (sorted(scored(docs, folder).select("doc_id", "score").collect()) for folder in (sample_dir, str(tmp_path)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before, after = (
+        sorted(scored(docs, folder).select("doc_id", "score").collect()) for folder in (sample_dir, str(tmp_path))
+    )
     assert before == after

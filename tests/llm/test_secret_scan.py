@@ -17,7 +17,8 @@ from mostrador.operators.frames import small_table
 from tests.llm.corpus import documents, lower_ascii, multiset, prose, with_odd_rows
 
 ACCESS, HEX = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2
-PATTERNS = [rule.pattern for rule in DEFAULT_RULES] + [r"(ab|c)?d+e{3}f{2,}", r"(?i)ab[cd]e|x.z", r"a(bc)*d[^e]fgh", r"abc(?!d)é?xyz"]
+FURTHER_PATTERNS = [r"(ab|c)?d+e{3}f{2,}", r"(?i)ab[cd]e|x.z", r"a(bc)*d[^e]fgh", r"abc(?!d)é?xyz"]
+PATTERNS = [rule.pattern for rule in DEFAULT_RULES] + FURTHER_PATTERNS
 
 
 def holds(query: Query | str, text: str) -> bool:
@@ -27,7 +28,11 @@ def holds(query: Query | str, text: str) -> bool:
 
 
 def brute_force(text: str | None, rules) -> list[tuple]:
-    matches = ((number, rule, match) for number, rule in enumerate(rules) for match in re.finditer(rule.pattern, text or "", re.ASCII))
+    matches = (
+        (number, rule, match)
+        for number, rule in enumerate(rules)
+        for match in re.finditer(rule.pattern, text or "", re.ASCII)
+    )
     return sorted(
         (match.start(rule.group), number, match.end(rule.group), rule.kind)
         for number, rule, match in matches
@@ -53,7 +58,9 @@ def test_queries_are_selective_unless_no_trigram_is_mandatory():
 def test_the_index_holds_every_trigram_across_chunks(spark):
     texts = {1: "x" * (CHUNK_BYTES - 2) + "ABCD", 2: "ab", 3: None, 4: "my token: x", 5: "AKI KIA"}
     postings = trigram_postings(small_table(spark, texts.items(), "key long, text string"))
-    expected = {(lower_ascii(text)[at : at + 3], key) for key, text in texts.items() for at in range(len(text or "") - 2)}
+    expected = {
+        (lower_ascii(text)[at : at + 3], key) for key, text in texts.items() for at in range(len(text or "") - 2)
+    }
     assert multiset(postings.collect()) == multiset(expected)
     assert multiset(candidates(postings, BASE_RULES).collect()) == [(4, [0]), (5, [1])]
 

@@ -15,8 +15,11 @@ from tests.llm.corpus import documents, multiset, prose, with_odd_rows
 
 def assert_level(rows, shards: int) -> None:
     counts = Counter(row.shard for row in rows)
-    assert set(counts) <= set(range(shards)) and max(counts.values()) - min(counts[shard] for shard in range(shards)) <= 1
-    assert sorted((row.shard, row.slot) for row in rows) == [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    assert set(counts) <= set(range(shards))
+    assert max(counts.values()) - min(counts[shard] for shard in range(shards)) <= 1
+    assert sorted((row.shard, row.slot) for row in rows) == [
+        (shard, slot) for shard in sorted(counts) for slot in range(counts[shard])
+    ]
 
 
 def shards_by(rows, column: str) -> dict:
@@ -27,7 +30,8 @@ def shards_by(rows, column: str) -> dict:
 
 
 def test_copies_stay_together_and_a_group_of_a_third_is_split(spark):
-    texts = [prose(seed, 9) for seed in range(300)] + [prose(seed, 9) for seed in range(60) for _ in range(seed % 3 + 1)]
+    texts = [prose(seed, 9) for seed in range(300)]
+    texts += [prose(seed, 9) for seed in range(60) for _ in range(seed % 3 + 1)]
     rows = with_odd_rows(texts + ["flood"] * 210)
     placed = assign_shards(documents(spark, rows), 8, text_digest()).collect()
     assert multiset((row.doc_id, row.text) for row in placed) == multiset(rows)
@@ -49,7 +53,9 @@ def test_propagation_cuts_few_edges_of_a_graph_with_communities(spark):
     edges = [(node, node // 5 * 5 + other) for node in range(200) for other in range(node % 5)]
     edges += [(draw.randrange(200), draw.randrange(200)) for _ in range(10)]
     nodes = spark.range(240).select(F.col("id").alias("node"), F.lit(1).alias("weight"), F.xxhash64("id").alias("draw"))
-    placed = partition_graph(nodes, small_table(spark, [*edges, (1, 1), (2, 999), (None, 3)], "src long, dst long"), 4).collect()
+    placed = partition_graph(
+        nodes, small_table(spark, [*edges, (1, 1), (2, 999), (None, 3)], "src long, dst long"), 4
+    ).collect()
     assert_level(placed, 4)
     shard = {row.node: row.shard for row in placed}
     # A random assignment cuts three quarters.

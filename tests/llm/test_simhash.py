@@ -30,14 +30,19 @@ def groups_of(nodes: set[int], links) -> dict[int, frozenset[int]]:
 
 
 def near_groups(nodes: set[int], distance: int) -> dict[int, frozenset[int]]:
-    return groups_of(nodes, (pair for pair in combinations(nodes, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance))
+    return groups_of(
+        nodes, (pair for pair in combinations(nodes, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance)
+    )
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     groups = near_groups({value for _, value in prints}, 2)
     named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
-    return [(doc_id, own, min((other for other, value in named if value in groups[own]), default=None)) for doc_id, own in prints]
+    return [
+        (doc_id, own, min((other for other, value in named if value in groups[own]), default=None))
+        for doc_id, own in prints
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -58,18 +63,25 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     groups = near_groups({fingerprint(text) for _, text in rows}, 2)
     kept = drop_near_duplicates(documents(spark, rows + rows[:2] * 50)).collect()
     assert sorted(min(groups[fingerprint(row.text)]) for row in kept) == sorted(map(min, set(groups.values())))
-    assert {(row.doc_id, row.text) for row in kept} <= {row for row, (own, _, first) in zip(rows, brute_force(rows), strict=True) if own == first}
+    firsts = {row for row, (own, _, first) in zip(rows, brute_force(rows), strict=True) if own == first}
+    assert {(row.doc_id, row.text) for row in kept} <= firsts
 
 
-@pytest.mark.parametrize(("distance", "equal_blocks", "tile"), [(2, 2, 1024), (2, 2, 7), (3, 1, 50), (1, 3, 50), (0, 1, 50)])
+@pytest.mark.parametrize(
+    ("distance", "equal_blocks", "tile"), [(2, 2, 1024), (2, 2, 7), (3, 1, 50), (1, 3, 50), (0, 1, 50)]
+)
 def test_no_link_is_lost_or_invented(spark, distance, equal_blocks, tile):
     draw = random.Random(distance)
     prints = [draw.getrandbits(64) for _ in range(30)]
     for _ in range(700):
-        prints.append(draw.choice(prints[:2] + prints[-40:]) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4))))
+        prints.append(
+            draw.choice(prints[:2] + prints[-40:]) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))
+        )
     nodes = {(value + 2**63) % 2**64 - 2**63 for value in prints}
     table = small_table(spark, [(node,) for node in nodes], "fingerprint long")
-    assert groups_of(nodes, fingerprint_links(table, distance, equal_blocks, tile).collect()) == near_groups(nodes, distance)
+    assert groups_of(
+        nodes, fingerprint_links(table, distance, equal_blocks, tile).collect()
+    ) == near_groups(nodes, distance)
 
 
 def test_the_report_on_sample_data(spark, sample_dir):

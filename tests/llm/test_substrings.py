@@ -41,7 +41,10 @@ def test_planted_repeats_and_odd_rows(spark):
         "tick tock " * 100,
         f"{prose(9, 400_000, vocabulary=4900)} {passage}",
         # Thirty words that all share, in surroundings that only some share, on one side or on both.
-        *(f"{prose(100 + seed, 9)} {prose(seed % 7, 3)} {core} {prose(50 + seed % 11, 3)} {prose(200 + seed, 9)}" for seed in range(90)),
+        *(
+            f"{prose(100 + seed, 9)} {prose(seed % 7, 3)} {core} {prose(50 + seed % 11, 3)} {prose(200 + seed, 9)}"
+            for seed in range(90)
+        ),
     ]
     rows = with_odd_rows(texts)
     assert removal(spark, rows, 35) == brute_force(rows, 35)
