@@ -41,7 +41,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A contaminated document goes as a whole, since what surrounds a test question tends to hold its answer.
     """
-    found = find_contamination(_documents(spark, docs), read_table(spark, sf_dir, "benchmark"), queries.BENCHMARK_WINDOW)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    found = find_contamination(_documents(spark, docs), benchmark, queries.BENCHMARK_WINDOW)
     return found.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
 
