@@ -34,11 +34,12 @@ def day_factors(history: np.ndarray) -> list[float]:
     return factors.tolist()
 
 
-def demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
+def demand_forecast(spark: SparkSession, source: Source, history_days: int | None = None) -> DataFrame:
     """Forecast each category's units for the last four weeks from the sales before them, beside the actual ones.
 
     A category's recent daily level is scaled by weekday and season factors. These are shared by all
-    categories, since the days of a single one are too noisy to learn them from.
+    categories, since the days of a single one are too noisy to learn them from. They come from the whole
+    history, or from its last `history_days`. A season can only be learned from a year and a quarter of it.
     """
     sales = open_model(spark, source).sales()
     daily = materialize(sales.groupBy("categoria", "fecha").agg(F.sum("cantidad").alias("units")))
@@ -46,16 +47,15 @@ def demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
     daily = daily.withColumn("first_test_day", first_test_day).withColumn("age", F.datediff("first_test_day", "fecha"))
     earlier = daily.where("age > 0")
 
-    # Days beyond the model's reach share one age, so at most that many totals are fetched.
-    reach = YEAR_DAYS + LEVEL_DAYS
-    totals = dict(earlier.groupBy(F.least("age", F.lit(reach + 1))).sum("units").collect())
-    history = np.array([totals.get(age, 0) for age in range(min(max(totals, default=0), reach), 0, -1)], dtype=float)
+    totals = dict(earlier.groupBy("age").sum("units").collect())
+    history = np.array([totals.get(age, 0) for age in range(max(totals, default=0), 0, -1)], dtype=float)
+    factors = day_factors(history[-history_days:] if history_days else history)
 
     recent_units = F.sum(F.when(F.col("age") <= LEVEL_DAYS, F.col("units")).otherwise(0))
     levels = earlier.groupBy("categoria", "first_test_day").agg(
         (recent_units / min(max(len(history), 1), LEVEL_DAYS)).alias("level")
     )
-    forecasts = levels.select("*", F.posexplode(F.lit(day_factors(history))).alias("offset", "factor")).select(
+    forecasts = levels.select("*", F.posexplode(F.lit(factors)).alias("offset", "factor")).select(
         "categoria", F.date_add("first_test_day", "offset").alias("fecha"), F.expr("level * factor AS forecast_units")
     )
     actuals = daily.where("age <= 0").select("categoria", "fecha", "units")

@@ -29,11 +29,14 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def k_means(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def k_means(points: DataFrame, k: int, seed: int = 0, max_steps: int = 1000) -> DataFrame:
     """Add a `cluster` from 0 to k - 1 to rows with an array `point`. All are used if there are k distinct points."""
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3).fit(points.select(array_to_vector("point").alias("features")))
+    features = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=max_steps + 1, tol=1e-3).fit(features)
+    if model.summary.numIter > max_steps:
+        raise ArithmeticError(f"The cluster centres were still moving after {max_steps} steps")
     centres = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes, strict=False) if size]
     # Random seeding can overlook rare points, and then leaves clusters unused.
     while len(centres) < k:
@@ -58,16 +61,15 @@ def customer_clusters(spark: SparkSession, source: Source, k: int = 5) -> DataFr
     return k_means(customers.withColumn("point", F.array(*point)), k).drop("point")
 
 
-def product_communities(spark: SparkSession, source: Source, min_baskets: int = 2) -> DataFrame:
+def product_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Group the sold products into communities whose members share orders more often than chance would have it.
 
-    A community is named after its lowest product key. `cohesion` is the share of a product's repeated
-    co-purchases that stay within its community. A product without any is alone, with a null cohesion.
+    Every order counts. A community is named after its lowest product key, and `cohesion` is the share of a
+    product's co-purchases that stay within it. A product that was only ever bought alone has a null cohesion.
     """
     baskets = Baskets(basket_items(open_model(spark, source).sales()))
-    pairs = next(baskets.frequent_sets(min_baskets, max_size=2))
-    edges = pairs.selectExpr("item_1 AS src", "item_2 AS dst", "baskets AS weight")
-    members = materialize(modularity_communities(edges))
+    members = modularity_communities(baskets.graph()).where("NOT node.is_basket")
+    members = materialize(members.withColumn("node", F.col("node.id")))
     communities = members.groupBy("community").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return (
         baskets.items.selectExpr("item AS node")

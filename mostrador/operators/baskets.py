@@ -46,14 +46,18 @@ class Baskets:
         masked = self._largest[:masked_baskets]
         bits = [F.when(F.col("basket") == basket, 1 << bit) for bit, basket in enumerate(masked)]
         rows = self.items.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
-        masks = rows.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
-        masks = masks.where(F.col("baskets") >= min_baskets).drop("baskets")
+        masks = rows.groupBy("item").agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
+        masks = masks.where(F.col("support") >= min_baskets)
         ordinary = lookup(lookup(rows.where("bit = 0"), masks, "item"), self._large, "basket", "left")
-        return masks, ordinary.selectExpr("basket", "coalesce(blocks, 1) AS blocks", "mask", "item AS item_1")
+        columns = ("basket", "coalesce(blocks, 1) AS blocks", "mask", "support", "item AS item_1")
+        return masks, ordinary.selectExpr(*columns)
 
     @staticmethod
-    def _extend(sets: DataFrame, size: int) -> DataFrame:
-        """From the sets of `size` items in each basket, those with one more: two sets that differ only in the last."""
+    def _extend(sets: DataFrame, size: int, min_ratio: float = 0.0) -> DataFrame:
+        """From the sets of `size` items in each basket, those with one more: two sets that differ only in the last.
+
+        With `min_ratio`, the rarer of the two first items must be in that share of the other's number of baskets.
+        """
         shared = ["basket", *(f"item_{place}" for place in range(1, size))]
         last, added = f"item_{size}", f"item_{size + 1}"
         left = sets.withColumn("block", F.pmod(F.xxhash64(last), "blocks"))
@@ -62,24 +66,35 @@ class Baskets:
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
             F.col(last).alias(added),
             F.col("mask").alias("added_mask"),
+            F.col("support").alias("added_support"),
         )
+        comparable = F.least("support", "added_support") / F.greatest("support", "added_support") >= min_ratio
         return (
             left.join(right, [*shared, "block"])
-            .where(F.col(last) < F.col(added))
+            .where((F.col(last) < F.col(added)) & (comparable if min_ratio else F.lit(True)))
             .withColumn("mask", F.col("mask").bitwiseAND(F.col("added_mask")))
-            .drop("block", "added_mask")
+            .drop("block", "added_mask", "added_support")
         )
 
-    def frequent_sets(self, min_baskets: int, max_size: int) -> Iterator[DataFrame]:
+    def frequent_sets(
+        self, min_baskets: int, max_size: int, min_item_baskets: int = 1, min_ratio: float = 0.0
+    ) -> Iterator[DataFrame]:
         """For each size from two to `max_size`, the sets `item_1` < `item_2` < ... that lie in enough `baskets`.
 
-        Only frequent sets are extended. Fewer than `min_baskets` baskets are masked, so every frequent
-        set still turns up in an ordinary one.
+        Only frequent sets are extended, in one join per size, and only by an item that makes a frequent pair with
+        their last. Fewer than `min_baskets` baskets are masked, so every frequent set still turns up in an
+        ordinary one. Items in fewer than `min_item_baskets` baskets never enter a join, and two items are not
+        counted together if the rarer has less than `min_ratio` of the other's baskets.
         """
-        _, sets = self._split(min_baskets - 1, min_baskets)
+        _, sets = self._split(min_baskets - 1, max(min_baskets, min_item_baskets))
+        pairs = None
         for size in range(2, max_size + 1):
             items = [f"item_{place}" for place in range(1, size + 1)]
-            candidates = self._extend(materialize(sets), size - 1)
+            candidates = self._extend(materialize(sets), size - 1, min_ratio)
+            if pairs:
+                candidates = lookup(candidates, pairs.toDF(*items[-2:]), items[-2:], "left_semi")
+            if size < max_size:
+                candidates = materialize(candidates)
             frequent = materialize(
                 candidates.groupBy(*items, "mask")
                 .count()
@@ -87,11 +102,28 @@ class Baskets:
                 .where(F.col("baskets") >= min_baskets)
             )
             yield frequent
+            pairs = pairs or frequent.select(*items)
             sets = lookup(candidates, frequent.select(*items), items, "left_semi")
 
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+    def graph(self) -> DataFrame:
+        """Weighted edges (`src`, `dst`) between nodes (`is_basket`, `id`), to which every basket adds.
+
+        Two items are joined once for each basket that they share. A basket above `block_items`, such as a wholesale
+        order, says little about any two of its items, so it is a node of its own that is joined to each of them.
+        """
+
+        def node(column: str, is_basket: bool = False) -> Column:
+            return F.struct(F.lit(is_basket).alias("is_basket"), F.col(column).alias("id"))
+
+        ordinary = lookup(self.items, self._large, "basket", "left_anti")
+        pairs = ordinary.join(ordinary.toDF("basket", "other"), "basket").where("item < other").groupBy("item", "other")
+        pairs = pairs.count().select(node("item"), node("other"), "count").toDF("src", "dst", "weight")
+        spokes = lookup(self.items, self._large, "basket", "left_semi")
+        return pairs.union(spokes.select(node("item"), node("basket", is_basket=True), F.lit(1)))
+
+    def frequent_pairs(self, min_baskets: int, min_item_baskets: int = 1, min_ratio: float = 0.0) -> DataFrame:
         """The pairs `item_1` < `item_2` in enough `baskets`, with the items' own `baskets_1` and `baskets_2`."""
-        pairs = next(self.frequent_sets(min_baskets, max_size=2))
+        pairs = next(self.frequent_sets(min_baskets, 2, min_item_baskets, min_ratio))
         for place in (1, 2):
             counts = self.item_counts().selectExpr(f"item AS item_{place}", f"baskets AS baskets_{place}")
             pairs = lookup(pairs, counts, f"item_{place}")

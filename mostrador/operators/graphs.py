@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +12,6 @@ from mostrador.operators.joins import lookup
 from mostrador.operators.scratch import materialize
 
 DAMPING = 0.85
-MAX_MOVE_STEPS = 12
-SETTLED_SHARE = 0.02
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -79,6 +80,8 @@ def cooccurrence_pagerank(items: DataFrame, tolerance: float = 2e-4) -> DataFram
         ).first()
         if worst is None or worst <= tolerance:
             break
+        if not all(map(math.isfinite, (worst, energy, curvature))):
+            raise ArithmeticError("The PageRank residuals are no longer finite")
         # The recurrences of Chronopoulos and Gear, which need a single aggregation per step.
         memory = energy / previous[0] if previous else 0.0
         step = energy / (curvature - memory * energy / previous[1]) if previous else energy / curvature
@@ -96,11 +99,8 @@ def cooccurrence_pagerank(items: DataFrame, tolerance: float = 2e-4) -> DataFram
     return weights.select("item", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("score"))
 
 
-def _move_to_best_community(edges: DataFrame, members: DataFrame, volume: int, step: int) -> DataFrame:
-    """Let a changing two thirds of the nodes join the neighbouring community that adds most to modularity.
-
-    If all moved at once, neighbours would keep trading places. `restless` marks those who want to move.
-    """
+def _assess(edges: DataFrame, members: DataFrame, volume: int) -> DataFrame:
+    """Each member with its weight `at_home`, the `best` community open to it, and the `gain` of moving there."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     # A zero-weight offer from its own community lets a node compare staying with leaving.
     offers = (
@@ -111,32 +111,53 @@ def _move_to_best_community(edges: DataFrame, members: DataFrame, volume: int, s
         .agg(F.sum("weight").alias("weight"))
     )
     offers = lookup(lookup(offers, volumes, "community"), members.withColumnRenamed("community", "home"), "node")
-    gain = f"weight - double(strength) * (volume - if(community = home, strength, 0)) / {volume}"
-    best = offers.groupBy("node", "strength", "home").agg(
-        F.expr(f"max(struct({gain} AS gain, community = home AS stays, community)).community AS best")
-    )
-    return best.selectExpr(
-        "node",
-        "strength",
-        f"if(pmod(xxhash64(node, {step}), 3) > 0, best, home) AS community",
-        "best != home AS restless",
+    worth = f"weight - double(strength) * (volume - if(community = home, strength, 0)) / {volume}"
+    offers = offers.selectExpr("*", f"{worth} AS worth", "community = home AS stays")
+    assessed = offers.groupBy("node", "strength", "home").agg(
+        F.expr("max(struct(worth, stays, community)) AS best"),
+        F.expr("max(if(stays, struct(worth, weight, volume), NULL)) AS own"),
     )
+    columns = ("own.weight AS at_home", "own.volume", "best.community AS best", "best.worth - own.worth AS gain")
+    return materialize(assessed.selectExpr("node", "strength", "home AS community", *columns))
 
 
-def _local_moves(edges: DataFrame) -> DataFrame:
-    """The `community` of each `node` after moves from singletons, until almost none wants to move."""
-    members = materialize(
-        edges.groupBy(F.col("src").alias("node"))
-        .agg(F.sum("weight").alias("strength"))
-        .withColumn("community", F.col("node"))
-    )
-    nodes, volume = members.agg(F.count("*"), F.sum("strength")).first()
-    for step in range(MAX_MOVE_STEPS if nodes else 0):
-        moved = materialize(_move_to_best_community(edges, members, volume, step))
-        members = moved.drop("restless")
-        if moved.where("restless").count() <= SETTLED_SHARE * nodes:
+def _modularity(assessed: DataFrame, volume: int) -> tuple[int, int]:
+    """A whole number that rises and falls with modularity on one graph, and how many nodes want to move."""
+    inside, expected, restless = assessed.selectExpr(
+        "sum(at_home)", "sum(CAST(strength AS decimal(19)) * CAST(volume AS decimal(18)))", "count_if(gain > 0)"
+    ).first()
+    return volume * (inside or 0) - int(expected or 0), restless
+
+
+def _local_moves(edges: DataFrame) -> DataFrame | None:
+    """The `community` of each `node` after moving from singletons for as long as modularity rises; None if it cannot.
+
+    A changing two thirds of the nodes move at once, since neighbours would otherwise keep trading places. A step
+    that does not pay is taken back. If even the first does not, ever fewer nodes try, down to the best one alone.
+    """
+    strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    members = materialize(strengths.withColumn("community", F.col("node")))
+    volume = members.agg(F.sum("strength")).first()[0] or 0
+    state = _assess(edges, members, volume)
+    (score, restless), share, has_risen = _modularity(state, volume), 2 / 3, False
+    for step in itertools.count():
+        if not restless:
             break
-    return members.select("node", "community")
+        is_last_resort = share * restless < 2
+        moves = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(1 << 40)) < share * (1 << 40)
+        if is_last_resort:
+            moves = F.col("node") == state.agg(F.max(F.struct("gain", "node"))["node"]).scalar()
+        community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+        moved = state.select("node", "strength", community.alias("community"))
+        trial = _assess(edges, moved, volume)
+        trial_score, trial_restless = _modularity(trial, volume)
+        if trial_score > score:
+            state, score, restless, has_risen = trial, trial_score, trial_restless, True
+        elif has_risen or is_last_resort:
+            break
+        else:
+            share /= 2
+    return state.select("node", "community") if has_risen else None
 
 
 def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -149,16 +170,17 @@ def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """A `community` for each `node` of an undirected graph (`src`, `dst`, whole `weight`), by the Louvain method.
 
-    Nodes first gather in small communities, and these then gather in the same way. `cohesion` is the
-    share of a node's edge weight that stays within its community.
+    Nodes gather in communities, these become the nodes of a smaller graph, and so on until joining no two
+    communities raises modularity. Every step raises it, so no limit on steps or levels is needed. `cohesion` is
+    the share of a node's edge weight that stays within its community.
     """
-    edges = _both_directions(edges)
-    small = _local_moves(edges)
-    condensed = _between_communities(edges, small).groupBy(
-        F.col("src_community").alias("src"), F.col("dst_community").alias("dst")
-    )
-    large = _local_moves(materialize(condensed.agg(F.sum("weight").alias("weight"))))
-    members = lookup(small.withColumnRenamed("community", "part"), large.withColumnRenamed("node", "part"), "part")
+    level = edges = materialize(_both_directions(edges))
+    members = edges.selectExpr("src AS node", "src AS community").distinct()
+    while (gathered := _local_moves(level)) is not None:
+        members = lookup(members.toDF("node", "part"), gathered.toDF("part", "community"), "part")
+        members = materialize(members.select("node", "community"))
+        condensed = _between_communities(level, gathered).groupBy("src_community", "dst_community")
+        level = materialize(condensed.agg(F.sum("weight")).toDF("src", "dst", "weight"))
     inside = F.sum(F.when(F.col("src_community") == F.col("dst_community"), F.col("weight")).otherwise(0))
     return (
         _between_communities(edges, members)

@@ -54,12 +54,12 @@ def approx_similar_products(
 
     Two such products must share a few orders, so the frequent pairs contain them all. With baskets
     of a few products, counting these costs less than MinHash signatures would, and misses none.
+    Rarely sold products are left out before the join, and so are pairs whose order counts are too far apart.
     """
     min_shared = max(1, math.floor(2 * min_orders * min_jaccard / (1 + min_jaccard)))
     return (
         _baskets(spark, source)
-        .frequent_pairs(min_shared)
-        .where(F.least("baskets_1", "baskets_2") >= min_orders)
+        .frequent_pairs(min_shared, min_item_baskets=min_orders, min_ratio=min_jaccard)
         .select(
             F.col("item_1").alias("product_a"),
             F.col("item_2").alias("product_b"),

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.money import ratio, total
-from mostrador.operators.joins import lookup
 from mostrador.operators.ranking import top_k
 from mostrador.plans.model import Source, open_model
 from mostrador.plans.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT
@@ -33,7 +32,7 @@ def sales_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Sales per customer segment. A customer with several versions counts under each of them."""
     model = open_model(spark, source)
     spend = sales_by(model.gold(FACT), "customer_key")
-    return sales_by(lookup(model.gold(DIM_CUSTOMER), spend, "customer_key"), "segmento", amount="ventas")
+    return sales_by(model.gold(DIM_CUSTOMER).join(spend, "customer_key"), "segmento", amount="ventas")
 
 
 def sales_by_channel(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,6 +46,6 @@ def top_products(
     """The `k` products with the most units sold. Grouping by name alone would merge different products."""
     model = open_model(spark, source)
     units = model.gold(FACT).groupBy("product_key").agg(F.sum("cantidad").alias("units"))
-    products = lookup(model.gold(DIM_PRODUCT), units, "product_key")
+    products = model.gold(DIM_PRODUCT).join(units, "product_key")
     totals = products.groupBy(*group_by).agg(F.sum("units").alias("unidades"))
     return top_k(totals, k, F.desc("unidades"), *map(F.asc_nulls_last, group_by))

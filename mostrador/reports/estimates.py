@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mostrador.entities import LINES
-from mostrador.operators.ranking import exact_percentiles
+from mostrador.operators.joins import lookup
 from mostrador.operators.scratch import materialize
 from mostrador.plans.model import Source, open_model
 from mostrador.sources.tables import TableSpec, store
@@ -20,8 +20,6 @@ TRAILING_DAYS = (30, 90)
 PERCENTILES = (50, 90, 99)
 # The rank of a quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
-# The quantile sketch holds doubles, which lose cents from here on; such data gets exact percentiles.
-LARGEST_EXACT_DOUBLE = 10**13
 
 # A product is reported from this share of the rows; its count is off by less than 0.05% of them.
 HEAVY_SHARE = 0.004
@@ -83,17 +81,25 @@ def approx_rolling_buyers(spark: SparkSession, source: Source, warehouse: Wareho
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The estimated median and tail of line amounts per category and year; each is an amount that occurs."""
-    sales = open_model(spark, source).sales()
+    """The estimated median and tail of line amounts per category and year; each is an amount that occurs.
+
+    The sketch holds doubles, which lose the cents of huge amounts. So one grouped pass maps each estimate back:
+    it counts the amounts below the estimate, and picks by rank among the few that round to it.
+    """
     group = ["categoria", "anio"]
-    quantiles = F.percentile_approx("monto_total", [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY)
-    groups = materialize(sales.groupBy(*group).agg(F.count("*").alias("n"), quantiles.alias("amounts")))
-    if not groups.where(F.array_max("amounts") >= LARGEST_EXACT_DOUBLE).isEmpty():
-        amounts = F.array(*(f"p{percent}" for percent in PERCENTILES))
-        groups = exact_percentiles(sales, group, "monto_total", PERCENTILES).withColumn("amounts", amounts)
-    return groups.select(*group, "n", F.posexplode("amounts").alias("index", "amount")).select(
-        *group, F.lit(list(PERCENTILES))[F.col("index")].alias("percentile"), F.col("n").alias("sale_count"), "amount"
-    )
+    sales = materialize(open_model(spark, source).sales().select(*group, "monto_total"))
+    rounded = F.col("monto_total").cast("double")
+    quantiles = F.percentile_approx(rounded, [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY)
+    sketched = materialize(sales.groupBy(*group).agg(F.count("*").alias("sale_count"), quantiles.alias("estimates")))
+
+    rows = lookup(sales, sketched, group, nulls_match=True)
+    rows = rows.select("*", F.posexplode("estimates").alias("index", "estimate"))
+    rows = rows.withColumn("percentile", F.lit(list(PERCENTILES))[F.col("index")]).where(rounded <= F.col("estimate"))
+    keys = [*group, "percentile", "sale_count"]
+    counts = rows.groupBy(*keys, F.when(rounded == F.col("estimate"), F.col("monto_total")).alias("amount")).count()
+    counts = counts.withColumn("reach", F.sum("count").over(Window.partitionBy(*keys).orderBy("amount")))
+    at_rank = F.min(F.when(F.expr("reach * 100 >= sale_count * percentile"), F.col("amount")))
+    return counts.groupBy(*keys).agg(F.coalesce(at_rank, F.max("amount")).alias("amount"))
 
 
 def approx_heavy_products(spark: SparkSession, source: Source) -> DataFrame:

@@ -90,6 +90,18 @@ def test_a_quantile_with_more_digits_than_a_double_is_still_an_amount_that_occur
     assert rows_of(found.select("amount").distinct()) == rows_of(sales.select("monto_total"))
 
 
+def test_amounts_that_are_one_double_are_told_apart_by_the_same_plan(spark):
+    def quantiles(base: int):
+        amounts = [("a", 2024, base + Decimal(cents) / 100) for cents in range(1, 101)]
+        sales = small_table(spark, amounts, "categoria string, anio int, monto_total decimal(27,2)")
+        found = estimates.approx_amount_quantiles(spark, GivenSales(sales))
+        assert [amount - base for *_, amount in rows_of(found)] == [Decimal("0.5"), Decimal("0.9"), Decimal("0.99")]
+        plan = found._jdf.queryExecution().analyzed().toString()
+        return [line.split()[0] for line in plan.replace("+-", "").splitlines()]
+
+    assert quantiles(0) == quantiles(10**18)
+
+
 def assert_heavy_products(found, counts):
     size = sum(counts.values())
     assert {key for key, count in counts.items() if count >= 0.005 * size} <= {key for key, *_ in found}
