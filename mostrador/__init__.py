@@ -1,9 +1,10 @@
 """Retail sales analytics on PySpark: from delivered files to a star schema, live views and reports."""
 
+from mostrador.jobs.readers import open_tables
 from mostrador.jobs.refresh import refresh
 from mostrador.plans.model import Model, StoredModel
 from mostrador.session import build_session
 from mostrador.sources.warehouse import Warehouse
 from mostrador.streaming.silver import OnViolation
 
-__all__ = ["Model", "OnViolation", "StoredModel", "Warehouse", "build_session", "refresh"]
+__all__ = ["Model", "OnViolation", "StoredModel", "Warehouse", "build_session", "open_tables", "refresh"]

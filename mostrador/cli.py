@@ -13,28 +13,20 @@ from mostrador.audits.files import check_landing_folders
 from mostrador.catalogue import runnable_functions
 from mostrador.jobs.gold import refresh_wide_sales
 from mostrador.jobs.merges import merge_all
+from mostrador.jobs.readers import compact_tables, gold_dashboard, open_tables
 from mostrador.jobs.refresh import ingest, refresh
 from mostrador.operators.quality import RuleViolationError
 from mostrador.plans.model import StoredModel
-from mostrador.session import build_session, in_parallel
+from mostrador.session import build_session
 from mostrador.sources.tables import superseded_versions
 from mostrador.sources.update_log import UpdateLog
 from mostrador.sources.warehouse import Warehouse
-from mostrador.streaming.live_orders import update_purchase_runs, update_status_totals
-from mostrador.streaming.live_sales import update_line_matches
-from mostrador.streaming.monitors import update_quality_windows, update_stock_alerts
+from mostrador.streaming.live_views import update_live_views
 from mostrador.streaming.silver import OnViolation
 
 log = logging.getLogger(__name__)
 
-SHOWN_FILES = 100
-LIVE_VIEWS = (
-    update_status_totals,
-    update_purchase_runs,
-    update_line_matches,
-    update_quality_windows,
-    update_stock_alerts,
-)
+SHOWN_ROWS = 100
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -61,12 +53,17 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("setup", "Create the namespaces and landing folders.")
-    command("check", "Show the landed files with faults that ingestion would pass in silence.")
+    options = command("check", "Show the landed files with faults that ingestion would pass in silence.")
+    options.add_argument("--output", help="a new folder for all of them as Parquet; else the first are shown")
     options = ingesting_command("refresh", "Take newly landed files through bronze, silver and gold.")
     options.add_argument("--force-gold", action="store_true", help="recompute gold even if silver has not changed")
     options.add_argument("--wide-sales", action="store_true", help="also store the sales that reports read")
     ingesting_command("merge", "Take newly landed files into silver, and merge them into the incremental tables.")
     command("live", "Bring the live views up to date with bronze.")
+    command("compact", "Net out the change logs of the merged tables.")
+    command("dashboard", "Show the four dashboard reports from gold as it is stored.")
+    options = command("sql", "Run a SQL statement over the stored tables, without updating any.")
+    options.add_argument("statement", help="such as: SELECT count(*) FROM gold.fact_ventas")
     command("superseded", "Print the folders of table versions that are no longer needed.")
     options = command("run", "Run a job, audit, report or model by name.", needs_warehouse=False)
     options.add_argument("name", choices=runnable_functions(), metavar="NAME", help="see the list command")
@@ -81,9 +78,12 @@ def _list() -> None:
         print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
 
 
-def _check(warehouse: Warehouse) -> None:
+def _check(warehouse: Warehouse, output: str | None) -> None:
     faulty = check_landing_folders(warehouse).where("status != 'ok' OR ragged_records > 0 OR copy_of IS NOT NULL")
-    faulty.orderBy("path").show(SHOWN_FILES, truncate=False)
+    if output:
+        faulty.write.parquet(output)
+    else:
+        faulty.orderBy("path").show(SHOWN_ROWS, truncate=False)
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -119,14 +119,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
             case "setup":
                 warehouse.set_up()
             case "check":
-                _check(warehouse)
+                _check(warehouse, options.output)
             case "refresh":
                 _refresh(warehouse, options)
             case "merge":
                 ingest(warehouse, options.on_violation, options.strict_types)
                 merge_all(warehouse)
             case "live":
-                in_parallel(spark, lambda update: update(warehouse), LIVE_VIEWS)
+                update_live_views(warehouse)
+            case "compact":
+                compact_tables(warehouse)
+            case "dashboard":
+                dashboard = gold_dashboard(warehouse).orderBy("report", "position", "label")
+                dashboard.show(SHOWN_ROWS, truncate=40)
+            case "sql":
+                open_tables(warehouse)
+                spark.sql(options.statement).show(SHOWN_ROWS, truncate=False)
             case "superseded":
                 for folder in superseded_versions(warehouse):
                     print(folder)

@@ -21,6 +21,7 @@ FROM_FILES = (
     "bronze_order_lines",
     "ingest_resume",
     "landing_file_check",
+    "schema_drift_report",
     "ingest_csv",
     "ingest_json_array",
     "ingest_lineage",

@@ -20,7 +20,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Each match starts where the last ended and skips whole strings, so digits inside a string are safe.
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,}}\]])'
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def with_json_objects(rows: DataFrame, text: str, fields: Iterable[str], name: str) -> DataFrame:
@@ -31,7 +31,7 @@ def with_json_objects(rows: DataFrame, text: str, fields: Iterable[str], name: s
     fields = list(fields)
     # The parser reaches this mark in second place only if the text before it is one whole value.
     end_mark = f"end_{uuid.uuid4().hex}"
-    numbers_as_text = F.regexp_replace(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), _NEXT_NUMBER, '$1"$2"')
+    numbers_as_text = F.regexp_replace(F.ltrim(text, F.lit(BYTE_ORDER_MARK)), _NEXT_NUMBER, '$1"$2"')
     marked = F.concat(F.lit("["), numbers_as_text, F.lit(f',[{{"{end_mark}":""}}]]'))
     record = StructType([StructField(field, StringType()) for field in (*fields, end_mark)])
     rows = rows.withColumn("_values", F.from_json(marked, ArrayType(ArrayType(record)), STRICT_JSON))

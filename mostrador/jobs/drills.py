@@ -5,6 +5,7 @@ They show on a team's own data and storage that stops, failures and late records
 
 from __future__ import annotations
 
+import uuid
 from contextlib import suppress
 from dataclasses import replace
 from functools import partial
@@ -40,21 +41,26 @@ class PlannedStopError(Exception):
     """A drill cut an update off."""
 
 
-def cut_off_update(bronze: Bronze) -> None:
-    """Run a bronze update that dies after writing its rows, before committing them or its progress."""
+def cut_off_update(bronze: Bronze, committed: bool = False) -> None:
+    """Run a bronze update that dies after writing its rows, before recording its progress.
+
+    It leaves a draft behind, as a killed process would. With `committed`, the rows also reach the table.
+    """
 
     def write_then_stop(rows: DataFrame, batch: int) -> None:
-        with bronze.table.warehouse.draft() as draft:
-            bronze.table.write(rows, draft / f"batch-{batch}")
-            raise PlannedStopError(PLANNED_FAILURE)
+        bronze.table.write(rows, bronze.table.warehouse.root / "drafts" / f"draft-{uuid.uuid4().hex}" / "rows")
+        if committed:
+            bronze.table.append(rows, batch)
+        raise PlannedStopError(PLANNED_FAILURE)
 
     with suppress(PlannedStopError):
         run_update(bronze.landed(), bronze.table, write_then_stop)
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the archived files delivery by delivery, with the first update cut off and restarted.
+    """Ingest the archived files delivery by delivery, with the first update cut off twice and restarted.
 
+    It is cut off before and then after committing its rows. A last update without new files must add nothing.
     Returns the files and the rows that each delivery added to each bronze table, as read back by name.
     """
     warehouse = Warehouse.scratch(spark)
@@ -71,7 +77,9 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     for number in deliveries:
         land_files(archive.where(F.col(DELIVERY) == number), warehouse)
         if number == deliveries[0]:
-            in_parallel(spark, cut_off_update, [Bronze(warehouse, entity) for entity in ENTITIES])
+            tables = [Bronze(warehouse, entity) for entity in ENTITIES]
+            for committed in (False, True):
+                in_parallel(spark, partial(cut_off_update, committed=committed), tables)
         after = in_parallel(spark, update, ENTITIES)
         report += [
             (entity.name, number, files[entity.name, number], rows - earlier, rows)
@@ -79,6 +87,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
             if (entity.name, number) in files
         ]
         before = after
+    if in_parallel(spark, update, ENTITIES) != before:
+        raise RuntimeError("An update without new files changed a bronze table")
     return small_table(spark, report, "entidad string, lote int, files bigint, rows_added bigint, rows_total bigint")
 
 

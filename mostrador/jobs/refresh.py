@@ -11,7 +11,7 @@ from mostrador.entities import ENTITIES, LINES, Entity
 from mostrador.functions.money import TOTAL_AMOUNT, total
 from mostrador.jobs.gold import refresh_gold
 from mostrador.operators.frames import union_all
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import without_keys
 from mostrador.operators.quality import Severity, breaks
 from mostrador.operators.scratch import materialize
 from mostrador.plans.tables import FACT, STAR, bronze_spec, silver_spec
@@ -131,11 +131,13 @@ def rebuild_without_bad_files(spark: SparkSession, data_dir: str, warehouse: War
     offending = LINES.typed(raw.read(LINES), "_source_file").where(breaks(LINES.rules, Severity.FAIL))
     bad_files = materialize(offending.select("_source_file").distinct())
 
-    def remaining(entity: Entity) -> DataFrame:
-        rows = raw.read_stream(entity)
-        return lookup(rows, bad_files, "_source_file", "left_anti") if entity is LINES else rows
+    def remaining(lines: DataFrame) -> DataFrame:
+        # Stored, since Spark would otherwise move the fail rule's check below the join, onto the withdrawn lines.
+        return materialize(without_keys(lines.select(*LINES.fields, "_source_file"), bad_files))
 
-    update_silver(warehouse, remaining, OnViolation.STOP)
+    silver = {entity: Silver(warehouse, entity) for entity in ENTITIES}
+    admit = {LINES: remaining}
+    in_parallel(spark, lambda entity: silver[entity].update(raw.read_stream(entity), admit=admit.get(entity)), ENTITIES)
     refresh_gold(warehouse)
     fact = SnapshotTable(warehouse, FACT.spec).read()
     return fact.groupBy("date_key").agg(F.count("*").alias("fact_rows"), total("monto_total").alias("ventas"))

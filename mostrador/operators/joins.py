@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name
 
+SALTS = 64
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -26,3 +28,13 @@ def lookup(
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(f"{sql_name(key)} {equals} greatest({alias}, {alias})" for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct `rows` whose key is not among `keys`, however many of them share one key or are alike.
+
+    Copies are combined first. Each key's rows are then dealt over `SALTS` tasks, which all get that key.
+    """
+    salted = rows.distinct().withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    copies = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return lookup(salted, copies, copies.columns, "left_anti").drop("_salt")

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name
 from mostrador.operators.joins import lookup
+from mostrador.operators.pruning import covering_ranges
 from mostrador.operators.versions import latest_versions
 
-MAX_DAY_RANGES = 32
-
 
 def with_age(rows: DataFrame, day: str, name: str = "age", latest: str | None = None) -> DataFrame:
     """Add the number of days from each row's `day` to the greatest `day`, or `latest`, of all rows.
@@ -80,28 +79,27 @@ def merge_periods(periods: DataFrame, key: str, max_gap_days: int, measure: str)
     )
 
 
-def near_in_time(stored: DataFrame, rows: DataFrame, time: str, margin_days: int = 0) -> DataFrame:
-    """The `stored` rows that may have a `time` on the same day as one of `rows`, give or take a margin.
+def days_of(rows: DataFrame, time: str) -> set[int | None]:
+    """The days since 1970 on which `rows` have a `time`, with None if one has none. The calendar bounds them."""
+    return {row[0] for row in rows.select(F.unix_date(F.to_date(time))).distinct().collect()}
+
 
-    The days of `rows`, which the calendar bounds, are fetched and turned into a few literal ranges.
-    Parquet then skips the stored history that a small delivery cannot concern.
+def on_days(stored: DataFrame, days: set[int | None], time: str, margin_days: int = 0) -> DataFrame:
+    """The `stored` rows that may have a `time` on one of the `days`, give or take a margin.
+
+    The days become a few literal ranges, so Parquet skips the history that a small delivery cannot concern.
     """
-    days = {row[0] for row in rows.select(F.unix_date(F.to_date(time))).distinct().collect()}
     column = sql_name(time)
     conditions = [
         f"({column} >= date_from_unix_date({first - margin_days}) "
         f"AND {column} < date_from_unix_date({last + margin_days + 1}))"
-        for first, last in _covering_ranges(sorted(days - {None}))
+        for first, last in covering_ranges([(day, day) for day in sorted(days - {None})])
     ]
     if None in days:
         conditions.append(f"{column} IS NULL")
     return stored.where(" OR ".join(conditions) or "false")
 
 
-def _covering_ranges(days: list[int]) -> list[tuple[int, int]]:
-    """At most `MAX_DAY_RANGES` ranges that cover the ascending `days` and leave out the widest gaps."""
-    if not days:
-        return []
-    gaps = [(after - before, index) for index, (before, after) in enumerate(zip(days, days[1:]), start=1)]
-    cuts = sorted(index for width, index in sorted(gaps, reverse=True)[: MAX_DAY_RANGES - 1] if width > 1)
-    return [(days[start], days[end - 1]) for start, end in zip([0, *cuts], [*cuts, len(days)], strict=True)]
+def near_in_time(stored: DataFrame, rows: DataFrame, time: str, margin_days: int = 0) -> DataFrame:
+    """The `stored` rows that may have a `time` on the same day as one of `rows`, give or take a margin."""
+    return on_days(stored, days_of(rows, time), time, margin_days)

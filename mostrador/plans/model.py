@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mostrador.entities import CUSTOMERS, ENTITIES, LINES, ORDERS, PRODUCTS, Entity
 from mostrador.operators.quality import valid_rows
 from mostrador.operators.versions import latest_versions
-from mostrador.plans.sales import join_sales
+from mostrador.plans.sales import join_sales, purchase_days
 from mostrador.plans.tables import DIM_DATE, WIDE_SALES, GoldTable, bronze_spec, silver_spec
 from mostrador.sources.raw import DELIVERY, RawTables
 from mostrador.sources.tables import AppendTable, SnapshotTable
@@ -47,6 +47,10 @@ class Model:
         """One row per sold order line, from current versions, with the columns of `WIDE_SALES`."""
         return join_sales(*map(self.current, (LINES, ORDERS, CUSTOMERS, PRODUCTS))).select(*WIDE_SALES.columns)
 
+    def purchase_days(self) -> DataFrame:
+        """The distinct `customer_key` and `fecha` of the sales."""
+        return purchase_days(*map(self.current, (LINES, ORDERS, CUSTOMERS, PRODUCTS)))
+
 
 class StoredModel(Model):
     """The same layers, read from a warehouse's tables as far as they are up to date.
@@ -84,6 +88,23 @@ class StoredModel(Model):
         return stored.read() if stored.is_built_from(self.state) else super().sales()
 
 
+class PublishedGold(Model):
+    """The star schema as its catalog names show it, for a reader that runs no refresh. It has no other layer."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(self._unavailable)
+        self._warehouse = warehouse
+
+    @staticmethod
+    def _unavailable(entity: Entity) -> DataFrame:
+        raise ValueError(f"This needs the {entity.label} themselves, which gold does not hold; use a StoredModel")
+
+    def gold(self, table: GoldTable) -> DataFrame:
+        stored = SnapshotTable(self._warehouse, table.spec)
+        stored.register()
+        return self._warehouse.spark.table(stored.name)
+
+
 Source = str | Model
 
 

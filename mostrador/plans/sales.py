@@ -39,6 +39,18 @@ def join_sales(lines: DataFrame, orders: DataFrame, customers: DataFrame, produc
     )
 
 
+def purchase_days(lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct `customer_key` and `fecha` of `join_sales`, without listing the sales.
+
+    Rows are combined before each join, so a huge order arrives as one row and a walk-in account as one per day.
+    """
+    bought = lines.where(net_amount() >= 0).select("order_id", "product_id").distinct()
+    sold = lookup(bought, products, "product_id", "left_semi").select("order_id").distinct()
+    dated = orders.where("fecha_pedido IS NOT NULL")
+    days = dated.join(sold, "order_id").select("customer_id", "fecha_pedido").distinct()
+    return days.join(customers, "customer_id", "left_semi").toDF("customer_key", "fecha")
+
+
 def order_totals(sales: DataFrame, *attributes: str) -> DataFrame:
     """One row per order with its `sale_count`, its `ventas`, and attributes that all its sales share."""
     return sales.groupBy("order_id", *attributes).agg(

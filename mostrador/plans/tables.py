@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from mostrador.entities import CUSTOMERS, LINES, ORDERS, PRICE, PRODUCTS, Entity
+from mostrador.entities import AUDIT_TIME, CUSTOMERS, LINES, ORDERS, PRICE, PRODUCTS, Entity
 from mostrador.functions.money import LINE_AMOUNT
 from mostrador.functions.predicates import present
 from mostrador.operators.quality import Rule, Severity
@@ -27,7 +27,7 @@ def bronze_spec(entity: Entity) -> TableSpec:
 def silver_spec(entity: Entity) -> TableSpec:
     """The table of an entity's clean rows."""
     comment = f"Clean {entity.label}: typed, without exact repeats, and past the quality rules"
-    return TableSpec("silver", entity.name, comment, entity.fields)
+    return TableSpec("silver", entity.name, comment, entity.fields, time=AUDIT_TIME)
 
 
 @dataclass(frozen=True, eq=False)

@@ -94,9 +94,7 @@ def lapsed_customers(spark: SparkSession, source: Source) -> DataFrame:
     model = open_model(spark, source)
     gap = F.datediff("fecha", F.lag("fecha").over(Window.partitionBy("customer_key").orderBy("fecha")))
     habits = materialize(
-        model.sales()
-        .select("customer_key", "fecha")
-        .distinct()
+        model.purchase_days()
         .withColumn("gap", gap)
         .groupBy("customer_key")
         .agg(F.count("*").alias("days"), F.median("gap").alias("median_gap"), F.max("fecha").alias("last_day"))

@@ -11,17 +11,20 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name, sql_string
 from mostrador.operators.joins import lookup
+from mostrador.operators.pruning import KeySet
+from mostrador.operators.timeline import on_days
 from mostrador.operators.versions import CHANGE, difference, net_changes
 from mostrador.sources.storage import Location
 from mostrador.sources.warehouse import LAYERS, Warehouse
 
 # Spark forgets files after a week by default, and then ignores any file that looks older.
 NEVER_FORGET_FILES = {"maxFileAge": "36500d"}
+PERIOD, PERIOD_DAYS, NO_PERIOD = "period", 91, "none"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -31,13 +34,24 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table is called, what it is for, and which columns it has. Only snapshots are partitioned."""
+    """What a table is called, what it is for, and which columns it has.
+
+    A snapshot can be partitioned by columns. The batches of a growing table can be split into folders by
+    the period of a `time` column, so that an update opens only the periods that it concerns.
+    """
 
     layer: str
     name: str
     comment: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
+    time: str | None = None
+
+
+def period_of(time: str) -> Column:
+    """The folder of a row in a table that is split by `time`; rows without one have a folder of their own."""
+    number = F.floor(F.unix_date(F.to_date(time)) / PERIOD_DAYS)
+    return F.coalesce(number.cast("string"), F.lit(NO_PERIOD)).alias(PERIOD)
 
 
 def _numbers(folder: Location, kind: str) -> list[int]:
@@ -45,6 +59,14 @@ def _numbers(folder: Location, kind: str) -> list[int]:
     return sorted(int(match[1]) for match in found if match)
 
 
+def _define_view(spark: SparkSession, name: str, comment: str, query: str) -> None:
+    # Replacing a view drops it first; altering it leaves no moment without the name.
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {name} COMMENT {sql_string(comment)} AS {query}")
+
+
 class Table:
     """A folder whose committed subfolders are called `<kind>-<number>`."""
 
@@ -71,6 +93,14 @@ class Table:
         """Whether that number is committed."""
         return self._subfolder(number).exists()
 
+    def claim(self, writer: str) -> None:
+        """Record who numbers this table's updates. Another writer is refused, as its own would pass for replays."""
+        claims = self.warehouse.root / "writers" / self.spec.layer / self.spec.name
+        claims.create_folder()
+        for other in {name for name in claims.names() if not name.startswith("_")} - {writer}:
+            raise ValueError(f"{self.name} is fed by {other}, so {writer} cannot write to it")
+        claims.add_file(writer, "")
+
     def _subfolder(self, number: int) -> Location:
         return self.folder / f"{self.kind}-{number}"
 
@@ -79,8 +109,11 @@ class Table:
         return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()))
 
     def _scan(self, numbers: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.spec.columns))
-        return reader.parquet(*(str(self._subfolder(number)) for number in numbers)).select(*self.spec.columns)
+        return self._scan_paths([self._subfolder(number) for number in numbers])
+
+    def _scan_paths(self, paths: list[Location]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.spec.columns)).option("recursiveFileLookup", bool(self.spec.time))
+        return reader.parquet(*map(str, paths)).select(*self.spec.columns)
 
 
 class AppendTable(Table):
@@ -96,6 +129,10 @@ class AppendTable(Table):
             f"COMMENT {sql_string(spec.comment)} LOCATION {sql_string(str(self.folder))}"
         )
 
+    def register(self) -> None:
+        """Let the catalog name see the batches that other processes have committed."""
+        self.spark.catalog.refreshTable(self.name)
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add `rows` as that batch, unless it is there already."""
         if self.has(batch):
@@ -106,19 +143,34 @@ class AppendTable(Table):
 
     def write(self, rows: DataFrame, folder: Location) -> None:
         """Write a batch to a draft folder, where readers do not see it yet."""
-        self._conform(rows).write.parquet(str(folder))
+        rows = self._conform(rows)
+        if self.spec.time:
+            rows.select("*", period_of(self.spec.time)).write.partitionBy(PERIOD).parquet(str(folder))
+        else:
+            rows.write.parquet(str(folder))
 
     def commit(self, folder: Location, batch: int) -> None:
         """Make a draft folder part of the table, unless that batch is there already. No folder means no rows."""
         if not self.has(batch):
             folder.create_folder()
             folder.move_to(self._subfolder(batch))
-            self.spark.catalog.refreshTable(self.name)
+            self.register()
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows committed so far, or only up to and including a batch. Later appends don't alter them."""
         return self._scan(self.numbers(through))
 
+    def read_days(self, days: set[int | None], time: str, through: int | None = None) -> DataFrame:
+        """The rows that may have their `time` on one of the `days` since 1970, or none if None is among them."""
+        if time != self.spec.time:
+            return on_days(self.read(through), days, time)
+        wanted = {f"{PERIOD}={NO_PERIOD if day is None else day // PERIOD_DAYS}" for day in days}
+        batches = map(self._subfolder, self.numbers(through))
+        entries = ((batch, name) for batch in batches for name in batch.names())
+        # A file that lies in a batch itself may hold any period.
+        paths = [batch / name for batch, name in entries if name in wanted or name.startswith("part-")]
+        return on_days(self._scan_paths(paths), days, time)
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
         return self._scan([batch])
@@ -175,16 +227,13 @@ class SnapshotTable(Table):
 
     def register(self) -> None:
         """Point the catalog name at the newest version, if there is one."""
-        versions = self.numbers()
-        if not versions:
-            return
-        columns = ", ".join(map(sql_name, self.spec.columns))
-        query = f"SELECT {columns} FROM parquet.{sql_name(str(self._subfolder(versions[-1])))}"
-        # Replacing a view drops it first; altering it leaves no moment without the name.
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
-        else:
-            self.spark.sql(f"CREATE VIEW {self.name} COMMENT {sql_string(self.spec.comment)} AS {query}")
+        if versions := self.numbers():
+            columns = ", ".join(map(sql_name, self.spec.columns))
+            _define_view(self.spark, self.name, self.spec.comment, f"SELECT {columns} FROM {self.as_sql(versions[-1])}")
+
+    def as_sql(self, version: int) -> str:
+        """How a SQL statement names one version."""
+        return f"parquet.{sql_name(str(self._subfolder(version)))}"
 
     def mark_built_from(self, inputs: str) -> None:
         """Note which state of its inputs the newest version was computed from."""
@@ -220,34 +269,61 @@ def superseded_versions(warehouse: Warehouse) -> list[Location]:
 class MergeTable:
     """A table of distinct rows that takes inserts, updates and deletes without being rewritten.
 
-    Each merge appends the rows it adds and removes to `<name>_changes`, so it writes as much as
-    changed and no more. The catalog name is a view that nets these out.
+    Each merge appends the rows it adds and removes to `<name>_changes`, so it writes as much as changed and no
+    more. `compact` nets these out into `<name>_base`, after which only later changes are read. Both are sorted
+    by the first column, the key, so a merge reads just the key ranges that it touches.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.changes = AppendTable(
-            warehouse,
-            replace(
-                spec,
-                name=f"{spec.name}_changes",
-                comment=f"Rows added to and removed from {spec.name}",
-                columns={**spec.columns, CHANGE: "int"},
-            ),
-        )
+        self.spec = spec
+        self._key = next(iter(spec.columns))
+        changes = {"name": f"{spec.name}_changes", "comment": f"Rows added to and removed from {spec.name}"}
+        self.changes = AppendTable(warehouse, replace(spec, **changes, columns={**spec.columns, CHANGE: "int"}))
+        base = {"name": f"{spec.name}_base", "comment": f"{spec.name} when it was last compacted"}
+        self._base = SnapshotTable(warehouse, replace(spec, **base))
         self.name = f"{warehouse.namespace(spec.layer)}.{sql_name(spec.name)}"
-        columns = ", ".join(map(sql_name, spec.columns))
-        warehouse.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.name} COMMENT {sql_string(spec.comment)} AS "
-            f"SELECT {columns} FROM {self.changes.name} GROUP BY {columns} HAVING sum({CHANGE}) > 0"
-        )
+        if not warehouse.spark.catalog.tableExists(self.name):
+            self.register()
 
-    def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows now or after a batch; with `matching`, only those whose key is among its rows."""
-        changes = self.changes.read(through)
+    def register(self) -> None:
+        """Point the catalog name at the base and the changes since. Only those changes are grouped."""
+        spark, names = self.changes.spark, list(map(sql_name, self.spec.columns))
+        columns, versions = ", ".join(names), self._base.numbers()
+
+        def net(log: str, test: str) -> str:
+            return f"SELECT {columns} FROM {log} GROUP BY {columns} HAVING sum({CHANGE}) {test}"
+
+        query = net(self.changes.name, "> 0")
+        if versions:
+            batch = f"bigint(regexp_extract(_metadata.file_path, '/{self.changes.kind}-(-?[0-9]+)/[^/]*$', 1))"
+            log = f"{self.changes.name} WHERE {batch} > {versions[-1]}"
+            same = " AND ".join(f"base.{name} <=> removed.{name}" for name in names)
+            query = (
+                f"SELECT {columns} FROM {self._base.as_sql(versions[-1])} AS base "
+                f"ANTI JOIN ({net(log, '< 0')}) AS removed ON {same} UNION ALL {net(log, '> 0')}"
+            )
+        self.changes.register()
+        _define_view(spark, self.name, self.spec.comment, query)
+
+    def read(self, matching: KeySet | None = None) -> DataFrame:
+        """The rows as they are now: all, or only those with one of the `matching` keys."""
+        compacted = self._base.numbers()[-1:]
+        log = self.changes.read_batches([batch for batch in self.changes.numbers() if [batch] > compacted])
+        base = self._base.read(*compacted)
         if matching is not None:
-            changes = lookup(changes, matching.distinct(), matching.columns, "left_semi")
-        return net_changes(changes).where(F.col(CHANGE) > 0).drop(CHANGE)
+            base, log = matching.pick(base, self._key), matching.pick(log, self._key)
+        changed = net_changes(log)
+        added, removed = (changed.where(F.col(CHANGE) * sign > 0).drop(CHANGE) for sign in (1, -1))
+        if not compacted:
+            return added
+        return lookup(base, removed, list(self.spec.columns), "left_anti", nulls_match=True).unionByName(added)
 
     def merge(self, before: DataFrame, after: DataFrame, batch: int) -> None:
         """Replace the stored rows `before` by the rows `after`, unless that batch is there already."""
-        self.changes.append(difference(before, after), batch)
+        self.changes.append(difference(before, after).sortWithinPartitions(self._key), batch)
+
+    def compact(self) -> None:
+        """Store the rows as they are now as the new base, in files that each hold one range of keys."""
+        if batches := self.changes.numbers():
+            self._base.replace(self.read().repartitionByRange(self._key).sortWithinPartitions(self._key), batches[-1])
+            self.register()

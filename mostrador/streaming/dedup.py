@@ -23,7 +23,6 @@ RECENTLY_DISTINCT_LINES = TableSpec(
 )
 
 MEMORY = "30 days"
-REPLAY_STEPS = 4
 
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
 ROCKSDB_STATE = {
@@ -86,13 +85,16 @@ def update_recently_distinct_lines(warehouse: Warehouse) -> None:
     warehouse.spark.catalog.refreshTable(table)
 
 
-def stream_dedup_bounded(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_dedup_bounded(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, span_days: int = 180
+) -> DataFrame:
     """Deduplicate the order lines with thirty days of memory, and count how often each row was emitted.
 
     A repeat that comes later than that may pass again; this is the price of state that stops growing.
+    The history is replayed `span_days` at a time, and a later call takes in the rows that were loaded since.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    for _ in replay_by_load_time(RawTables(spark, data_dir), warehouse, LINES, REPLAY_STEPS):
+    for _ in replay_by_load_time(RawTables(spark, data_dir), warehouse, LINES, span_days):
         update_recently_distinct_lines(warehouse)
     emitted = spark.table(_recently_distinct_table(warehouse))
     return emitted.groupBy(*LINES.fields).agg(F.count("*").alias("emitted"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from mostrador.entities import AUDIT_TIME
 from mostrador.operators.frames import union_all
-from mostrador.operators.joins import lookup
-from mostrador.operators.timeline import near_in_time
+from mostrador.operators.pruning import KeySet
+from mostrador.operators.timeline import days_of
 from mostrador.operators.versions import latest_versions, unseen_rows
 from mostrador.sources.tables import AppendTable, MergeTable, SnapshotTable
 
@@ -26,8 +26,8 @@ def first_seen(rows: DataFrame, tables: Sequence[AppendTable], batch: int, time:
     """
     if not any(table.numbers(through=batch - 1) for table in tables):
         return rows.distinct()
-    seen = union_all(table.read(through=batch - 1) for table in tables)
-    return unseen_rows(rows, near_in_time(seen, rows, time))
+    days = days_of(rows, time)
+    return unseen_rows(rows, union_all(table.read_days(days, time, through=batch - 1) for table in tables))
 
 
 def append_first_seen(table: AppendTable, rows: DataFrame, batch: int, time: str = AUDIT_TIME) -> DataFrame:
@@ -40,7 +40,7 @@ def append_first_seen(table: AppendTable, rows: DataFrame, batch: int, time: str
 
 def upsert_latest(table: MergeTable, rows: DataFrame, key: str, batch: int) -> None:
     """Keep the latest version of each key. An older version that comes later changes nothing."""
-    before = table.read(matching=rows.select(key))
+    before = table.read(matching=KeySet(rows.select(key)))
     table.merge(before, latest_versions(before.unionByName(rows), key), batch)
 
 
@@ -48,9 +48,8 @@ def recompute_keys(
     table: MergeTable, keys: DataFrame, inputs: DataFrame, compute: Callable[[DataFrame], DataFrame], batch: int
 ) -> None:
     """Replace the table's rows for these `keys` by what `compute` makes of all their `inputs`."""
-    touched = keys.distinct()
-    history = lookup(inputs, touched, keys.columns, "left_semi")
-    table.merge(table.read(matching=touched), compute(history), batch)
+    touched = KeySet(keys)
+    table.merge(table.read(matching=touched), compute(touched.pick(inputs, *keys.columns)), batch)
 
 
 def add_to_totals(table: SnapshotTable, amounts: DataFrame, keys: Sequence[str], count: str, batch: int) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from mostrador.entities import Entity
 from mostrador.plans.tables import bronze_spec
 from mostrador.session import in_parallel
 from mostrador.sources.raw import DELIVERY, RawTables
+from mostrador.sources.storage import Location
 from mostrador.sources.tables import AppendTable
 from mostrador.sources.warehouse import Warehouse
 
@@ -23,9 +25,18 @@ def bronze_stream(warehouse: Warehouse, entity: Entity) -> DataFrame:
     return AppendTable(warehouse, bronze_spec(entity)).read_stream()
 
 
-def _replay(warehouse: Warehouse, history: Mapping[Entity, DataFrame]) -> Iterator[int]:
-    """Split each entity's rows by delivery in one pass, then let the deliveries into bronze one by one."""
-    tables = {entity: AppendTable(warehouse, bronze_spec(entity)) for entity in history}
+def replay_table(warehouse: Warehouse, entity: Entity, writer: str) -> AppendTable:
+    """An entity's bronze table, claimed for one kind of replay. One that is fed in another way is refused."""
+    table = AppendTable(warehouse, bronze_spec(entity))
+    if table.checkpoint.exists():
+        raise ValueError(f"{table.name} is fed by a stream of files, so {writer} cannot write to it")
+    table.claim(writer)
+    return table
+
+
+@contextmanager
+def _split(warehouse: Warehouse, history: Mapping[Entity, DataFrame]) -> Iterator[dict[int, dict[Entity, Location]]]:
+    """Each entity's rows split by delivery in one pass: the deliveries, ascending, with their draft folders."""
     with warehouse.draft() as draft:
 
         def split(entity: Entity) -> set[int]:
@@ -33,22 +44,48 @@ def _replay(warehouse: Warehouse, history: Mapping[Entity, DataFrame]) -> Iterat
             history[entity].write.options(**SMALL_ROW_GROUPS).partitionBy(DELIVERY).parquet(str(folder))
             return {int(name.partition("=")[2]) for name in folder.names() if "=" in name}
 
-        for number in sorted(set().union(*in_parallel(warehouse.spark, split, history))):
+        numbers = sorted(set().union(*in_parallel(warehouse.spark, split, history)))
+        yield {n: {entity: draft / entity.name / f"{DELIVERY}={n}" for entity in history} for n in numbers}
+
+
+def _require_unchanged(table: AppendTable, stored: DataFrame, offered: DataFrame) -> None:
+    """Refuse to go on if the rows that count as replayed are not the stored ones, since some would be lost."""
+    summary = (F.count("*"), F.sum(F.xxhash64(*table.spec.columns).cast("decimal(38,0)")))
+    if stored.agg(*summary).first() != offered.agg(*summary).first():
+        raise ValueError(f"{table.name} holds an earlier replay of other rows; replay into an empty warehouse")
+
+
+def replay_deliveries(raw: RawTables, warehouse: Warehouse, *entities: Entity) -> Iterator[int]:
+    """Append the deliveries to the entities' bronze tables in ascending order, yielding each one's number.
+
+    Deliveries that an earlier replay appended are not appended again, and must not have changed since.
+    """
+    tables = {entity: replay_table(warehouse, entity, "a replay of deliveries") for entity in entities}
+    for entity, table in tables.items():
+        if taken := table.numbers():
+            _require_unchanged(table, table.read(), raw.read(entity).where(F.col(DELIVERY).isin(taken)))
+    with _split(warehouse, {entity: raw.read(entity) for entity in entities}) as deliveries:
+        for number, folders in deliveries.items():
             for entity, table in tables.items():
-                table.commit(draft / entity.name / f"{DELIVERY}={number}", number)
+                table.commit(folders[entity], number)
             yield number
 
 
-def replay_deliveries(raw: RawTables, warehouse: Warehouse, *entities: Entity) -> Iterator[int]:
-    """Append the deliveries to the entities' bronze tables in ascending order, yielding each one's number."""
-    return _replay(warehouse, {entity: raw.read(entity) for entity in entities})
-
-
-def replay_by_load_time(raw: RawTables, warehouse: Warehouse, entity: Entity, steps: int) -> Iterator[int]:
-    """Append an entity's rows to bronze in `steps` equal spans of `_ingested_at`, yielding after each."""
-    rows = raw.read(entity)
-    first, last = rows.agg(F.min(F.unix_micros("_ingested_at")), F.max(F.unix_micros("_ingested_at"))).first()
-    if first is None:
-        return iter(())
-    step = F.expr(f"(unix_micros(_ingested_at) - ({first})) div {(last - first) // steps + 1}")
-    return _replay(warehouse, {entity: rows.withColumn(DELIVERY, step)})
+def replay_by_load_time(raw: RawTables, warehouse: Warehouse, entity: Entity, span_days: int) -> Iterator[None]:
+    """Append an entity's rows to bronze in fixed spans of `_ingested_at`, yielding after each.
+
+    A later call carries on after the last load time in bronze. It first yields once more, in case whoever
+    reads the table was stopped before it had caught up.
+    """
+    table, rows = replay_table(warehouse, entity, "a replay by load time"), raw.read(entity)
+    loaded = F.unix_micros("_ingested_at")
+    if table.numbers():
+        mark = table.read().agg(F.max(loaded)).first()[0]
+        _require_unchanged(table, table.read(), rows.where(loaded <= mark))
+        rows = rows.where(loaded > mark)
+        yield
+    span = F.floor(F.unix_date(F.to_date("_ingested_at")) / span_days)
+    with _split(warehouse, {entity: rows.withColumn(DELIVERY, span)}) as spans:
+        for folders in spans.values():
+            table.commit(folders[entity], table.next_number())
+            yield

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from enum import StrEnum
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from mostrador.operators.quality import (
     naming_violations,
 )
 from mostrador.plans.tables import silver_spec
-from mostrador.sources.tables import AppendTable, TableSpec
+from mostrador.sources.tables import PERIOD, AppendTable, TableSpec, period_of
 from mostrador.sources.update_log import UpdateLog
 from mostrador.sources.warehouse import Warehouse
 from mostrador.streaming.incremental import first_seen
@@ -42,6 +42,21 @@ class OnViolation(StrEnum):
     """Set those rows aside without failing first."""
 
 
+def rejected_specs(entity: Entity) -> dict[str, TableSpec]:
+    """The tables of an entity's rejected rows, by outcome: `dropped`, and `set_aside` if it has a fail rule."""
+    outcomes = {"dropped": Severity.DROP, "set_aside": Severity.FAIL}
+    return {
+        outcome: replace(
+            silver_spec(entity),
+            layer="quality",
+            name=f"{entity.name}_{outcome}",
+            comment=f"Distinct {entity.label} that broke a {severity} rule",
+        )
+        for outcome, severity in outcomes.items()
+        if any(rule.severity == severity for rule in entity.rules)
+    }
+
+
 class Silver:
     """An entity's clean table, and the tables of the rows that it rejected.
 
@@ -56,26 +71,30 @@ class Silver:
         self._strict_types = strict_types
         self._log = UpdateLog(warehouse)
         self.table = AppendTable(warehouse, silver_spec(entity))
-        self.rejected = {"dropped": self._rejects("dropped", Severity.DROP)}
-        if any(rule.severity == Severity.FAIL for rule in entity.rules):
-            self.rejected["set_aside"] = self._rejects("set_aside", Severity.FAIL)
-
-    def _rejects(self, outcome: str, severity: Severity) -> AppendTable:
-        entity = self._entity
-        comment = f"Distinct {entity.label} that broke a {severity} rule"
-        return AppendTable(self._warehouse, TableSpec("quality", f"{entity.name}_{outcome}", comment, entity.fields))
-
-    def update(self, raw_stream: DataFrame, on_violation: OnViolation = OnViolation.STOP) -> None:
-        """Take in the raw rows that the stream gained since the last update."""
-        fields = raw_stream.select(*self._entity.fields)
-        self._attempt(
-            lambda set_aside: run_update(fields, self.table, partial(self._commit, set_aside=set_aside)), on_violation
-        )
+        self.rejected = {outcome: AppendTable(warehouse, spec) for outcome, spec in rejected_specs(entity).items()}
+
+    def update(
+        self,
+        raw_stream: DataFrame,
+        on_violation: OnViolation = OnViolation.STOP,
+        admit: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Take in the raw rows that the stream gained since the last update, or what `admit` lets through of them."""
+        stream = raw_stream if admit else raw_stream.select(*self._entity.fields)
+
+        def update(set_aside: bool) -> None:
+            def commit(raw: DataFrame, batch: int) -> None:
+                self._commit(admit(raw) if admit else raw, batch, set_aside)
+
+            run_update(stream, self.table, commit)
+
+        self._attempt(update, on_violation)
 
     def append(self, raw: DataFrame, batch: int, on_violation: OnViolation = OnViolation.STOP) -> None:
         """Take in one numbered delivery without a stream. Numbers must ascend; a known one is skipped."""
         if self.table.checkpoint.exists():
             raise ValueError(f"{self.table.name} is fed by a stream, which numbers its batches itself")
+        self.table.claim("numbered deliveries")
         if not self.table.has(batch) and any(number > batch for number in self.table.numbers()):
             raise ValueError(f"Delivery {batch} comes after a higher one in {self.table.name}")
         self._attempt(lambda set_aside: self._commit(raw, batch, set_aside), on_violation)
@@ -104,8 +123,11 @@ class Silver:
         counter = RuleCounter(rules)
         with self._warehouse.draft() as draft, naming_violations():
             rows = first_seen(typed if set_aside else abort_on_violation(typed, rules), list(tables.values()), batch)
-            rows = counter.watch(rows).withColumn("outcome", outcome).sortWithinPartitions("outcome", AUDIT_TIME)
-            rows.write.partitionBy("outcome").parquet(str(draft / "rows"))
+            # Rebalancing gives a small folder one file and spreads a large one over many tasks.
+            rows = rows.select("*", outcome.alias("outcome"), period_of(AUDIT_TIME))
+            rows = rows.hint("rebalance", "outcome", PERIOD)
+            rows = counter.watch(rows).sortWithinPartitions("outcome", PERIOD, AUDIT_TIME)
+            rows.write.partitionBy("outcome", PERIOD).parquet(str(draft / "rows"))
             self._log.record(self.table.spec, batch, counter.counts())
             for name, table in tables.items():
                 table.commit(draft / "rows" / f"outcome={name}", batch)

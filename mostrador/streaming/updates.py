@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mostrador.session import PRUNABLE_TIMESTAMPS
 from mostrador.sources.storage import Location
 from mostrador.sources.tables import Table
 
@@ -22,7 +21,6 @@ _STARTING = threading.Lock()
 @contextmanager
 def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give settings to the stream that starts inside the block. It keeps a copy; the session is restored."""
-    settings = {**PRUNABLE_TIMESTAMPS, **settings}
     with _STARTING:
         previous = {key: spark.conf.get(key, None) for key in settings}
         try:
@@ -61,6 +59,7 @@ def run_update(
     After a failure the next update gets the same rows under the same batch number again, so
     `handle` must be safe to repeat. An error that it raises reaches the caller unwrapped.
     """
+    target.claim("a stream")
     if not target.checkpoint.exists() and target.numbers():
         # The stream would number its batches from zero again, and the table would skip them as replays.
         raise ValueError(f"{target.name} has rows but no stream progress; rebuild it in an empty warehouse")

@@ -27,11 +27,18 @@ def test_from_landed_files_to_live_views_and_a_report(spark, tmp_path, capsys):
     (tmp_path / "inbox" / "pedidos" / "cut-short.json").write_text('[{"order_id": 2')
     assert main(["check", *where]) == 0
     assert "bad_json" in capsys.readouterr().out
+    assert main(["check", *where, "--output", str(tmp_path / "faults")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "faults")).select("status")) == [("bad_json",)]
     assert main(["merge", *where]) == 0
+    assert main(["compact", *where]) == 0
     assert rows_of(spark.table("cli_gold.fact_ventas_incremental").select("order_item_id")) == [(1,)]
 
     assert main(["live", *where]) == 0
     assert rows_of(spark.table("cli_live.alertas_de_stock").select("product_id", "stock_actual")) == [(1, 3)]
+    assert rows_of(spark.table("cli_live.ventas_por_canal_al_dia").select("unidades")) == [(1,)]
+    assert main(["dashboard", *where]) == 0
+    assert main(["sql", "SELECT 'lines: ' || count(*) FROM cli_gold.fact_ventas", *where]) == 0
+    assert {"top_products", "lines:"} <= set(capsys.readouterr().out.replace("|", " ").split())
     assert main(["run", "sales_by_channel", *where, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [("web", Decimal("10.00"))]
 

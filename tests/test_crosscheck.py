@@ -12,6 +12,14 @@ from tests.compare import assert_same_rows, duck, rows_of
 
 FUNCTIONS = runnable_functions()
 WITH_SQL = [name for name, function in FUNCTIONS.items() if crosscheck_sql(function)]
+# These describe the tables themselves, so they have rows even without data.
+ALWAYS_FILLED = ("refresh_small_delivery", "warehouse_reopen")
+SPARK_NAMES = {"varchar": "string", "integer": "int"}
+
+
+def spark_type(duckdb_type: object) -> str:
+    name = str(duckdb_type).lower()
+    return SPARK_NAMES.get(name, name)
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +28,7 @@ def results(request, spark):
 
     def run(data_dir, name):
         frame = FUNCTIONS[name](spark, data_dir)
-        return frame.columns, rows_of(frame)
+        return frame.dtypes, rows_of(frame)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
@@ -36,11 +44,11 @@ def results(request, spark):
 def test_result_equals_sql(request, results, data, name):
     expected = duck(request.getfixturevalue(data)).sql(crosscheck_sql(FUNCTIONS[name]))
     columns, rows = results[data, name].result()
-    assert columns == expected.columns
+    assert columns == [(name, spark_type(kind)) for name, kind in zip(expected.columns, expected.types, strict=True)]
     assert_same_rows(rows, expected.fetchall())
 
 
-@pytest.mark.parametrize("name", [name for name in FUNCTIONS if name not in WITH_SQL])
+@pytest.mark.parametrize("name", [name for name in FUNCTIONS if name not in (*WITH_SQL, *ALWAYS_FILLED)])
 @pytest.mark.parametrize("data", ["empty_dir"])
 def test_estimates_and_models_of_no_data_are_empty(results, data, name):
     _, rows = results[data, name].result()

@@ -7,18 +7,21 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
-from mostrador import Warehouse
+from mostrador import Warehouse, refresh
 from mostrador.crosscheck import crosscheck_sql
 from mostrador.entities import CUSTOMERS, LINES
 from mostrador.jobs.merges import CURRENT_CUSTOMERS, fact_incremental_merge, product_price_history, upsert_customers
+from mostrador.jobs.refresh import ingest
 from mostrador.sources.raw import RawTables
 from mostrador.sources.tables import MergeTable
+from mostrador.streaming import dedup
 from mostrador.streaming.dedup import stream_dedup_bounded
 from mostrador.streaming.live_orders import stream_order_status, stream_purchase_runs
 from mostrador.streaming.live_sales import stream_channel_sales, stream_order_line_match
+from mostrador.streaming.live_views import LIVE_VIEWS, update_live_views
 from mostrador.streaming.monitors import stream_quality_windows, stream_stock_alerts
 from tests.compare import assert_same_rows, duck, query_model, rows_of
-from tests.shop import customer, line, order, product, write_tables
+from tests.shop import customer, land, line, local_path, order, product, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -116,8 +119,76 @@ def test_bounded_dedup_emits_first_copies_and_never_the_ones_soon_after(spark, a
 
 
 def test_bounded_dedup_remembers_across_restarts_and_forgets_in_the_end(spark, tmp_path):
-    # Four updates: days 0-100, 100-200, 200-300 and 300-400. The second row's copies straddle the first two.
+    # Four updates of a hundred days each. The second row's copies straddle the first two.
     copies = {1: [(0, 0), (4, 0)], 2: [(0, 9), (1, 2)], 3: [(2, 5)]}
     records = [line(key).delivered(*when) for key, times in copies.items() for when in times]
-    emitted = stream_dedup_bounded(spark, write_tables(tmp_path, records), Warehouse.scratch(spark))
+    emitted = stream_dedup_bounded(spark, write_tables(tmp_path, records), Warehouse.scratch(spark), span_days=100)
     assert rows_of(emitted.select("order_item_id", "emitted")) == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_bounded_dedup_resumes_on_a_grown_table(spark, warehouse, tmp_path_factory):
+    first = [line(key).delivered(key) for key in range(1, 5)]
+    grown = [*first, line(4).delivered(4, 2), line(9).delivered(4, 2), line(10).delivered(9)]
+    for records in (first, grown, grown):
+        emitted = stream_dedup_bounded(spark, write_tables(tmp_path_factory.mktemp("lines"), records), warehouse)
+    assert rows_of(emitted.select("order_item_id", "emitted")) == [(key, 1) for key in (1, 2, 3, 4, 9, 10)]
+    backdated = write_tables(tmp_path_factory.mktemp("lines"), [*grown, line(11).delivered(2)])
+    with pytest.raises(ValueError, match="earlier replay of other rows"):
+        stream_dedup_bounded(spark, backdated, warehouse)
+
+
+@pytest.mark.parametrize("survived", [1, 2])
+def test_bounded_dedup_resumes_after_a_crash(spark, warehouse, tmp_path, monkeypatch, survived):
+    records = [line(1).delivered(0), line(2).delivered(0, 9), line(2).delivered(1, 1), line(3).delivered(2, 5)]
+    data_dir, update, calls = write_tables(tmp_path, records), dedup.update_recently_distinct_lines, []
+
+    def update_or_crash(warehouse):
+        if len(calls) == survived:
+            raise ConnectionError("made up for the test")
+        calls.append(update(warehouse))
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(dedup, "update_recently_distinct_lines", update_or_crash)
+        stream_dedup_bounded(spark, data_dir, warehouse, span_days=100)
+    emitted = stream_dedup_bounded(spark, data_dir, warehouse, span_days=100)
+    assert rows_of(emitted.select("order_item_id", "emitted")) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_a_replay_into_a_table_that_files_feed_is_refused_and_loses_nothing(spark, warehouse, tmp_path):
+    land(warehouse, "first", customer(1), product(1), order(1), line(1))
+    refresh(warehouse)
+    with pytest.raises(ValueError, match="fed by a stream"):
+        stream_order_status(spark, write_tables(tmp_path, [order(50)]), warehouse)
+    land(warehouse, "second", order(2), line(2, order_id=2))
+    refresh(warehouse)
+    fact = spark.table(f"{warehouse.namespace('gold')}.fact_ventas")
+    assert rows_of(fact.select("order_item_id", "order_id")) == [(1, 1), (2, 2)]
+
+
+def test_a_replayed_table_refuses_other_writers_and_changed_deliveries(spark, warehouse, tmp_path_factory):
+    first, changed = (write_tables(tmp_path_factory.mktemp("lines"), rows) for rows in ([line(1)], [line(1), line(2)]))
+    stream_quality_windows(spark, first, warehouse)
+    with pytest.raises(ValueError, match="earlier replay of other rows"):
+        stream_quality_windows(spark, changed, warehouse)
+    with pytest.raises(ValueError, match="fed by a replay of deliveries"):
+        stream_dedup_bounded(spark, first, warehouse)
+    with pytest.raises(ValueError, match="fed by a replay of deliveries"):
+        refresh(warehouse)
+
+
+def test_late_parents_correct_the_channel_sales_and_an_idle_update_changes_nothing(spark, warehouse):
+    view = LIVE_VIEWS["stream_channel_sales"]
+    later = "2024-04-01 00:00:00"
+    arrivals = [
+        ([line(1), product(1), order(1)], []),
+        ([customer(1), line(1)], [(20240228, "web", 1, 1, 10)]),
+        ([product(1, audit_timestamp=later), customer(1, audit_timestamp=later)], [(20240228, "web", 4, 4, 40)]),
+    ]
+    for step, (records, totals) in enumerate(arrivals):
+        land(warehouse, f"step-{step}", *records)
+        ingest(warehouse)
+        update_live_views(warehouse)
+        assert rows_of(view.kind(warehouse, view.spec).read()) == totals
+    stored = sorted(local_path(warehouse.root / "live").rglob("*"))
+    update_live_views(warehouse)
+    assert sorted(local_path(warehouse.root / "live").rglob("*")) == stored

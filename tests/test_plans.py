@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from mostrador import Model
+from mostrador import Model, Warehouse
 from mostrador.audits import amounts, files, keys
 from mostrador.entities import CUSTOMERS, ENTITIES, LINES, ORDERS, PRODUCTS
+from mostrador.operators.joins import without_keys
 from mostrador.operators.scratch import materialize
 from mostrador.plans.tables import FACT, silver_spec
 from mostrador.reports import dashboard, orders, products
 from mostrador.sources.raw import RawTables
 from mostrador.sources.tables import AppendTable
 from mostrador.streaming.incremental import first_seen
-from tests.compare import executed_plan, settings
+from mostrador.streaming.silver import Silver
+from tests.compare import executed_plan, rows_of, settings
+from tests.shop import line, local_path, raw_table
 
 # Thresholds scaled down, so that the small tables here are planned the way huge ones would be.
 AS_IF_HUGE = {
@@ -131,3 +135,39 @@ def test_deduplication_pushes_the_days_of_a_batch_into_the_scan_of_history(spark
     plan = executed_plan(first_seen(lines.where("date(audit_timestamp) = '2023-05-01'"), [table], 1))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(audit_timestamp,2023-05-01", plan)
     assert plan.count("Exchange") == 1
+
+
+def test_a_late_repeat_counts_once_and_opens_only_its_own_period(spark, tmp_path):
+    own_session = spark.newSession()
+    own_session.conf.unset("spark.sql.parquet.outputTimestampType")
+    silver = Silver(Warehouse(own_session, str(tmp_path), prefix="periods_"), LINES)
+    old, undated = line(1, audit_timestamp="2023-03-01 10:00:00"), line(2, audit_timestamp=None)
+    history = [old, undated, *(line(month, audit_timestamp=f"2023-{month:02}-15 10:00:00") for month in range(6, 13))]
+    late = own_session.createDataFrame(raw_table(LINES, [old, undated]))
+    silver.append(own_session.createDataFrame(raw_table(LINES, history)), 0)
+    opened = first_seen(LINES.typed(late), [silver.table], 1).inputFiles()
+    silver.append(late, 1)
+
+    assert silver.table.read().count() == len(history)
+    assert len(opened) == 2 < len(silver.table.read().inputFiles())
+    time = list(LINES.fields).index("audit_timestamp")
+    assert all(pq.read_metadata(local_path(path)).row_group(0).column(time).physical_type == "INT64" for path in opened)
+
+
+def test_purchase_days_match_the_sales_and_no_order_or_customer_floods_a_join(as_if_huge, hot_shop, flooded_shop):
+    for model in (hot_shop, flooded_shop):
+        assert rows_of(model.purchase_days()) == rows_of(model.sales().select("customer_key", "fecha").distinct())
+    plan = executed_plan(hot_shop.purchase_days())
+    # The joins on order and customer need no splitting, since their rows were combined; that on product is split.
+    assert plan.count("SortMergeJoin") == 3 and re.search(r"SortMergeJoin\(skew=true\) \[product_id", plan)
+    assert re.search(r"HashAggregate\(keys=\[order_id#\d+L\]", plan)
+    assert re.search(r"HashAggregate\(keys=\[customer_id#\d+L, fecha_pedido", plan)
+
+
+def test_withdrawing_files_spreads_a_huge_one_and_combines_its_copies(spark, as_if_huge):
+    rows = spark.range(3 * FLOOD).selectExpr("if(id % 3 = 0, 0, id) AS value", "if(id % 3 = 2, id % 100, -1) AS file")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        kept = without_keys(rows, spark.range(50).toDF("file")).withColumn("task", F.spark_partition_id())
+        tasks = [row.task for row in kept.collect()]
+    assert rows_of(kept.drop("task")) == rows_of(rows.where("file NOT BETWEEN 0 AND 49").distinct())
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 4

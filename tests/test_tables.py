@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from mostrador import Warehouse
 from mostrador.operators.frames import small_table
+from mostrador.operators.pruning import KeySet
 from mostrador.session import scratch_path
 from mostrador.sources.tables import AppendTable, MergeTable, SnapshotTable, TableSpec, superseded_versions
 from tests.compare import rows_of
@@ -67,12 +68,25 @@ def test_a_partitioned_snapshot_may_become_empty_and_old_versions_are_listed(spa
 def test_a_merge_stores_only_what_changed(spark, warehouse):
     table = MergeTable(warehouse, SPEC)
     table.merge(numbers(spark), numbers(spark, (1, 1), (2, None), (3, 3), (4, 4)), 0)
-    before = table.read(matching=small_table(spark, zip([1, 2, 3, 3, 5]), "key int"))
+    before = table.read(matching=KeySet(small_table(spark, zip([1, 2, 3, 3, 5]), "key int")))
     table.merge(before, numbers(spark, (1, 10), (2, None), (5, 5)), 1)
     assert rows_of(table.changes.read_batch(1)) == [(1, 1, -1), (1, 10, 1), (3, 3, -1), (5, 5, 1)]
     assert rows_of(spark.table(table.name)) == rows_of(table.read()) == [(1, 10), (2, None), (4, 4), (5, 5)]
 
 
+def test_a_compacted_table_reads_its_base_and_only_the_later_changes(spark, warehouse):
+    table = MergeTable(warehouse, SPEC)
+    table.compact()
+    states = [[(1, 1), (2, None), (3, 3)], [(1, 10), (2, None)], [(1, 10), (4, 4)], [(1, 1), (2, None), (4, 4)]]
+    for batch, rows in enumerate(states):
+        table.merge(table.read(), numbers(spark, *rows), batch)
+        if batch == 1:
+            table.compact()
+        assert rows_of(spark.table(table.name)) == rows_of(table.read()) == rows
+    assert rows_of(table.read(KeySet(small_table(spark, zip([2, 3]), "key int")))) == [(2, None)]
+    assert not [path for path in table.read().inputFiles() if "batch-0" in path or "batch-1" in path]
+
+
 def test_two_warehouses_cannot_share_a_namespace(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "one"), prefix="contested_").set_up()
     with pytest.raises(ValueError, match="another prefix"):
