@@ -8,6 +8,8 @@ Everything runs as built-in Spark functions.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,37 +37,46 @@ def _neighbourhood(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _admitted_moves(edges: DataFrame, state: DataFrame, capacity: int) -> DataFrame:
-    """The nodes that move in this step, each with its `target`.
+def _fair_share(shard: Column, shards: int, total: int) -> Column:
+    return F.lit(total // shards) + (shard < total % shards).cast("long")
+
+
+def _admitted_moves(edges: DataFrame, state: DataFrame, shards: int, total: int) -> DataFrame | None:
+    """The nodes that move in this step, each with its `target`; None if there are none.
 
     Of two neighbours who both want to move, the one with more links waits. So every move lowers the cut by its
-    gain, and the steps come to an end. A shard admits nodes up to its capacity less what stays. Those who gain most
-    and join the smallest crowd come first, so that a group too large for the shard does not shut out small ones.
+    gain, and the steps come to an end. A shard admits nodes up to its fair share less what stays. Those who gain
+    most and join the smallest crowd come first, so that a group too large for the shard does not shut out small ones.
     """
-    wishes = state.where("at_best > at_home")
-    turns = wishes.select("node", F.struct("degree", "draw", "node").alias("turn"))
-    rivals = lookup(edges, turns.toDF("src", "own_turn"), "src")
-    waiting = lookup(rivals, turns.toDF("dst", "other_turn"), "dst").where("other_turn < own_turn")
-    movers = wishes.join(waiting.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
+    wants_to_move, turn = F.col("at_best") > F.col("at_home"), F.struct("degree", "draw", "node")
+    room = _fair_share(F.col("shard"), shards, total) - F.sum(F.when(~wants_to_move, F.col("weight")).otherwise(0))
+    rooms = dict(state.groupBy("shard").agg(room).collect())
+    wishes = state.where(wants_to_move & F.col("best").isin([shard for shard, left in rooms.items() if left > 0]))
+    if wishes.isEmpty():
+        return None
+    rivals = lookup(edges, wishes.select(F.col("node").alias("dst"), turn.alias("turn")), "dst")
+    rivals = rivals.groupBy(F.col("src").alias("node")).agg(F.min("turn").alias("rival"))
+    movers = wishes.join(rivals, "node", "left").where(F.col("rival").isNull() | (turn < F.col("rival")))
     # Movers queue in classes, by the order of their gain and a ticket, so a shard's queue has a bounded length.
     classes = ("floor(log2((at_best - at_home) / crowd)) AS gain", f"pmod(draw, {ADMISSION_TICKETS}) AS ticket")
-    movers = stored(movers.selectExpr("node", "weight", "shard", "best AS target", *classes))
+    movers = stored(movers.selectExpr("node", "weight", "best AS target", *classes))
 
-    staying = state.select("shard", "weight").union(movers.select("shard", -F.col("weight")))
-    staying = staying.groupBy(F.col("shard").alias("target")).agg(F.sum("weight").alias("staying"))
-    queue = movers.groupBy("target", "gain", "ticket").agg(F.sum("weight").alias("arriving")).join(staying, "target")
-    load = F.col("staying") + F.sum("arriving").over(Window.partitionBy("target").orderBy(F.desc("gain"), "ticket"))
-    admitted = queue.withColumn("load", load).where(F.col("load") <= capacity).select("target", "gain", "ticket")
-    return stored(lookup(movers, admitted, ["target", "gain", "ticket"], "left_semi").select("node", "target"))
+    queue = movers.groupBy("target", "gain", "ticket").agg(F.sum("weight").alias("arriving"))
+    arrived = F.sum("arriving").over(Window.partitionBy("target").orderBy(F.desc("gain"), "ticket"))
+    left = F.lit([rooms.get(shard, 0) for shard in range(shards)])[F.col("target")]
+    admitted = queue.withColumn("arrived", arrived).where(F.col("arrived") <= left).select("target", "gain", "ticket")
+    moves = stored(lookup(movers, admitted, admitted.columns, "left_semi").select("node", "target"))
+    return None if moves.isEmpty() else moves
 
 
-def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, capacity: int) -> DataFrame:
+def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, total: int) -> DataFrame:
     """The `_neighbourhood` of all linked nodes, once no move is admitted any more."""
     labels = nodes.join(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")), "node")
     labels = labels.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int"))
     while True:
         state = stored(_neighbourhood(edges, labels))
-        if state.where("at_best > at_home").isEmpty() or (moves := _admitted_moves(edges, state, capacity)).isEmpty():
+        moves = _admitted_moves(edges, state, shards, total)
+        if moves is None:
             return state
         moved = state.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
         labels = moved.select(*labels.columns)
@@ -74,24 +85,22 @@ def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, capacity: int) -
 def _levelled(nodes: DataFrame, state: DataFrame, shards: int, total: int) -> DataFrame:
     """Each node's `shard`: its own if a neighbour is there and it fits, the best attached first; else a gap to fill."""
 
-    def fair_share(shard: Column) -> Column:
-        return F.lit(total // shards) + (shard < total % shards).cast("long")
+    def gaps(settled: DataFrame) -> list[int]:
+        loads = dict(settled.groupBy("shard").agg(F.sum("weight")).collect())
+        return [total // shards + (shard < total % shards) - loads.get(shard, 0) for shard in range(shards)]
 
-    attached = state.where("at_home > 0").select(*nodes.columns, "shard", "at_home")
-    attached = running_totals(attached, ["shard"], [F.desc("at_home"), "draw", "node"], {"reach": F.col("weight")})
-    settled = stored(attached.where(F.col("reach") <= fair_share(F.col("shard"))).select(*nodes.columns, "shard"))
-    loads = dict(settled.groupBy("shard").agg(F.sum("weight")).collect())
+    settled = state.where("at_home > 0").select(*nodes.columns, "shard", "at_home")
+    if min(left := gaps(settled)) < 0:
+        ranked = running_totals(settled, ["shard"], [F.desc("at_home"), "draw", "node"], {"reach": F.col("weight")})
+        settled = stored(ranked.where(F.col("reach") <= _fair_share(F.col("shard"), shards, total)))
+        left = gaps(settled)
 
     # The gaps lie end to end on a line, as do the loose nodes; a node goes to the gap that holds its middle.
-    gap_ends = [0]
-    for shard in range(shards):
-        gap_ends.append(gap_ends[-1] + total // shards + (shard < total % shards) - loads.get(shard, 0))
     loose = nodes.join(settled.select("node"), "node", "left_anti").join(state.select("node", "best"), "node", "left")
-    order = [F.col("best").asc_nulls_last(), "draw", "node"]
-    loose = running_totals(stored(loose), [], order, {"reach": F.col("weight")})
+    loose = running_totals(loose, [], [F.col("best").asc_nulls_last(), "draw", "node"], {"reach": F.col("weight")})
     middle = F.col("reach") - F.col("weight") / 2
-    shard = F.size(F.filter(F.lit(gap_ends[1:-1]).cast("array<long>"), lambda end: end <= middle))
-    return settled.union(loose.select(*nodes.columns, shard.alias("shard")))
+    shard = F.size(F.filter(F.lit(list(accumulate(left[:-1]))).cast("array<long>"), lambda end: end <= middle))
+    return settled.select(*nodes.columns, "shard").union(loose.select(*nodes.columns, shard.alias("shard")))
 
 
 def partition_graph(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
@@ -107,9 +116,8 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFram
     ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     edges = stored(edges.where("src != dst").select(ends.alias("ends")).select("ends.*").distinct())
     total = nodes.agg(F.sum("weight")).first()[0] or 0
-    state = _propagate(nodes, edges, shards, capacity=-(-total // shards))
-    placed = stored(_levelled(nodes, state, shards, total))
-    placed = running_totals(placed, ["shard"], ["draw", "node"], {"slot": F.lit(1)})
+    state = _propagate(nodes, edges, shards, total)
+    placed = running_totals(_levelled(nodes, state, shards, total), ["shard"], ["draw", "node"], {"slot": F.lit(1)})
     return placed.select("node", "shard", (F.col("slot") - 1).alias("slot"))
 
 
