@@ -42,9 +42,14 @@ def measured_update(warehouse: Warehouse, delivery: str, number: int, rows: Mapp
     """
     spark = warehouse.spark
     bronze = {entity: replay_table(warehouse, entity, "measured deliveries") for entity in ENTITIES}
+
+    def append(entity: Entity) -> None:
+        if not rows[entity].isEmpty():
+            bronze[entity].append(rows[entity], number)
+
     before = {row.dataset: row.row_count for row in table_sizes(warehouse).collect()}
     seconds = [
-        _seconds(lambda: in_parallel(spark, lambda entity: bronze[entity].append(rows[entity], number), ENTITIES)),
+        _seconds(lambda: in_parallel(spark, append, ENTITIES)),
         _seconds(lambda: update_silver(warehouse, partial(bronze_stream, warehouse), OnViolation.RECOVER)),
         _seconds(lambda: refresh_gold(warehouse)),
     ]

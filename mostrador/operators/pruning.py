@@ -41,8 +41,11 @@ class KeySet:
         spans = self._keys.groupBy(dropped, stretch).agg(F.min("key").alias("first"), F.max("key").alias("last"))
         self._ranges = covering_ranges(sorted(map(tuple, spans.select("first", "last").collect())))
 
+    def near(self, rows: DataFrame, column: str) -> DataFrame:
+        """The `rows` whose `column` lies in the keys' ranges, which is enough before a join on it."""
+        inside = (f"{sql_name(column)} BETWEEN {first} AND {last}" for first, last in self._ranges)
+        return rows.where(" OR ".join(inside) or "false")
+
     def pick(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` whose `column` is one of the keys."""
-        inside = (f"{sql_name(column)} BETWEEN {first} AND {last}" for first, last in self._ranges)
-        nearby = rows.where(" OR ".join(inside) or "false")
-        return lookup(nearby, self._keys.distinct().toDF(column), column, "left_semi")
+        return lookup(self.near(rows, column), self._keys.distinct().toDF(column), column, "left_semi")

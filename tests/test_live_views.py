@@ -172,7 +172,7 @@ def test_a_replayed_table_refuses_other_writers_and_changed_deliveries(spark, wa
         stream_quality_windows(spark, changed, warehouse)
     with pytest.raises(ValueError, match="fed by a replay of deliveries"):
         stream_dedup_bounded(spark, first, warehouse)
-    with pytest.raises(ValueError, match="fed by a replay of deliveries"):
+    with pytest.raises(ValueError, match="has rows but no stream progress"):
         refresh(warehouse)
 
 
