@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mostrador.llm.frames import attach, spare_name, stored, text_or_empty
 from mostrador.llm.license_templates import RESERVED, TEMPLATES
 from mostrador.operators.joins import lookup
+from mostrador.session import SHUFFLE_PARTITIONS
 
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-_][^/.]*)?(\.(txt|md|rst))?$"
 LEGAL_WORDS = (
@@ -55,7 +56,11 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]]
     Ties go to the licence that is last by name. The templates are broadcast; they are literals of the program.
     """
     vectors = _template_vectors(passages.sparkSession, templates)
-    terms = _terms(passages, "passage").join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left")
+    # Dealt out by passage once, the many terms and products are all summed where they arise. The number of tasks
+    # is stated, since Spark would merge them by the size of the passages, which is far smaller than that work.
+    tasks = int(passages.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    terms = _terms(passages.repartition(tasks, "passage"), "passage")
+    terms = terms.join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left")
     terms = terms.select("passage", "term", (F.col("frequency") * F.coalesce("idf", F.lit(1.0))).alias("weight"))
     lengths = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = terms.join(F.broadcast(vectors), "term").groupBy("passage", "template")
