@@ -131,18 +131,20 @@ def fit_quality_model(
     usable = examples.where(F.col("lines").between(1, max_lines))
     chosen = usable.select("draw", "lines").distinct().orderBy("draw").limit(max_documents)
     chosen = chosen.withColumn("reach", F.sum("lines").over(Window.orderBy("draw"))).where(F.col("reach") <= max_lines)
-    table = usable.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    table = usable.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"]).toArrow()
 
     width = line_features(pa.array([""]))[0].shape[1]
     if not len(table):
         return QualityModel((0.0,) * width, 0.0)
-    lines = table["lines"].to_numpy()
-    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, width).astype(float)
+    order = np.argsort(table["draw"].to_numpy())
+    lines, is_good = (table[column].to_numpy()[order] for column in ("lines", "label"))
+    packed = (np.frombuffer(table["features"][row].as_buffer(), np.float32) for row in order.tolist())
+    features = np.concatenate(list(packed), dtype=float).reshape(-1, width)
     chains = np.add.reduceat(lines, np.arange(0, len(lines), DOCUMENTS_PER_CHAIN))
     # The fit runs on centred features, where it needs far fewer steps; the bias then takes the means back.
     means = np.append(features[:, :-1].mean(axis=0), 0)
     features -= means
-    weights, stickiness = crf.fit(features, np.repeat(table["label"].to_numpy(), lines), chains, PENALTY)
+    weights, stickiness = crf.fit(features, np.repeat(is_good, lines), chains, PENALTY)
     weights[-1] -= weights @ means
     return QualityModel(tuple(weights.tolist()), stickiness)
 
