@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as joins and aggregations. Each step is stored, so lineage stays short."""
+"""Iterative graph algorithms as joins and aggregations. Each step is stored and replaces the one before."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import lookup
-from mostrador.operators.scratch import materialize
+from mostrador.operators.scratch import materialize, release
 
 DAMPING = 0.85
 
@@ -35,9 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.distinct())
     while not _is_forest_of_stars(edges):
         large_stars = _with_lowest_neighbour(_both_directions(edges)).where("dst > src")
-        edges = large_stars.selectExpr("dst AS src", "least(src, lowest) AS dst").distinct()
-        small_stars = _with_lowest_neighbour(edges).selectExpr("if(dst = lowest, src, dst) AS src", "lowest AS dst")
-        edges = materialize(small_stars.distinct())
+        lowered = large_stars.selectExpr("dst AS src", "least(src, lowest) AS dst").distinct()
+        small_stars = _with_lowest_neighbour(lowered).selectExpr("if(dst = lowest, src, dst) AS src", "lowest AS dst")
+        spent, edges = edges, materialize(small_stars.distinct())
+        release(spent)
     roots = edges.selectExpr("dst AS node", "dst AS component").distinct()
     return edges.selectExpr("src AS node", "dst AS component").union(roots)
 
@@ -86,12 +87,14 @@ def cooccurrence_pagerank(items: DataFrame, tolerance: float = 2e-4) -> DataFram
         memory = energy / previous[0] if previous else 0.0
         step = energy / (curvature - memory * energy / previous[1]) if previous else energy / curvature
         previous = energy, step
-        state = with_image(
+        spent, state = state, with_image(
             state.withColumn("path", F.col("guess") + memory * F.col("path"))
             .withColumn("path_image", F.col("image") + memory * F.col("path_image"))
             .withColumn("x", F.col("x") + step * F.col("path"))
             .withColumn("residual", F.col("residual") - step * F.col("path_image"))
         )
+        release(spent)
+    release(links)
 
     # An item without edges receives nothing but the even share, which is 1 on this scale.
     weights = items.select("item").distinct().join(state, "item", "left")
@@ -139,6 +142,7 @@ def _local_moves(edges: DataFrame) -> DataFrame | None:
     members = materialize(strengths.withColumn("community", F.col("node")))
     volume = members.agg(F.sum("strength")).first()[0] or 0
     state = _assess(edges, members, volume)
+    release(members)
     (score, restless), share, has_risen = _modularity(state, volume), 2 / 3, False
     for step in itertools.count():
         if not restless:
@@ -151,6 +155,7 @@ def _local_moves(edges: DataFrame) -> DataFrame | None:
         moved = state.select("node", "strength", community.alias("community"))
         trial = _assess(edges, moved, volume)
         trial_score, trial_restless = _modularity(trial, volume)
+        release(state if trial_score > score else trial)
         if trial_score > score:
             state, score, restless, has_risen = trial, trial_score, trial_restless, True
         elif has_risen or is_last_resort:

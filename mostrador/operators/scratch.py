@@ -1,11 +1,15 @@
-"""Storing an intermediate result that is read more than once."""
+"""Storing an intermediate result that is read more than once, and freeing its space afterwards."""
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from mostrador.session import scratch_path
 
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into Parquet in the shared scratch space, and read them from there.
@@ -15,4 +19,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _OWN_FOLDERS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again. Other frames are left alone.
+
+    A loop that releases each step once the next is stored needs room for two steps, however many it takes.
+    """
+    for table in tables:
+        if path := _OWN_FOLDERS.pop(table, None):
+            spark = table.sparkSession
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
