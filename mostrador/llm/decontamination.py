@@ -6,11 +6,15 @@ it, and merges the occurrences into removal spans. The corpus is never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +25,38 @@ from mostrador.llm.fm_index import FMIndex
 from mostrador.llm.frames import spare_name, stored, text_or_empty, with_results
 from mostrador.llm.words import ALPHANUMERIC, Words, merged_spans, offsets_of, ranges, slices
 from mostrador.operators.ranking import running_totals
+from mostrador.operators.scratch import release
 
 SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 2 << 20
+BLOCKS_PER_PASS = 16
 SEPARATOR = 1
 SPANS = "array<struct<start: long, end: long>>"
 HITS = f"n_words long, spans {SPANS}, item_ids array<string>, cut_text binary"
 
 
+class Phrases(NamedTuple):
+    """The test phrases of one block of benchmark items.
+
+    `numbers` holds the items' words end to end, counted from 1 in `vocabulary`; zeros pad a short item to `window`.
+    Distinct phrase p begins at `starts[p]` and stands in the items `holders[first_holder[p] : first_holder[p + 1]]`.
+    """
+
+    window: int
+    vocabulary: pa.Array
+    numbers: np.ndarray
+    starts: np.ndarray
+    first_holder: np.ndarray
+    holders: np.ndarray
+    item_ids: list[str]
+
+    def items_with(self, phrases: np.ndarray) -> list[str]:
+        """The ids of the items that hold any of these phrases."""
+        distinct = np.unique(phrases)
+        first, after = self.first_holder[distinct], self.first_holder[distinct + 1]
+        return [self.item_ids[item] for item in np.unique(self.holders[ranges(first, after - first)])]
+
+
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in blocks of at most `block_bytes` plus one item; one empty block if there are none."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
@@ -43,37 +71,38 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
         yield placed.where(F.col("block") == row.block).toArrow()
 
 
-def _test_phrases(items: pa.Table, window: int) -> dict:
-    """A block's distinct windows as rows of word numbers from 1, and for each window the items that hold it."""
+def _test_phrases(items: pa.Table, window: int) -> Phrases:
     words = Words(items["text"].combine_chunks(), ALPHANUMERIC)
-    numbers, vocabulary = words.encoded()
-    per_item = np.where(words.counts > 0, np.maximum(words.counts - window + 1, 1), 0)
-    owners = np.repeat(np.arange(len(items)), per_item)
-    places = ranges(words.first[:-1], per_item)[:, None] + np.arange(window)
-    padded = np.where(places < words.first[owners + 1, None], np.append(numbers + 1, [0] * window)[places], 0)
-    windows, which, holders = np.unique(padded.astype(np.int32), axis=0, return_inverse=True, return_counts=True)
-    return {
-        "vocabulary": vocabulary,
-        "windows": windows,
-        "first_holder": offsets_of(holders),
-        "holders": owners[np.argsort(which.ravel())],
-        "item_ids": items["item_id"].to_pylist(),
-    }
-
-
-def _occurrences(words: Words, phrases: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the first word within it and the window of every occurrence in a shard, in text order."""
-    numbers, vocabulary = words.encoded()
-    index = FMIndex(np.insert(numbers + SEPARATOR + 1, words.first[1:], SEPARATOR))
-    known = pc.index_in(phrases["vocabulary"], vocabulary)
-    symbols = np.append(0, pc.add(known, SEPARATOR + 1).fill_null(-1).to_numpy()).astype(np.int32)
-    windows = symbols[phrases["windows"]]
-    possible = np.flatnonzero((windows >= 0).all(axis=1))
-    found, positions = index.search(windows[possible])
+    encoded, vocabulary = words.encoded()
+    places = offsets_of(np.where(words.counts > 0, np.maximum(words.counts, window), 0))
+    numbers = np.zeros(places[-1] + window, np.int32)
+    numbers[ranges(places[:-1], words.counts)] = encoded + 1
+    per_item = np.maximum(np.diff(places) - window + 1, 0)
+    starts, owners = ranges(places[:-1], per_item), np.repeat(np.arange(len(items)), per_item)
+    _, first, which, copies = np.unique(
+        sliding_window_view(numbers, window)[starts], axis=0, return_index=True, return_inverse=True, return_counts=True
+    )
+    return Phrases(
+        window,
+        vocabulary,
+        numbers,
+        starts=starts[first].astype(np.int32),
+        first_holder=offsets_of(copies).astype(np.int32),
+        holders=owners[np.argsort(which.ravel())].astype(np.int32),
+        item_ids=items["item_id"].to_pylist(),
+    )
+
+
+def _occurrences(index: FMIndex, vocabulary: pa.Array, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The position in the index, the length and the phrase of every occurrence, in ascending positions."""
+    known = pc.add(pc.index_in(phrases.vocabulary, vocabulary), SEPARATOR + 1).fill_null(-1)
+    symbols = np.append(0, known.to_numpy()).astype(np.int32)[phrases.numbers]
+    unknown_before = offsets_of(symbols < 0)
+    possible = np.flatnonzero(unknown_before[phrases.starts] == unknown_before[phrases.starts + phrases.window])
+    windows = sliding_window_view(symbols, phrases.window)[phrases.starts[possible]]
+    found, positions = index.search(windows)
     order = np.argsort(positions)
-    text_starts = words.first + np.arange(len(words.first))
-    texts = np.searchsorted(text_starts, positions[order], "right") - 1
-    return texts, positions[order] - text_starts[texts], possible[found[order]]
+    return positions[order], np.count_nonzero(windows, axis=1)[found[order]], possible[found[order]]
 
 
 def _cut_out(text: bytes, spans: list[tuple[int, int]], words: Words, number: int) -> bytes:
@@ -84,37 +113,39 @@ def _cut_out(text: bytes, spans: list[tuple[int, int]], words: Words, number: in
     return b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)], strict=True))
 
 
-def _shard_hits(texts: pa.Array, earlier: list[list[dict]], phrases: dict) -> list[tuple]:
-    """One `HITS` row per text of a shard, in which the `earlier` spans are merged with the new ones."""
+def _shard_hits(texts: pa.Array, earlier: list[list[dict]], blocks: Sequence[Phrases]) -> list[tuple]:
+    """One `HITS` row per text of a shard, in which the `earlier` spans are merged with those of all `blocks`."""
     words = Words(texts, ALPHANUMERIC)
-    owners, starts, windows = _occurrences(words, phrases)
-    ends = starts + np.count_nonzero(phrases["windows"][windows], axis=1)
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
-    rows = []
-    for number, (n_words, before) in enumerate(zip(words.counts.tolist(), earlier, strict=True)):
-        own = slice(bounds[number], bounds[number + 1])
-        if own.start == own.stop and not before:
-            rows.append((n_words, [], [], None))
-            continue
-        spans = merged_spans(
-            np.array([*starts[own], *(span["start"] for span in before)]),
-            np.array([*ends[own], *(span["end"] for span in before)]),
-        )
-        distinct = np.unique(windows[own])
-        first, after = phrases["first_holder"][distinct], phrases["first_holder"][distinct + 1]
-        item_ids = [phrases["item_ids"][item] for item in np.unique(phrases["holders"][ranges(first, after - first)])]
-        rows.append((n_words, spans, item_ids, _cut_out(texts[number].as_buffer().to_pybytes(), spans, words, number)))
-    return rows
-
-
-def _hits(phrases: Broadcast, earlier_spans: Column) -> Column:
+    numbers, vocabulary = words.encoded()
+    index = FMIndex(np.insert(numbers + SEPARATOR + 1, words.first[1:], SEPARATOR))
+    text_starts = words.first + np.arange(len(words.first))
+    spans, item_ids = [[(span["start"], span["end"]) for span in before] for before in earlier], defaultdict(set)
+    for phrases in blocks:
+        positions, lengths, found = _occurrences(index, vocabulary, phrases)
+        bounds = np.searchsorted(positions, text_starts)
+        for number in np.flatnonzero(np.diff(bounds)).tolist():
+            own = slice(bounds[number], bounds[number + 1])
+            starts = positions[own] - text_starts[number]
+            spans[number] += merged_spans(starts, starts + lengths[own])
+            item_ids[number].update(phrases.items_with(found[own]))
+
+    def row(number: int, n_words: int) -> tuple:
+        if not spans[number]:
+            return n_words, [], [], None
+        merged, text = merged_spans(*np.array(spans[number]).T), texts[number].as_buffer().to_pybytes()
+        return n_words, merged, sorted(item_ids[number]), _cut_out(text, merged, words, number)
+
+    return [row(number, n_words) for number, n_words in enumerate(words.counts.tolist())]
+
+
+def _hits(blocks: Broadcast, earlier_spans: Column) -> Column:
     schema = StructType.fromDDL(HITS)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def benchmark_hits(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         parts = slices(texts, SHARD_BYTES)
-        shards = (_shard_hits(texts[part], earlier[part].to_pylist(), phrases.value) for part in parts)
+        shards = (_shard_hits(texts[part], earlier[part].to_pylist(), blocks.value) for part in parts)
         return pa.array([row for shard in shards for row in shard], arrow_type)
 
     return benchmark_hits(F.col("text"), earlier_spans)
@@ -125,7 +156,11 @@ def _total_length(spans: Column) -> Column:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """`docs` with the passages that they share with the `benchmark` items (`item_id`, `text`).
 
@@ -138,14 +173,21 @@ def find_contamination(
     - `clean_text`: the text with the spans cut out, and otherwise unchanged.
 
     A null or empty text has no words, in a document as in an item, and a null text stays null. Repeated rows get
-    the same result. The benchmark is broadcast in blocks of `block_bytes`, with one pass over `docs` for each.
+    the same result. The benchmark is cut into blocks of `block_bytes`. One pass over `docs` indexes each shard once
+    and searches it for `blocks_per_pass` of them, which bounds the broadcast; a larger benchmark takes more passes.
     """
+    if min(window, blocks_per_pass) < 1:
+        raise ValueError("A window needs at least one word, and a pass at least one block")
     hits, items = spare_name(), spare_name()
     spans = F.array().cast(SPANS)
     docs = docs.withColumn(items, F.array().cast("array<string>"))
-    for number, block in enumerate(_benchmark_blocks(benchmark, block_bytes)):
-        phrases = docs.sparkSession.sparkContext.broadcast(_test_phrases(block, window))
-        docs = (stored(docs) if number else docs).withColumn(hits, _hits(phrases, spans))
+    blocks = (_test_phrases(block, window) for block in _benchmark_blocks(benchmark, block_bytes))
+    searched = docs
+    while shipped := list(islice(blocks, blocks_per_pass)):
+        if docs is not searched:
+            spent, searched = searched, stored(docs)
+            release(spent)
+        docs = searched.withColumn(hits, _hits(docs.sparkSession.sparkContext.broadcast(shipped), spans))
         docs = docs.withColumn(items, F.array_union(items, F.col(hits)["item_ids"]))
         spans = F.col(hits)["spans"]
     return with_results(

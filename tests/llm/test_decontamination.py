@@ -52,8 +52,8 @@ def brute_force(text: str | None, items: list[tuple], window: int) -> tuple:
     return len(words), len(hit), bool(hit), sorted(ids)
 
 
-@pytest.mark.parametrize("block_bytes", [10_000, 150])
-def test_hits_match_brute_force_in_one_block_or_many(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "blocks_per_pass"), [(10_000, 1), (150, 16), (150, 2), (100, 1), (150, 1)])
+def test_hits_match_brute_force_in_one_block_or_many(spark, block_bytes, blocks_per_pass):
     question, other = prose(1, 25), prose(2, 14)
     items = [
         (2, question), (10, question), (10, other), (3, "Cödé"), (4, None), (5, "?!"), (None, "c d e"), (2, question)
@@ -68,7 +68,8 @@ def test_hits_match_brute_force_in_one_block_or_many(spark, block_bytes):
         "c d e " * 300,
     ]
     rows = with_odd_rows(texts)
-    found = find_contamination(documents(spark, rows), small_table(spark, items, ITEMS), 10, block_bytes)
+    benchmark = small_table(spark, items, ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark, 10, block_bytes, blocks_per_pass)
     found = found.select("doc_id", "n_words", "n_hit", "contaminated", "item_ids").collect()
     assert multiset(found) == multiset((doc_id, *brute_force(text, items, 10)) for doc_id, text in rows)
 
@@ -84,3 +85,11 @@ def test_spans_are_merged_and_cut_from_the_original_text(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b"), (2, None)]), small_table(spark, [], ITEMS))
     assert multiset(found.select("n_words", "n_hit", "item_ids").collect()) == [(0, 0, []), (2, 0, [])]
+
+
+def test_many_blocks_take_one_pass_over_the_documents(spark):
+    items = small_table(spark, [(number, prose(number, 12)) for number in range(6)], ITEMS)
+    docs = documents(spark, [(1, f"{prose(0, 12)} and {prose(5, 12)}")])
+    found = find_contamination(docs, items, block_bytes=60)
+    assert not found.inputFiles()
+    assert tuple(found.select("n_hit", "item_ids").first()) == (24, ["0", "5"])
