@@ -6,6 +6,7 @@ A rule without mandatory trigrams scans every text. Everything runs as built-in
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -59,15 +60,15 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _running_sums(numbers: Column) -> Column:
-    """The prefix sums of a non-empty array, by adding ever more distant elements: n log n steps rather than n²."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The prefix sums or maxima of a non-empty array of counts, from ever more distant elements: n log n steps."""
 
-    def add_distant(sums: Column, level: Column) -> Column:
+    def take_in_distant(so_far: Column, level: Column) -> Column:
         distance = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - distance), F.lit(0)))
+        return F.transform(so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - distance), F.lit(0))))
 
     def all_levels(own: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_distant)
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, take_in_distant)
 
     return _bound(numbers, all_levels)
 
@@ -77,7 +78,7 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     pattern = F.lit(rule.pattern)
     matches, gaps = F.regexp_extract_all(text, pattern, 0), F.split(text, rule.pattern)
     lengths = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
-    ends = _running_sums(lengths)
+    ends = _running(lengths, operator.add)
 
     def span(end: Column, secret: Column) -> Column:
         fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
@@ -116,3 +117,27 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
         verified = F.when(is_candidate, text.rlike(rule.pattern))
         secrets.append(F.when(verified, _spans(text, rule, number)).otherwise(secrets[0]))
     return docs.withColumn("secrets", F.sort_array(F.concat(*secrets))).drop(found)
+
+
+def redact_secrets(found: DataFrame) -> DataFrame:
+    """The result of `find_secrets` with `redacted_text`, in which a mark such as `[ACCESS]` stands for each secret.
+
+    Secrets that overlap go as one, under the kind of the first. All else stays as it is, and a null text stays null.
+    """
+    secrets = F.col("secrets")
+
+    def rebuilt(characters: Column, reach: Column) -> Column:
+        def kept(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def piece(secret: Column, place: Column) -> Column:
+            covered = F.coalesce(F.get(reach, place - 1), F.lit(0))
+            mark = F.format_string("[%s]", F.upper(secret["kind"]))
+            return F.when(secret["start"] >= covered, F.concat(kept(covered, secret["start"]), mark))
+
+        return F.concat(F.array_join(F.transform(secrets, piece), ""), kept(F.array_max(reach), F.size(characters)))
+
+    # The text is split once, since a character offset into a string is found by counting from the start each time.
+    reach = _running(secrets["end"], F.greatest)
+    redacted = _bound(F.split("text", ""), lambda characters: _bound(reach, lambda ends: rebuilt(characters, ends)))
+    return found.withColumn("redacted_text", F.when(F.size(secrets) > 0, redacted).otherwise(F.col("text")))

@@ -9,9 +9,10 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from mostrador.llm.queries import secret_findings
-from mostrador.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, candidates, find_secrets
+from mostrador.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, candidates, find_secrets, redact_secrets
 from mostrador.llm.trigrams import ANYTHING, CHUNK_BYTES, Query, trigram_postings, trigram_query
 from mostrador.operators.frames import small_table
 from tests.llm.corpus import documents, lower_ascii, multiset, prose, with_odd_rows
@@ -99,3 +100,19 @@ def test_the_report_on_sample_data(spark, data_root):
         expected.append((doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert any(row[1] for row in expected)
     assert multiset(secret_findings(spark, folder).drop("spans").collect()) == multiset(expected)
+
+
+def test_redaction_replaces_each_secret_and_keeps_all_else(spark):
+    cases = {
+        f"😀é {ACCESS} and\n{HEX}": "😀é [ACCESS] and\n[HEX]",
+        f"token: x{HEX}-{ACCESS}x!": "token: [ASSIGN]!",
+        f"{HEX}{ACCESS}.": "[HEX][ACCESS].",
+        f"é {HEX} " * 20_000: "é [HEX] " * 20_000,
+        "clean": "clean",
+        "": "",
+        None: None,
+    }
+    docs = documents(spark, [*enumerate(cases), (None, "clean")]).withColumn("redacted_text", F.lit(0))
+    redacted = redact_secrets(find_secrets(docs)).select("text", "redacted_text").collect()
+    assert multiset(redacted) == multiset([*cases.items(), ("clean", "clean")])
+    assert redact_secrets(find_secrets(docs.limit(0))).collect() == []
