@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mostrador.llm.frames import attach, spare_name, stored
 from mostrador.operators.joins import lookup
 from mostrador.operators.ranking import running_totals
+from mostrador.operators.scratch import release
 
 ADMISSION_TICKETS = 1024
 
@@ -66,6 +67,7 @@ def _admitted_moves(edges: DataFrame, state: DataFrame, shards: int, total: int)
     left = F.lit([rooms.get(shard, 0) for shard in range(shards)])[F.col("target")]
     admitted = queue.withColumn("arrived", arrived).where(F.col("arrived") <= left).select("target", "gain", "ticket")
     moves = stored(lookup(movers, admitted, admitted.columns, "left_semi").select("node", "target"))
+    release(movers)
     return None if moves.isEmpty() else moves
 
 
@@ -73,13 +75,12 @@ def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, total: int) -> D
     """The `_neighbourhood` of all linked nodes, once no move is admitted any more."""
     labels = nodes.join(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")), "node")
     labels = labels.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int"))
-    while True:
-        state = stored(_neighbourhood(edges, labels))
-        moves = _admitted_moves(edges, state, shards, total)
-        if moves is None:
-            return state
+    state = stored(_neighbourhood(edges, labels))
+    while (moves := _admitted_moves(edges, state, shards, total)) is not None:
         moved = state.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
-        labels = moved.select(*labels.columns)
+        spent, state = state, stored(_neighbourhood(edges, moved.select(*labels.columns)))
+        release(spent, moves)
+    return state
 
 
 def _levelled(nodes: DataFrame, state: DataFrame, shards: int, total: int) -> DataFrame:
@@ -117,6 +118,7 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFram
     edges = stored(edges.where("src != dst").select(ends.alias("ends")).select("ends.*").distinct())
     total = nodes.agg(F.sum("weight")).first()[0] or 0
     state = _propagate(nodes, edges, shards, total)
+    release(edges)
     placed = running_totals(_levelled(nodes, state, shards, total), ["shard"], ["draw", "node"], {"slot": F.lit(1)})
     return placed.select("node", "shard", (F.col("slot") - 1).alias("slot"))
 
@@ -144,3 +146,13 @@ def assign_shards(
     edges = lookup(grouped, hubs, "group").select(F.col("node").alias("src"), "dst")
     docs, found = attach(docs, {"node": F.col(names["node"])}, partition_graph(nodes, edges, shards))
     return docs.withColumns({"shard": F.col(found)["shard"], "slot": F.col(found)["slot"]}).drop(found, *names.values())
+
+
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the result of `assign_shards` as Parquet into the new folder `path`, with a `shard=N` folder per shard.
+
+    Rows are cut into even ranges of slots, so a large shard is written by many tasks, and its files give the slots
+    in order when they are read by name. A shard without rows has no folder. An existing `path` is refused.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)

@@ -5,11 +5,15 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mostrador.llm.queries import shard_assignment, text_digest
-from mostrador.llm.sharding import assign_shards, partition_graph
+from mostrador.llm.sharding import assign_shards, partition_graph, write_shards
 from mostrador.operators.frames import small_table
+from tests.compare import settings
 from tests.llm.corpus import documents, multiset, prose, with_odd_rows
 
 
@@ -70,3 +74,15 @@ def test_the_report_on_sample_data(spark, data_root):
     placed = shard_assignment(spark, str(data_root / "sf0.01")).collect()
     assert_level(placed, 40)
     assert len(placed) == 1000 and all(len(shards) == 1 for shards in shards_by(placed, "text_crc32").values())
+
+
+def test_a_shards_files_hold_its_slots_in_order(spark, tmp_path):
+    placed = spark.range(600).selectExpr("int(id % 2) AS shard", "id DIV 2 AS slot").repartition(5)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(placed, str(tmp_path / "shards"))
+    for shard in range(2):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(300))
+    with pytest.raises(AnalysisException):
+        write_shards(placed, str(tmp_path / "shards"))
