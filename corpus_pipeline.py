@@ -2,10 +2,15 @@
 
 Each stage takes the documents that the one before kept. Its result is written as Parquet and read back, so a lost
 executor costs no more than its tasks. `sf_dir` is the folder with `documents`, `labels` and `benchmark`.
+
+    spark-submit corpus_pipeline.py --data hdfs:///corpus --output hdfs:///corpus/shards
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +18,11 @@ from mostrador.llm import queries
 from mostrador.llm.decontamination import find_contamination
 from mostrador.llm.frames import read_table, stored, tuned
 from mostrador.llm.mixing import repeat_rows
-from mostrador.llm.sharding import assign_shards
+from mostrador.llm.sharding import assign_shards, write_shards
 from mostrador.llm.simhash import drop_near_duplicates
+from mostrador.operators.scratch import release
+from mostrador.session import build_session
+from mostrador.sources.storage import Location
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -69,5 +77,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. No documents give no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        spent, docs = docs, stored(stage(spark, docs, sf_dir))
+        release(spent)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards. An output folder that exists is refused before any work is done."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    options, spark = parser.parse_args(arguments), build_session()
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} already exists")
+    placed = run(spark, options.data)
+    write_shards(placed, options.output)
+    print(f"Wrote {placed.count()} documents to {options.output}")
+
+
+if __name__ == "__main__":
+    main()
