@@ -56,3 +56,13 @@ def test_no_documents_give_no_rows(spark, sample_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{sample_dir}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_writes_shards_and_never_overwrites_them(spark, sample_dir, tmp_path):
+    arguments = ["--data", sample_dir, "--output", str(tmp_path / "shards")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    written, docs = (spark.read.parquet(path) for path in (arguments[-1], f"{sample_dir}/documents.parquet"))
+    assert written.select("shard").distinct().count() == 40
+    assert written.select(*docs.columns).subtract(docs).isEmpty()
