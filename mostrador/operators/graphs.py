@@ -162,7 +162,10 @@ def _local_moves(edges: DataFrame) -> DataFrame | None:
             break
         else:
             share /= 2
-    return state.select("node", "community") if has_risen else None
+    if has_risen:
+        return state
+    release(state)
+    return None
 
 
 def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -182,10 +185,14 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     level = edges = materialize(_both_directions(edges))
     members = edges.selectExpr("src AS node", "src AS community").distinct()
     while (gathered := _local_moves(level)) is not None:
-        members = lookup(members.toDF("node", "part"), gathered.toDF("part", "community"), "part")
+        spent = [table for table in (members, level, gathered) if table is not edges]
+        members = lookup(members.toDF("node", "part"), gathered.selectExpr("node AS part", "community"), "part")
         members = materialize(members.select("node", "community"))
         condensed = _between_communities(level, gathered).groupBy("src_community", "dst_community")
         level = materialize(condensed.agg(F.sum("weight")).toDF("src", "dst", "weight"))
+        release(*spent)
+    if level is not edges:
+        release(level)
     inside = F.sum(F.when(F.col("src_community") == F.col("dst_community"), F.col("weight")).otherwise(0))
     return (
         _between_communities(edges, members)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -68,13 +70,18 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path nobody has used yet, inside the shared folder that `spark.checkpoint.dir` names."""
+    """A path nobody has used yet, inside the shared folder that `spark.checkpoint.dir` names.
+
+    A local session without that setting gets a temporary folder, which goes when the program ends.
+    """
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="mostrador-"))
+        own_folder = tempfile.mkdtemp(prefix="mostrador-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 

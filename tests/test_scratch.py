@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
+import pytest
 from pyspark.sql import DataFrame
 
 from mostrador.operators import graphs
 from mostrador.operators.scratch import materialize, release
 from mostrador.sources.storage import Location
 
+# The session is a stand-in, since an installation's defaults may give every real one a checkpoint folder.
+WRITE_TO_SCRATCH = """
+import os, sys
+from unittest.mock import Mock
+from mostrador.session import scratch_path
+
+context = Mock(master="local", applicationId="application", getCheckpointDir=Mock(return_value=None))
+context.setCheckpointDir = lambda folder: context.getCheckpointDir.configure_mock(return_value=folder)
+path = scratch_path(Mock(sparkContext=context, conf={"spark.checkpoint.dir": sys.argv[1]}), "table")
+os.makedirs(path)
+print(path)
+"""
+
 
 def folder_of(table: DataFrame) -> Location:
     return Location(table.sparkSession, table.inputFiles()[0].rpartition("/")[0])
@@ -21,14 +39,38 @@ def test_only_the_stored_table_itself_is_released(spark, tmp_path):
     assert not folder_of(first).exists() and given.count() == second.count() == 3
 
 
-def test_a_long_chain_leaves_only_its_last_step_behind(spark, monkeypatch):
-    steps = []
+@pytest.fixture
+def steps(monkeypatch) -> list[DataFrame]:
+    """Every table that the graph algorithms store during a test."""
+    tables = []
 
     def recorded(rows: DataFrame) -> DataFrame:
-        steps.append(materialize(rows))
-        return steps[-1]
+        tables.append(materialize(rows))
+        return tables[-1]
 
     monkeypatch.setattr(graphs, "materialize", recorded)
+    return tables
+
+
+def test_a_long_chain_leaves_only_its_last_step_behind(spark, steps):
     components = graphs.connected_components(spark.range(16).selectExpr("id AS src", "id + 1 AS dst"))
     assert sorted(map(tuple, components.collect())) == [(node, 0) for node in range(17)]
     assert len(steps) > 2 and [folder_of(step).exists() for step in steps] == [False] * (len(steps) - 1) + [True]
+
+
+def test_communities_leave_only_the_edges_and_the_members_behind(spark, steps):
+    triangles = [(1, 2), (2, 3), (1, 3), (3, 4), (4, 5), (5, 6), (4, 6)]
+    edges = spark.createDataFrame([(*ends, 1) for ends in triangles], "src long, dst long, weight long")
+    community = dict(graphs.modularity_communities(edges).select("node", "community").collect())
+    assert community[1] == community[2] == community[3] != community[4] == community[5] == community[6]
+    kept = [sorted(step.columns) for step in steps if folder_of(step).exists()]
+    assert kept == [["dst", "src", "weight"], ["community", "node"]]
+
+
+@pytest.mark.parametrize("is_given", [False, True])
+def test_a_temporary_scratch_folder_goes_with_the_program_and_a_given_one_stays(tmp_path, pytestconfig, is_given):
+    command = [sys.executable, "-c", WRITE_TO_SCRATCH, str(tmp_path / "given") if is_given else ""]
+    environment = {**os.environ, "TMPDIR": str(tmp_path)}
+    run = subprocess.run(command, cwd=pytestconfig.rootpath, env=environment, capture_output=True, text=True)
+    assert run.stdout.startswith(str(tmp_path)), run.stderr
+    assert os.path.exists(run.stdout.strip()) == is_given
