@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,16 +12,19 @@ from pyspark.sql import functions as F
 
 from mostrador import Model, Warehouse
 from mostrador.audits import amounts, files, keys
+from mostrador.crosscheck import crosscheck_sql
 from mostrador.entities import CUSTOMERS, ENTITIES, LINES, ORDERS, PRODUCTS
+from mostrador.jobs import gold
+from mostrador.jobs.refresh import rebuild_without_bad_files
 from mostrador.operators.joins import without_keys
 from mostrador.operators.scratch import materialize
 from mostrador.plans.tables import FACT, silver_spec
-from mostrador.reports import dashboard, orders, products
+from mostrador.reports import customers, dashboard, orders, products
 from mostrador.sources.raw import RawTables
 from mostrador.sources.tables import AppendTable
 from mostrador.streaming.incremental import first_seen
 from mostrador.streaming.silver import Silver
-from tests.compare import executed_plan, rows_of, settings
+from tests.compare import assert_same_rows, duck, executed_plan, rows_of, settings
 from tests.shop import line, local_path, raw_table
 
 # Thresholds scaled down, so that the small tables here are planned the way huge ones would be.
@@ -74,6 +79,38 @@ def flooded_shop(spark, sample_dir):
     return Model(tables.get)
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(tmp_path_factory, sample_dir):
+    """The sample folder with two made-up files of `FLOOD` lines each, all for one order and one product.
+
+    Half of a file's lines are copies of one line. One of the files also has a line without an order.
+    """
+    folder = tmp_path_factory.mktemp("flooded")
+    for table in Path(sample_dir).glob("*.parquet"):
+        shutil.copyfile(table, folder / table.name)
+    # A line whose parents have several versions gives several fact rows, so the flood copies one that gives one.
+    sold = """
+        SELECT * FROM detalle_pedidos_raw
+        WHERE cantidad = '1' AND try_cast(order_item_id AS bigint) IN (
+            SELECT order_item_id FROM fact GROUP BY order_item_id HAVING count(*) = 1
+        )
+        ORDER BY ALL LIMIT 1
+    """
+    connection = duck(sample_dir)
+    connection.sql(crosscheck_sql(gold.fact_sales)).create_view("fact")
+    connection.sql(f"""
+        SELECT * FROM detalle_pedidos_raw
+        UNION ALL
+        SELECT sold.* REPLACE (
+            CAST(1000000000 + step * if(step % 4 < 2, 0, 1) AS varchar) AS order_item_id,
+            if(step = 1, NULL, order_id) AS order_id,
+            'flood-' || step % 2 AS _source_file
+        )
+        FROM ({sold}) AS sold, range({2 * FLOOD}) AS steps(step)
+    """).write_parquet(str(folder / "detalle_pedidos_raw.parquet"))
+    return str(folder)
+
+
 def rows_per_shuffle(node):
     """How many rows each shuffle of an executed plan has carried."""
     kind = node.getClass().getSimpleName()
@@ -171,3 +208,19 @@ def test_withdrawing_files_spreads_a_huge_one_and_combines_its_copies(spark, as_
         tasks = [row.task for row in kept.collect()]
     assert rows_of(kept.drop("task")) == rows_of(rows.where("file NOT BETWEEN 0 AND 49").distinct())
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 4
+
+
+def test_a_rebuild_keeps_the_sound_flood_and_withdraws_the_broken_one(spark, as_if_huge, flooded_dir, sample_dir):
+    rebuilt = rebuild_without_bad_files(spark, flooded_dir)
+    statement = crosscheck_sql(rebuild_without_bad_files)
+    assert_same_rows(rows_of(rebuilt), duck(flooded_dir).sql(statement).fetchall())
+    usual_rows = sum(fact_rows for _, fact_rows, _ in duck(sample_dir).sql(statement).fetchall())
+    added_rows = rebuilt.agg(F.sum("fact_rows")).first()[0] - usual_rows
+    assert added_rows == FLOOD // 2 + 1
+
+
+def test_lapsed_customers_are_the_same_under_a_flood(spark, as_if_huge, flooded_dir, flooded_shop, sample_dir):
+    expected = duck(sample_dir).sql(crosscheck_sql(customers.lapsed_customers)).fetchall()
+    assert expected
+    for source in (flooded_dir, flooded_shop):
+        assert_same_rows(rows_of(customers.lapsed_customers(spark, source)), expected)
