@@ -18,9 +18,16 @@ from mostrador.session import SHUFFLE_PARTITIONS
 
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-_][^/.]*)?(\.(txt|md|rst))?$"
 LEGAL_WORDS = (
-    r"(?i)licen[sc]e|copyright|rights reserved|permission|permitted|redistribut|public domain|free software"
-    r"|hereby|conditions|disclaimer|endorse|creative commons|\b[al]?gpl|\bcc[ -]by"
+    r"(?i)licen[sc]e|copyright|rights\W+reserved|permission|permitted|redistribut|public\W+domain|free\W+software"
+    r"|hereby|conditions|disclaimer|endorse|creative\W+commons|\b[al]?gpl|\bcc\W+by"
 )
+# The run of line comments is possessive, or Java would need a stack frame for each of its lines.
+COMMENT_BLOCK = (
+    r"(?ms)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|\"{3}.*?(?:\"{3}|\z)|'{3}.*?(?:'{3}|\z)"
+    r"|(?:^[ \t]*+(?:#|//|--|[;%!*])[^\n]*+\n?)++"
+)
+PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+LINE_WRAP = r"\r?\n[^\p{L}\p{N}]*+"
 SENTENCE_BREAK = r"\n|(?<=[.!?]) +(?=[A-Z])"
 UNKNOWN = "NOASSERTION"
 
@@ -70,15 +77,41 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]]
     return best.join(lengths, "passage").select("passage", "best.license", similarity.alias("similarity"))
 
 
+def _located(texts: Column, separator: str) -> Column:
+    """The distinct pieces of `texts` between matches of `separator` that hold a legal word, each on one line."""
+    pieces = F.flatten(F.transform(texts, lambda text: F.split(text, separator)))
+    pieces = F.filter(pieces, lambda piece: piece.rlike(LEGAL_WORDS))
+    return F.array_distinct(F.transform(pieces, lambda piece: F.regexp_replace(piece, LINE_WRAP, " ")))
+
+
+def _with_joined(pieces: Column) -> Column:
+    """`pieces`, and all of them together as one more."""
+    return F.transform(F.array(pieces), lambda found: F.array_union(found, F.array(F.array_join(found, " "))))[0]
+
+
 def _passages(is_license_file: Column) -> Column:
     """The passages of a text that may state its licence, wherever they stand: top, bottom or in between.
 
-    They are each sentence with a legal word, all of those together, and the whole of a licence file.
+    Legal words only locate a notice. The comment block and the paragraph around each are taken whole, with wrapped
+    lines rejoined. So are its sentence and its line, for a notice amid other text, all those paragraphs or
+    sentences together, and the whole of a licence file.
     """
     text = text_or_empty()
-    sentences = F.array_distinct(F.filter(F.split(text, SENTENCE_BREAK), lambda sentence: sentence.rlike(LEGAL_WORDS)))
-    notices = F.transform(F.array(sentences), lambda found: F.array_union(found, F.array(F.array_join(found, " "))))[0]
-    notices = F.when(text.rlike(LEGAL_WORDS), notices).otherwise(F.array().cast("array<string>"))
+    comments = F.filter(F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0), lambda block: block.rlike(LEGAL_WORDS))
+
+    def around(blocks: Column, paragraphs: Column) -> Column:
+        inner = _located(blocks, PARAGRAPH_BREAK)
+        return F.concat(
+            F.transform(blocks, lambda block: F.regexp_replace(block, LINE_WRAP, " ")),
+            inner,
+            _located(inner, SENTENCE_BREAK),
+            _with_joined(paragraphs),
+            _with_joined(_located(paragraphs, SENTENCE_BREAK)),
+            _with_joined(_located(F.array(text), SENTENCE_BREAK)),
+        )
+
+    notices = F.zip_with(F.array(comments), F.array(_located(F.array(text), PARAGRAPH_BREAK)), around)[0]
+    notices = F.when(text.rlike(LEGAL_WORDS), F.array_distinct(notices)).otherwise(F.array().cast("array<string>"))
     return F.when(is_license_file, F.array_union(notices, F.array(text))).otherwise(notices)
 
 
