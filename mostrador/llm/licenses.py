@@ -1,7 +1,7 @@
 """The licence of every file in a tree: its own, or else that of the nearest directory with a licence file.
 
 Notices and licence files are compared with templates by the cosine of sparse TF-IDF vectors, as a join on their
-terms. Everything runs as built-in Spark functions, and only paths and notices are shuffled.
+terms. Everything runs as built-in Spark functions, and only paths, notices and licence files are shuffled.
 """
 
 from __future__ import annotations
@@ -62,7 +62,10 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]]
     A term weighs by how few licences use it. One that none uses, such as an author's name, weighs 1.
     Ties go to the licence that is last by name. The templates are broadcast; they are literals of the program.
     """
-    vectors = _template_vectors(passages.sparkSession, templates)
+    return _best_matches(passages, _template_vectors(passages.sparkSession, templates))
+
+
+def _best_matches(passages: DataFrame, vectors: DataFrame) -> DataFrame:
     # Dealt out by passage once, the many terms and products are all summed where they arise. The number of tasks
     # is stated, since Spark would merge them by the size of the passages, which is far smaller than that work.
     tasks = int(passages.sparkSession.conf.get(SHUFFLE_PARTITIONS))
@@ -89,12 +92,12 @@ def _with_joined(pieces: Column) -> Column:
     return F.transform(F.array(pieces), lambda found: F.array_union(found, F.array(F.array_join(found, " "))))[0]
 
 
-def _passages(is_license_file: Column) -> Column:
+def _passages() -> Column:
     """The passages of a text that may state its licence, wherever they stand: top, bottom or in between.
 
     Legal words only locate a notice. The comment block and the paragraph around each are taken whole, with wrapped
-    lines rejoined. So are its sentence and its line, for a notice amid other text, all those paragraphs or
-    sentences together, and the whole of a licence file.
+    lines rejoined. So are its sentence and its line, for a notice amid other text, and all those paragraphs
+    or sentences together.
     """
     text = text_or_empty()
     comments = F.filter(F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0), lambda block: block.rlike(LEGAL_WORDS))
@@ -111,15 +114,14 @@ def _passages(is_license_file: Column) -> Column:
         )
 
     notices = F.zip_with(F.array(comments), F.array(_located(F.array(text), PARAGRAPH_BREAK)), around)[0]
-    notices = F.when(text.rlike(LEGAL_WORDS), F.array_distinct(notices)).otherwise(F.array().cast("array<string>"))
-    return F.when(is_license_file, F.array_union(notices, F.array(text))).otherwise(notices)
+    return F.when(text.rlike(LEGAL_WORDS), F.array_distinct(notices)).otherwise(F.array().cast("array<string>"))
 
 
-def _stated_licenses(notices: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
+def _licenses_by_passage(notices: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The `license` and `similarity` of the best of each distinct `notice`'s `passages`, if it reaches `threshold`."""
     passages = notices.select("notice", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage", F.unhex(F.md5("text")))
-    matches = match_templates(stored(passages.select("passage", "text").distinct()), templates)
+    matches = _best_matches(stored(passages.select("passage", "text").distinct()), vectors)
     matches = matches.where(F.col("similarity") >= threshold)
     matches = lookup(passages.select("notice", "passage").distinct(), matches, "passage")
     # Reserving all rights is what a notice says when it grants none, and it often precedes a grant.
@@ -127,6 +129,22 @@ def _stated_licenses(notices: DataFrame, templates: Mapping[str, Sequence[str]],
     return stored(matches.groupBy("notice").agg(best.alias("best")).select("notice", "best.license", "best.similarity"))
 
 
+def _stated_licenses(notices: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
+    """The `license` and `similarity` of each distinct `notice` that states one in its `passages`.
+
+    Where `is_whole`, the only passage is a licence file's text. That decides if it matches a licence, since full
+    texts name other licences in single lines. Only otherwise are the passages within it tried.
+    """
+    vectors = _template_vectors(notices.sparkSession, templates)
+    texts = notices.where("is_whole").select("notice", F.col("passages")[0].alias("text")).distinct()
+    decided = _best_matches(texts.toDF("passage", "text"), vectors).withColumnRenamed("passage", "notice")
+    decided = stored(decided.where((F.col("similarity") >= threshold) & (F.col("license") != RESERVED)))
+    undecided = lookup(texts, decided, "notice", "left_anti")
+    undecided = undecided.select("notice", F.array_union(_passages(), F.array("text")).alias("passages"))
+    others = notices.where("NOT is_whole").select("notice", "passages").union(stored(undecided))
+    return decided.union(_licenses_by_passage(others, vectors, threshold))
+
+
 def _inherited_licenses(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each distinct `directory` below a licence file: the best `license` in its nearest such ancestor."""
     rank = F.struct("similarity", "license", F.col("path").alias("license_path"))
@@ -150,6 +168,8 @@ def detect_licenses(
     `inherited`; of several there, the best match counts. An unrecognised licence file gives NOASSERTION and still
     hides those above it. Otherwise the four columns are null. Paths are separated by `/`; empty steps are ignored.
 
+    A licence file is judged by its whole text, and by its parts only if the whole matches no licence.
+
     A null text states nothing, and a file with a null path inherits nothing. Rows with the same path are judged
     each by its own text, and repeated rows alike.
     """
@@ -161,9 +181,11 @@ def detect_licenses(
             directory: F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/"),
         }
     )
-    files = stored(files.withColumn(passages, _passages(F.col(is_license_file))).drop("text"))
-    files = files.withColumn(notice, F.when(F.size(passages) > 0, F.unhex(F.md5(F.to_json(passages)))))
-    notices = files.where(F.size(passages) > 0).select(F.col(notice).alias("notice"), F.col(passages).alias("passages"))
+    files = files.withColumn(passages, F.when(F.col(is_license_file), F.array(text_or_empty())).otherwise(_passages()))
+    digest = F.unhex(F.md5(F.to_json(F.struct(is_license_file, passages))))
+    files = stored(files.withColumn(notice, F.when(F.size(passages) > 0, digest)).drop("text"))
+    notices = files.where(F.col(notice).isNotNull()).select(notice, passages, is_license_file)
+    notices = notices.toDF("notice", "passages", "is_whole")
     stated = _stated_licenses(notices, templates, threshold)
 
     license_files = files.where(is_license_file).select("path", directory, notice).toDF("path", "directory", "notice")
