@@ -13,6 +13,8 @@ from mostrador.operators.scratch import materialize
 BLOCK_ITEMS = 256
 MASK_BITS = 63
 NEIGHBOUR_MASK_BITS = 8
+# Edge weights are whole numbers. Every number up to 16 divides this one, and other shares round by under 0.02%.
+BASKET_WEIGHT = 720_720
 
 
 class Baskets:
@@ -108,18 +110,37 @@ class Baskets:
     def graph(self) -> DataFrame:
         """Weighted edges (`src`, `dst`) between nodes (`is_basket`, `id`), to which every basket adds.
 
-        Two items are joined once for each basket that they share. A basket above `block_items`, such as a wholesale
-        order, says little about any two of its items, so it is a node of its own that is joined to each of them.
+        A basket of any size from two up gives each of its items `BASKET_WEIGHT`, split evenly among the other items,
+        so a wholesale order says little about any two. Above `block_items` the same weight reaches them through a
+        node for the basket, in place of an edge for each pair.
         """
 
         def node(column: str, is_basket: bool = False) -> Column:
             return F.struct(F.lit(is_basket).alias("is_basket"), F.col(column).alias("id"))
 
         ordinary = lookup(self.items, self._large, "basket", "left_anti")
-        pairs = ordinary.join(ordinary.toDF("basket", "other"), "basket").where("item < other").groupBy("item", "other")
-        pairs = pairs.count().select(node("item"), node("other"), "count").toDF("src", "dst", "weight")
+        members = ordinary.groupBy("basket").agg(F.collect_list("item").alias("items")).where("size(items) > 1")
+        share = F.round(BASKET_WEIGHT / (F.size("items") - 1)).cast("bigint")
+        pairs = members.select("items", share.alias("share"), F.explode("items").alias("item"))
+        pairs = pairs.select("item", "share", F.explode("items").alias("other")).where("item < other")
+        pairs = pairs.groupBy("item", "other").agg(F.sum("share").alias("weight"))
+        pairs = pairs.select(node("item"), node("other"), "weight").toDF("src", "dst", "weight")
         spokes = lookup(self.items, self._large, "basket", "left_semi")
-        return pairs.union(spokes.select(node("item"), node("basket", is_basket=True), F.lit(1)))
+        return pairs.union(spokes.select(node("item"), node("basket", is_basket=True), F.lit(BASKET_WEIGHT)))
+
+    def cohesion(self, members: DataFrame) -> DataFrame:
+        """For each `item` of `members`: the mean share, over its baskets, of the other items in its `community`.
+
+        It is counted from the baskets themselves, without listing pairs. Baskets of a single item are left out.
+        """
+        rows = lookup(self.items, members.select("item", "community"), "item")
+        together = materialize(rows.groupBy("basket", "community").agg(F.count("*").alias("together")))
+        sizes = self.items.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+        shares = lookup(together, sizes, "basket")
+        # Decimals add up to the same sum in any order.
+        shares = shares.selectExpr("basket", "community", "CAST((together - 1) / (size - 1) AS decimal(13, 12)) share")
+        rows = lookup(rows, shares, ["basket", "community"])
+        return rows.groupBy("item").agg(F.avg("share").cast("double").alias("cohesion"))
 
     def frequent_pairs(self, min_baskets: int, min_item_baskets: int = 1, min_ratio: float = 0.0) -> DataFrame:
         """The pairs `item_1` < `item_2` in enough `baskets`, with the items' own `baskets_1` and `baskets_2`."""
