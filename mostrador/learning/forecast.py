@@ -21,16 +21,17 @@ SEASON_LIMITS = (0.5, 2.0)
 def day_factors(history: np.ndarray) -> list[float]:
     """For each day of the horizon, how it compares with an average recent day; `history` is daily units, oldest first.
 
-    The factor is that of its weekday, times that of its season if the history reaches back a year.
+    The factor is that of its weekday, times that of its season. The season is phased in as the history grows from
+    a year to a year and a quarter, since that quarter gives the level with which it is compared.
     """
     weeks = history[len(history) % 7 :].reshape(-1, 7)
     weekday = weeks.mean(axis=0) / weeks.mean() if weeks.any() else np.ones(7)
     factors = np.resize(weekday, HORIZON_DAYS)
     year_ago = len(history) - YEAR_DAYS
-    if year_ago >= LEVEL_DAYS and (level := history[year_ago - LEVEL_DAYS : year_ago].mean()) > 0:
+    if (before := history[: max(year_ago, 0)][-LEVEL_DAYS:]).any():
         days = year_ago + np.arange(HORIZON_DAYS)
-        around = [history[day - SEASON_RADIUS_DAYS : day + SEASON_RADIUS_DAYS + 1].mean() for day in days]
-        factors *= np.clip(np.array(around) / level, *SEASON_LIMITS)
+        around = [history[max(day - SEASON_RADIUS_DAYS, 0) : day + SEASON_RADIUS_DAYS + 1].mean() for day in days]
+        factors *= np.clip(np.array(around) / before.mean(), *SEASON_LIMITS) ** (len(before) / LEVEL_DAYS)
     return factors.tolist()
 
 
@@ -39,7 +40,7 @@ def demand_forecast(spark: SparkSession, source: Source, history_days: int | Non
 
     A category's recent daily level is scaled by weekday and season factors. These are shared by all
     categories, since the days of a single one are too noisy to learn them from. They come from the whole
-    history, or from its last `history_days`. A season can only be learned from a year and a quarter of it.
+    history, or from its last `history_days`. A season can only be learned from more than a year of it.
     """
     sales = open_model(spark, source).sales()
     daily = materialize(sales.groupBy("categoria", "fecha").agg(F.sum("cantidad").alias("units")))

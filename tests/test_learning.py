@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mostrador import Model
 from mostrador.entities import LINES, ORDERS
 from mostrador.learning.categories import category_fill, predict_categories
-from mostrador.learning.forecast import demand_forecast
+from mostrador.learning.forecast import day_factors, demand_forecast
 from mostrador.learning.propensity import cancellation_model, repurchase_model
 from mostrador.learning.recommendations import PRIOR_PURCHASES, product_recommendations, recommend
 from mostrador.learning.segments import customer_clusters, k_means, product_communities
@@ -143,6 +143,15 @@ def test_the_forecast_beats_the_recent_mean(spark, data_dir, large_dir):
         assert sum(abs(units - guess) for *_, units, guess in rows) <= 0.95 * baseline_error
 
 
+def test_the_season_is_phased_in_with_the_history():
+    # The four weeks ahead sold half as much again a year ago, and so did the ten days after them.
+    history = np.ones(500)
+    history[-364:-326] = 1.5
+    middle = [day_factors(history[-days:])[14] for days in range(360, 470)]
+    assert middle[0] == pytest.approx(1, abs=0.01) and middle[-1] == pytest.approx(1.5, abs=0.02)
+    assert np.abs(np.diff(middle)).max() < 0.01
+
+
 def test_the_forecast_ignores_the_quantities_it_is_tested_on(spark, sample_dir):
     statement = "SELECT DISTINCT order_id FROM sales WHERE fecha > (SELECT max(fecha) - 28 FROM sales)"
     tested = [key for (key,) in query_model(sample_dir, statement)]
