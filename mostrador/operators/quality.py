@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_string
+from mostrador.operators.scratch import materialize
 
 _VIOLATION = "A row violates the quality rule <{}>"
 
@@ -139,3 +140,14 @@ class RuleCounter:
             for rule, failed in zip(self._rules, counts.pop("failures"), strict=True)
         ]
         return {**counts, "rules": results}
+
+
+def expect(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict]:
+    """Apply the rules in a single pass: the rows that stay, stored, and the `RuleCounter` counts of all rows.
+
+    A broken fail rule raises a `RuleViolationError`.
+    """
+    counter = RuleCounter(rules)
+    with naming_violations():
+        kept = materialize(enforce(counter.watch(rows), rules))
+    return kept, counter.counts()

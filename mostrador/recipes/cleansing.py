@@ -10,11 +10,13 @@ from mostrador.functions.parsing import parsed
 from mostrador.functions.predicates import matches, not_negative, one_of, positive, present
 from mostrador.operators.frames import small_table
 from mostrador.operators.quality import (
+    Rule,
     RuleViolationError,
     Severity,
     breaks,
     count_violations,
     enforce,
+    expect,
     naming_violations,
 )
 from mostrador.operators.scratch import materialize
@@ -87,16 +89,25 @@ def predicate_regex(spark: SparkSession, source: Source) -> DataFrame:
     return addresses.withColumn("is_well_formed", F.expr(matches("email", EMAIL_PATTERN)))
 
 
+def _with_counts(rows: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows that the rules keep, each with `rows_checked` and a `failed_<rule>` count over all of `rows`."""
+    kept, counts = expect(rows, rules)
+    failures = {f"failed_{result['rule']}": result["failed"] for result in counts["rules"]}
+    figures = {"rows_checked": counts["rows_checked"], **failures}
+    return kept.withColumns({name: F.lit(count).cast("bigint") for name, count in figures.items()})
+
+
 def expect_warn(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct products under their warn rules alone: all stay, and those that break one are marked."""
+    """The distinct products under their warn rules alone: all stay, and those that break one are marked and counted."""
     rules = [rule for rule in PRODUCTS.rules if rule.severity == Severity.WARN]
-    products = enforce(_typed(spark, source, PRODUCTS).distinct(), rules)
-    return products.withColumn("is_warned", breaks(rules, Severity.WARN))
+    products = _typed(spark, source, PRODUCTS).distinct()
+    return _with_counts(products.withColumn("is_warned", breaks(rules, Severity.WARN)), rules)
 
 
 def expect_drop(spark: SparkSession, source: Source) -> DataFrame:
-    """The typed customers that their drop rules let through, repeats included."""
-    return enforce(_typed(spark, source, CUSTOMERS), CUSTOMERS.rules)
+    """The typed customers that their drop rules let through, repeats included, and how many each rule dropped."""
+    rules = [rule for rule in CUSTOMERS.rules if rule.severity == Severity.DROP]
+    return _with_counts(_typed(spark, source, CUSTOMERS), rules)
 
 
 def expect_fail(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,12 +14,15 @@ from mostrador.operators.quality import (
     broken_rule_names,
     count_violations,
     enforce,
+    expect,
     naming_violations,
     valid_rows,
 )
 from mostrador.operators.scratch import materialize
 from mostrador.plans.tables import STAR
+from mostrador.recipes.cleansing import expect_drop, expect_warn
 from tests.compare import rows_of
+from tests.shop import customer, product, write_tables
 
 RULES = (
     Rule("small", "n < 10", Severity.WARN),
@@ -65,3 +68,20 @@ def test_broken_rules_are_named_in_order_without_warnings(spark):
 def test_the_warehouse_has_sixteen_drop_four_warn_and_one_fail_rule():
     severities = [rule.severity for table in (*ENTITIES, *STAR) for rule in table.rules]
     assert [severities.count(severity) for severity in (Severity.DROP, Severity.WARN, Severity.FAIL)] == [16, 4, 1]
+
+
+def test_warnings_and_drops_are_counted_beside_the_rows_and_null_conditions_fail(spark, tmp_path):
+    products = [product(1), product(1), product(2, stock_actual=-1), product(3, stock_actual=None)]
+    customers = [customer(1), customer(1), customer(2, segmento=None), customer(None, segmento="retail")]
+    data_dir = write_tables(tmp_path, [*products, *customers])
+    warned = expect_warn(spark, data_dir).select("product_id", "is_warned", "rows_checked", "failed_stock_no_negativo")
+    assert rows_of(warned) == [(1, False, 3, 2), (2, True, 3, 2), (3, True, 3, 2)]
+    counts = ("rows_checked", "failed_pk_customer_id_no_nulo", "failed_segmento_permitido")
+    assert rows_of(expect_drop(spark, data_dir).select("customer_id", *counts)) == [(1, 4, 1, 2)] * 2
+
+
+def test_the_counts_remain_when_no_row_does(spark):
+    kept, counts = expect(table(spark, (1, None), (2, 0)), RULES)
+    assert kept.isEmpty() and [result["failed"] for result in counts["rules"]] == [1, 2, 0]
+    with pytest.raises(RuleViolationError, match="keyed"):
+        expect(table(spark, (None, 1)), RULES)
