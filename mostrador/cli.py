@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
 from mostrador.audits.files import check_landing_folders
 from mostrador.catalogue import runnable_functions
+from mostrador.entities import ENTITIES
+from mostrador.jobs.backfill import backfill
+from mostrador.jobs.exports import FORMATS, export_query, run_query
 from mostrador.jobs.gold import refresh_wide_sales
 from mostrador.jobs.merges import merge_all
-from mostrador.jobs.readers import compact_tables, gold_dashboard, open_tables
+from mostrador.jobs.readers import gold_dashboard
 from mostrador.jobs.refresh import ingest, refresh
+from mostrador.jobs.upkeep import TARGET_FILE_BYTES, compact_tables, replaced_folders, rewrite_small_files
 from mostrador.operators.quality import RuleViolationError
 from mostrador.plans.model import StoredModel
 from mostrador.session import build_session
+from mostrador.sources.journal import RuleBook, rules_from_json
+from mostrador.sources.storage import Location
 from mostrador.sources.tables import superseded_versions
 from mostrador.sources.update_log import UpdateLog
 from mostrador.sources.warehouse import Warehouse
@@ -27,6 +35,7 @@ from mostrador.streaming.silver import OnViolation
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 100
+SILVER_TABLES = {entity.name: entity for entity in ENTITIES}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -40,15 +49,19 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--landing", help="the folder with the entities' landing folders, if not in the root")
         return options
 
-    def ingesting_command(name: str, summary: str) -> argparse.ArgumentParser:
+    def judging_command(name: str, summary: str) -> argparse.ArgumentParser:
         options = command(name, summary)
         options.add_argument(
             "--on-violation",
             type=OnViolation,
             choices=list(OnViolation),
             default=OnViolation.STOP,
-            help="what to do about order lines without an order or product id (default: stop)",
+            help="what to do about rows that break a fail rule, such as lines without an order id (default: stop)",
         )
+        return options
+
+    def ingesting_command(name: str, summary: str) -> argparse.ArgumentParser:
+        options = judging_command(name, summary)
         options.add_argument("--strict-types", action="store_true", help="fail on a value that cannot be read")
         return options
 
@@ -61,10 +74,19 @@ def _parser() -> argparse.ArgumentParser:
     ingesting_command("merge", "Take newly landed files into silver, and merge them into the incremental tables.")
     command("live", "Bring the live views up to date with bronze.")
     command("compact", "Net out the change logs of the merged tables.")
+    options = command("pack", "Rewrite the small files that updates have left in the growing tables.")
+    options.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the file size to aim for")
+    options = command("rules", "Print the rules of a silver table, as JSON.")
+    options.add_argument("table", choices=SILVER_TABLES)
+    options = judging_command("backfill", "Give a silver table other rules, and apply them to its history and to gold.")
+    options.add_argument("table", choices=SILVER_TABLES)
+    options.add_argument("--rules", required=True, help="a JSON file like the output of the rules command")
     command("dashboard", "Show the four dashboard reports from gold as it is stored.")
-    options = command("sql", "Run a SQL statement over the stored tables, without updating any.")
+    options = command("sql", "Run a SQL query over the stored tables, with gold as of one refresh.")
     options.add_argument("statement", help="such as: SELECT count(*) FROM gold.fact_ventas")
-    command("superseded", "Print the folders of table versions that are no longer needed.")
+    options.add_argument("--output", help="a folder for the whole result, replacing the last; else its start is shown")
+    options.add_argument("--format", choices=FORMATS, default="parquet", help="that of the output (default: parquet)")
+    command("superseded", "Print the folders of table versions and batches that are no longer needed.")
     options = command("run", "Run a job, audit, report or model by name.", needs_warehouse=False)
     options.add_argument("name", choices=runnable_functions(), metavar="NAME", help="see the list command")
     options.add_argument("--data", help="a folder of raw tables; without it, reports read the warehouse")
@@ -93,6 +115,13 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     UpdateLog(warehouse).row_counts().orderBy("dataset").show(truncate=False)
 
 
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    if not options.output:
+        run_query(warehouse, options.statement).show(SHOWN_ROWS, truncate=False)
+    elif replaced := export_query(warehouse, options.statement, options.output, options.format):
+        print(f"The previous export is kept as {replaced}")
+
+
 def _run(spark: SparkSession, warehouse: Warehouse | None, options: argparse.Namespace) -> None:
     function = runnable_functions()[options.name]
     parameters = inspect.signature(function).parameters
@@ -129,14 +158,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 update_live_views(warehouse)
             case "compact":
                 compact_tables(warehouse)
+            case "pack":
+                rewrite_small_files(warehouse, options.file_mb << 20)
+            case "rules":
+                _, rules = RuleBook(warehouse, SILVER_TABLES[options.table]).current()
+                print(json.dumps(list(map(asdict, rules)), indent=2))
+            case "backfill":
+                rules = rules_from_json(json.loads(Location(spark, options.rules).read_text()))
+                backfill(warehouse, SILVER_TABLES[options.table], rules, options.on_violation)
             case "dashboard":
                 dashboard = gold_dashboard(warehouse).orderBy("report", "position", "label")
                 dashboard.show(SHOWN_ROWS, truncate=40)
             case "sql":
-                open_tables(warehouse)
-                spark.sql(options.statement).show(SHOWN_ROWS, truncate=False)
+                _sql(warehouse, options)
             case "superseded":
-                for folder in superseded_versions(warehouse):
+                for folder in (*superseded_versions(warehouse), *replaced_folders(warehouse)):
                     print(folder)
             case "run":
                 _run(spark, warehouse, options)

@@ -1,9 +1,8 @@
-"""Measuring what an update costs, layer by layer, to see that a day's delivery is cheap beside the history."""
+"""Measuring what an update costs, to see that a day's delivery is cheap beside the history."""
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,82 +11,121 @@ from pyspark.sql import functions as F
 from mostrador.entities import ENTITIES, LINES, ORDERS, Entity
 from mostrador.functions.money import TOTAL_AMOUNT
 from mostrador.jobs.gold import refresh_gold
+from mostrador.jobs.merges import MERGED_FACT, load_delivery, merge_sales, merged_changes
 from mostrador.jobs.refresh import table_sizes, update_silver
 from mostrador.operators.frames import small_table
+from mostrador.operators.metering import Cost, measure
+from mostrador.plans.tables import bronze_spec
 from mostrador.session import in_parallel
-from mostrador.sources.raw import RawTables
-from mostrador.sources.tables import AppendTable, TableSpec, ddl
+from mostrador.sources.raw import DELIVERY, RawTables
+from mostrador.sources.storage import Location
+from mostrador.sources.tables import AppendTable, MergeTable, TableSpec, ddl
 from mostrador.sources.warehouse import Warehouse
-from mostrador.streaming.replay import bronze_stream, replay_table
+from mostrador.streaming.replay import replay_table, split_deliveries
 from mostrador.streaming.silver import OnViolation
 
 UPDATE_COSTS = TableSpec(
     "quality",
     "update_costs",
-    "Per delivery and layer: how long the update took, the rows that it took in, and those that it wrote",
+    "Per delivery and layer: how long the update took, and the rows that its tasks read and wrote",
     {"delivery": "string", "layer": "string", "seconds": "double", "rows_read": "bigint", "rows_written": "bigint"},
 )
 
+# The raw rows of one delivery, for the entities that have any.
+Delivery = Mapping[Entity, DataFrame]
 
-def _seconds(action: Callable[[], object]) -> float:
-    start = time.perf_counter()
-    action()
-    return time.perf_counter() - start
 
+def _store_costs(warehouse: Warehouse, delivery: str, number: int, costs: Mapping[str, Cost]) -> None:
+    rows = [(delivery, layer, *cost) for layer, cost in costs.items()]
+    AppendTable(warehouse, UPDATE_COSTS).append(small_table(warehouse.spark, rows, ddl(UPDATE_COSTS.columns)), number)
 
-def measured_update(warehouse: Warehouse, delivery: str, number: int, rows: Mapping[Entity, DataFrame]) -> list[tuple]:
-    """Take a delivery of raw rows through all layers as batch `number`, and store its cost in `quality.update_costs`.
 
-    Returns each table's name, its rows, the rows that it gained, and for the fact its sales.
+def _around_one_day(raw: RawTables, warehouse: Warehouse) -> Iterator[tuple[str, int, Delivery]]:
+    """The name, number and rows of three deliveries: the `history`, one ordinary `day`, and the `rest`.
+
+    The day is the last on which order lines and orders of that same day were loaded. Each delivery gets files of
+    its own first, as a real one has, so that reading it does not read the others.
     """
+    loaded = F.to_date("_ingested_at")
+    fresh_orders = ORDERS.typed(raw.read(ORDERS), "_ingested_at").where(F.col("fecha_pedido") == loaded)
+    order_days, line_days = (rows.select(loaded.alias("day")).distinct() for rows in (fresh_orders, raw.read(LINES)))
+    day = F.lit(order_days.join(line_days, "day").agg(F.max("day")).first()[0]).cast("date")
+    due = F.when(loaded == day, 1).when(loaded > day, 2).otherwise(0)
+
+    def read(entity: Entity, folder: Location) -> DataFrame:
+        return raw.spark.read.schema(ddl(bronze_spec(entity).columns)).parquet(str(folder))
+
+    history = {entity: raw.read(entity).withColumn(DELIVERY, due) for entity in ENTITIES}
+    with split_deliveries(warehouse, history) as deliveries:
+        for number, name in enumerate(("history", "day", "rest")):
+            folders = deliveries.get(number, {}).items()
+            yield name, number, {entity: read(entity, folder) for entity, folder in folders if folder.exists()}
+
+
+def measured_update(warehouse: Warehouse, delivery: str, number: int, rows: Delivery) -> dict[str, Cost]:
+    """Take a delivery through all layers as batch `number`, and store each layer's cost in `quality.update_costs`."""
     spark = warehouse.spark
     bronze = {entity: replay_table(warehouse, entity, "measured deliveries") for entity in ENTITIES}
-
-    def append(entity: Entity) -> None:
-        if not rows[entity].isEmpty():
-            bronze[entity].append(rows[entity], number)
-
-    before = {row.dataset: row.row_count for row in table_sizes(warehouse).collect()}
-    seconds = [
-        _seconds(lambda: in_parallel(spark, append, ENTITIES)),
-        _seconds(lambda: update_silver(warehouse, partial(bronze_stream, warehouse), OnViolation.RECOVER)),
-        _seconds(lambda: refresh_gold(warehouse)),
-    ]
-    sizes = table_sizes(warehouse).collect()
-
-    def held(layer: str) -> int:
-        return sum(row.row_count for row in sizes if row.layer == layer)
-
-    def gained(layer: str) -> int:
-        return held(layer) - sum(before[row.dataset] for row in sizes if row.layer == layer)
-
-    # Bronze and silver take in what is new. Gold is recomputed from all of silver whenever that has a new batch.
-    recomputed = gained("bronze") > 0
-    counts = {
-        "bronze": (gained("bronze"), gained("bronze")),
-        "silver": (gained("bronze"), gained("silver")),
-        "gold": (held("silver") * recomputed, held("gold") * recomputed),
+    steps = {
+        "bronze": lambda: in_parallel(spark, lambda entity: bronze[entity].append(rows[entity], number), rows),
+        "silver": lambda: update_silver(warehouse, OnViolation.RECOVER),
+        "gold": lambda: refresh_gold(warehouse),
     }
-    costs = [(delivery, layer, took, *counts[layer]) for layer, took in zip(counts, seconds, strict=True)]
-    AppendTable(warehouse, UPDATE_COSTS).append(small_table(spark, costs, ddl(UPDATE_COSTS.columns)), number)
-    return [(row.dataset, row.row_count, row.row_count - before[row.dataset], row.ventas) for row in sizes]
+    costs = {layer: measure(spark, step) for layer, step in steps.items()}
+    _store_costs(warehouse, delivery, number, costs)
+    return costs
 
 
 def refresh_small_delivery(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the history, then one ordinary day, then the rest, and report how each update changed the twelve tables.
 
-    The day is the last on which order lines and orders of that same day were loaded. The warehouse should be empty.
+    What each layer's tasks read and wrote is left in `quality.update_costs`. The warehouse should be empty.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    raw, loaded = RawTables(spark, data_dir), F.to_date("_ingested_at")
-    fresh_orders = ORDERS.typed(raw.read(ORDERS), "_ingested_at").where(F.col("fecha_pedido") == loaded)
-    order_days, line_days = (rows.select(loaded.alias("day")).distinct() for rows in (fresh_orders, raw.read(LINES)))
-    day = F.lit(order_days.join(line_days, "day").agg(F.max("day")).first()[0]).cast("date")
-
-    report = []
-    deliveries = {"history": day.isNull() | (loaded < day), "day": loaded == day, "rest": loaded > day}
-    for number, (delivery, is_due) in enumerate(deliveries.items()):
-        rows = {entity: raw.read(entity).where(is_due) for entity in ENTITIES}
-        report += [(delivery, *row) for row in measured_update(warehouse, delivery, number, rows)]
+    report, before = [], {}
+    for delivery, number, rows in _around_one_day(RawTables(spark, data_dir), warehouse):
+        measured_update(warehouse, delivery, number, rows)
+        for _, dataset, row_count, sales in table_sizes(warehouse).collect():
+            report.append((delivery, dataset, row_count, row_count - before.get(dataset, 0), sales))
+            before[dataset] = row_count
     schema = f"delivery string, dataset string, row_count bigint, rows_added bigint, ventas {TOTAL_AMOUNT}"
     return small_table(spark, report, schema)
+
+
+def measured_merge(warehouse: Warehouse, delivery: str, number: int, rows: Delivery) -> dict[str, Cost]:
+    """Take a delivery into silver and the one-row-per-line fact as batch `number`, and store each step's cost.
+
+    The first delivery is the bulk of the fact, so that is then compacted into the layout that later merges search.
+    """
+    costs = {
+        "silver": measure(warehouse.spark, partial(load_delivery, warehouse, rows, number)),
+        "merge": measure(warehouse.spark, partial(merge_sales, warehouse, number)),
+    }
+    if (fact := MergeTable(warehouse, MERGED_FACT)).changes.numbers() == [number]:
+        costs["compaction"] = measure(warehouse.spark, fact.compact)
+    _store_costs(warehouse, delivery, number, costs)
+    return costs
+
+
+def merge_small_delivery(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the history, then one ordinary day, then the rest into the one-row-per-line fact, and report each merge.
+
+    `rows_scanned` is what the tasks read of the delivery and of all stored and intermediate tables. The warehouse
+    should be empty, or hold this same job's merges, which are then not repeated.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    fact = MergeTable(warehouse, MERGED_FACT)
+    report, rows_total, sales_total = [], 0, 0
+    for delivery, number, rows in _around_one_day(RawTables(spark, data_dir), warehouse):
+        measured_merge(warehouse, delivery, number, rows)
+        scanned = AppendTable(warehouse, UPDATE_COSTS).read_batch(number).agg(F.sum("rows_read")).first()[0]
+        inserted, updated, deleted, sales_added = merged_changes(fact, number)
+        rows_total += inserted - deleted
+        sales_total += sales_added
+        rows_in = sum(in_parallel(spark, lambda raw: raw.count(), rows.values()))
+        report.append((delivery, rows_in, inserted, updated, deleted, rows_total, sales_total, scanned))
+    schema = (
+        "delivery string, rows_in bigint, inserted bigint, updated bigint, deleted bigint, rows_total bigint, "
+        f"ventas {TOTAL_AMOUNT}, rows_scanned bigint"
+    )
+    return small_table(spark, report, schema)

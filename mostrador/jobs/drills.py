@@ -30,7 +30,7 @@ from mostrador.sources.tables import AppendTable, SnapshotTable
 from mostrador.sources.warehouse import Warehouse
 from mostrador.streaming.bronze import Bronze
 from mostrador.streaming.dedup import update_distinct_lines
-from mostrador.streaming.replay import bronze_stream, replay_deliveries
+from mostrador.streaming.replay import replay_deliveries
 from mostrador.streaming.silver import Silver
 from mostrador.streaming.updates import run_update
 
@@ -116,7 +116,7 @@ def expect_fail_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     report = []
     for number in replay_deliveries(RawTables(spark, data_dir), warehouse, LINES):
         try:
-            silver.update(bronze_stream(warehouse, LINES))
+            silver.follow_bronze()
             status, rule = "committed", None
         except RuleViolationError as violation:
             status, rule = "failed", violation.rule
@@ -148,15 +148,14 @@ def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     the first refresh after that parent has come.
     """
     warehouse = Warehouse.scratch(spark)
-    silver = {entity: Silver(warehouse, entity) for entity in ENTITIES}
-    lines = silver[LINES].table
+    lines = Silver(warehouse, LINES).table
 
     def refresh_fact() -> tuple:
         refresh_gold(warehouse, [FACT])
         return _fact_totals(warehouse)
 
     report, placed_before = [], 0
-    for number in load_deliveries(RawTables(spark, data_dir), silver):
+    for number in load_deliveries(RawTables(spark, data_dir), warehouse, *ENTITIES):
         totals, clean, (placed_old, placed_new) = side_by_side(
             spark, refresh_fact, lines.read().count, partial(_lines_in_fact, lines, number, StoredModel(warehouse))
         )

@@ -19,7 +19,7 @@ from mostrador.plans.tables import (
     GoldTable,
 )
 from mostrador.session import in_parallel
-from mostrador.sources.tables import SnapshotTable, store
+from mostrador.sources.tables import SnapshotTable, store, switch_over
 from mostrador.sources.update_log import UpdateLog
 from mostrador.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ from mostrador.sources.warehouse import Warehouse
 def publish(warehouse: Warehouse, model: Model, tables: Sequence[GoldTable] = STAR) -> None:
     """Recompute the tables, apply their rules, replace them and store the rule counts.
 
-    All are written before the first is switched over, so a failed write leaves all as they were.
+    All are written first and then released together, so wherever this stops, readers find all old or all new.
     """
     stored = {table: SnapshotTable(warehouse, table.spec) for table in tables}
     update_log = UpdateLog(warehouse)
@@ -40,28 +40,30 @@ def publish(warehouse: Warehouse, model: Model, tables: Sequence[GoldTable] = ST
                 stored[table].write(rows, draft / table.spec.name)
             return counter.counts()
 
-        for table, counts in zip(tables, in_parallel(warehouse.spark, write, tables), strict=True):
-            version = stored[table].publish(draft / table.spec.name)
-            update_log.record(table.spec, version, counts)
+        counts = in_parallel(warehouse.spark, write, tables)
+        versions = {stored[table]: stored[table].add_version(draft / table.spec.name) for table in tables}
+    switch_over(versions)
+    for (table, version), table_counts in zip(versions.items(), counts, strict=True):
+        update_log.record(table.spec, version, table_counts)
 
 
 def refresh_gold(warehouse: Warehouse, tables: Sequence[GoldTable] = STAR, force: bool = False) -> None:
-    """Publish the star schema from the warehouse's silver tables, unless they have not changed since."""
+    """Publish those tables of the star schema whose silver tables have changed since they were computed."""
     model = StoredModel(warehouse)
-    stored = [SnapshotTable(warehouse, table.spec) for table in tables]
-    if force or not all(table.is_built_from(model.state) for table in stored):
-        publish(warehouse, model, tables)
-        for table in stored:
-            table.mark_built_from(model.state)
+    stored = {table: SnapshotTable(warehouse, table.spec) for table in tables}
+    if stale := [table for table in tables if force or not stored[table].is_built_from(model.state(table.inputs))]:
+        publish(warehouse, model, stale)
+        for table in stale:
+            stored[table].mark_built_from(model.state(table.inputs))
 
 
 def refresh_wide_sales(warehouse: Warehouse) -> None:
     """Store the sales from the warehouse's silver tables, so that reports scan them instead of joining."""
     model = StoredModel(warehouse)
     table = SnapshotTable(warehouse, WIDE_SALES)
-    if not table.is_built_from(model.state):
+    if not table.is_built_from(model.state()):
         table.replace(model.sales())
-        table.mark_built_from(model.state)
+        table.mark_built_from(model.state())
 
 
 def _publish_one(spark: SparkSession, source: Source, warehouse: Warehouse | None, table: GoldTable) -> DataFrame:

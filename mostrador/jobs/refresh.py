@@ -28,13 +28,12 @@ from mostrador.streaming.silver import OnViolation, Silver
 def ingest(warehouse: Warehouse, on_violation: OnViolation = OnViolation.STOP, strict_types: bool = False) -> None:
     """Take the files that landed since the last update through bronze and silver, creating what is missing."""
 
-    def update_bronze(entity: Entity) -> DataFrame:
-        bronze = Bronze(warehouse, entity)
-        bronze.update()
-        return bronze.table.read_stream()
+    def update(entity: Entity) -> None:
+        Bronze(warehouse, entity).update()
+        Silver(warehouse, entity, strict_types).follow_bronze(on_violation)
 
     warehouse.set_up()
-    update_silver(warehouse, update_bronze, on_violation, strict_types)
+    in_parallel(warehouse.spark, update, ENTITIES)
 
 
 def refresh(
@@ -54,14 +53,18 @@ def refresh(
 
 
 def update_silver(
-    warehouse: Warehouse,
-    raw_stream: Callable[[Entity], DataFrame],
-    on_violation: OnViolation,
-    strict_types: bool = False,
+    warehouse: Warehouse, on_violation: OnViolation, raw_stream: Callable[[Entity], DataFrame] | None = None
 ) -> None:
-    """Update the four silver tables side by side, each from its stream of raw rows."""
-    tables = {entity: Silver(warehouse, entity, strict_types) for entity in ENTITIES}
-    in_parallel(warehouse.spark, lambda entity: tables[entity].update(raw_stream(entity), on_violation), ENTITIES)
+    """Update the four silver tables side by side: from bronze, or each from the given stream of raw rows."""
+    tables = {entity: Silver(warehouse, entity) for entity in ENTITIES}
+
+    def update(entity: Entity) -> None:
+        if raw_stream:
+            tables[entity].update(raw_stream(entity), on_violation)
+        else:
+            tables[entity].follow_bronze(on_violation)
+
+    in_parallel(warehouse.spark, update, ENTITIES)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -106,7 +109,7 @@ def incremental_file_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
 def star_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh silver and gold from the raw tables, and account for the rows of each of the eight tables."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    update_silver(warehouse, RawTables(spark, data_dir).read_stream, OnViolation.RECOVER)
+    update_silver(warehouse, OnViolation.RECOVER, RawTables(spark, data_dir).read_stream)
     refresh_gold(warehouse)
     return UpdateLog(warehouse).row_counts()
 
@@ -114,7 +117,7 @@ def star_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def silver_rule_metrics(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Update silver without ever aborting, and return the stored passed and failed rows for each of its rules."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    update_silver(warehouse, RawTables(spark, data_dir).read_stream, OnViolation.SET_ASIDE)
+    update_silver(warehouse, OnViolation.SET_ASIDE, RawTables(spark, data_dir).read_stream)
     return UpdateLog(warehouse).rule_counts("silver")
 
 

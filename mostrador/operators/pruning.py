@@ -1,21 +1,44 @@
-"""Turning what a delivery touches into literal ranges, so that Parquet skips the rest of a stored history."""
+"""Turning what a delivery touches into literal conditions, so that Parquet skips the rest of a stored history.
+
+A table that is looked up by a key is written with `lookup_options`. Its Bloom filters then rule out the row groups
+that hold none of the listed keys, and its page index leaves one small page per key of the others.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name
 from mostrador.operators.joins import lookup
+from mostrador.session import PUSHED_LIST_VALUES
 
 MAX_RANGES = 32
-KEY_STRETCHES = 4096
+MAX_LISTED_KEYS = 1024
+PAGE_ROWS = 500
+ROW_GROUP_ROWS = 250_000
+# Keys this close together mostly share a page, so a range over a run of them reads no more than their list would.
+CLOSE_KEYS, MIN_RUN_KEYS = 100, 8
+STRETCHES_PER_DOUBLING = 256
 
 Range = tuple[int, int]
 
 
+def lookup_options(keys: Sequence[str], page_rows: int | None = None) -> dict[str, str]:
+    """Parquet options for sorted files that are searched: small pages, and a Bloom filter on each of `keys`."""
+    if not keys and not page_rows:
+        return {}
+    options = {"page.row.count.limit": page_rows or PAGE_ROWS, "block.row.count.limit": ROW_GROUP_ROWS}
+    for key in keys:
+        # A filter is asked about all listed keys, so it must err rarely. The smallest of the sizes that does is kept.
+        bloom = {"enabled": "true", "fpp": 1e-4, "candidates.number": 9}
+        options |= {f"bloom.filter.{name}#{key}": value for name, value in bloom.items()}
+        options["bloom.filter.adaptive.enabled"] = "true"
+    return {f"parquet.{name}": str(value) for name, value in options.items()}
+
+
 def covering_ranges(spans: Sequence[Range]) -> list[Range]:
     """At most `MAX_RANGES` ranges that cover the ascending, disjoint `spans` and leave out the widest gaps."""
     gaps = [(after[0] - before[1], index) for index, (before, after) in enumerate(zip(spans, spans[1:]), start=1)]
@@ -24,27 +47,53 @@ def covering_ranges(spans: Sequence[Range]) -> list[Range]:
     return [(spans[start][0], spans[end - 1][1]) for start, end in bounds if spans]
 
 
+def any_of(conditions: Iterable[str]) -> str:
+    """SQL that holds where one of the conditions does, and nowhere if there are none."""
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def among_keys(column: str, keys: Iterable[int], ranges: Sequence[Range] = ()) -> str:
+    """SQL that holds where `column` is one of `keys` or lies in one of `ranges`, and for few other values."""
+    runs: list[list[int]] = []
+    for key in sorted(set(keys)):
+        if not runs or key - runs[-1][-1] > CLOSE_KEYS:
+            runs.append([])
+        runs[-1].append(key)
+    runs.sort(key=len, reverse=True)
+    dense = [(run[0], run[-1]) for run in runs[:MAX_RANGES] if len(run) >= MIN_RUN_KEYS]
+    single = [f"{key}L" for key in sorted(key for run in runs[len(dense) :] for key in run)]
+    lists = (single[start : start + PUSHED_LIST_VALUES] for start in range(0, len(single), PUSHED_LIST_VALUES))
+    tests = [f"BETWEEN {first}L AND {last}L" for first, last in (*dense, *ranges)]
+    tests += [f"IN ({', '.join(values)})" for values in lists]
+    return any_of(f"{sql_name(column)} {test}" for test in tests)
+
+
 class KeySet:
     """The whole-number keys in the only column of `keys`, for picking their rows out of large tables.
 
-    The keys are summarised as a few ranges. Those reach the Parquet scan, which then skips the files and pages
-    that hold only other keys, as is the rule where a table is sorted by the key or the key grows with time.
+    The lowest `MAX_LISTED_KEYS` are listed, and any others are covered by a few ranges. Where ids grow with time,
+    the former are a delivery's stragglers all over the history, and the latter its bulk at the end.
     `keys` is read more than once, so it should be stored or cheap.
     """
 
     def __init__(self, keys: DataFrame):
         self._keys = keys.toDF("key").where("key IS NOT NULL")
-        # Stretches of equal width would be stretched out of use by one stray id, so each holds one set of leading bits.
-        magnitude = F.log2(F.abs(F.col("key").cast("double")) + 1).cast("int")
-        dropped = F.greatest(magnitude - (KEY_STRETCHES.bit_length() - 1), F.lit(0))
-        stretch = F.call_function("shiftright", F.col("key").cast("long"), dropped)
-        spans = self._keys.groupBy(dropped, stretch).agg(F.min("key").alias("first"), F.max("key").alias("last"))
-        self._ranges = covering_ranges(sorted(map(tuple, spans.select("first", "last").collect())))
+        self._listed = [row.key for row in self._keys.distinct().orderBy("key").take(MAX_LISTED_KEYS)]
+        self._ranges = self._ranges_above(self._listed[-1]) if len(self._listed) == MAX_LISTED_KEYS else []
+
+    def _ranges_above(self, floor: int) -> list[Range]:
+        # Stretches of equal width would be stretched out of use by one stray id, so they widen with the distance.
+        stretch = F.floor(F.log2(F.col("key").cast("double") - float(floor) + 1) * STRETCHES_PER_DOUBLING)
+        spans = self._keys.where(F.col("key") > floor).groupBy(stretch).agg(F.min("key"), F.max("key"))
+        return covering_ranges(sorted((first, last) for _, first, last in spans.collect()))
+
+    def condition(self, column: str) -> str:
+        """SQL that holds for all the keys in `column`, and for few other values."""
+        return among_keys(column, self._listed, self._ranges)
 
     def near(self, rows: DataFrame, column: str) -> DataFrame:
-        """The `rows` whose `column` lies in the keys' ranges, which is enough before a join on it."""
-        inside = (f"{sql_name(column)} BETWEEN {first} AND {last}" for first, last in self._ranges)
-        return rows.where(" OR ".join(inside) or "false")
+        """The `rows` whose `column` may be one of the keys, which is enough before a join on it."""
+        return rows.where(self.condition(column))
 
     def pick(self, rows: DataFrame, column: str) -> DataFrame:
         """The `rows` whose `column` is one of the keys."""

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
-from mostrador.session import scratch_path
+from mostrador.session import NO_SUCCESS_FILE, scratch_path
 
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_OPEN_LISTS: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("open_lists", default=())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,12 +22,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     with the true size of the result.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _OWN_FOLDERS[table] = path
+    for steps in _OPEN_LISTS.get():
+        steps.append(table)
     return table
 
 
+@contextmanager
+def stored_steps() -> Iterator[list[DataFrame]]:
+    """A list of all that this thread stores inside the block, to `release` once what it led to is stored too."""
+    steps: list[DataFrame] = []
+    previous = _OPEN_LISTS.set((*_OPEN_LISTS.get(), steps))
+    try:
+        yield steps
+    finally:
+        _OPEN_LISTS.reset(previous)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of results of `materialize` that nothing will read again. Other frames are left alone.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name
 from mostrador.operators.joins import lookup
-from mostrador.operators.pruning import covering_ranges
+from mostrador.operators.pruning import any_of, covering_ranges
 from mostrador.operators.versions import latest_versions
 
 
@@ -84,8 +84,8 @@ def days_of(rows: DataFrame, time: str) -> set[int | None]:
     return {row[0] for row in rows.select(F.unix_date(F.to_date(time))).distinct().collect()}
 
 
-def on_days(stored: DataFrame, days: set[int | None], time: str, margin_days: int = 0) -> DataFrame:
-    """The `stored` rows that may have a `time` on one of the `days`, give or take a margin.
+def on_days(time: str, days: set[int | None], margin_days: int = 0) -> str:
+    """SQL that holds where `time` may lie on one of the `days`, give or take a margin.
 
     The days become a few literal ranges, so Parquet skips the history that a small delivery cannot concern.
     """
@@ -97,9 +97,9 @@ def on_days(stored: DataFrame, days: set[int | None], time: str, margin_days: in
     ]
     if None in days:
         conditions.append(f"{column} IS NULL")
-    return stored.where(" OR ".join(conditions) or "false")
+    return any_of(conditions)
 
 
 def near_in_time(stored: DataFrame, rows: DataFrame, time: str, margin_days: int = 0) -> DataFrame:
     """The `stored` rows that may have a `time` on the same day as one of `rows`, give or take a margin."""
-    return on_days(stored, days_of(rows, time), time, margin_days)
+    return stored.where(on_days(time, days_of(rows, time), margin_days))

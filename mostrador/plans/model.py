@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cache
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,14 @@ from mostrador.entities import CUSTOMERS, ENTITIES, LINES, ORDERS, PRODUCTS, Ent
 from mostrador.operators.quality import valid_rows
 from mostrador.operators.versions import latest_versions
 from mostrador.plans.sales import join_sales, purchase_days
-from mostrador.plans.tables import DIM_DATE, WIDE_SALES, GoldTable, bronze_spec, silver_spec
+from mostrador.plans.tables import DIM_DATE, STAR, WIDE_SALES, GoldTable, bronze_spec, silver_spec
+from mostrador.sources.journal import releases
 from mostrador.sources.raw import DELIVERY, RawTables
 from mostrador.sources.tables import AppendTable, SnapshotTable
 from mostrador.sources.warehouse import Warehouse
 
+T = TypeVar("T")
+
 
 class Model:
     """Every layer as a lazy DataFrame over the raw rows that `raw` returns for each entity."""
@@ -63,46 +68,70 @@ class StoredModel(Model):
         self._warehouse = warehouse
         tables = {entity: AppendTable(warehouse, silver_spec(entity)) for entity in ENTITIES}
         batches = {entity: table.numbers() for entity, table in tables.items()}
-        self._silver = {entity: tables[entity].read(through=max(batches[entity], default=0)) for entity in ENTITIES}
-        # Silver only grows, so its batch counts identify its content.
-        self.state = "-".join(str(len(numbers)) for numbers in batches.values())
+        self._silver = cache(lambda entity: tables[entity].read_batches(batches[entity]))
+        # Within a revision silver only grows, so its batch counts identify its content.
+        self._states = {entity: f"{len(batches[entity])}r{table.revision()}" for entity, table in tables.items()}
+
+    def state(self, entities: Sequence[Entity] = ENTITIES) -> str:
+        """A name for the content of these entities' silver tables."""
+        return "-".join(self._states[entity] for entity in entities)
 
     def _bronze(self, entity: Entity) -> DataFrame:
         return AppendTable(self._warehouse, bronze_spec(entity)).read().withColumn(DELIVERY, F.lit(None).cast("int"))
 
     def valid(self, entity: Entity) -> DataFrame:
-        return self._silver[entity]
+        return self._silver(entity)
 
     def clean(self, entity: Entity) -> DataFrame:
-        return self._silver[entity]
+        return self._silver(entity)
 
     def gold(self, table: GoldTable) -> DataFrame:
         stored = SnapshotTable(self._warehouse, table.spec)
-        return stored.read() if stored.is_built_from(self.state) else super().gold(table)
+        return stored.read() if stored.is_built_from(self.state(table.inputs)) else super().gold(table)
 
     def calendar(self) -> DataFrame:
         return self.gold(DIM_DATE)
 
     def sales(self) -> DataFrame:
         stored = SnapshotTable(self._warehouse, WIDE_SALES)
-        return stored.read() if stored.is_built_from(self.state) else super().sales()
+        return stored.read() if stored.is_built_from(self.state()) else super().sales()
+
+
+def in_one_release(warehouse: Warehouse, resolve: Callable[[], T]) -> T:
+    """What `resolve` makes of the star schema's catalog names, while all of them show the same release.
+
+    A DataFrame keeps the versions that it was resolved against. If a release appears meanwhile, it is tried again.
+    """
+    journal = releases(warehouse)
+    while True:
+        release = journal.last()
+        for table in STAR if release else ():
+            SnapshotTable(warehouse, table.spec).register()
+        resolved = resolve()
+        if journal.last() == release:
+            return resolved
 
 
 class PublishedGold(Model):
-    """The star schema as its catalog names show it, for a reader that runs no refresh. It has no other layer."""
+    """One release of the star schema, opened by name, for a reader that runs no refresh. It has no other layer."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(self._unavailable)
-        self._warehouse = warehouse
+
+        def by_name() -> dict[str, DataFrame]:
+            names = releases(warehouse).read() or ()
+            return {name: warehouse.spark.table(f"{warehouse.namespace('gold')}.{name}") for name in names}
+
+        self._tables = in_one_release(warehouse, by_name)
 
     @staticmethod
     def _unavailable(entity: Entity) -> DataFrame:
         raise ValueError(f"This needs the {entity.label} themselves, which gold does not hold; use a StoredModel")
 
     def gold(self, table: GoldTable) -> DataFrame:
-        stored = SnapshotTable(self._warehouse, table.spec)
-        stored.register()
-        return self._warehouse.spark.table(stored.name)
+        if table.spec.name not in self._tables:
+            raise ValueError(f"{table.spec.name} has not been published yet")
+        return self._tables[table.spec.name]
 
 
 Source = str | Model

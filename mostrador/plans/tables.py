@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from mostrador.entities import AUDIT_TIME, CUSTOMERS, LINES, ORDERS, PRICE, PRODUCTS, Entity
+from mostrador.entities import AUDIT_TIME, CUSTOMERS, ENTITIES, LINES, ORDERS, PRICE, PRODUCTS, Entity
 from mostrador.functions.money import LINE_AMOUNT
 from mostrador.functions.predicates import present
 from mostrador.operators.quality import Rule, Severity
@@ -27,16 +27,24 @@ def bronze_spec(entity: Entity) -> TableSpec:
 def silver_spec(entity: Entity) -> TableSpec:
     """The table of an entity's clean rows."""
     comment = f"Clean {entity.label}: typed, without exact repeats, and past the quality rules"
-    return TableSpec("silver", entity.name, comment, entity.fields, time=AUDIT_TIME)
+    keys = (LINES.key, ORDERS.key) if entity is LINES else (entity.key,)
+    return TableSpec("silver", entity.name, comment, entity.fields, time=AUDIT_TIME, keys=keys)
+
+
+def seen_rows_spec(entity: Entity, name: str, comment: str, *parents: Entity) -> TableSpec:
+    """A live view's memory of an entity's distinct rows, which it searches by their id or by those of `parents`."""
+    keys = tuple(owner.key for owner in (entity, *parents))
+    return TableSpec("live", name, comment, entity.fields, time=AUDIT_TIME, keys=keys)
 
 
 @dataclass(frozen=True, eq=False)
 class GoldTable:
-    """A table that is recomputed from the clean rows. `candidates` gives its rows before `rules` apply."""
+    """A table that is recomputed from the clean rows of `inputs`. `candidates` gives its rows before `rules` apply."""
 
     spec: TableSpec
     rules: tuple[Rule, ...]
     candidates: Callable[[CleanRows], DataFrame]
+    inputs: tuple[Entity, ...] = ENTITIES
 
 
 def _fact_candidates(clean: CleanRows) -> DataFrame:
@@ -60,9 +68,11 @@ DIM_CUSTOMER = GoldTable(
             "fecha_registro": "date",
             "segmento": "string",
         },
+        released=True,
     ),
     (Rule("pk_customer_key_no_nulo", present("customer_key"), Severity.DROP),),
     lambda clean: star.customer_dimension(clean(CUSTOMERS)),
+    (CUSTOMERS,),
 )
 
 DIM_PRODUCT = GoldTable(
@@ -80,9 +90,11 @@ DIM_PRODUCT = GoldTable(
             "proveedor": "string",
             "stock_actual": "int",
         },
+        released=True,
     ),
     (Rule("pk_product_key_no_nulo", present("product_key"), Severity.DROP),),
     lambda clean: star.product_dimension(clean(PRODUCTS)),
+    (PRODUCTS,),
 )
 
 DIM_DATE = GoldTable(
@@ -101,9 +113,11 @@ DIM_DATE = GoldTable(
             "nombre_dia": "string",
             "es_fin_de_semana": "boolean",
         },
+        released=True,
     ),
     (Rule("pk_date_key_no_nulo", present("date_key"), Severity.DROP),),
     lambda clean: star.date_dimension(clean(ORDERS)),
+    (ORDERS,),
 )
 
 FACT_COLUMNS = {
@@ -121,12 +135,17 @@ FACT_COLUMNS = {
 }
 
 FACT = GoldTable(
-    TableSpec("gold", "fact_ventas", "Sales fact: order lines with their dimension keys and net amount", FACT_COLUMNS),
+    TableSpec(
+        "gold",
+        "fact_ventas",
+        "Sales fact: order lines with their dimension keys and net amount",
+        FACT_COLUMNS,
+        released=True,
+    ),
     star.FACT_RULES,
     _fact_candidates,
 )
 
-# In the order of publication: the fact comes last, so it never points to keys that are not there yet.
 STAR = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, FACT)
 
 CURRENT_FACT = TableSpec(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
+from mostrador.jobs.upkeep import pack_small_files
 from mostrador.operators.frames import small_table
 from mostrador.plans.model import Model
 from mostrador.plans.tables import bronze_spec
@@ -15,13 +16,18 @@ from mostrador.sources.raw import DELIVERY, RawTables, delivery_numbers
 from mostrador.sources.tables import AppendTable, SnapshotTable, TableSpec
 from mostrador.sources.warehouse import Warehouse
 from mostrador.streaming.bronze import Bronze
-from mostrador.streaming.replay import bronze_stream, replay_deliveries
+from mostrador.streaming.replay import replay_deliveries
+from mostrador.streaming.subscriptions import bronze_stream
 from mostrador.streaming.updates import run_update
 
 
+def _copy_spec(name: str, columns: dict[str, str]) -> TableSpec:
+    return TableSpec("live", name, "The rows of a stream, each once", columns)
+
+
 def _copy_stream(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append what is new in a stream to a table, and read that table by its name."""
-    table = AppendTable(warehouse, TableSpec("live", name, "The rows of a stream, each once", dict(stream.dtypes)))
+    table = AppendTable(warehouse, _copy_spec(name, dict(stream.dtypes)))
     run_update(stream, table, table.append)
     return warehouse.spark.table(table.name)
 
@@ -68,14 +74,16 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the bronze products as a stream while deliveries are appended; every row comes out once."""
+    """Follow the bronze products as a stream while deliveries are appended and packed; every row comes out once."""
     warehouse = Warehouse.scratch(spark)
 
     def follow() -> DataFrame:
-        return _copy_stream(bronze_stream(warehouse, PRODUCTS).select(*PRODUCTS.fields), warehouse, PRODUCTS.name)
+        with bronze_stream(warehouse, PRODUCTS, _copy_spec(PRODUCTS.name, PRODUCTS.raw_fields)) as raw:
+            return _copy_stream(raw.select(*PRODUCTS.fields), warehouse, PRODUCTS.name)
 
     for _ in replay_deliveries(RawTables(spark, data_dir), warehouse, PRODUCTS):
         follow()
+    pack_small_files(AppendTable(warehouse, bronze_spec(PRODUCTS)))
     return follow()
 
 

@@ -19,9 +19,12 @@ R = TypeVar("R")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_CLUSTER_CORES = 500
+PUSHED_LIST_VALUES = 128
 
 # Spark's default timestamp encoding carries no Parquet statistics, so time filters skip no data.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# For folders that nobody learns of before they are complete.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,6 +53,8 @@ def configure(spark: SparkSession) -> SparkSession:
         SHUFFLE_PARTITIONS: str(cores if is_local(spark) else 4 * expected_cores),
         # Split a hot join key even where the next aggregation then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Parquet skips pages by the single values of an IN list up to this length, and else only by its ends.
+        "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_LIST_VALUES),
         # Deliveries are small files, and Spark would otherwise give a task only thirty-two of them.
         "spark.sql.files.openCostInBytes": "512k",
         # A delivery fills only a part of a raw table's files, and that part should still occupy every core.

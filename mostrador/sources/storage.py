@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# The folders that this run wrote as drafts and then committed. No others are ever removed.
+_MADE_IN_THIS_RUN: set[str] = set()
+
+
+@lru_cache(maxsize=16)
+def _java_class(context: SparkContext, name: str) -> JavaClass:
+    return getattr(context._jvm, name)
+
+
+@lru_cache(maxsize=4096)
+def _hadoop_path(context: SparkContext, text: str) -> tuple[JavaObject, JavaObject]:
+    path = _java_class(context, "org.apache.hadoop.fs.Path")(text)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
 
 @dataclass(frozen=True)
 class Location:
@@ -22,9 +40,17 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this one."""
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
+    def any_of(self, names: Iterable[str]) -> Location:
+        """A pattern for these entries of the folder, which may be patterns themselves."""
+        return self / f"{{{','.join(names)}}}"
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return _hadoop_path(self.spark.sparkContext, self.path)
 
     def qualified(self) -> Location:
         """The same place as an absolute path with its scheme, which means the same on every machine."""
@@ -36,10 +62,43 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def _paths(self, statuses: JavaObject) -> list[str]:
+        # Joined in the JVM, since each call into it takes longer than listing an entry does.
+        if not statuses:
+            return []
+        context = self.spark.sparkContext
+        paths = _java_class(context, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return _java_class(context, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
     def names(self) -> list[str]:
-        """The names of this folder's entries."""
+        """The names of this folder's entries; none if it does not exist."""
+        system, path = self._resolve()
+        paths = self._paths(system.listStatus(path)) if system.exists(path) else []
+        return [entry.rpartition("/")[2] for entry in paths]
+
+    def numbered(self, kind: str) -> list[int]:
+        """The numbers of this folder's entries that are called `<kind>-<number>`, ascending."""
+        found = (re.fullmatch(rf"{kind}-(-?\d+)", name) for name in self.names())
+        return sorted(int(match[1]) for match in found if match)
+
+    def matches(self) -> list[Location]:
+        """The files and folders that this pattern stands for."""
+        system, path = self._resolve()
+        return [Location(self.spark, match) for match in self._paths(system.globStatus(path))]
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def read_text(self) -> str:
+        """The content of this small text file."""
         system, path = self._resolve()
-        return [status.getPath().getName() for status in system.listStatus(path)]
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def create_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
@@ -53,10 +112,24 @@ class Location:
         if system.exists(destination) or not system.rename(path, destination):
             raise FileExistsError(f"Could not move {self} to {target}; is another update running?")
 
-    def add_file(self, name: str, text: str) -> None:
-        """Put a small text file into this folder, whole or not at all. An existing file stays as it is."""
+    def commit_as(self, target: Location) -> None:
+        """Rename this draft folder to `target`, which then counts as made in this run. No folder means an empty one."""
+        self.create_folder()
+        self.move_to(target)
+        _MADE_IN_THIS_RUN.add(target.path)
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this run made it, and say whether it did."""
+        if self.path not in _MADE_IN_THIS_RUN:
+            return False
+        _MADE_IN_THIS_RUN.remove(self.path)
+        system, path = self._resolve()
+        return system.delete(path, True)
+
+    def add_file(self, name: str, text: str) -> bool:
+        """Put a small text file into this folder, whole or not at all. False if it exists; it then stays as it is."""
         if (self / name).exists():
-            return
+            return False
         draft = self / f"_draft-{uuid.uuid4().hex}"
         system, path = draft._resolve()
         stream = system.create(path, False)
@@ -65,6 +138,7 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self / name)
+        return True
 
 
 class Draft:

@@ -7,24 +7,29 @@ needs the same atomic rename that Spark's streaming checkpoints need.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
+import json
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name, sql_string
 from mostrador.operators.joins import lookup
-from mostrador.operators.pruning import KeySet
-from mostrador.operators.timeline import on_days
+from mostrador.operators.pruning import PAGE_ROWS, KeySet, lookup_options
 from mostrador.operators.versions import CHANGE, difference, net_changes
+from mostrador.session import NO_SUCCESS_FILE
+from mostrador.sources.journal import releases
 from mostrador.sources.storage import Location
 from mostrador.sources.warehouse import LAYERS, Warehouse
 
 # Spark forgets files after a week by default, and then ignores any file that looks older.
 NEVER_FORGET_FILES = {"maxFileAge": "36500d"}
 PERIOD, PERIOD_DAYS, NO_PERIOD = "period", 91, "none"
+# Spark's streams pass over a folder whose name starts with an underscore.
+PACKS, PACK_CONTENTS = "_packs", "_contents.json"
+BATCH = "_batch"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -37,7 +42,9 @@ class TableSpec:
     """What a table is called, what it is for, and which columns it has.
 
     A snapshot can be partitioned by columns. The batches of a growing table can be split into folders by
-    the period of a `time` column, so that an update opens only the periods that it concerns.
+    the period of a `time` column, so that an update opens only the periods that it concerns. Its files are
+    sorted by the first of the whole-number `keys`, and can be searched by all of them, `page_rows` at a time.
+    Readers get the version of a `released` snapshot that the newest release names, so several change at one moment.
     """
 
     layer: str
@@ -46,6 +53,9 @@ class TableSpec:
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     time: str | None = None
+    keys: tuple[str, ...] = ()
+    page_rows: int | None = None
+    released: bool = False
 
 
 def period_of(time: str) -> Column:
@@ -54,9 +64,14 @@ def period_of(time: str) -> Column:
     return F.coalesce(number.cast("string"), F.lit(NO_PERIOD)).alias(PERIOD)
 
 
-def _numbers(folder: Location, kind: str) -> list[int]:
-    found = (re.fullmatch(rf"{kind}-(-?\d+)", name) for name in folder.names())
-    return sorted(int(match[1]) for match in found if match)
+def period_of_day(day: int | None) -> str:
+    """The same for a day since 1970."""
+    return NO_PERIOD if day is None else str(day // PERIOD_DAYS)
+
+
+def batch_of_file() -> Column:
+    """The number of the batch folder that a row is read from; null in a pack."""
+    return F.regexp_extract("_metadata.file_path", rf"/batch-(-?\d+)/({PERIOD}=[^/]*/)?[^/]*$", 1).try_cast("bigint")
 
 
 def _define_view(spark: SparkSession, name: str, comment: str, query: str) -> None:
@@ -83,7 +98,7 @@ class Table:
 
     def numbers(self, through: int | None = None) -> list[int]:
         """The committed numbers, ascending: all, or those up to and including `through`."""
-        return [number for number in _numbers(self.folder, self.kind) if through is None or number <= through]
+        return [number for number in self.folder.numbered(self.kind) if through is None or number <= through]
 
     def next_number(self) -> int:
         """The number after the highest committed one."""
@@ -104,35 +119,64 @@ class Table:
     def _subfolder(self, number: int) -> Location:
         return self.folder / f"{self.kind}-{number}"
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.options(**NO_SUCCESS_FILE, **lookup_options(self.spec.keys, self.spec.page_rows))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = {sql_name(name): data_type for name, data_type in self.spec.columns.items()}
         return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()))
 
-    def _scan(self, numbers: list[int]) -> DataFrame:
-        return self._scan_paths([self._subfolder(number) for number in numbers])
-
-    def _scan_paths(self, paths: list[Location]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.spec.columns)).option("recursiveFileLookup", bool(self.spec.time))
-        return reader.parquet(*map(str, paths)).select(*self.spec.columns)
-
 
 class AppendTable(Table):
-    """A table that grows by whole batches. Opening it creates it if it is missing."""
+    """A table that grows by whole batches. Opening it creates it if it is missing.
+
+    The rows of many batches can be rewritten into one folder, a pack, where each keeps its batch number. Readers
+    then open the pack and no longer those batches.
+    """
 
     kind = "batch"
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         super().__init__(warehouse, spec)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(spec.columns)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') "
-            f"COMMENT {sql_string(spec.comment)} LOCATION {sql_string(str(self.folder))}"
-        )
+        if not self.spark.catalog.tableExists(self.name):
+            definition = f"{self.name} ({ddl(spec.columns)}) USING parquet OPTIONS (recursiveFileLookup 'true')"
+            warehouse.create_if_missing("TABLE", definition, spec.comment, self.folder)
+            if self.packs():
+                self.register()
 
     def register(self) -> None:
-        """Let the catalog name see the batches that other processes have committed."""
+        """Let the catalog name see the batches and packs that other processes have committed."""
+        if self.packs():
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(str(self.folder.any_of(self.parts())))}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _contents(self) -> dict:
+        """What the newest pack says: which `packs` are in use, and the table's `revision`."""
+        if numbers := (self.folder / PACKS).numbered("pack"):
+            return json.loads((self.folder / PACKS / f"pack-{numbers[-1]}" / PACK_CONTENTS).read_text())
+        return {"packs": {}, "revision": 0}
+
+    def packs(self) -> dict[str, list[int]]:
+        """The packs in use, oldest first, as folder names with their batches."""
+        return self._contents()["packs"]
+
+    def revision(self) -> int:
+        """A number that rises whenever earlier batches get other rows. Within one revision the table only grows."""
+        return self._contents()["revision"]
+
+    def parts(self) -> dict[str, list[int]]:
+        """The folders that hold each row once, oldest first and with their batches: the packs, then the rest."""
+        numbers, packs = super().numbers(), self.packs()
+        packed = set().union(*packs.values())
+        return packs | {f"{self.kind}-{number}": [number] for number in numbers if number not in packed}
+
+    def numbers(self, through: int | None = None) -> list[int]:
+        numbers = sorted(set().union(*self.parts().values()))
+        return [number for number in numbers if through is None or number <= through]
+
+    def has(self, number: int) -> bool:
+        return super().has(number) or any(number in batches for batches in self.packs().values())
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add `rows` as that batch, unless it is there already."""
         if self.has(batch):
@@ -145,42 +189,67 @@ class AppendTable(Table):
         """Write a batch to a draft folder, where readers do not see it yet."""
         rows = self._conform(rows)
         if self.spec.time:
-            rows.select("*", period_of(self.spec.time)).write.partitionBy(PERIOD).parquet(str(folder))
-        else:
-            rows.write.parquet(str(folder))
+            # Rebalancing gives a small period one file and spreads a large one over many tasks.
+            rows = rows.select("*", period_of(self.spec.time)).hint("rebalance", PERIOD)
+        self.write_files(rows, folder)
+
+    def write_files(self, rows: DataFrame, folder: Location, *outer: str) -> None:
+        """Write each task's `rows` in the table's layout: sorted, and in folders by the `outer` columns and period."""
+        folders = [*outer, PERIOD] if self.spec.time else list(outer)
+        if order := [*folders, *self.spec.keys[:1], *filter(None, [self.spec.time])]:
+            rows = rows.sortWithinPartitions(*order)
+        self._writer(rows).parquet(str(folder), partitionBy=folders or None)
 
     def commit(self, folder: Location, batch: int) -> None:
         """Make a draft folder part of the table, unless that batch is there already. No folder means no rows."""
         if not self.has(batch):
-            folder.create_folder()
-            folder.move_to(self._subfolder(batch))
+            folder.commit_as(self._subfolder(batch))
             self.register()
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows committed so far, or only up to and including a batch. Later appends don't alter them."""
-        return self._scan(self.numbers(through))
-
-    def read_days(self, days: set[int | None], time: str, through: int | None = None) -> DataFrame:
-        """The rows that may have their `time` on one of the `days` since 1970, or none if None is among them."""
-        if time != self.spec.time:
-            return on_days(self.read(through), days, time)
-        wanted = {f"{PERIOD}={NO_PERIOD if day is None else day // PERIOD_DAYS}" for day in days}
-        batches = map(self._subfolder, self.numbers(through))
-        entries = ((batch, name) for batch in batches for name in batch.names())
-        # A file that lies in a batch itself may hold any period.
-        paths = [batch / name for batch, name in entries if name in wanted or name.startswith("part-")]
-        return on_days(self._scan_paths(paths), days, time)
+    def commit_pack(self, folder: Location, batches: list[int], revision: int | None = None) -> None:
+        """Let a draft folder, whose rows have a `_batch`, replace the parts that hold these `batches`, in one step."""
+        contents, packs = self._contents(), self.folder / PACKS
+        name = f"{PACKS}/pack-{max(packs.numbered('pack'), default=-1) + 1}"
+        kept = {other: held for other, held in contents["packs"].items() if set(held) - set(batches)}
+        contents = {"packs": {**kept, name: batches}, "revision": revision or contents["revision"]}
+        folder.add_file(PACK_CONTENTS, json.dumps(contents))
+        packs.create_folder()
+        folder.commit_as(self.folder / name)
+        self.register()
+
+    def read(self, through: int | None = None, periods: Iterable[str] | None = None) -> DataFrame:
+        """The rows committed so far, or only up to and including a batch. Later appends don't alter them.
+
+        With `periods`, a table that is split by time opens no folder of any other period.
+        """
+        return self.read_numbered(self.numbers(through), periods).drop(BATCH)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
-        return self._scan([batch])
+        return self.read_batches([batch])
 
     def read_batches(self, batches: list[int]) -> DataFrame:
         """The rows that these batches added."""
-        return self._scan(batches)
+        return self.read_numbered(batches).drop(BATCH)
+
+    def read_numbered(self, batches: list[int], periods: Iterable[str] | None = None) -> DataFrame:
+        """The same rows, each with the number of its batch in `_batch`."""
+        wanted = set(batches)
+        parts = {name: held for name, held in self.parts().items() if not wanted.isdisjoint(held)}
+        paths = [self.folder / name for name in parts]
+        if periods is not None and self.spec.time and parts:
+            # A file that lies in a batch itself may hold any period.
+            paths = self.folder.any_of(parts).any_of(["part-*", *(f"{PERIOD}={name}" for name in periods)]).matches()
+        reader = self.spark.read.schema(ddl({**self.spec.columns, BATCH: "bigint"}))
+        rows = reader.parquet(*map(str, paths), recursiveFileLookup=True)
+        if not all(map(wanted.issuperset, parts.values())):
+            rows = rows.where(F.col(BATCH).isNull() | F.col(BATCH).isin(batches))
+        return rows.withColumn(BATCH, F.coalesce(BATCH, batch_of_file()))
 
     def read_stream(self) -> DataFrame:
-        """The table as a stream of the rows that are appended to it."""
+        """The appended rows as a stream, of a table that is never packed. Other tables need a `Subscription`."""
+        if self.packs():
+            raise ValueError(f"{self.name} has been packed; follow it through a subscription")
         return self.spark.readStream.options(**NEVER_FORGET_FILES).table(self.name)
 
 
@@ -197,6 +266,17 @@ class SnapshotTable(Table):
         if not self.spark.catalog.tableExists(self.name):
             self.register()
 
+    def _scan(self, versions: list[int]) -> DataFrame:
+        paths = (str(self._subfolder(version)) for version in versions)
+        return self.spark.read.schema(ddl(self.spec.columns)).parquet(*paths).select(*self.spec.columns)
+
+    def _current(self, through: int | None = None) -> list[int]:
+        """The version that readers get, if there is one."""
+        if not self.spec.released:
+            return self.numbers(through)[-1:]
+        release = releases(self.warehouse).read() or {}
+        return [release[self.spec.name]] if self.spec.name in release else []
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish `rows` as the next version, or as the given one unless it is there already."""
         if version is not None and self.has(version):
@@ -204,13 +284,13 @@ class SnapshotTable(Table):
             return
         with self.warehouse.draft() as draft:
             self.write(rows, draft / "rows")
-            self.publish(draft / "rows", version)
+            switch_over({self: self.add_version(draft / "rows", version)})
 
     def write(self, rows: DataFrame, folder: Location) -> None:
         """Write a version to a draft folder, where readers do not see it yet."""
         rows, partitions = self._conform(rows), self.spec.partition_by
         if not partitions:
-            rows.write.parquet(str(folder))
+            self._writer(rows).parquet(str(folder))
             return
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(str(folder))
@@ -218,16 +298,15 @@ class SnapshotTable(Table):
             # Without rows nothing was written, and the view needs one file to take its columns from.
             self._scan([]).write.mode("append").parquet(str(folder))
 
-    def publish(self, folder: Location, version: int | None = None) -> int:
-        """Switch readers over to a written folder, and return its version."""
+    def add_version(self, folder: Location, version: int | None = None) -> int:
+        """Move a written folder into the table, ready for `switch_over`, and return its version."""
         version = self.next_number() if version is None else version
-        folder.move_to(self._subfolder(version))
-        self.register()
+        folder.commit_as(self._subfolder(version))
         return version
 
     def register(self) -> None:
-        """Point the catalog name at the newest version, if there is one."""
-        if versions := self.numbers():
+        """Point the catalog name at the current version, if there is one."""
+        if versions := self._current():
             columns = ", ".join(map(sql_name, self.spec.columns))
             _define_view(self.spark, self.name, self.spec.comment, f"SELECT {columns} FROM {self.as_sql(versions[-1])}")
 
@@ -236,16 +315,28 @@ class SnapshotTable(Table):
         return f"parquet.{sql_name(str(self._subfolder(version)))}"
 
     def mark_built_from(self, inputs: str) -> None:
-        """Note which state of its inputs the newest version was computed from."""
-        self._subfolder(self.numbers()[-1]).add_file(f"_built-from-{inputs}", "")
+        """Note which state of its inputs the current version was computed from."""
+        self._subfolder(*self._current()).add_file(f"_built-from-{inputs}", "")
 
     def is_built_from(self, inputs: str) -> bool:
-        """Whether the newest version was computed from that state of its inputs."""
-        return any((self._subfolder(version) / f"_built-from-{inputs}").exists() for version in self.numbers()[-1:])
+        """Whether the current version was computed from that state of its inputs."""
+        return any((self._subfolder(version) / f"_built-from-{inputs}").exists() for version in self._current())
 
     def read(self, through: int | None = None) -> DataFrame:
-        """The newest version, or the newest up to and including `through`; empty if there is none."""
-        return self._scan(self.numbers(through)[-1:])
+        """The current version, or the newest up to and including `through`; empty if there is none."""
+        return self._scan(self._current(through))
+
+
+def switch_over(versions: Mapping[SnapshotTable, int]) -> None:
+    """Let readers see these versions. All released tables among them change in one step, by a new release.
+
+    The catalog names follow one by one, and whoever opens the tables points them at the newest release again.
+    """
+    if released := {table.spec.name: version for table, version in versions.items() if table.spec.released}:
+        journal = releases(next(iter(versions)).warehouse)
+        journal.add((journal.read() or {}) | released)
+    for table in versions:
+        table.register()
 
 
 def store(rows: DataFrame, spec: TableSpec, warehouse: Warehouse | None = None) -> DataFrame:
@@ -256,14 +347,17 @@ def store(rows: DataFrame, spec: TableSpec, warehouse: Warehouse | None = None)
 
 
 def superseded_versions(warehouse: Warehouse) -> list[Location]:
-    """The snapshot versions that no reader or restarted stream needs: all but each table's last two.
+    """The snapshot versions that no reader or restarted stream needs: all but the last two, stored or released.
 
     Nothing here deletes them, because only the people who run the queries know when those have finished.
     """
     layers = [warehouse.root / layer for layer in LAYERS if layer != "landing"]
-    tables = [layer / name for layer in layers if layer.exists() for name in sorted(layer.names())]
-    kind = SnapshotTable.kind
-    return [table / f"{kind}-{version}" for table in tables for version in _numbers(table, kind)[:-2]]
+    tables = [layer / name for layer in layers for name in sorted(layer.names())]
+    kind, journal = SnapshotTable.kind, releases(warehouse)
+    recent = (journal.read(journal.last() - age) or {} for age in (0, 1))
+    in_use = {warehouse.root / "gold" / name / f"{kind}-{number}" for entry in recent for name, number in entry.items()}
+    older = (table / f"{kind}-{version}" for table in tables for version in table.numbered(kind)[:-2])
+    return [folder for folder in older if folder not in in_use]
 
 
 class MergeTable:
@@ -271,16 +365,17 @@ class MergeTable:
 
     Each merge appends the rows it adds and removes to `<name>_changes`, so it writes as much as changed and no
     more. `compact` nets these out into `<name>_base`, after which only later changes are read. Both are sorted
-    by the first column, the key, so a merge reads just the key ranges that it touches.
+    by the first column, the key, so a merge reads just the pages of the keys that it touches.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spec = spec
         self._key = next(iter(spec.columns))
         changes = {"name": f"{spec.name}_changes", "comment": f"Rows added to and removed from {spec.name}"}
-        self.changes = AppendTable(warehouse, replace(spec, **changes, columns={**spec.columns, CHANGE: "int"}))
+        changes |= {"columns": {**spec.columns, CHANGE: "int"}, "page_rows": PAGE_ROWS}
+        self.changes = AppendTable(warehouse, replace(spec, **changes))
         base = {"name": f"{spec.name}_base", "comment": f"{spec.name} when it was last compacted"}
-        self._base = SnapshotTable(warehouse, replace(spec, **base))
+        self._base = SnapshotTable(warehouse, replace(spec, **base, keys=(self._key,)))
         self.name = f"{warehouse.namespace(spec.layer)}.{sql_name(spec.name)}"
         if not warehouse.spark.catalog.tableExists(self.name):
             self.register()
@@ -322,8 +417,26 @@ class MergeTable:
         """Replace the stored rows `before` by the rows `after`, unless that batch is there already."""
         self.changes.append(difference(before, after).sortWithinPartitions(self._key), batch)
 
+    def _stored_rows(self) -> int:
+        return self._base.read().union(self.changes.read().drop(CHANGE)).count()
+
+    def dead_rows(self) -> int:
+        """How many of the rows in the base and the change log are superseded, or only mark a removal."""
+        return self._stored_rows() - self.read().count()
+
+    def clear_changes(self) -> None:
+        """Empty the batches of the change log that the base has taken in. Their numbers stay taken."""
+        for version in self._base.numbers()[-1:]:
+            if f"{self.changes.kind}-{version}" in self.changes.parts():
+                with self.changes.warehouse.draft() as draft:
+                    self.changes.commit_pack(draft / "rows", self.changes.numbers(through=version))
+
     def compact(self) -> None:
         """Store the rows as they are now as the new base, in files that each hold one range of keys."""
-        if batches := self.changes.numbers():
-            self._base.replace(self.read().repartitionByRange(self._key).sortWithinPartitions(self._key), batches[-1])
-            self.register()
+        if not (batches := self.changes.numbers()):
+            return
+        # A lookup reads the page index and one page, which is least where there are as many pages as rows in each.
+        page_rows = min(math.isqrt(self._stored_rows()) + 1, PAGE_ROWS)
+        base = SnapshotTable(self._base.warehouse, replace(self._base.spec, page_rows=page_rows))
+        base.replace(self.read().repartitionByRange(self._key).sortWithinPartitions(self._key), batches[-1])
+        self.register()

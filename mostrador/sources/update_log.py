@@ -8,12 +8,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.text import sql_string
 from mostrador.sources.tables import TableSpec
 from mostrador.sources.warehouse import Warehouse
 
 _SCHEMA = (
-    "layer string, dataset string, update_id bigint, recorded_at timestamp, "
+    "layer string, dataset string, update_id bigint, revision int, recorded_at timestamp, "
     "rows_checked bigint, rows_kept bigint, rows_warned bigint, "
     "rules array<struct<rule string, severity string, passed bigint, failed bigint>>"
 )
@@ -27,28 +26,30 @@ class UpdateLog:
         self._name = f"{warehouse.namespace('quality')}.update_log"
         self._folder = warehouse.root / "quality" / "update_log"
         self._folder.create_folder()
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name} ({_SCHEMA}) USING json "
-            f"COMMENT 'Row and rule counts of every table update' LOCATION {sql_string(str(self._folder))}"
-        )
+        if not self._spark.catalog.tableExists(self._name):
+            comment = "Row and rule counts of every table update"
+            warehouse.create_if_missing("TABLE", f"{self._name} ({_SCHEMA}) USING json", comment, self._folder)
 
-    def record(self, table: TableSpec, update_id: int, counts: dict) -> None:
-        """Store an update's counts. A replayed update is not counted twice."""
+    def record(self, table: TableSpec, update_id: int, counts: dict, revision: int = 0) -> None:
+        """Store an update's counts under that revision of the table's rules. A replay is not counted twice."""
         entry = {
             "layer": table.layer,
             "dataset": table.name,
             "update_id": update_id,
+            "revision": revision,
             "recorded_at": datetime.now(UTC).isoformat(),
             **counts,
         }
-        self._folder.add_file(f"{table.layer}-{table.name}-{update_id}.json", json.dumps(entry) + "\n")
+        suffix = f"-revision-{revision}" if revision else ""
+        self._folder.add_file(f"{table.layer}-{table.name}-{update_id}{suffix}.json", json.dumps(entry) + "\n")
         self._spark.catalog.refreshTable(self._name)
 
     def _in_effect(self) -> DataFrame:
-        """The updates behind today's rows: all that appended to silver, and the last that replaced gold."""
+        """The updates behind today's rows: silver's under its newest rules, and the last that replaced gold."""
         updates = self._spark.read.schema(_SCHEMA).json(str(self._folder))
-        newest = F.max("update_id").over(Window.partitionBy("layer", "dataset"))
-        return updates.withColumn("newest", newest).where("layer != 'gold' OR update_id = newest")
+        updates = updates.withColumn("edition", F.expr("if(layer = 'gold', update_id, coalesce(revision, 0))"))
+        newest = F.max("edition").over(Window.partitionBy("layer", "dataset"))
+        return updates.withColumn("newest", newest).where("edition = newest")
 
     def rule_counts(self, layer: str) -> DataFrame:
         """Passed and failed rows per table and rule of a layer."""

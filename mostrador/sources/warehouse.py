@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from urllib.parse import unquote
 
@@ -36,6 +37,8 @@ class Warehouse:
         self._prefix = prefix
         self._landing = Location(spark, landing).qualified() if landing else self.root / "landing"
         self._ready: set[str] = set()
+        # Spark checks IF NOT EXISTS before it creates, so two threads could both try.
+        self._creating = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -54,16 +57,21 @@ class Warehouse:
         name = sql_name(self._prefix + layer)
         if layer not in self._ready:
             folder = self.root / layer
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {name} "
-                f"COMMENT {sql_string(LAYERS[layer])} LOCATION {sql_string(str(folder))}"
-            )
+            self.create_if_missing("SCHEMA", name, LAYERS[layer], folder)
             registered = Location(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri))
             if registered.qualified() != folder:
                 raise ValueError(f"Namespace {name} belongs to {registered}; give this warehouse another prefix")
             self._ready.add(layer)
         return name
 
+    def create_if_missing(self, kind: str, definition: str, comment: str, folder: Location) -> None:
+        """Put a `SCHEMA` or `TABLE` over `folder` into the catalog; its `definition` begins with its name."""
+        with self._creating:
+            self.spark.sql(
+                f"CREATE {kind} IF NOT EXISTS {definition} "
+                f"COMMENT {sql_string(comment)} LOCATION {sql_string(str(folder))}"
+            )
+
     def landing_folder(self, entity: Entity) -> Location:
         """Where an entity's files are delivered; created if it is missing."""
         folder = self._landing / entity.name

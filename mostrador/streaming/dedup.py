@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from mostrador.entities import LINES
 from mostrador.functions.text import sql_string
+from mostrador.plans.tables import seen_rows_spec
 from mostrador.sources.raw import RawTables
 from mostrador.sources.tables import AppendTable, TableSpec, ddl
 from mostrador.sources.warehouse import Warehouse
 from mostrador.streaming.incremental import append_first_seen
-from mostrador.streaming.replay import bronze_stream, replay_by_load_time
+from mostrador.streaming.replay import replay_by_load_time
+from mostrador.streaming.subscriptions import bronze_stream
 from mostrador.streaming.updates import run_update, start_update
 
-DISTINCT_LINES = TableSpec("live", "lineas_distintas", "Every distinct typed order line, once", LINES.fields)
+DISTINCT_LINES = seen_rows_spec(LINES, "lineas_distintas", "Every distinct typed order line, once")
 RECENTLY_DISTINCT_LINES = TableSpec(
     "live", "lineas_sin_repeticion_reciente", "Order lines without the repeats that followed soon", LINES.fields
 )
@@ -40,8 +42,8 @@ ROCKSDB_STATE = {
 def update_distinct_lines(warehouse: Warehouse) -> DataFrame:
     """Append the bronze order lines that were never seen before, and return the table. Nothing is forgotten."""
     table = AppendTable(warehouse, DISTINCT_LINES)
-    stream = LINES.typed(bronze_stream(warehouse, LINES))
-    run_update(stream, table, lambda rows, batch: append_first_seen(table, rows, batch))
+    with bronze_stream(warehouse, LINES, table.spec) as raw:
+        run_update(LINES.typed(raw), table, lambda rows, batch: append_first_seen(table, rows, batch))
     return table.read()
 
 
@@ -79,9 +81,11 @@ def _recently_distinct_table(warehouse: Warehouse) -> str:
 def update_recently_distinct_lines(warehouse: Warehouse) -> None:
     """Append the bronze order lines that were not seen in the last thirty days of loading."""
     table = _recently_distinct_table(warehouse)
-    lines = drop_recent_repeats(LINES.typed(bronze_stream(warehouse, LINES), "_ingested_at"), "_ingested_at", MEMORY)
     checkpoint = warehouse.checkpoint(RECENTLY_DISTINCT_LINES.layer, RECENTLY_DISTINCT_LINES.name)
-    start_update(lines, checkpoint, lambda writer: writer.toTable(table, "parquet"), ROCKSDB_STATE).awaitTermination()
+    with bronze_stream(warehouse, LINES, RECENTLY_DISTINCT_LINES) as raw:
+        lines = drop_recent_repeats(LINES.typed(raw, "_ingested_at"), "_ingested_at", MEMORY)
+        update = start_update(lines, checkpoint, lambda writer: writer.toTable(table, "parquet"), ROCKSDB_STATE)
+        update.awaitTermination()
     warehouse.spark.catalog.refreshTable(table)
 
 

@@ -6,35 +6,84 @@ which each triggered update would have to load, and it sends all copies of a row
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.entities import AUDIT_TIME
+from mostrador.functions.text import sql_name
 from mostrador.operators.frames import union_all
-from mostrador.operators.pruning import KeySet
-from mostrador.operators.timeline import days_of
+from mostrador.operators.pruning import MAX_LISTED_KEYS, MAX_RANGES, KeySet, among_keys, any_of
+from mostrador.operators.timeline import on_days
 from mostrador.operators.versions import latest_versions, unseen_rows
-from mostrador.sources.tables import AppendTable, MergeTable, SnapshotTable
+from mostrador.sources.tables import AppendTable, MergeTable, SnapshotTable, period_of_day
 
+# Where to look for stored rows: the days whose periods are opened, and a SQL condition.
+Search = tuple[set[int | None], str]
 
-def first_seen(rows: DataFrame, tables: Sequence[AppendTable], batch: int, time: str = AUDIT_TIME) -> DataFrame:
+
+def _search_by_key(places: Sequence[tuple[int, int | None]], key: str, time: str) -> Search:
+    """Look for each listed key in its own period alone. Beyond `MAX_RANGES` periods, neighbours share a list."""
+    days = {day for _, day in places}
+    periods = list(dict.fromkeys(map(period_of_day, sorted(days, key=lambda day: (day is None, day)))))
+    list_of = {period: place * MAX_RANGES // len(periods) for place, period in enumerate(periods)}
+    keys_of, days_of = defaultdict(set), defaultdict(set)
+    for value, day in places:
+        keys_of[list_of[period_of_day(day)]].add(value)
+        days_of[list_of[period_of_day(day)]].add(day)
+
+    def span(days: set[int | None]) -> set[int | None]:
+        dated = days - {None}
+        return days | set(range(min(dated, default=0), max(dated, default=0)))
+
+    return days, any_of(f"{on_days(time, span(days_of[n]))} AND {among_keys(key, keys_of[n])}" for n in keys_of)
+
+
+def _searches(rows: DataFrame, key: str, time: str) -> Iterator[Search]:
+    """Searches that between them find every stored copy of `rows`, since copies share `key` and `time`.
+
+    The rows with the lowest keys, which are the late ones where ids grow with time, are looked up one by one. Any
+    others are covered by their days and one range of keys, in a search of its own, as a range defeats Bloom filters.
+    """
+    places = rows.select(F.col(key).alias("key"), F.unix_date(F.to_date(time)).alias("day"))
+    lowest = places.orderBy(F.col("key").asc_nulls_last()).take(MAX_LISTED_KEYS)
+    listed = [tuple(place) for place in lowest if place.key is not None]
+    yield _search_by_key(listed, key, time)
+
+    keyless_days = {place.day for place in lowest if place.key is None}
+    days, ranges = set(), []
+    if len(lowest) == MAX_LISTED_KEYS:
+        rest = places.where(F.col("key").isNull() | (F.col("key") >= F.lit(lowest[-1].key)))
+        highest = rest.groupBy("day", F.col("key").isNull()).agg(F.max("key")).collect()
+        keyless_days = {day for day, is_keyless, _ in highest if is_keyless}
+        if days := {day for day, is_keyless, _ in highest if not is_keyless}:
+            ranges = [(lowest[-1].key, max(last for _, is_keyless, last in highest if not is_keyless))]
+    if days or keyless_days:
+        keyed = f"{on_days(time, days)} AND {among_keys(key, [], ranges)}"
+        yield days | keyless_days, f"{keyed} OR {sql_name(key)} IS NULL AND {on_days(time, keyless_days)}"
+
+
+def first_seen(rows: DataFrame, tables: Sequence[AppendTable], batch: int) -> DataFrame:
     """The distinct `rows` that no earlier batch put into one of the tables, however long ago.
 
-    Copies of a row share its `time`, so only the stored days that the batch touches are read.
+    The tables need a time and a key. Only the periods of `rows` are opened, and of those only the row groups and
+    pages that may hold their keys are read, so the work follows the delivery and not the history.
     """
-    if not any(table.numbers(through=batch - 1) for table in tables):
+    filled = [table for table in tables if table.numbers(through=batch - 1)]
+    if not filled:
         return rows.distinct()
-    days = days_of(rows, time)
-    return unseen_rows(rows, union_all(table.read_days(days, time, through=batch - 1) for table in tables))
+    candidates = (
+        union_all(table.read(batch - 1, set(map(period_of_day, days))) for table in filled).where(condition)
+        for days, condition in _searches(rows, filled[0].spec.keys[0], filled[0].spec.time)
+    )
+    return unseen_rows(rows, union_all(candidates))
 
 
-def append_first_seen(table: AppendTable, rows: DataFrame, batch: int, time: str = AUDIT_TIME) -> DataFrame:
+def append_first_seen(table: AppendTable, rows: DataFrame, batch: int) -> DataFrame:
     """Append the rows that the table does not hold yet, and return them as stored."""
     if not table.has(batch):
-        new_rows = first_seen(rows.select(*table.spec.columns), [table], batch, time)
-        table.append(new_rows.sortWithinPartitions(time), batch)
+        table.append(first_seen(rows.select(*table.spec.columns), [table], batch), batch)
     return table.read_batch(batch)
 
 

@@ -20,11 +20,6 @@ from mostrador.sources.warehouse import Warehouse
 SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "50000"}
 
 
-def bronze_stream(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """An entity's bronze table as a stream."""
-    return AppendTable(warehouse, bronze_spec(entity)).read_stream()
-
-
 def replay_table(warehouse: Warehouse, entity: Entity, writer: str) -> AppendTable:
     """An entity's bronze table, claimed for one kind of replay. One that is fed in another way is refused."""
     table = AppendTable(warehouse, bronze_spec(entity))
@@ -35,7 +30,9 @@ def replay_table(warehouse: Warehouse, entity: Entity, writer: str) -> AppendTab
 
 
 @contextmanager
-def _split(warehouse: Warehouse, history: Mapping[Entity, DataFrame]) -> Iterator[dict[int, dict[Entity, Location]]]:
+def split_deliveries(
+    warehouse: Warehouse, history: Mapping[Entity, DataFrame]
+) -> Iterator[dict[int, dict[Entity, Location]]]:
     """Each entity's rows split by delivery in one pass: the deliveries, ascending, with their draft folders."""
     with warehouse.draft() as draft:
 
@@ -64,7 +61,7 @@ def replay_deliveries(raw: RawTables, warehouse: Warehouse, *entities: Entity) -
     for entity, table in tables.items():
         if taken := table.numbers():
             _require_unchanged(table, table.read(), raw.read(entity).where(F.col(DELIVERY).isin(taken)))
-    with _split(warehouse, {entity: raw.read(entity) for entity in entities}) as deliveries:
+    with split_deliveries(warehouse, {entity: raw.read(entity) for entity in entities}) as deliveries:
         for number, folders in deliveries.items():
             for entity, table in tables.items():
                 table.commit(folders[entity], number)
@@ -85,7 +82,7 @@ def replay_by_load_time(raw: RawTables, warehouse: Warehouse, entity: Entity, sp
         rows = rows.where(loaded > mark)
         yield
     span = F.floor(F.unix_date(F.to_date("_ingested_at")) / span_days)
-    with _split(warehouse, {entity: rows.withColumn(DELIVERY, span)}) as spans:
+    with split_deliveries(warehouse, {entity: rows.withColumn(DELIVERY, span)}) as spans:
         for folders in spans.values():
             table.commit(folders[entity], table.next_number())
             yield

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from enum import StrEnum
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mostrador.entities import AUDIT_TIME, Entity
 from mostrador.operators.quality import (
+    Rule,
     RuleCounter,
     RuleViolationError,
     Severity,
@@ -19,15 +20,22 @@ from mostrador.operators.quality import (
     breaks,
     naming_violations,
 )
-from mostrador.plans.tables import silver_spec
-from mostrador.sources.tables import PERIOD, AppendTable, TableSpec, period_of
+from mostrador.plans.tables import bronze_spec, silver_spec
+from mostrador.sources.journal import RuleBook
+from mostrador.sources.storage import Location
+from mostrador.sources.tables import BATCH, PERIOD, AppendTable, TableSpec, period_of
 from mostrador.sources.update_log import UpdateLog
 from mostrador.sources.warehouse import Warehouse
 from mostrador.streaming.incremental import first_seen
+from mostrador.streaming.subscriptions import bronze_stream
 from mostrador.streaming.updates import run_update
 
 log = logging.getLogger(__name__)
 
+REJECTIONS = {"dropped": Severity.DROP, "set_aside": Severity.FAIL}
+
+Admit = Callable[[DataFrame], DataFrame]
+
 
 class OnViolation(StrEnum):
     """What an update does about rows that break a fail rule."""
@@ -43,8 +51,7 @@ class OnViolation(StrEnum):
 
 
 def rejected_specs(entity: Entity) -> dict[str, TableSpec]:
-    """The tables of an entity's rejected rows, by outcome: `dropped`, and `set_aside` if it has a fail rule."""
-    outcomes = {"dropped": Severity.DROP, "set_aside": Severity.FAIL}
+    """The tables that an entity's rejected rows can go to, by outcome: `dropped` and `set_aside`."""
     return {
         outcome: replace(
             silver_spec(entity),
@@ -52,8 +59,7 @@ def rejected_specs(entity: Entity) -> dict[str, TableSpec]:
             name=f"{entity.name}_{outcome}",
             comment=f"Distinct {entity.label} that broke a {severity} rule",
         )
-        for outcome, severity in outcomes.items()
-        if any(rule.severity == severity for rule in entity.rules)
+        for outcome, severity in REJECTIONS.items()
     }
 
 
@@ -62,7 +68,7 @@ class Silver:
 
     Between them they hold each distinct typed row exactly once, which is how an update recognises
     a repeat and counts every row only once against the rules. With `strict_types`, an unreadable
-    value fails the update instead of becoming null.
+    value fails the update instead of becoming null. The rules are the entity's, until `change_rules` stores others.
     """
 
     def __init__(self, warehouse: Warehouse, entity: Entity, strict_types: bool = False):
@@ -70,14 +76,32 @@ class Silver:
         self._entity = entity
         self._strict_types = strict_types
         self._log = UpdateLog(warehouse)
+        self._rule_book = RuleBook(warehouse, entity)
         self.table = AppendTable(warehouse, silver_spec(entity))
-        self.rejected = {outcome: AppendTable(warehouse, spec) for outcome, spec in rejected_specs(entity).items()}
+        self._load_rules()
+
+    def _load_rules(self) -> None:
+        self._revision, self.rules = self._rule_book.current()
+        severities, root = {rule.severity for rule in self.rules}, self._warehouse.root
+        self.rejected = {
+            outcome: AppendTable(self._warehouse, spec)
+            for outcome, spec in rejected_specs(self._entity).items()
+            if REJECTIONS[outcome] in severities or (root / spec.layer / spec.name).exists()
+        }
+        # The clean table is always committed last, and so marks a change as done.
+        self._tables = {**self.rejected, "kept": self.table}
+
+    def follow_bronze(self, on_violation: OnViolation = OnViolation.STOP, admit: Admit | None = None) -> None:
+        """Take in the rows that the entity's bronze table gained since the last update."""
+        subscription = bronze_stream(self._warehouse, self._entity, self.table.spec)
+        if subscription.is_behind():
+            with subscription as raw_stream:
+                self.update(raw_stream, on_violation, admit)
+        else:
+            self._adopt_newest_rules(on_violation)
 
     def update(
-        self,
-        raw_stream: DataFrame,
-        on_violation: OnViolation = OnViolation.STOP,
-        admit: Callable[[DataFrame], DataFrame] | None = None,
+        self, raw_stream: DataFrame, on_violation: OnViolation = OnViolation.STOP, admit: Admit | None = None
     ) -> None:
         """Take in the raw rows that the stream gained since the last update, or what `admit` lets through of them."""
         stream = raw_stream if admit else raw_stream.select(*self._entity.fields)
@@ -88,6 +112,7 @@ class Silver:
 
             run_update(stream, self.table, commit)
 
+        self._adopt_newest_rules(on_violation)
         self._attempt(update, on_violation)
 
     def append(self, raw: DataFrame, batch: int, on_violation: OnViolation = OnViolation.STOP) -> None:
@@ -97,8 +122,30 @@ class Silver:
         self.table.claim("numbered deliveries")
         if not self.table.has(batch) and any(number > batch for number in self.table.numbers()):
             raise ValueError(f"Delivery {batch} comes after a higher one in {self.table.name}")
+        self._adopt_newest_rules(on_violation)
         self._attempt(lambda set_aside: self._commit(raw, batch, set_aside), on_violation)
 
+    def change_rules(self, rules: Sequence[Rule], on_violation: OnViolation = OnViolation.STOP) -> None:
+        """Judge the whole history in bronze by other `rules`, and store them for all later updates.
+
+        Rejected rows may return and clean ones go. The stream's progress stays, so the next update reads only what
+        is new. Rules that cannot be evaluated, or that stop on a row, change nothing; nor do those already in force.
+        """
+        if len({rule.name for rule in rules}) < len(rules):
+            raise ValueError("Each rule needs a name of its own")
+        if self.table.numbers() and not bronze_stream(self._warehouse, self._entity, self.table.spec).exists():
+            raise ValueError(f"{self.table.name} was not fed from bronze, so its history cannot be judged again")
+        if self._rule_book.current() != (self.table.revision(), tuple(rules)):
+            self._attempt(lambda set_aside: self._rebuild(tuple(rules), set_aside), on_violation)
+
+    def _adopt_newest_rules(self, on_violation: OnViolation) -> None:
+        """Take over rules that were stored meanwhile, and finish a change of rules that was cut off."""
+        revision, rules = self._rule_book.current()
+        if revision != self.table.revision():
+            self.change_rules(rules, on_violation)
+        elif revision != self._revision:
+            self._load_rules()
+
     def _attempt(self, update: Callable[[bool], None], on_violation: OnViolation) -> None:
         try:
             update(on_violation == OnViolation.SET_ASIDE)
@@ -108,26 +155,42 @@ class Silver:
             log.warning("%s: %s; repeating the update with such rows set aside", self.table.name, violation)
             update(True)
 
-    def _commit(self, raw: DataFrame, batch: int, set_aside: bool) -> None:
-        """Write a batch in one pass, split by outcome. The clean table is committed last and marks it done."""
-        if self.table.has(batch):
-            return
-        rules = self._entity.rules
-        tables = {**self.rejected, "kept": self.table}
+    def _typed(self, raw: DataFrame, rules: Sequence[Rule], set_aside: bool) -> DataFrame:
+        typed = self._entity.typed(raw, strict=self._strict_types)
+        return typed if set_aside else abort_on_violation(typed, rules)
+
+    def _write_by_outcome(self, rows: DataFrame, rules: Sequence[Rule], folder: Location) -> dict:
+        """Write distinct rows in one pass, into a subfolder per outcome, and return their counts."""
         outcome = (
             F.when(breaks(rules, Severity.FAIL), "set_aside")
             .when(breaks(rules, Severity.DROP), "dropped")
             .otherwise("kept")
         )
-        typed = self._entity.typed(raw, strict=self._strict_types)
         counter = RuleCounter(rules)
+        # Rebalancing gives a small folder one file and spreads a large one over many tasks.
+        rows = rows.select("*", outcome.alias("outcome"), period_of(AUDIT_TIME)).hint("rebalance", "outcome", PERIOD)
+        self.table.write_files(counter.watch(rows), folder, "outcome")
+        return counter.counts()
+
+    def _commit(self, raw: DataFrame, batch: int, set_aside: bool) -> None:
+        if self.table.has(batch):
+            return
+        with self._warehouse.draft() as draft, naming_violations():
+            rows = first_seen(self._typed(raw, self.rules, set_aside), list(self._tables.values()), batch)
+            counts = self._write_by_outcome(rows, self.rules, draft / "rows")
+            self._log.record(self.table.spec, batch, counts, self._revision)
+            for outcome, table in self._tables.items():
+                table.commit(draft / "rows" / f"outcome={outcome}", batch)
+
+    def _rebuild(self, rules: tuple[Rule, ...], set_aside: bool) -> None:
+        """Replace all batches by the rows of bronze. Any that the stream has not read yet will count as repeats."""
+        batches = sorted({batch for table in self._tables.values() for batch in table.numbers()})
+        history, last = AppendTable(self._warehouse, bronze_spec(self._entity)).read(), max(batches, default=-1)
+        rows = self._typed(history.where(F.lit(bool(batches))), rules, set_aside).distinct()
         with self._warehouse.draft() as draft, naming_violations():
-            rows = first_seen(typed if set_aside else abort_on_violation(typed, rules), list(tables.values()), batch)
-            # Rebalancing gives a small folder one file and spreads a large one over many tasks.
-            rows = rows.select("*", outcome.alias("outcome"), period_of(AUDIT_TIME))
-            rows = rows.hint("rebalance", "outcome", PERIOD)
-            rows = counter.watch(rows).sortWithinPartitions("outcome", PERIOD, AUDIT_TIME)
-            rows.write.partitionBy("outcome", PERIOD).parquet(str(draft / "rows"))
-            self._log.record(self.table.spec, batch, counter.counts())
-            for name, table in tables.items():
-                table.commit(draft / "rows" / f"outcome={name}", batch)
+            counts = self._write_by_outcome(rows.withColumn(BATCH, F.lit(last).cast("bigint")), rules, draft / "rows")
+            self._rule_book.revise(rules)
+            self._load_rules()
+            self._log.record(self.table.spec, last, counts, self._revision)
+            for outcome, table in self._tables.items():
+                table.commit_pack(draft / "rows" / f"outcome={outcome}", batches, self._revision)

@@ -59,7 +59,7 @@ def run_update(
     After a failure the next update gets the same rows under the same batch number again, so
     `handle` must be safe to repeat. An error that it raises reaches the caller unwrapped.
     """
-    if not target.checkpoint.exists() and target.numbers():
+    if not (target.checkpoint / "offsets").exists() and target.numbers():
         # The stream would number its batches from zero again, and the table would skip them as replays.
         raise ValueError(f"{target.name} has rows but no stream progress; rebuild it in an empty warehouse")
     target.claim("a stream")

@@ -1,18 +1,21 @@
 """A program that merges the same small delivery into histories of different sizes, with Spark's event log on.
 
-Its arguments are a folder and the sizes. The jobs of each measured merge are grouped under their history's size.
+Its arguments are a folder and the sizes. The jobs of each measured merge are grouped under their history's size,
+which is printed with the rows that the library itself measured.
 """
 
 from __future__ import annotations
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador import OnViolation, Warehouse, build_session
 from mostrador.entities import CUSTOMERS, LINES, ORDERS, PRODUCTS, Entity
 from mostrador.jobs.merges import merge_all
-from mostrador.jobs.readers import compact_tables
+from mostrador.jobs.upkeep import compact_tables
+from mostrador.operators.metering import measure
 from mostrador.streaming.silver import Silver
 
 # Pages scaled down, so that these small tables are skipped over the way large ones are.
@@ -34,6 +37,14 @@ def records(spark: SparkSession, entity: Entity, first: int, count: int, exporte
     )
 
 
+def merge_delivery(warehouse: Warehouse, size: int) -> None:
+    spark = warehouse.spark
+    for entity in FIELDS:
+        delivery = records(spark, entity, size, 20).union(records(spark, entity, 100, 5, exported=f"{size} + id"))
+        Silver(warehouse, entity).append(delivery, 1, OnViolation.SET_ASIDE)
+    merge_all(warehouse)
+
+
 def main(folder: str, sizes: list[int]) -> None:
     settings = {
         "spark.eventLog.enabled": "true", "spark.eventLog.dir": folder, "spark.sql.warehouse.dir": f"{folder}/catalog"
@@ -47,10 +58,7 @@ def main(folder: str, sizes: list[int]) -> None:
         merge_all(warehouse)
         compact_tables(warehouse)
         spark.sparkContext.setJobGroup(str(size), "the small delivery")
-        for entity in FIELDS:
-            delivery = records(spark, entity, size, 20).union(records(spark, entity, 100, 5, exported=f"{size} + id"))
-            Silver(warehouse, entity).append(delivery, 1, OnViolation.SET_ASIDE)
-        merge_all(warehouse)
+        print(size, measure(spark, partial(merge_delivery, warehouse, size)).rows_read)
         spark.sparkContext.setJobGroup("other", "everything else")
         assert spark.table(f"of_{size}_gold.fact_ventas_incremental").count() == size + 20
     spark.stop()

@@ -42,10 +42,20 @@ def test_from_landed_files_to_live_views_and_a_report(spark, tmp_path, capsys):
     assert main(["run", "sales_by_channel", *where, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [("web", Decimal("10.00"))]
 
+    assert main(["pack", *where]) == 0
+    capsys.readouterr()
+    assert main(["rules", "productos", *where]) == 0
+    (tmp_path / "rules.json").write_text(capsys.readouterr().out.replace('"warn"', '"drop"'))
+    assert main(["backfill", "productos", "--rules", str(tmp_path / "rules.json"), *where]) == 0
+    statement = "SELECT product_id, (SELECT count(*) FROM fact_ventas) AS sold FROM cli_quality.productos_dropped"
+    assert main(["sql", statement, *where, "--output", str(tmp_path / "dropped")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "dropped"))) == [(1, 0)]
+
     for _ in range(2):
         assert main(["refresh", *where, "--force-gold"]) == 0
     assert main(["superseded", *where]) == 0
-    assert capsys.readouterr().out.count("version-0") == 4
+    listed = capsys.readouterr().out
+    assert listed.count("version-0") == 4 and "bronze/clientes_raw/batch-0" in listed
 
 
 def test_jobs_are_listed_and_need_their_input(spark, capsys):

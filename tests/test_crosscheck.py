@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, duck, rows_of
 FUNCTIONS = runnable_functions()
 WITH_SQL = [name for name, function in FUNCTIONS.items() if crosscheck_sql(function)]
 # These describe the tables themselves, so they have rows even without data.
-ALWAYS_FILLED = ("refresh_small_delivery", "warehouse_reopen")
+ALWAYS_FILLED = ("refresh_small_delivery", "merge_small_delivery", "compact_merged_tables", "warehouse_reopen")
 SPARK_NAMES = {"varchar": "string", "integer": "int"}
 
 

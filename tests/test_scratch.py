@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from mostrador.operators import graphs
-from mostrador.operators.scratch import materialize, release
+from mostrador.operators.scratch import materialize, release, stored_steps
 from mostrador.sources.storage import Location
 
 # The session is a stand-in, since an installation's defaults may give every real one a checkpoint folder.
@@ -39,6 +39,18 @@ def test_only_the_stored_table_itself_is_released(spark, tmp_path):
     assert not folder_of(first).exists() and given.count() == second.count() == 3
 
 
+def test_the_steps_of_a_block_can_be_released_together(spark):
+    earlier = materialize(spark.range(2))
+    with stored_steps() as outer:
+        with stored_steps() as inner:
+            step = materialize(earlier)
+        last = materialize(step)
+    result = materialize(last)
+    release(*outer)
+    assert (inner, outer) == ([step], [step, last]) and not any(folder_of(table).exists() for table in outer)
+    assert earlier.count() == result.count() == 2
+
+
 @pytest.fixture
 def steps(monkeypatch) -> list[DataFrame]:
     """Every table that the graph algorithms store during a test."""
