@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import lookup
-from mostrador.operators.scratch import materialize
+from mostrador.operators.scratch import materialize, release, stored_steps
 from mostrador.session import configure
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,6 +39,15 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, previous)
 
 
+def settled(compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of `compute`, stored. All that it stored on the way is then freed."""
+    with stored_steps() as steps:
+        rows = compute()
+    result = stored(rows)
+    release(*steps)
+    return result
+
+
 def spare_name() -> str:
     """A name for a working column that no input column has."""
     return f"_{uuid.uuid4().hex}"

@@ -1,7 +1,8 @@
 """Each corpus operator applied to a folder of tables, with the settings that the corpus pipeline uses.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark`
-(item_id, text) and `embeddings` (vec_id, embedding). The reports return digests in place of texts.
+(item_id, text), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html). The reports return digests in
+place of texts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.llm.decontamination import find_contamination
+from mostrador.llm.fill_in_middle import fill_in_middle, restore_text
 from mostrador.llm.frames import read_table, text_or_empty
 from mostrador.llm.mixing import cyclic_weights, mix_sources
 from mostrador.llm.neighbours import nearest_neighbours
@@ -23,6 +25,8 @@ from mostrador.llm.sharding import assign_shards
 from mostrador.llm.simhash import near_duplicate_groups
 from mostrador.llm.substrings import remove_repeated_passages
 from mostrador.llm.tokens import count_tokens
+from mostrador.llm.url_rules import ALLOW, BLOCK, UrlRule, rule_table
+from mostrador.llm.url_templates import filter_urls, looks_like_junk
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -39,6 +43,15 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 QUERY_EVERY = 20
 NEIGHBOURS = 20
+URL_RULES = (
+    UrlRule("net", "/", BLOCK),
+    UrlRule("example.net", "/en/", ALLOW),
+    UrlRule("example.com", "/de/", BLOCK),
+    UrlRule("org", "/fr/", ALLOW),
+)
+INFILL_PERCENT = 90
+SUFFIX_FIRST_PERCENT = 20
+INFILL_SEED = 1
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +173,26 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed: by a listed rule, or else by how much junk its path template holds."""
+    pages, rules = read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES)
+    judged = filter_urls(pages, rules, looks_like_junk(F.col("html")))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its fill-in-the-middle form and cuts, and digests of the example and of the text restored."""
+    examples = fill_in_middle(_documents(spark, data_dir), INFILL_PERCENT, SUFFIX_FIRST_PERCENT, seed=INFILL_SEED)
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        *(F.length(part).cast("long").alias(f"{part}_chars") for part in ("prefix", "middle")),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def crosscheck_sql(report: Callable) -> str | None:
     """A report's result stated independently in DuckDB's SQL over views of the tables, or None if there is none."""
     statement = files("mostrador.llm") / "sql" / f"{report.__name__}.sql"

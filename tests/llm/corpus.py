@@ -14,7 +14,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï cödé   😀 \x00 İ", "a\x0
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "key doc anchor variant words place mask hits draw label lines features quota cut whole node weight group digest "
-    "cell count first trigram rules notice passages directory reach copy odd.name"
+    "cell count first trigram rules notice passages directory reach copy vote shape salt units odd.name"
 ).split()
 
 

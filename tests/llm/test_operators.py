@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from mostrador.llm import frames, queries
 from mostrador.llm.decontamination import find_contamination
+from mostrador.llm.fill_in_middle import fill_in_middle
 from mostrador.llm.licenses import detect_licenses
 from mostrador.llm.mixing import mix_sources, named_weights, repeat_rows
+from mostrador.llm.periodic_runs import find_periodic_runs
 from mostrador.llm.quality import fit_quality_model, score_quality
 from mostrador.llm.secret_scan import find_secrets
 from mostrador.llm.sharding import assign_shards
 from mostrador.llm.simhash import drop_near_duplicates
 from mostrador.llm.substrings import remove_repeated_passages
 from mostrador.llm.tokens import count_tokens
+from mostrador.llm.url_rules import rule_table
+from mostrador.llm.url_templates import filter_urls, looks_like_junk
 from tests.llm.corpus import CLASHING, documents, multiset, prose
 
 OPERATORS = {
@@ -31,6 +35,13 @@ OPERATORS = {
     "text": drop_near_duplicates,
     "kept_text": lambda docs: remove_repeated_passages(docs, 5),
     "n_tokens": lambda docs: count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)),
+    "runs": find_periodic_runs,
+    "output": fill_in_middle,
+    "verdict": lambda docs: filter_urls(
+        docs.withColumn("url", F.concat(F.lit("https://a.example/"), "source")),
+        rule_table(docs.sparkSession, queries.URL_RULES),
+        looks_like_junk(F.col("text")),
+    ),
 }
 
 
@@ -51,7 +62,7 @@ def test_an_empty_table_gives_no_rows(spark, result):
     assert result in found.columns and found.collect() == []
 
 
-@pytest.mark.parametrize("result", ["license", "secrets", "shard"])
+@pytest.mark.parametrize("result", ["license", "secrets", "shard", "verdict"])
 def test_some_operators_need_no_python_on_executors(spark, monkeypatch, result):
     plans, materialize = [], frames.materialize
 
@@ -64,7 +75,9 @@ def test_some_operators_need_no_python_on_executors(spark, monkeypatch, result):
     assert len(plans) > 1 and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
 
 
-@pytest.mark.parametrize("report", [queries.benchmark_contamination, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "report", [queries.benchmark_contamination, queries.repeated_passages, queries.infill_examples]
+)
 def test_reports_agree_with_their_sql(spark, data_root, report):
     folder, connection = str(data_root / "sf0.01"), duckdb.connect()
     for table in ("documents", "benchmark"):
