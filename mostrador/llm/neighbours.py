@@ -1,18 +1,14 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
-A vector's bucket in a table is floor(a·v + b) for a few Gaussian projections (Datar et al., "Locality-Sensitive
-Hashing Scheme Based on p-Stable Distributions"). A query visits its own bucket and then those one step away in some
-projections, nearest boundaries first (Lv et al., "Multi-Probe LSH"). Spark brings buckets and probes together, the
-candidates are scored exactly, and those of all tables are merged. An extra coordinate puts all vectors on one sphere,
-where the largest inner product is the smallest distance.
-
-How many buckets to visit depends on the data, so it is measured: the true neighbours of a small sample of queries
-are found by brute force, and the search goes as deep as it must to find nearly all of those.
+Every vector lies in one bucket per table, and a query visits the buckets likeliest to hold its neighbours; see
+`stable_hashing`. Spark brings the two together, the candidates are scored exactly, and those of all tables are merged.
+
+How finely to hash and how far to probe depends on the data, so it is measured: the true neighbours of a small sample
+of queries are found by brute force, and the search takes the cheapest parameters that find nearly all of those.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -24,91 +20,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.llm.frames import blocks_of, stored
+from mostrador.llm.frames import blocks_of, settled, stored
+from mostrador.llm.stable_hashing import Calibration, HashFamily, cheapest_family
+from mostrador.operators.frames import union_all
 from mostrador.operators.joins import lookup
 from mostrador.operators.ranking import top_k_per_group
 
-BUCKET_VECTORS = 1000
-MIN_PROJECTIONS = 4
-MAX_PROBES = 64
-# Slots are this many times as wide as the projections' spread. Two unrelated vectors then share one this often.
-SLOT_WIDTH, CHANCE_COLLISION = 4.0, 0.72
-PART_ROWS = 8192
-TASK_ROWS = 65536
+PART_ROWS = 4096
+# What one task holds and does at most, roughly: coordinates of its queries and vectors, and inner products.
+TASK_COORDINATES, TASK_PRODUCTS = 1 << 23, 1 << 24
+BLOCK_VALUES = 1 << 20
 PAIRS = "query_id long, vec_id long, score double"
 
 
-class HashFamily(NamedTuple):
-    """Projections (table, projection, coordinate) in slot widths, their offsets, and the buckets to visit per table."""
-
-    directions: np.ndarray
-    offsets: np.ndarray
-    longest: float
-    probes: int
-
-    def positions(self, vectors: np.ndarray, as_queries: bool) -> np.ndarray:
-        """Where the vectors fall, per table and projection, once they are on the unit sphere."""
-        vectors = vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) if as_queries else self.longest)
-        lift = np.zeros(len(vectors)) if as_queries else np.sqrt(np.maximum(1 - (vectors**2).sum(axis=1), 0))
-        return np.einsum("nd,tpd->ntp", np.column_stack([vectors, lift]), self.directions) + self.offsets
-
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Each indexed vector's bucket in each table."""
-        return self._numbers(np.floor(self.positions(vectors, False)).astype(np.int64))
-
-    def probed_buckets(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and table, the buckets to visit in order of their estimated success."""
-        positions = self.positions(queries, True)
-        slots, projections = np.floor(positions), positions.shape[2]
-        gaps = np.concatenate([positions - slots, 1 - positions + slots], axis=2)
-        nearest = np.argsort(gaps, axis=2)
-        steps = np.concatenate([-self._weights()[1:], self._weights()[1:]])[nearest]
-        sets = perturbation_sets(projections, 4 * self.probes)
-        costs = np.take_along_axis(gaps, nearest, axis=2) ** 2 @ sets.T
-        buckets = self._numbers(slots.astype(np.int64))[:, :, None] + steps @ sets.T
-        return np.take_along_axis(buckets, np.argsort(costs, axis=2, kind="stable")[:, :, : self.probes], axis=2)
-
-    def _weights(self) -> np.ndarray:
-        return np.random.default_rng(0).integers(1 << 62, size=self.offsets.shape[1] + 1)
-
-    def _numbers(self, slots: np.ndarray) -> np.ndarray:
-        """One number per table and slots. It is linear in the slots, so that a perturbation is an addition."""
-        return slots @ self._weights()[1:] + np.arange(len(self.offsets)) * self._weights()[:1]
-
-
-def perturbation_sets(projections: int, count: int) -> np.ndarray:
-    """The `count` sets of boundaries that are likeliest to be worth crossing, as rows of 0 and 1, the empty one first.
-
-    Column j is a query's j-th nearest slot boundary; the other boundary of that slot is the j-th farthest.
-    """
-    last = 2 * projections - 1
-    expected = ((np.arange(last + 1) + 1) / (last + 2)) ** 2
-    sets, heap = [()], [(expected[0], (0,))] if projections else []
-    while heap and len(sets) < count:
-        _, crossed = heapq.heappop(heap)
-        if all(last - boundary not in crossed for boundary in crossed):
-            sets.append(crossed)
-        if crossed[-1] < last:
-            for following in (crossed[:-1] + (crossed[-1] + 1,), crossed + (crossed[-1] + 1,)):
-                heapq.heappush(heap, (expected[list(following)].sum(), following))
-    return np.array([[boundary in crossed for boundary in range(last + 1)] for crossed in sets], np.int64)
-
-
 class Vectors(NamedTuple):
-    """Vectors inside a task: their ids, and a row of coordinates for each."""
+    """Vectors inside a task: their distinct ids, ascending, and a row of coordinates for each."""
 
     ids: np.ndarray
     matrix: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch) -> Vectors:
-        """The columns `id` and `vector` of rows that are not empty."""
+        """The columns `id` and `vector` of rows that are sorted by id and not empty."""
         return cls(rows["id"].to_numpy(), _matrix(rows["vector"]))
 
-    def pick(self, rows: slice | np.ndarray) -> Vectors:
-        """Some of these vectors, by row number."""
-        return Vectors(self.ids[rows], self.matrix[rows])
-
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
@@ -118,133 +53,140 @@ def _places_among_equals(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
-def _short_list(queries: Vectors, entries: Vectors, k: int) -> np.ndarray:
-    """Row numbers of each query with its `k` best entries other than itself, and with those that nearly tie.
-
-    The entries' ids ascend. Of entries that are exactly alike only the first can rank, so the others are not scored.
-    """
-    _, kinds = np.unique(entries.matrix.view(f"V{entries.matrix[0].nbytes}").ravel(), return_inverse=True)
-    order = np.argsort(kinds, kind="stable")
-    usable = np.sort(order[_places_among_equals(kinds[order]) <= k])
-    entries, k, found = entries.pick(usable), min(k, len(usable)), []
-    # The matrix product rounds differently from place to place, so it cannot decide near ties.
-    slack = 1e-12 * np.linalg.norm(queries.matrix, axis=1) * np.linalg.norm(entries.matrix, axis=1).max()
-    step = max(1, (1 << 20) // len(usable))
-    for start in range(0, len(queries.ids), step):
-        block = queries.pick(slice(start, start + step))
-        scores = np.where(block.ids[:, None] == entries.ids, -np.inf, block.matrix @ entries.matrix.T)
-        floor = np.partition(scores, -k, axis=1)[:, -k] - slack[start : start + step]
-        rows, columns = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
-        found.append(np.stack([start + rows, usable[columns]]))
-    return np.concatenate(found, axis=1)
-
-
-def _reranked(queries: Vectors, entries: Vectors, pairs: np.ndarray, k: int) -> pa.Table:
-    """Each query's `k` best of the distinct `pairs` of row numbers, by products summed in coordinate order."""
-    askers, found = (np.unique(side.ids, return_inverse=True)[1] for side in (queries, entries))
-    _, distinct = np.unique(askers[pairs[0]] * len(found) + found[pairs[1]], return_index=True)
-    rows, columns = pairs[:, distinct]
-    scores = np.zeros(len(rows))
-    for own, other in zip(queries.matrix.T, entries.matrix.T, strict=True):
-        scores += own.take(rows) * other.take(columns)
-    query_ids, ids = queries.ids[rows], entries.ids[columns]
-    order = np.lexsort((ids, -scores, query_ids))
-    best = order[_places_among_equals(query_ids[order]) < k]
-    return pa.table({"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]})
+class ShortLists:
+    """Each query's `k` best of the entries that are offered to it, other than itself, inside a task."""
+
+    def __init__(self, queries: Vectors, entries: Vectors, k: int):
+        self._queries, self._entries, self._k = queries, entries, k
+        self._kinds = np.unique(entries.matrix.view(f"V{entries.matrix[0].nbytes}").ravel(), return_inverse=True)[1]
+        # The matrix product rounds differently from place to place, so it cannot decide near ties.
+        self._slack = 1e-12 * np.linalg.norm(queries.matrix, axis=1) * np.linalg.norm(entries.matrix, axis=1).max()
+        self._floors = np.full(len(queries.ids), np.finfo(float).min)
+        self._found, self._waiting = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+
+    def offer(self, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Score these queries against these entries, both as ascending row numbers."""
+        # Of entries that are exactly alike only the first can rank, so the others are not scored.
+        columns = columns[np.argsort(self._kinds[columns], kind="stable")]
+        columns = columns[_places_among_equals(self._kinds[columns]) <= self._k]
+        held, step = self._entries.matrix[columns].T, max(1, BLOCK_VALUES // len(columns))
+        for block in (rows[start : start + step] for start in range(0, len(rows), step)):
+            scores = self._queries.matrix[block] @ held
+            scores[self._queries.ids[block, None] == self._entries.ids[columns]] = -np.inf
+            if len(columns) >= self._k:
+                self._raise_floors(block, np.partition(scores, -self._k, axis=1)[:, -self._k])
+            down, across = np.nonzero(scores >= self._floors[block, None])
+            self._found.append((block[down], columns[across], scores[down, across]))
+            self._waiting += len(down)
+        if self._waiting > 2 * max(self._k * len(self._floors), len(self._found[0][0])):
+            self._merge()
+
+    def _raise_floors(self, rows: np.ndarray, last_places: np.ndarray) -> None:
+        self._floors[rows] = np.maximum(self._floors[rows], last_places - self._slack[rows])
+
+    def _merge(self) -> tuple[np.ndarray, np.ndarray]:
+        """Drop the pairs that another table found too, and those that can no longer rank; return the others."""
+        rows, columns, scores = map(np.concatenate, zip(*self._found, strict=True))
+        kept = np.unique(rows * len(self._kinds) + columns, return_index=True)[1]
+        kept = kept[np.lexsort((-scores[kept], rows[kept]))]
+        last_places = kept[_places_among_equals(rows[kept]) == self._k - 1]
+        self._raise_floors(rows[last_places], scores[last_places])
+        kept = kept[scores[kept] >= self._floors[rows[kept]]]
+        self._found, self._waiting = [(rows[kept], columns[kept], scores[kept])], 0
+        return rows[kept], columns[kept]
+
+    def reranked(self) -> pa.Table:
+        """The lists as `PAIRS`, decided by products that are summed in coordinate order."""
+        rows, columns = self._merge()
+        scores = np.zeros(len(rows))
+        for own, other in zip(self._queries.matrix.T, self._entries.matrix.T, strict=True):
+            scores += own.take(rows) * other.take(columns)
+        order = np.lexsort((columns, -scores, rows))
+        best = order[_places_among_equals(rows[order]) < self._k]
+        ids = {"query_id": self._queries.ids[rows[best]], "vec_id": self._entries.ids[columns[best]]}
+        return pa.table({**ids, "score": scores[best]})
+
+
+def _rows_by_cell(side: pa.Table) -> dict[int, np.ndarray]:
+    cells = pc.list_flatten(side["cells"]).to_numpy()
+    order = np.argsort(cells, kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    rows = pc.list_parent_indices(side["cells"]).to_numpy()[order]
+    return dict(zip(distinct.tolist(), np.split(rows, starts[1:]), strict=True))
 
 
 def _search_cells(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Score each probe against the entries of its `cell`, and merge the candidates of the cells in this task."""
-    if not len(probes) or not len(entries):
-        return pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
-    sides = [side.sort_by([("cell", "ascending"), ("id", "ascending")]) for side in (probes, entries)]
-    (asked, held), (queries, vectors) = (side["cell"].to_numpy() for side in sides), map(Vectors.of, sides)
-    pairs = [np.empty((2, 0), np.int64)]
-    for cell in np.intersect1d(asked, held):
-        rows, columns = (slice(*np.searchsorted(cells, [cell, cell + 1])) for cells in (asked, held))
-        pairs.append(_short_list(queries.pick(rows), vectors.pick(columns), k) + [[rows.start], [columns.start]])
-    return _reranked(queries, vectors, np.concatenate(pairs, axis=1), k)
+    """Score each query against the entries that share one of its `cells`, and merge the candidates of this task."""
+    probes, entries = probes.sort_by("id"), entries.sort_by("id")
+    lists, held = ShortLists(Vectors.of(probes), Vectors.of(entries), k), _rows_by_cell(entries)
+    for cell, askers in _rows_by_cell(probes).items():
+        lists.offer(askers, held[cell])
+    return lists.reranked()
 
 
-def _hashed(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Each `id` and `vector` once for every `bucket` that `buckets_of` gives it."""
+def _hashed(rows: DataFrame, buckets_of: Callable[[np.ndarray], tuple], values_per_row: float) -> DataFrame:
+    """Each `id` once for every `bucket` that `buckets_of` gives its vector."""
+    step = math.ceil(BLOCK_VALUES / (values_per_row + 1))
 
-    @F.arrow_udf("array<long>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        chunks = [buckets_of(_matrix(vectors[start : start + 512])) for start in range(0, len(vectors), 512)]
-        numbers = np.concatenate(chunks).reshape(len(vectors), -1)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * numbers.shape[1], numbers.ravel())
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            counts, numbers = buckets_of(_matrix(block["vector"]))
+            yield pa.record_batch({"id": np.repeat(block["id"].to_numpy(), counts), "bucket": numbers})
 
-    rows = stored(rows.withColumn("buckets", buckets("vector")))
-    return rows.select("id", "vector", F.explode("buckets").alias("bucket"))
+    return stored(rows.select("id", "vector").mapInArrow(buckets, "id long, bucket long"))
 
 
 def _search(queries: DataFrame, vectors: DataFrame, family: HashFamily, k: int, part_rows: int) -> DataFrame:
     """The `k` best vectors in the buckets that each query visits, numbered by `rank`."""
-    probes, entries = _hashed(queries, family.probed_buckets), _hashed(vectors, family.buckets)
+    probes = _hashed(queries, family.probed_buckets, family.offsets.size + family.expected_probes())
+    entries = _hashed(vectors, family.buckets, family.offsets.size)
     # A bucket with many entries or many probes is a grid of cells, each with a part of the one and a lane of the other.
     load = probes.groupBy("bucket").agg(F.count("*").alias("probes"))
     load = load.join(entries.groupBy("bucket").agg(F.count("*").alias("entries")), "bucket")
     sides = {"lanes": blocks_of(F.col("probes"), part_rows), "parts": blocks_of(F.col("entries"), part_rows)}
     grids = stored(load.withColumns(sides))
-    total = grids.selectExpr("sum(probes * parts + entries * lanes)").first()[0] or 0
-    tasks = max(math.ceil(total / TASK_ROWS), 1)
-
-    def placed(rows: DataFrame, own: str, across: str) -> DataFrame:
-        rows = lookup(rows, grids.select("bucket", "lanes", "parts"), "bucket")
-        rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias("copy"))
-        rows = rows.withColumns({own: F.pmod(F.xxhash64("id"), own).cast("int"), across: F.col("copy")})
-        cell = F.shiftright(F.xxhash64("bucket", "lanes", "parts"), 1)
-        return rows.select(F.pmod(cell, F.lit(tasks)).alias("task"), cell.alias("cell"), "id", "vector")
+    visits, products = grids.selectExpr("sum(probes * parts + entries * lanes)", "sum(1D * probes * entries)").first()
+    by_memory, by_work = (visits or 1) * family.directions.shape[2] / TASK_COORDINATES, (products or 1) / TASK_PRODUCTS
+    tasks = math.ceil(max(by_memory, by_work))
+
+    def placed(visitors: DataFrame, rows: DataFrame, own: str, across: str) -> DataFrame:
+        """Each vector once for every `task` that it visits, with its `cells` there."""
+        visitors = lookup(visitors, grids.select("bucket", "lanes", "parts"), "bucket")
+        visitors = visitors.select("*", F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias("copy"))
+        visitors = visitors.withColumns({own: F.pmod(F.xxhash64("id"), own).cast("int"), across: F.col("copy")})
+        cell = F.xxhash64("bucket", "lanes", "parts")
+        visitors = visitors.groupBy("id", F.pmod(cell, F.lit(tasks)).alias("task"))
+        return visitors.agg(F.collect_list(cell).alias("cells")).join(rows.select("id", "vector"), "id")
 
     def search_cells(probes: pa.Table, entries: pa.Table) -> pa.Table:
         return _search_cells(probes, entries, k)
 
-    cells = placed(probes, "lanes", "parts").groupBy("task").cogroup(placed(entries, "parts", "lanes").groupBy("task"))
+    asking, held = placed(probes, queries, "lanes", "parts"), placed(entries, vectors, "parts", "lanes")
+    found = asking.groupBy("task").cogroup(held.groupBy("task")).applyInArrow(search_cells, PAIRS)
     # Several tables find the same pair, with the same score, so its copies share a dense rank.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = cells.applyInArrow(search_cells, PAIRS).withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score").distinct()
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
 def _scan(batches: Iterator[pa.RecordBatch], queries: Vectors, k: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        entries = Vectors.of(batch.sort_by("id"))
-        yield from _reranked(queries, entries, _short_list(queries, entries, k), k).to_batches()
+        lists = ShortLists(queries, Vectors.of(batch.sort_by("id")), k)
+        lists.offer(np.arange(len(queries.ids)), np.arange(len(batch)))
+        yield from lists.reranked().to_batches()
 
 
-def _fit_family(
-    queries: DataFrame, vectors: DataFrame, k: int, recall: float, tables: int, sample_size: int, seed: int
-) -> HashFamily:
-    """The finest hashing, and the fewest probes, with which `sample_size` queries find `recall` of their neighbours."""
+def _calibration(queries: DataFrame, vectors: DataFrame, k: int, sample_size: int, seed: int) -> Calibration:
+    """`sample_size` queries with their true neighbours, from one pass over at least two vectors."""
     count, longest = vectors.agg(F.count("*"), F.max("length")).first()
-    sample, typical = (
-        Vectors.of(rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(sample_size).toArrow().sort_by("id"))
-        for rows in (queries, vectors)
+    sample, strangers = (
+        Vectors.of(rows.orderBy(F.xxhash64(F.lit([seed, side]), "id"), "id").limit(sample_size).toArrow().sort_by("id"))
+        for side, rows in enumerate((queries, vectors))
     )
     scored = vectors.mapInArrow(partial(_scan, queries=sample, k=k), PAIRS)
     nearest = top_k_per_group(scored, ["query_id"], k, F.desc("score"), "vec_id").selectExpr("query_id", "vec_id AS id")
-    truth = vectors.join(F.broadcast(nearest), "id").toArrow()
-
-    dimension = sample.matrix.shape[1]
-    spread = math.sqrt((typical.matrix / longest).var(axis=0).sum()) or 1.0
-    finest = max(math.ceil(math.log(BUCKET_VECTORS / count, CHANCE_COLLISION)), MIN_PROJECTIONS)
-    random = np.random.default_rng(seed)
-    directions = random.normal(size=(tables, finest, dimension + 1)) / (SLOT_WIDTH * spread)
-    offsets = random.random((tables, finest))
-    askers = np.searchsorted(sample.ids, truth["query_id"].to_numpy())
-    for projections in range(finest if len(truth) else 0, 0, -1):
-        family = HashFamily(directions[:, :projections], offsets[:, :projections], longest, MAX_PROBES)
-        met = family.probed_buckets(sample.matrix)[askers] == family.buckets(_matrix(truth["vector"]))[:, :, None]
-        found_within = np.logical_or.accumulate(met.any(axis=1), axis=1).mean(axis=0)
-        if found_within[-1] >= recall:
-            return family._replace(probes=int(np.argmax(found_within >= recall)) + 1)
-    return _one_bucket(dimension)
-
-
-def _one_bucket(dimension: int) -> HashFamily:
-    """The family without projections, whose search is exact."""
-    return HashFamily(np.empty((1, 0, dimension + 1)), np.empty((1, 0)), 1.0, 1)
+    truth = vectors.join(F.broadcast(nearest), "id").toArrow().sort_by([("query_id", "ascending"), ("id", "ascending")])
+    askers, neighbours = np.searchsorted(sample.ids, truth["query_id"].to_numpy()), _matrix(truth["vector"])
+    return Calibration(sample.matrix, askers, neighbours, strangers.matrix, longest, queries.count(), count)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -252,7 +194,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, part: total + part.cast("double") * part))
     rows = rows.select(F.col("vec_id").cast("long"), "embedding", length).toDF("id", "vector", "length")
     rows = rows.where(F.col("id").isNotNull() & (F.col("length") > 0) & (F.col("length") < math.inf))
-    return stored(rows.groupBy("id").agg(F.max(F.struct("vector", "length")).alias("best")).select("id", "best.*"))
+    rows = rows.groupBy("id").agg(F.max(F.struct("vector", "length")).alias("best")).select("id", "best.*")
+    return stored(rows.withColumn("dimension", F.size("vector")))
 
 
 def nearest_neighbours(
@@ -260,32 +203,44 @@ def nearest_neighbours(
     vectors: DataFrame,
     k: int = 10,
     recall: float = 0.96,
-    tables: int = 8,
+    max_tables: int = 32,
     sample_size: int = 200,
     seed: int = 0,
     part_rows: int = PART_ROWS,
+    exact: bool = False,
 ) -> DataFrame:
     """For each of `queries`, the `k` of `vectors` (both `vec_id`, `embedding`) with the largest inner product found.
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`, the exact product in double precision; ties go to the
-    lower id, and a query never finds its own id. The search aims at `recall`, as measured on `sample_size` queries.
-    A query that meets fewer than `k` candidates is searched exactly, so only a lack of vectors shortens its list.
-
-    Rows take no part if their id is null, or their vector is null, zero, not finite, holds a null or has another
-    dimension than most of `vectors`. An id with several vectors keeps the greatest. Other columns are ignored.
+    lower id, and a query never finds its own id. The search aims at `recall`, as measured on `sample_size` queries,
+    with up to `max_tables` copies of the index and as many probes as that takes. A query that meets fewer than `k`
+    candidates is compared with all vectors, in blocks, so only a lack of vectors shortens its list. With `exact`,
+    every query is.
+
+    Each dimension, however high, is searched on its own. Rows take no part if their id is null, or their vector is
+    null, zero, not finite or holds a null. An id with several vectors keeps the greatest, so repeated rows count once.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    queries, vectors = _usable(queries), _usable(vectors)
-    dimensions = vectors.groupBy(F.size("vector").alias("dimension")).count()
-    commonest = dimensions.orderBy(F.desc("count"), "dimension").first()
-    dimension = commonest.dimension if commonest else 0
-    queries, vectors = (rows.where(F.size("vector") == dimension) for rows in (queries, vectors))
-    if queries.isEmpty():
-        return queries.selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score")
-
-    family = _fit_family(queries, vectors, k, recall, tables, sample_size, seed)
-    found = stored(_search(queries, vectors, family, k, part_rows))
-    short = stored(queries.join(found.where(F.col("rank") == k).selectExpr("query_id AS id"), "id", "left_anti"))
-    if short.isEmpty():
-        return found
-    complete = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti")
-    return complete.union(_search(short, vectors, _one_bucket(dimension), k, part_rows))
+
+    def within_dimension(asking: DataFrame, held: DataFrame, count: int, dimension: int) -> DataFrame:
+        # With no more vectors than places, every list would come out short.
+        if exact or count <= k:
+            return _search(asking, held, HashFamily.one_bucket(dimension), k, part_rows)
+        family = cheapest_family(_calibration(asking, held, k, sample_size, seed), recall, max_tables, seed)
+        found = stored(_search(asking, held, family, k, part_rows))
+        short = stored(asking.join(found.where(F.col("rank") == k).selectExpr("query_id AS id"), "id", "left_anti"))
+        if short.isEmpty():
+            return found
+        complete = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti")
+        return complete.union(_search(short, held, HashFamily.one_bucket(dimension), k, part_rows))
+
+    def search() -> DataFrame:
+        asking, held = _usable(queries), _usable(vectors)
+        lists = [asking.selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score").limit(0)]
+        shared = held.groupBy("dimension").count().join(asking.select("dimension").distinct(), "dimension")
+        for dimension, count in shared.collect():
+            sides = (rows.where(F.col("dimension") == dimension) for rows in (asking, held))
+            lists.append(within_dimension(*sides, count, dimension))
+        return union_all(lists)
+
+    return settled(search)

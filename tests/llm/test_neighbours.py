@@ -6,10 +6,14 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from mostrador.llm.neighbours import HashFamily, nearest_neighbours, perturbation_sets
+from mostrador.llm import neighbours
+from mostrador.llm.neighbours import nearest_neighbours
 from mostrador.llm.queries import similar_embeddings
+from mostrador.llm.stable_hashing import HashFamily, cheapest_family
 from mostrador.operators.frames import small_table
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -74,12 +78,45 @@ def test_no_candidates_give_no_rows(spark, rows):
     assert found.collect() == []
 
 
+def test_each_dimension_is_searched_on_its_own(spark):
+    flat = {number: [float(number), 1.0] for number in range(10)}
+    solid = {number: [1.0, 2.0, float(number)] for number in (20, 21, 22)}
+    table = small_table(spark, [*flat.items(), *solid.items(), (40, [5.0])], VECTORS)
+    expected = {0: brute_force(flat, 0, 4), 20: brute_force(solid, 20, 4)}
+    for exact in (False, True):
+        assert lists_of(nearest_neighbours(table.where("vec_id % 20 = 0"), table, 4, exact=exact)) == expected
+
+
+def test_fifty_thousand_clustered_vectors_need_a_tenth_of_the_products(spark, tmp_path, monkeypatch):
+    draw, families = np.random.default_rng(1), []
+    matrix = draw.normal(size=(500, 64))[draw.integers(500, size=50_000)] + 0.5 * draw.normal(size=(50_000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    pq.write_table(pa.table({"vec_id": range(len(matrix)), "embedding": list(matrix)}), tmp_path / "vectors.parquet")
+    table = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+
+    def recorded(*arguments) -> HashFamily:
+        families.append(cheapest_family(*arguments))
+        return families[-1]
+
+    monkeypatch.setattr(neighbours, "cheapest_family", recorded)
+    lists = lists_of(nearest_neighbours(table.where("vec_id % 20 = 0"), table, 20))
+    truths = (np.argpartition(-(matrix @ matrix[query]), 21)[:21] for query in lists)
+    hits = sum(len(dict(found).keys() & set(truth)) for found, truth in zip(lists.values(), truths, strict=True))
+    assert len(lists) == 2500 and hits >= 0.9 * 20 * len(lists)
+
+    (family,) = families
+    (probes, visited), held = family.probed_buckets(matrix[::20]), np.sort(family.buckets(matrix)[1])
+    products = (np.searchsorted(held, visited, "right") - np.searchsorted(held, visited)).sum()
+    assert probes.mean() > 2 * len(family.offsets) > 2 and products < 0.1 * len(lists) * len(matrix)
+    assert probes.mean() == pytest.approx(family.expected_probes(), rel=0.5)
+
+
 def test_probes_cross_the_nearest_boundaries_first():
-    assert len({tuple(row) for row in perturbation_sets(3, 100)}) == 3**3
-    family = HashFamily(np.zeros((1, 2, 2)), np.array([[0.1, 0.7]]), 1.0, 5)
+    family = HashFamily(np.zeros((1, 2, 2)), np.array([[0.1, 0.7]]), 1.0, reach=0.495)
 
     def bucket(*slots: int) -> int:
-        return family._replace(offsets=np.array([slots]) + 0.5).buckets(np.ones((1, 1)))[0, 0]
+        return family._replace(offsets=np.array([slots]) + 0.5).buckets(np.ones((1, 1)))[1][0]
 
-    visited = family.probed_buckets(np.ones((1, 1)))[0, 0].tolist()
+    visited = family.probed_buckets(np.ones((1, 1)))[1].tolist()
     assert visited == [bucket(0, 0), bucket(-1, 0), bucket(0, 1), bucket(-1, 1), bucket(0, -1)]
+    assert len(set(family._replace(reach=2.0).probed_buckets(np.ones((1, 1)))[1])) == 3**2
