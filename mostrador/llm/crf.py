@@ -10,18 +10,40 @@ from collections.abc import Callable
 
 import numpy as np
 
-from mostrador.llm.words import offsets_of
+from mostrador.llm.words import offsets_of, ranges
 
+SEGMENT = 256
 HISTORY = 12
 TOLERANCE = 1e-8
 MAX_FIT_STEPS = 5000
 
 
+def _transfers(emissions: np.ndarray, starts: np.ndarray, step: int, stickiness: float) -> np.ndarray:
+    """For each whole segment, the log weights from label 1 and 0 at its start to label 1 after it, then to label 0."""
+    good, bad = np.array([0.0, -np.inf]), np.array([-np.inf, 0.0])
+    for offset in range(0, step * SEGMENT, step):
+        good = good + emissions[starts + offset, None]
+        good, bad = np.logaddexp(good, bad - stickiness), np.logaddexp(good - stickiness, bad)
+    return np.hstack([good, bad])
+
+
 def _messages(
     emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int, stickiness: float
 ) -> np.ndarray:
-    """The log-odds that each position receives from the part of its chain that lies towards `starts`."""
+    """The log-odds that each position receives from the part of its chain that lies towards `starts`.
+
+    Chains are cut into segments. A message crosses a whole segment in one step, and then all segments are
+    walked side by side, so a long chain costs no more steps per position than many short ones.
+    """
+    segments = -(-lengths // SEGMENT)
+    skipped = SEGMENT * ranges(np.zeros_like(segments), segments)
+    starts = np.repeat(starts, segments) + step * skipped
+    lengths = np.minimum(np.repeat(lengths, segments) - skipped, SEGMENT)
     received = np.zeros(len(emissions))
+    if len(crossed := starts[np.flatnonzero(skipped) - 1]):
+        for start, weights in zip(crossed, _transfers(emissions, crossed, step, stickiness), strict=True):
+            good, bad = np.logaddexp(weights[::2] + received[start], weights[1::2])
+            received[start + step * SEGMENT] = good - bad
     longest_first = np.argsort(-lengths)
     places = starts[longest_first]
     for running in np.searchsorted(-lengths[longest_first], -np.arange(1, lengths.max(initial=0))).tolist():
@@ -35,8 +57,15 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def marginals(emissions: np.ndarray, lengths: np.ndarray, stickiness: float) -> np.ndarray:
+    """For chains laid end to end: each position's marginal of label 1."""
+    offsets = offsets_of(lengths)
+    log_odds = emissions + _messages(emissions, offsets[:-1], lengths, 1, stickiness)
+    return _sigmoid(log_odds + _messages(emissions, offsets[1:] - 1, lengths, -1, stickiness))
+
+
 def forward_backward(emissions: np.ndarray, lengths: np.ndarray, stickiness: float) -> tuple[np.ndarray, float, float]:
-    """For chains laid end to end: each position's marginal of label 1, the log partition, and the expected changes."""
+    """The `marginals`, and what a fit needs beside them: the log partition and the expected changes of label."""
     offsets = offsets_of(lengths)
     forward = emissions + _messages(emissions, offsets[:-1], lengths, 1, stickiness)
     from_behind = _messages(emissions, offsets[1:] - 1, lengths, -1, stickiness)
@@ -77,9 +106,9 @@ def fit(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty:
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         emissions = features @ point[:-1]
-        marginals, log_partition, changes = forward_backward(emissions, lengths, point[-1])
+        expected, log_partition, changes = forward_backward(emissions, lengths, point[-1])
         loss = log_partition - emissions @ labels + point[-1] * changed.sum() + penalty * (point @ point) / 2
-        gradient = np.append((marginals - labels) @ features, changed.sum() - changes) + penalty * point
+        gradient = np.append((expected - labels) @ features, changed.sum() - changes) + penalty * point
         return loss / len(labels), gradient / len(labels)
 
     point = _minimise(objective, np.zeros(features.shape[1] + 1))

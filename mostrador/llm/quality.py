@@ -6,7 +6,7 @@ it, never their language or topic, and a document's score is the length-weighted
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.llm import crf
-from mostrador.llm.crf import forward_backward
 from mostrador.llm.frames import stored, with_results
 from mostrador.llm.words import AS_WRITTEN, SPACE, Words, as_bytes, cut_bytes, offsets_of, slices
 
@@ -32,6 +31,8 @@ BYTE_KINDS = (
     b"#$%&*+@^`~",
 )
 SENTENCE_ENDS = b".!?\"'"
+FILLED_LINE = r"[^\x20\x09-\x0D][^\n]*+"
+BLOCK_LINES = 1 << 15
 DOCUMENTS_PER_CHAIN = 4
 PENALTY = 1.0
 
@@ -43,15 +44,15 @@ class QualityModel(NamedTuple):
     stickiness: float
 
 
-def _is_repeat(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether each value has occurred earlier in its group. Both are numbers from 0."""
+def _is_repeat(values: np.ndarray) -> np.ndarray:
+    """Whether each value has occurred earlier."""
     repeated = np.ones(len(values), bool)
-    repeated[np.unique(groups * (int(values.max(initial=0)) + 1) + values, return_index=True)[1]] = False
+    repeated[np.unique(values, return_index=True)[1]] = False
     return repeated
 
 
-def _line_shapes(words: Words, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of measures for each line of `words`, which belongs to one of `documents`, and each line's bytes."""
+def _line_shapes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A row of measures for each line of `words`, and each line's bytes."""
     lines, line_offsets = len(words.counts), words.offsets[words.first]
     sizes, counts, owners = np.diff(line_offsets), np.maximum(words.counts, 1), words.owners()
     kind_of = np.zeros(256, np.uint8)
@@ -66,9 +67,8 @@ def _line_shapes(words: Words, documents: np.ndarray) -> tuple[np.ndarray, np.nd
     numbers, _ = words.encoded()
     word_sizes = np.diff(words.offsets) - 1
     stutters = np.append(False, (numbers[1:] == numbers[:-1]) & (owners[1:] == owners[:-1]))[: len(numbers)]
-    word_marks = (_is_repeat(owners, numbers), stutters, word_sizes <= 3, word_sizes > 20)
+    word_marks = (_is_repeat(owners * len(numbers) + numbers), stutters, word_sizes <= 3, word_sizes > 20)
     word_shares = np.column_stack([np.bincount(owners, mark, lines) / counts for mark in word_marks])
-    line_numbers = cut_bytes(words.data, line_offsets).dictionary_encode().indices.to_numpy()
     last_bytes = np.append(words.data, np.uint8(SPACE))[np.maximum(line_offsets[1:] - 2, 0)]
     # Shares say little about a line of a few words, so they also enter in proportion to its length.
     evidence = np.minimum(words.counts / 12, 1)[:, None]
@@ -80,32 +80,70 @@ def _line_shapes(words: Words, documents: np.ndarray) -> tuple[np.ndarray, np.nd
         np.log1p(words.counts) / 4,
         np.log1p(sizes / counts),
         np.isin(last_bytes, list(SENTENCE_ENDS)),
-        _is_repeat(documents, line_numbers),
     ]
     return np.column_stack(measures), sizes
 
 
-def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the lines that are not blank: their features, their sizes, and how many of them each text has.
+def _filled_lines(texts: pa.Array, condense: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """For the lines that are not blank: their measures, sizes and texts' numbers, and whether each repeats one before.
 
-    A line's features are its own measures, those of the lines before and after it, whether those exist, and a 1.
+    Lines are measured a block at a time, and only what `condense` makes of the measures is kept.
     """
     lines = pc.split_pattern(as_bytes(texts), b"\n")
-    documents = pc.list_parent_indices(lines).to_numpy()
-    shapes, sizes = _line_shapes(Words(lines.flatten(), AS_WRITTEN), documents)
-    shapes, documents, sizes = shapes[sizes > 0], documents[sizes > 0], sizes[sizes > 0]
-    has_previous, has_next = np.diff(documents, prepend=-1) == 0, np.diff(documents, append=-1) == 0
-    previous = np.roll(shapes, 1, axis=0) * has_previous[:, None]
-    following = np.roll(shapes, -1, axis=0) * has_next[:, None]
-    features = np.column_stack([shapes, previous, following, has_previous, has_next, np.ones(len(shapes))])
-    return features, sizes, np.bincount(documents, minlength=len(texts))
+    owners, lines, blocks = pc.list_parent_indices(lines).to_numpy(), lines.flatten(), []
+    for start in range(0, len(lines), BLOCK_LINES):
+        words = Words(lines[start : start + BLOCK_LINES], AS_WRITTEN)
+        (shapes, sizes), filled = _line_shapes(words), np.flatnonzero(words.counts)
+        digests = words.phrase_hashes(words.first[filled], words.first[filled + 1], 0).view(np.int64)
+        blocks.append((condense(shapes[filled]), sizes[filled], owners[start + filled], digests))
+    measures, sizes, owners, digests = map(np.concatenate, zip(*blocks, strict=True))
+    blocks.clear()
+    return measures, sizes, owners, _is_repeat(digests + owners)
+
+
+def _has_neighbour(owners: np.ndarray) -> dict[int, np.ndarray]:
+    """Whether each line has one before it and one after it in its text, by the shift that brings that one here."""
+    return {1: np.diff(owners, prepend=-1) == 0, -1: np.diff(owners, append=-1) == 0}
+
+
+def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the lines that are not blank, and how many of them each text has.
+
+    A line's features are its own measures, those of the lines before and after it, whether those exist, and a 1.
+    """
+    shapes, _, owners, repeats = _filled_lines(texts, np.float32)
+    shapes, neighbours = np.column_stack([shapes, repeats]), _has_neighbour(owners)
+    around = (np.roll(shapes, shift, axis=0) * exists[:, None] for shift, exists in neighbours.items())
+    features = np.column_stack([shapes, *around, *neighbours.values(), np.ones(len(shapes), bool)])
+    return features, np.bincount(owners, minlength=len(texts))
+
+
+def _emissions(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The product of `weights` with the `line_features`, which are never laid out, and the lines' sizes and texts."""
+    by_role, (*for_neighbours, bias) = weights[:-3].reshape(3, -1), weights[-3:]
+    votes, sizes, owners, repeats = _filled_lines(texts, lambda shapes: np.einsum("lm,rm->lr", shapes, by_role[:, :-1]))
+    np.add(votes, by_role[:, -1], out=votes, where=repeats[:, None])
+    emissions = votes[:, 0] + bias
+    for role, (shift, exists) in enumerate(_has_neighbour(owners).items()):
+        emissions += (np.roll(votes[:, role + 1], shift) + for_neighbours[role]) * exists
+    return emissions, sizes, owners
+
+
+def score_texts(texts: pa.Array, model: QualityModel) -> pa.StructArray:
+    """The results of `score_quality` for a few texts, inside a task."""
+    emissions, sizes, owners = _emissions(texts, np.array(model.weights))
+    lines = np.bincount(owners, minlength=len(texts))
+    marginals = crf.marginals(emissions, lines, model.stickiness)
+    good, total = (np.bincount(owners, amount, len(texts)) for amount in (marginals * sizes, sizes))
+    per_line = pa.ListArray.from_arrays(offsets_of(lines).astype(np.int32), marginals.astype(np.float32))
+    return pa.StructArray.from_arrays([pa.array(good / np.maximum(total, 1)), per_line], ["score", "line_scores"])
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"]):
-            features, _, lines = line_features(batch["text"][part])
-            as_bytes_per_line = features.astype(np.float32).view(np.uint8)
+        for part in slices(batch["text"], 1 << 18):
+            features, lines = line_features(batch["text"][part])
+            as_bytes_per_line = features.view(np.uint8)
             packed = cut_bytes(as_bytes_per_line.ravel(), offsets_of(lines) * as_bytes_per_line.shape[1])
             columns = {"lines": pa.array(lines, pa.int64()), "features": packed.cast(pa.binary())}
             yield pa.record_batch({"draw": batch["draw"][part], "label": batch["label"][part], **columns})
@@ -125,13 +163,15 @@ def fit_quality_model(
     votes = votes.agg((F.avg("label") >= 0.5).cast("double").alias("label"))
     sample = votes.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    # The label is named so that Spark counts lines after the join, in the sample alone.
+    lines = F.when(F.col("label").isNotNull(), F.regexp_count("text", F.lit(FILLED_LINE)))
+    examples = examples.where(lines.between(1, max_lines))
     examples = examples.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "label", "text")
     examples = stored(examples.mapInArrow(_featured, "draw long, label double, lines long, features binary"))
 
-    usable = examples.where(F.col("lines").between(1, max_lines))
-    chosen = usable.select("draw", "lines").distinct().orderBy("draw").limit(max_documents)
+    chosen = examples.select("draw", "lines").distinct().orderBy("draw").limit(max_documents)
     chosen = chosen.withColumn("reach", F.sum("lines").over(Window.orderBy("draw"))).where(F.col("reach") <= max_lines)
-    table = usable.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"]).toArrow()
+    table = examples.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"]).toArrow()
 
     width = line_features(pa.array([""]))[0].shape[1]
     if not len(table):
@@ -152,21 +192,12 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`docs` with `score`, from 0 (bad) to 1 (good), and `line_scores`, the marginal of each line that is not blank.
 
-    Only the text decides, all of it, so equal texts score alike. A null, empty or blank text scores 0.
-    Nothing is shuffled.
+    Only the text decides, all of it, so equal texts and repeated rows score alike. A null, empty or blank text scores
+    0, and an empty table gives no rows. Nothing is shuffled. A very long text takes about 150 bytes per line.
     """
-    weights, stickiness = np.array(model.weights), model.stickiness
-
-    def scored(texts: pa.Array) -> pa.Array:
-        features, sizes, lines = line_features(texts)
-        marginals, _, _ = forward_backward((features * weights).sum(axis=1), lines, stickiness)
-        owners = np.repeat(np.arange(len(texts)), lines)
-        good, total = (np.bincount(owners, amount, len(texts)) for amount in (marginals * sizes, sizes))
-        per_line = pa.ListArray.from_arrays(offsets_of(lines).astype(np.int32), marginals.astype(np.float32))
-        return pa.StructArray.from_arrays([pa.array(good / np.maximum(total, 1)), per_line], ["score", "line_scores"])
 
     @F.arrow_udf("score double, line_scores array<float>")
     def quality(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([scored(texts[part]) for part in slices(texts, 1 << 20)])
+        return pa.concat_arrays([score_texts(texts[part], model) for part in slices(texts, 1 << 20)])
 
     return with_results(docs, quality("text"))

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import math
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mostrador.llm import crf
-from mostrador.llm.quality import fit_quality_model, score_quality
+from mostrador.llm import crf, quality
+from mostrador.llm.quality import BYTE_KINDS, SENTENCE_ENDS, QualityModel, fit_quality_model, score_quality, score_texts
 from mostrador.llm.queries import document_quality, is_held_out, scored
 from mostrador.operators.frames import small_table
 from tests.llm.corpus import documents, prose, with_odd_rows
 
 LABELS = "doc_id long, label int"
+ANY_MODEL = QualityModel(tuple(np.random.default_rng(0).normal(size=87) / 2), stickiness=2.0)
 
 
 def good(seed: int) -> str:
@@ -33,7 +37,56 @@ def model(spark):
     return fit_quality_model(documents(spark, rows + rows[:3]), small_table(spark, labels, LABELS))
 
 
-def test_forward_backward_equals_enumeration():
+def plain_line_scores(text: str, model: QualityModel) -> list[float]:
+    """The features and marginals of a text's lines, one line at a time."""
+    shapes, seen = [], set()
+    for words in filter(None, (line.split() for line in text.encode().split(b"\n"))):
+        line, count = b" ".join(words), len(words)
+        size, evidence = len(line) + 1, min(count / 12, 1)
+        kinds = [math.sqrt(sum(byte in kind for byte in line) / size) for kind in BYTE_KINDS]
+        marks = [count - len(set(words)), sum(one == other for one, other in pairwise(words))]
+        marks += [sum(len(word) <= 3 for word in words), sum(len(word) > 20 for word in words)]
+        groups = (kinds, [mark / count for mark in marks])
+        shape = [share * factor for shares in groups for factor in (1, evidence) for share in shares]
+        shape += [math.log1p(count) / 4, math.log1p(size / count), line[-1] in SENTENCE_ENDS, line in seen]
+        shapes.append(shape)
+        seen.add(line)
+    padded = [[0] * 28, *shapes, [0] * 28]
+    features = ([*own, *padded[at], *padded[at + 2], at > 0, at < len(shapes) - 1, 1] for at, own in enumerate(shapes))
+    factors = [np.array([1, math.exp(np.dot(row, model.weights))]) for row in features]
+
+    def messages(factors: list[np.ndarray]) -> list[np.ndarray]:
+        received = [np.ones(2)]
+        for factor in factors[:-1]:
+            belief = received[-1] * factor
+            received.append((belief + math.exp(-model.stickiness) * belief[::-1]) / belief.sum())
+        return received
+
+    beliefs = np.prod([factors, messages(factors), messages(factors[::-1])[::-1]], axis=0)
+    return list(beliefs[:, 1] / beliefs.sum(axis=1))
+
+
+def test_blocks_and_segments_give_the_scores_of_a_plain_walk(monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_LINES", 100)
+    lines = [(good, junk)[seed % 7 > 4](seed % 90) + "\n \n12 12 Ünï!" * (seed % 3 == 0) for seed in range(300)]
+    texts = ["\n".join(lines), "one", "\r\n".join(lines[:80]), "x" * 30 + "\nx  y\nx y"]
+    for text, found in zip(texts, score_texts(pa.array(texts), ANY_MODEL).to_pylist(), strict=True):
+        assert found["line_scores"] == pytest.approx(plain_line_scores(text, ANY_MODEL), abs=1e-6)
+
+
+def test_a_million_lines_are_scored_whole_in_little_memory():
+    tracemalloc.start()
+    (found,) = score_texts(pa.array(["ab\n7!\n" * 500_000]), ANY_MODEL)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    scores, expected = found["line_scores"].values.to_numpy(), plain_line_scores("ab\n7!\n" * 200, ANY_MODEL)
+    assert peak < 150e6 and len(scores) == 1_000_000
+    assert [*scores[:200], *scores[-200:]] == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("segment", [2, crf.SEGMENT])
+def test_forward_backward_equals_enumeration(monkeypatch, segment):
+    monkeypatch.setattr(crf, "SEGMENT", segment)
     lengths, stickiness = np.array([3, 0, 1, 5, 0]), 1.3
     emissions = np.random.default_rng(0).normal(size=9) * 2
     marginals, log_partition, changes = [], 0.0, 0.0
