@@ -1,8 +1,8 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs". Linked nodes start in a
-random shard and then move, step by step, to the shard that holds most of their neighbours, as far as its quota
-allows. Nodes without a neighbour in their shard cost nothing to move, so at the end they fill the shards evenly.
+After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs". Linked nodes start evenly
+spread, and then move, step by step, to the shard that holds most of their neighbours, as far as its quota allows.
+Nodes without a neighbour in their shard cost nothing to move, so at the end they fill the shards evenly.
 Everything runs as built-in Spark functions.
 """
 
@@ -13,12 +13,28 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.llm.frames import attach, spare_name, stored
+from mostrador.functions.text import sql_name
+from mostrador.llm.frames import attach, settled, spare_name, stored
 from mostrador.operators.joins import lookup
 from mostrador.operators.ranking import running_totals
 from mostrador.operators.scratch import release
 
-ADMISSION_TICKETS = 1024
+
+def _start(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
+    """Each linked node with its `degree` and a first `shard`, so that all shards start with the same weight.
+
+    Each node lines up behind the best connected among itself and its neighbours, and the line is cut evenly.
+    """
+    linked = stored(nodes.join(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")), "node"))
+    standing = F.struct("degree", "draw", "node")
+    offers = lookup(edges, linked.select(F.col("node").alias("dst"), standing.alias("leader")), "dst")
+    leaders = offers.groupBy(F.col("src").alias("node")).agg(F.max("leader").alias("leader"))
+    linked = linked.join(leaders, "node").withColumn("leader", F.xxhash64(F.greatest("leader", standing)))
+    lined_up = running_totals(linked, [], ["leader", "draw", "node"], {"reach": F.col("weight")})
+    # As with the fair shares, the first shards take what does not divide evenly.
+    middle, share, rest = "(reach - weight / 2)", f"(reach_total DIV {shards})", f"reach_total % {shards}"
+    shard = f"int(greatest({middle} / ({share} + 1), try_divide({middle} - {rest}, {share}))) AS shard"
+    return lined_up.selectExpr(*nodes.columns, "degree", shard, "false AS has_moved")
 
 
 def _neighbourhood(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -46,38 +62,37 @@ def _admitted_moves(edges: DataFrame, state: DataFrame, shards: int, total: int)
     """The nodes that move in this step, each with its `target`; None if there are none.
 
     Of two neighbours who both want to move, the one with more links waits. So every move lowers the cut by its
-    gain, and the steps come to an end. A shard admits nodes up to its fair share less what stays. Those who gain
-    most and join the smallest crowd come first, so that a group too large for the shard does not shut out small ones.
+    gain, and the steps come to an end. A shard admits nodes up to its fair share less those that want to stay, so
+    full shards can exchange nodes. Those who gain most and join the smallest crowd come first, so that a group too
+    large for the shard does not shut out small ones.
     """
     wants_to_move, turn = F.col("at_best") > F.col("at_home"), F.struct("degree", "draw", "node")
     room = _fair_share(F.col("shard"), shards, total) - F.sum(F.when(~wants_to_move, F.col("weight")).otherwise(0))
     rooms = dict(state.groupBy("shard").agg(room).collect())
-    wishes = state.where(wants_to_move & F.col("best").isin([shard for shard, left in rooms.items() if left > 0]))
+    left = F.lit([rooms.get(shard, 0) for shard in range(shards)])[F.col("best")]
+    wishes = state.where(wants_to_move & (F.col("weight") <= left))
     if wishes.isEmpty():
         return None
-    rivals = lookup(edges, wishes.select(F.col("node").alias("dst"), turn.alias("turn")), "dst")
-    rivals = rivals.groupBy(F.col("src").alias("node")).agg(F.min("turn").alias("rival"))
-    movers = wishes.join(rivals, "node", "left").where(F.col("rival").isNull() | (turn < F.col("rival")))
-    # Movers queue in classes, by the order of their gain and a ticket, so a shard's queue has a bounded length.
-    classes = ("floor(log2((at_best - at_home) / crowd)) AS gain", f"pmod(draw, {ADMISSION_TICKETS}) AS ticket")
-    movers = stored(movers.selectExpr("node", "weight", "best AS target", *classes))
-
-    queue = movers.groupBy("target", "gain", "ticket").agg(F.sum("weight").alias("arriving"))
-    arrived = F.sum("arriving").over(Window.partitionBy("target").orderBy(F.desc("gain"), "ticket"))
-    left = F.lit([rooms.get(shard, 0) for shard in range(shards)])[F.col("target")]
-    admitted = queue.withColumn("arrived", arrived).where(F.col("arrived") <= left).select("target", "gain", "ticket")
-    moves = stored(lookup(movers, admitted, admitted.columns, "left_semi").select("node", "target"))
-    release(movers)
-    return None if moves.isEmpty() else moves
+
+    def admitted() -> DataFrame:
+        rivals = lookup(edges, wishes.select(F.col("node").alias("dst"), turn.alias("turn")), "dst")
+        rivals = rivals.groupBy(F.col("src").alias("node")).agg(F.min("turn").alias("rival"))
+        movers = wishes.join(rivals, "node", "left").where(F.col("rival").isNull() | (turn < F.col("rival")))
+        movers = movers.selectExpr("node", "weight", "draw", "best", "(at_best - at_home) / crowd AS gain")
+        queue = running_totals(movers, ["best"], [F.desc("gain"), "draw", "node"], {"arrived": F.col("weight")})
+        return queue.where(F.col("arrived") <= left).select("node", F.col("best").alias("target"))
+
+    return settled(admitted)
 
 
 def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, total: int) -> DataFrame:
     """The `_neighbourhood` of all linked nodes, once no move is admitted any more."""
-    labels = nodes.join(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")), "node")
-    labels = labels.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)).cast("int"))
+    labels = settled(lambda: _start(nodes, edges, shards))
     state = stored(_neighbourhood(edges, labels))
     while (moves := _admitted_moves(edges, state, shards, total)) is not None:
-        moved = state.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
+        moved = state.join(moves, "node", "left").withColumns(
+            {"shard": F.coalesce("target", "shard"), "has_moved": F.expr("has_moved OR target IS NOT NULL")}
+        )
         spent, state = state, stored(_neighbourhood(edges, moved.select(*labels.columns)))
         release(spent, moves)
     return state
@@ -86,22 +101,24 @@ def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, total: int) -> D
 def _levelled(nodes: DataFrame, state: DataFrame, shards: int, total: int) -> DataFrame:
     """Each node's `shard`: its own if a neighbour is there and it fits, the best attached first; else a gap to fill."""
 
-    def gaps(settled: DataFrame) -> list[int]:
-        loads = dict(settled.groupBy("shard").agg(F.sum("weight")).collect())
+    def gaps(staying: DataFrame) -> list[int]:
+        loads = dict(staying.groupBy("shard").agg(F.sum("weight")).collect())
         return [total // shards + (shard < total % shards) - loads.get(shard, 0) for shard in range(shards)]
 
-    settled = state.where("at_home > 0").select(*nodes.columns, "shard", "at_home")
-    if min(left := gaps(settled)) < 0:
-        ranked = running_totals(settled, ["shard"], [F.desc("at_home"), "draw", "node"], {"reach": F.col("weight")})
-        settled = stored(ranked.where(F.col("reach") <= _fair_share(F.col("shard"), shards, total)))
-        left = gaps(settled)
+    staying = state.where("at_home > 0").select(*nodes.columns, "shard", "at_home", "has_moved")
+    if min(left := gaps(staying)) < 0:
+        # Newcomers go first: they were admitted in place of nodes that wanted to leave and then could not.
+        claim = [F.desc("at_home"), "has_moved", "draw", "node"]
+        ranked = running_totals(staying, ["shard"], claim, {"reach": F.col("weight")})
+        staying = stored(ranked.where(F.col("reach") <= _fair_share(F.col("shard"), shards, total)))
+        left = gaps(staying)
 
     # The gaps lie end to end on a line, as do the loose nodes; a node goes to the gap that holds its middle.
-    loose = nodes.join(settled.select("node"), "node", "left_anti").join(state.select("node", "best"), "node", "left")
+    loose = nodes.join(staying.select("node"), "node", "left_anti").join(state.select("node", "best"), "node", "left")
     loose = running_totals(loose, [], [F.col("best").asc_nulls_last(), "draw", "node"], {"reach": F.col("weight")})
     middle = F.col("reach") - F.col("weight") / 2
     shard = F.size(F.filter(F.lit(list(accumulate(left[:-1]))).cast("array<long>"), lambda end: end <= middle))
-    return settled.select(*nodes.columns, "shard").union(loose.select(*nodes.columns, shard.alias("shard")))
+    return staying.select(*nodes.columns, "shard").union(loose.select(*nodes.columns, shard.alias("shard")))
 
 
 def partition_graph(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
@@ -115,36 +132,70 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFram
         raise ValueError("There must be at least one shard")
     nodes = nodes.select("node", "weight", "draw")
     ends = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    edges = stored(edges.where("src != dst").select(ends.alias("ends")).select("ends.*").distinct())
-    total = nodes.agg(F.sum("weight")).first()[0] or 0
-    state = _propagate(nodes, edges, shards, total)
-    release(edges)
-    placed = running_totals(_levelled(nodes, state, shards, total), ["shard"], ["draw", "node"], {"slot": F.lit(1)})
-    return placed.select("node", "shard", (F.col("slot") - 1).alias("slot"))
+
+    def placement() -> DataFrame:
+        links = stored(edges.where("src != dst").select(ends.alias("ends")).select("ends.*").distinct())
+        total = nodes.agg(F.sum("weight")).first()[0] or 0
+        placed = _levelled(nodes, _propagate(nodes, links, shards, total), shards, total)
+        placed = running_totals(placed, ["shard"], ["draw", "node"], {"slot": F.lit(1)})
+        return placed.select("node", "shard", (F.col("slot") - 1).alias("slot"))
+
+    return settled(placement)
+
+
+def _content(docs: DataFrame) -> Column:
+    """A hash of a whole row. Spark's own skips nulls and refuses maps, so both are spelled out."""
+    columns = [(F.col(sql_name(name)), data_type) for name, data_type in docs.dtypes]
+    values = (F.to_json(column) if "<" in data_type else column for column, data_type in columns)
+    return F.xxhash64(*values, *(column.isNull() for column, _ in columns))
+
+
+def _with_node_ids(rows: DataFrame) -> DataFrame:
+    """`rows` with a `node` id made of their `content` and their number among the rows with that content.
+
+    Which of two equal rows gets which number makes no difference. They are counted within the task that read them,
+    so a flood of one row stays spread out.
+    """
+    rows = rows.withColumn("task", F.shiftright("row", 33))
+    earlier_tasks = Window.partitionBy("content").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("content", "task").count().withColumn("earlier", F.sum("count").over(earlier_tasks))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("content", "task").orderBy("row")))
+    rows = rows.join(offsets.where("earlier > 0"), ["content", "task"], "left")
+    copy = F.col("copy") + F.coalesce("earlier", F.lit(0))
+    node = F.unhex(F.concat(F.lpad(F.hex("content"), 16, "0"), F.lpad(F.hex(copy), 12, "0")))
+    return rows.select("row", "group", "weight", node.alias("node"))
 
 
 def assign_shards(
     docs: DataFrame, shards: int, group: Column, weight: Column | None = None, seed: int = 0
 ) -> DataFrame:
-    """`docs` with a `shard` from 0 and a `slot` in it, so that rows with the same `group` value stay together.
+    """`docs` with a `shard` from 0 and a `slot` in it, so that few rows with the same `group` value are parted.
 
     Without `weight`, row counts differ by one at most; with it, each shard's sum is within one row of the mean, and
     a weight that is null or below 1 counts as 1. Slots are gapless from 0, in a seeded random order. Every row gets a
     slot of its own, repeated rows too. A row with a null group is linked to none. Each row of a group is linked to
-    the group's first, so a group costs as many links as it has rows, and one that exceeds a shard is split.
+    the group's first, so a group costs as many links as it has rows. One that exceeds a shard is split, and so is
+    about one per shard where too few single rows are left to fill the gaps.
+
+    The result depends on the rows and the seed alone, not on their order or partitioning. An empty table gives no
+    rows. Texts of any length are stored once and shuffled once; all else works on ids.
     """
-    names = {column: spare_name() for column in ("node", "group", "weight", "draw")}
     weight = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
-    # Row numbers depend on the task that makes them, so they are stored before anything relies on them.
-    values = {"node": F.monotonically_increasing_id(), "group": group, "weight": weight.cast("long")}
-    numbered = {names[column]: value for column, value in values.items()}
-    docs = stored(docs.withColumns(numbered).withColumn(names["draw"], F.xxhash64(F.lit(seed), names["node"])))
-    nodes = docs.select(*(F.col(name).alias(column) for column, name in names.items()))
-
-    grouped = nodes.where(F.col("group").isNotNull())
-    hubs = grouped.groupBy("group").agg(F.min("node").alias("dst"), F.count("*").alias("rows")).where("rows > 1")
-    edges = lookup(grouped, hubs, "group").select(F.col("node").alias("src"), "dst")
-    docs, found = attach(docs, {"node": F.col(names["node"])}, partition_graph(nodes, edges, shards))
+    # Row numbers depend on the task that makes them, so they are stored, and only lead back from a node to its row.
+    values = {"row": F.monotonically_increasing_id(), "content": _content(docs), "group": group}
+    values["weight"] = weight.cast("long")
+    names = {column: spare_name() for column in values}
+    docs = stored(docs.withColumns({names[column]: value for column, value in values.items()}))
+
+    def places() -> DataFrame:
+        nodes = _with_node_ids(docs.select(*(F.col(name).alias(column) for column, name in names.items())))
+        nodes = stored(nodes.withColumn("draw", F.xxhash64(F.lit(seed), "node")))
+        grouped = nodes.where(F.col("group").isNotNull())
+        hubs = grouped.groupBy("group").agg(F.min("node").alias("dst"), F.count("*").alias("rows")).where("rows > 1")
+        edges = lookup(grouped, hubs, "group").select(F.col("node").alias("src"), "dst")
+        return partition_graph(nodes, edges, shards).join(nodes, "node").select("row", "shard", "slot")
+
+    docs, found = attach(docs, {"row": F.col(names["row"])}, settled(places))
     return docs.withColumns({"shard": F.col(found)["shard"], "slot": F.col(found)["slot"]}).drop(found, *names.values())
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +67,29 @@ def test_propagation_cuts_few_edges_of_a_graph_with_communities(spark):
     assert len(shard) == 240 and sum(shard[one] != shard[other] for one, other in edges) < 0.15 * len(edges)
 
 
+def test_full_shards_split_few_groups_and_any_partitioning_gives_the_same_shards(spark):
+    # Two thousand groups of ten, in which every row comes twice. The 41 shards hold no whole number of groups.
+    rows = spark.range(20_000).selectExpr("id DIV 2 AS doc_id", "string(id DIV 10) AS text", "map('a', 1) AS tags")
+    placed, again = (assign_shards(docs, 41, F.col("text")).collect() for docs in (rows, rows.repartition(7)))
+    assert multiset(placed) == multiset(again)
+    assert_level(placed, 41)
+    assert sum(len(shards) > 1 for shards in shards_by(placed, "text").values()) <= 40
+    exactly_full = assign_shards(rows, 40, F.col("text")).collect()
+    assert all(len(shards) == 1 for shards in shards_by(exactly_full, "text").values())
+
+
+def test_the_cut_of_a_tiny_graph_is_that_of_an_exhaustive_search(spark):
+    edges = [*combinations(range(5), 2), *combinations(range(5, 10), 2), (0, 5), (0, 6), (3, 9), (9, 10)]
+    nodes = spark.range(12).select(F.col("id").alias("node"), F.lit(1).alias("weight"), F.xxhash64("id").alias("draw"))
+    placed = partition_graph(nodes, small_table(spark, edges, "src long, dst long"), 2).collect()
+
+    def cut(half: set[int]) -> int:
+        return sum((one in half) != (other in half) for one, other in edges)
+
+    assert_level(placed, 2)
+    assert cut({row.node for row in placed if row.shard}) == min(map(cut, map(set, combinations(range(12), 6))))
+
+
 def test_fewer_rows_than_shards(spark):
     assert_level(assign_shards(documents(spark, [(1, "a"), (1, "a"), (2, None)]), 40, text_digest()).collect(), 40)
 
