@@ -9,6 +9,11 @@ import re
 from importlib.resources import files
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+# The words and word pairs by which a wording says which licence it is about.
+NAMING_TERMS = (
+    "agpl", "apache", "bsd", "business source", "cc", "creative commons", "eclipse", "elastic", "general public",
+    "gnu", "gpl", "isc", "lgpl", "mit", "mozilla", "mpl", "server side",
+)
 
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -221,5 +226,9 @@ TEMPLATES = {
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0 Universal.", stock_text("CC0-1.0")),
     "Unlicense": ("This is free and unencumbered software released into the public domain.", stock_text("Unlicense")),
+    "EPL-2.0": ("Licensed under the Eclipse Public License, Version 2.0.",),
+    "BUSL-1.1": ("Licensed under the Business Source License 1.1.",),
+    "Elastic-2.0": ("Licensed under the Elastic License 2.0.",),
+    "SSPL-1.0": ("Licensed under the Server Side Public License, Version 1.",),
     RESERVED: ("All rights reserved.",),
 }

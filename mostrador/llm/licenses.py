@@ -1,22 +1,33 @@
 """The licence of every file in a tree: its own, or else that of the nearest directory with a licence file.
 
 Notices and licence files are compared with templates by the cosine of sparse TF-IDF vectors, as a join on their
-terms. Everything runs as built-in Spark functions, and only paths, notices and licence files are shuffled.
+terms. An SPDX identifier is a single term, so it matches wholly or not at all. Everything runs as built-in Spark
+functions, and only paths, notices and licence files are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.llm.frames import attach, spare_name, stored, text_or_empty
-from mostrador.llm.license_templates import RESERVED, TEMPLATES
+from mostrador.llm.frames import attach, settled, spare_name, stored, text_or_empty
+from mostrador.llm.license_templates import NAMING_TERMS, RESERVED, TEMPLATES
 from mostrador.operators.joins import lookup
 from mostrador.session import SHUFFLE_PARTITIONS
 
-LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-_][^/.]*)?(\.(txt|md|rst))?$"
+SOURCE_FILE = (
+    r"\.(?:[ch](?:pp)?|cc|cs|css|go|java|kt|scala|py[ci]?|rb|rs|[jt]sx?|php|pl|sh|sql|swift|json|xml|ya?ml|toml|csv)$"
+)
+# Such as LICENSE, licence.md, COPYING.LESSER, LICENSE-2.0.txt and MIT-LICENSE, but not license.py.
+LICENSE_FILE = (
+    rf"(?i)(?:^|/)(?![^/]*{SOURCE_FILE})(?:(?:un)?licen[sc]e|copying\d?|[^/]*[-_](?-i:LICEN[SC]E))(?:[-_.][^/]*)?$"
+)
+POINTS_TO_FILE = r"(?i)(?:licen[sc]e|copying)(?:\.\w+)?\W+file\b|\b(?:see|file|in)\W+(?-i:LICEN[SC]E|COPYING)\b"
+SPDX_LABEL = r"(?i)SPDX-License-Identifier:[ \t]*+"
+SPDX_ID = r"\w(?:[\w.:-]*\w)?\+?"
+SPDX_TAG = rf"{SPDX_LABEL}\(*+{SPDX_ID}(?:\)*+ ++(?:AND|OR|WITH) ++\(*+{SPDX_ID})*+\)*+"
 LEGAL_WORDS = (
     r"(?i)licen[sc]e|copyright|rights\W+reserved|permission|permitted|redistribut|public\W+domain|free\W+software"
     r"|hereby|conditions|disclaimer|endorse|creative\W+commons|\b[al]?gpl|\bcc\W+by"
@@ -32,6 +43,10 @@ SENTENCE_BREAK = r"\n|(?<=[.!?]) +(?=[A-Z])"
 UNKNOWN = "NOASSERTION"
 
 
+def _grants(name: Column) -> Column:
+    return ~name.isin(RESERVED, UNKNOWN)
+
+
 def _terms(passages: DataFrame, key: str) -> DataFrame:
     """The words and word pairs of each passage's `text`, with `frequency` as one plus the logarithm of their count."""
     words = passages.select(key, F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|\d+"), 0).alias("words"))
@@ -42,25 +57,32 @@ def _terms(passages: DataFrame, key: str) -> DataFrame:
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per `template` and `term`: the `license`, the term's `idf`, and its `share` of the template's unit vector."""
+    """Per `template` and `term`: the `license`, the term's `idf`, and its `share` of the template's unit vector.
+
+    `identifies` marks the terms that name the licence, or all terms of a template that does not name it.
+    """
     rows = [
         F.struct(F.struct(F.lit(name).alias("license"), F.lit(number)).alias("template"), F.lit(text).alias("text"))
         for name, texts in templates.items()
-        for number, text in enumerate((*texts, f"SPDX-License-Identifier: {name}"))
+        for number, text in enumerate(texts)
     ]
     terms = _terms(spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))), "template")
     rarity = terms.groupBy("term").agg(F.log(1 + len(templates) / F.count_distinct("template.license")).alias("idf"))
     terms = terms.join(F.broadcast(rarity), "term").withColumn("weight", F.col("frequency") * F.col("idf"))
-    lengths = terms.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    terms = terms.join(F.broadcast(lengths), "template")
-    return stored(terms.select("template", "term", "idf", (F.col("weight") / F.col("length")).alias("share")))
+    is_name, length = F.col("term").isin(*NAMING_TERMS), F.sqrt(F.sum(F.col("weight") ** 2))
+    lengths = terms.groupBy("template").agg(length.alias("length"), F.bool_or(is_name).alias("is_named"))
+    terms = terms.join(F.broadcast(lengths), "template").withColumn("identifies", is_name | ~F.col("is_named"))
+    return stored(terms.selectExpr("template", "term", "idf", "weight / length AS share", "identifies"))
 
 
 def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> DataFrame:
     """For each of `passages` (unique `passage`, `text`) that shares a term with a template: `license`, `similarity`.
 
-    A term weighs by how few licences use it. One that none uses, such as an author's name, weighs 1.
-    Ties go to the licence that is last by name. The templates are broadcast; they are literals of the program.
+    A term weighs by how few licences use it. One that none uses, such as an author's name, weighs 1. A passage
+    whose best template names its licence, while the passage does not, is worded like it but about another one, and
+    gives NOASSERTION. Ties go to the licence that is last by name.
+
+    The templates are broadcast; they are literals of the program.
     """
     return _best_matches(passages, _template_vectors(passages.sparkSession, templates))
 
@@ -74,8 +96,9 @@ def _best_matches(passages: DataFrame, vectors: DataFrame) -> DataFrame:
     terms = terms.select("passage", "term", (F.col("frequency") * F.coalesce("idf", F.lit(1.0))).alias("weight"))
     lengths = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = terms.join(F.broadcast(vectors), "term").groupBy("passage", "template")
-    products = products.agg(F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("product"))
-    best = products.groupBy("passage").agg(F.max(F.struct("product", "template.license")).alias("best"))
+    named = F.when(F.bool_or("identifies"), F.col("template.license")).otherwise(UNKNOWN).alias("license")
+    products = products.agg(F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("product"), named)
+    best = products.groupBy("passage").agg(F.max(F.struct("product", "license")).alias("best"))
     similarity = F.round(F.col("best.product") / F.col("length"), 6)
     return best.join(lengths, "passage").select("passage", "best.license", similarity.alias("similarity"))
 
@@ -97,7 +120,7 @@ def _passages() -> Column:
 
     Legal words only locate a notice. The comment block and the paragraph around each are taken whole, with wrapped
     lines rejoined. So are its sentence and its line, for a notice amid other text, and all those paragraphs
-    or sentences together.
+    or sentences together. Of a text with SPDX tags, only those are taken.
     """
     text = text_or_empty()
     comments = F.filter(F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0), lambda block: block.rlike(LEGAL_WORDS))
@@ -114,9 +137,25 @@ def _passages() -> Column:
         )
 
     notices = F.zip_with(F.array(comments), F.array(_located(F.array(text), PARAGRAPH_BREAK)), around)[0]
+    notices = F.when(text.rlike(SPDX_TAG), F.regexp_extract_all(text, F.lit(SPDX_TAG), 0)).otherwise(notices)
     return F.when(text.rlike(LEGAL_WORDS), F.array_distinct(notices)).otherwise(F.array().cast("array<string>"))
 
 
+def _tagged_license(tags: Column, names: Iterable[str]) -> Column:
+    """The licence or expression that SPDX tags state together, or NOASSERTION if one of their ids is not in `names`.
+
+    Exceptions, and whether later versions apply, are left out.
+    """
+    spellings = {name.lower(): name for name in (*names, "(", ")")} | {"and": " AND ", "or": " OR "}
+    spelling_of = F.create_map(*(F.lit(part) for entry in spellings.items() for part in entry))
+    left_out = rf"{SPDX_LABEL}| +WITH +{SPDX_ID}|-only\b|-or-later\b|\+"
+    stated = F.array_distinct(F.transform(tags, lambda tag: F.lower(F.regexp_replace(tag, left_out, ""))))
+    joined = F.when(F.size(stated) == 1, stated[0]).otherwise(F.format_string("(%s)", F.array_join(stated, ") and (")))
+    terms = F.regexp_extract_all(joined, F.lit(r"[()]|[^() ]+"), 0)
+    expression = F.array_join(F.transform(terms, lambda term: F.try_element_at(spelling_of, term)), "", UNKNOWN)
+    return F.when(expression.contains(UNKNOWN), UNKNOWN).otherwise(expression)
+
+
 def _licenses_by_passage(notices: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The `license` and `similarity` of the best of each distinct `notice`'s `passages`, if it reaches `threshold`."""
     passages = notices.select("notice", F.explode("passages").alias("text"))
@@ -125,7 +164,7 @@ def _licenses_by_passage(notices: DataFrame, vectors: DataFrame, threshold: floa
     matches = matches.where(F.col("similarity") >= threshold)
     matches = lookup(passages.select("notice", "passage").distinct(), matches, "passage")
     # Reserving all rights is what a notice says when it grants none, and it often precedes a grant.
-    best = F.max(F.struct((F.col("license") != RESERVED).alias("grants"), "similarity", "license"))
+    best = F.max(F.struct(_grants(F.col("license")).alias("grants"), "similarity", "license"))
     return stored(matches.groupBy("notice").agg(best.alias("best")).select("notice", "best.license", "best.similarity"))
 
 
@@ -138,16 +177,23 @@ def _stated_licenses(notices: DataFrame, templates: Mapping[str, Sequence[str]],
     vectors = _template_vectors(notices.sparkSession, templates)
     texts = notices.where("is_whole").select("notice", F.col("passages")[0].alias("text")).distinct()
     decided = _best_matches(texts.toDF("passage", "text"), vectors).withColumnRenamed("passage", "notice")
-    decided = stored(decided.where((F.col("similarity") >= threshold) & (F.col("license") != RESERVED)))
+    decided = stored(decided.where((F.col("similarity") >= threshold) & _grants(F.col("license"))))
     undecided = lookup(texts, decided, "notice", "left_anti")
-    undecided = undecided.select("notice", F.array_union(_passages(), F.array("text")).alias("passages"))
+    whole = F.filter(F.array("text"), lambda text: ~text.rlike(SPDX_TAG))
+    undecided = undecided.select("notice", F.array_union(_passages(), whole).alias("passages"))
     others = notices.where("NOT is_whole").select("notice", "passages").union(stored(undecided))
-    return decided.union(_licenses_by_passage(others, vectors, threshold))
+    is_tagged = F.get("passages", 0).rlike(f"^{SPDX_TAG}$")
+    tagged = others.where(is_tagged).distinct()
+    tagged = tagged.select("notice", _tagged_license(F.col("passages"), templates).alias("license"))
+    tagged = stored(tagged.withColumn("similarity", (F.col("license") != UNKNOWN).cast("double")))
+    return decided.union(tagged).union(_licenses_by_passage(others.where(~is_tagged), vectors, threshold))
 
 
 def _inherited_licenses(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each distinct `directory` below a licence file: the best `license` in its nearest such ancestor."""
-    rank = F.struct("similarity", "license", F.col("path").alias("license_path"))
+    # A lesser licence only adds permissions to the GPL, whose text therefore lies beside it.
+    precedence = (F.col("license").startswith("LGPL").alias("is_lesser"), "similarity")
+    rank = F.struct(*precedence, "license", F.col("path").alias("license_path"))
     declared = license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.max(rank).alias("best"))
     steps = F.filter(F.split("directory", "/"), lambda step: step != "")
     lineage = directories.select("directory", steps.alias("steps"))
@@ -165,15 +211,21 @@ def detect_licenses(
 
     A file whose own text states a licence, with a cosine of `threshold` or more, has the origin `notice`. Any other
     takes that of the licence file (LICENSE, COPYING and the like) in its nearest directory, with the origin
-    `inherited`; of several there, the best match counts. An unrecognised licence file gives NOASSERTION and still
-    hides those above it. Otherwise the four columns are null. Paths are separated by `/`; empty steps are ignored.
+    `inherited`; of several there, a lesser GPL counts, or else the best match. Otherwise the four columns are null.
 
+    An unknown SPDX id, a notice of an unknown licence and an unrecognised licence file give NOASSERTION, and hide the
+    licences above them. A notice that grants nothing itself but points to the licence file inherits from it.
     A licence file is judged by its whole text, and by its parts only if the whole matches no licence.
 
-    A null text states nothing, and a file with a null path inherits nothing. Rows with the same path are judged
-    each by its own text, and repeated rows alike.
+    Paths are separated by `/`; empty steps are ignored. A null or empty text states nothing, a very long one is
+    searched to its end, and a file with a null path inherits nothing. Rows with the same path are judged each by its
+    own text, and repeated rows alike. An empty table gives no rows.
     """
-    passages, notice, directory, is_license_file = (spare_name() for _ in range(4))
+    return settled(lambda: _with_licenses(files, templates, threshold))
+
+
+def _with_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
+    passages, notice, directory, is_license_file, points_to_file = (spare_name() for _ in range(5))
     steps = F.filter(F.split("path", "/"), lambda step: step != "")
     files = files.withColumns(
         {
@@ -191,13 +243,15 @@ def detect_licenses(
     license_files = files.where(is_license_file).select("path", directory, notice).toDF("path", "directory", "notice")
     license_files = lookup(license_files, stated, "notice", "left").fillna({"license": UNKNOWN})
     directories = files.select(F.col(directory).alias("directory")).dropna().distinct()
+    files = files.withColumn(points_to_file, F.exists(passages, lambda passage: passage.rlike(POINTS_TO_FILE)))
     files, own = attach(files.drop(passages), {"notice": F.col(notice)}, stated)
     files, inherited = attach(files, {"directory": F.col(directory)}, _inherited_licenses(directories, license_files))
 
     def either(stated_value: Column, inherited_value: Column) -> Column:
-        return F.when(F.col(own).isNotNull(), stated_value).when(F.col(inherited).isNotNull(), inherited_value)
+        defers = F.col(own).isNull() | F.col(points_to_file) & ~_grants(F.col(own)["license"])
+        return F.when(defers & F.col(inherited).isNotNull(), inherited_value).when(F.col(own).isNotNull(), stated_value)
 
     results = {field: either(F.col(own)[field], F.col(inherited)[field]) for field in ("license", "similarity")}
     results["origin"] = either(F.lit("notice"), F.lit("inherited"))
     results["license_path"] = either(F.col("path"), F.col(inherited)["license_path"])
-    return files.withColumns(results).drop(own, inherited, notice, directory, is_license_file)
+    return files.withColumns(results).drop(own, inherited, notice, directory, is_license_file, points_to_file)
