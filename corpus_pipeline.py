@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.llm import queries
 from mostrador.llm.decontamination import find_contamination
-from mostrador.llm.frames import read_table, stored, tuned
+from mostrador.llm.frames import read_table, settled, tuned
 from mostrador.llm.mixing import repeat_rows
 from mostrador.llm.sharding import assign_shards, write_shards
 from mostrador.llm.simhash import drop_near_duplicates
@@ -34,20 +35,27 @@ def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality model accepts. Null and blank texts go; repeated rows stay or go together."""
+    """The documents that the quality model accepts.
+
+    Null and blank texts go, a very long one is judged whole, and repeated rows stay or go together. No rows give none.
+    """
     scored = queries.scored(_documents(spark, docs), sf_dir)
     return scored.where(F.col("score") >= queries.QUALITY_THRESHOLD).select(*DOCUMENT_COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the lowest id. Texts without words are one group."""
+    """One document of each group of near duplicates, that with the lowest id.
+
+    Texts without words are one group, a very long one counts whole, and of repeated rows one stays. No rows give none.
+    """
     return drop_near_duplicates(_documents(spark, docs), queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without a benchmark passage; null and empty texts have none.
 
-    A contaminated document goes as a whole, since what surrounds a test question tends to hold its answer.
+    A contaminated document goes as a whole, since what surrounds a test question tends to hold its answer. A very
+    long text is searched to its end, and repeated rows stay or go together. No rows give none.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
     found = find_contamination(_documents(spark, docs), benchmark, queries.BENCHMARK_WINDOW)
@@ -55,12 +63,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, under its own id: twice at most, and never if it has no words."""
+    """Each document as often as the mix takes it, under its own id: twice at most, and never if it has no words.
+
+    A very long text is taken whole or not at all, and repeated rows equally often. No rows give none.
+    """
     return repeat_rows(queries.mixed(_documents(spark, docs))).select(*DOCUMENT_COLUMNS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with its `shard` and `slot`. Row counts are level, and equal texts, null ones too, stay together."""
+    """Every row with its `shard` and `slot`. Row counts are level, and equal texts stay together as far as that allows.
+
+    Null equals the empty text, length makes no difference, and repeated rows get a slot each. No rows give none.
+    """
     return assign_shards(_documents(spark, docs), queries.SHARDS, queries.text_digest())
 
 
@@ -74,10 +88,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. No documents give no rows."""
+    """Apply all stages to the folder's documents. No documents give no rows. Only the result stays stored."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        spent, docs = docs, stored(stage(spark, docs, sf_dir))
+        spent, docs = docs, settled(partial(stage, spark, docs, sf_dir))
         release(spent)
     return docs
 
