@@ -173,8 +173,10 @@ def find_contamination(
     - `clean_text`: the text with the spans cut out, and otherwise unchanged.
 
     A null or empty text has no words, in a document as in an item, and a null text stays null. Repeated rows get
-    the same result. The benchmark is cut into blocks of `block_bytes`. One pass over `docs` indexes each shard once
-    and searches it for `blocks_per_pass` of them, which bounds the broadcast; a larger benchmark takes more passes.
+    the same result, a very long text is indexed whole by one task, and an empty table gives no rows.
+
+    The benchmark is cut into blocks of `block_bytes`. One pass over `docs` indexes each shard once and searches it
+    for `blocks_per_pass` of them, which bounds the broadcast; a larger benchmark takes more passes.
     """
     if min(window, blocks_per_pass) < 1:
         raise ValueError("A window needs at least one word, and a pass at least one block")

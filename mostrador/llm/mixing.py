@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.llm.frames import attach, spare_name, stored, text_or_empty
+from mostrador.llm.frames import attach, settled, spare_name, stored, text_or_empty
 from mostrador.operators.joins import lookup
 from mostrador.operators.ranking import running_totals
 
@@ -83,7 +83,7 @@ def _sampling_plan(draws: DataFrame, targets: DataFrame) -> DataFrame:
     fillers = left_over.where(miss < F.col("gap")).groupBy("source")
     fillers = fillers.agg(F.min(F.struct(miss.alias("miss"), "draw"))["draw"].alias("filler"))
     plan = lookup(plan, cuts.drop("gap"), "source", "left", nulls_match=True)
-    return stored(lookup(plan, fillers, "source", "left", nulls_match=True).drop("quota"))
+    return lookup(plan, fillers, "source", "left", nulls_match=True).drop("quota")
 
 
 def _size() -> Column:
@@ -100,14 +100,17 @@ def mix_sources(
 
     A null source is a source of its own. A document without words, a null text included, is never taken. The draw
     depends on the seed, the id and the text alone, so reruns agree and repeated rows are taken equally often.
+    A very long text counts all its words and is taken whole or not at all. An empty table gives no rows.
     Only ids and sizes are sorted, in even ranges, so a source of any size is spread over many tasks.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    draws = stored(docs.groupBy("source", draw.alias("draw")).agg(F.sum(_size()).alias("words")))
-    sources = stored(weigh(draws.groupBy("source").agg(F.sum("words").alias("source_size"))))
-    plan = _sampling_plan(draws, water_fill(sources, share, max_epochs))
 
-    docs, found = attach(docs, {"source": F.col("source")}, plan)
+    def plan() -> DataFrame:
+        draws = stored(docs.groupBy("source", draw.alias("draw")).agg(F.sum(_size()).alias("words")))
+        sources = stored(weigh(draws.groupBy("source").agg(F.sum("words").alias("source_size"))))
+        return _sampling_plan(draws, water_fill(sources, share, max_epochs))
+
+    docs, found = attach(docs, {"source": F.col("source")}, settled(plan))
     own = F.col(found)
     extra = F.coalesce(draw <= own["cut"], F.lit(False)) | draw.eqNullSafe(own["filler"])
     repeats = F.when(F.col("text").rlike(WORD), own["whole"] + extra.cast("int")).otherwise(0).cast("int")

@@ -102,7 +102,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
 
     Offsets count code points from 0 and ends are exclusive. A rule's matches are leftmost and do not overlap, and a
     match that is too short still uses up its text. Those of different rules may overlap, and tie in the order of the
-    rules. Null and empty texts have no secrets, and repeated rows the same ones.
+    rules. Null and empty texts have no secrets, and repeated rows the same ones. A very long text is searched to
+    its end, and an empty table gives no rows.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     # Documents that share a key only add to each other's candidates, which verification then rejects.

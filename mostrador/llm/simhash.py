@@ -137,6 +137,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     that links reach. `is_first` marks the row that has it, and the repeats of that row; the `digest` of id and text
     breaks ties between shared ids. Texts without words link like any other. A null id comes after all others.
     Copies are combined before anything is paired, so a group of any size costs one row per distinct fingerprint.
+    All shingles of a very long text count, and an empty table gives no rows.
     """
     fingerprint = simhash(F.col("text"), shingle_words)
     rows = stored(docs.select("doc_id", row_digest().alias("digest"), fingerprint.alias("fingerprint")))
@@ -151,10 +152,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     return rows.withColumns({"component_id": F.col("first.doc_id"), "is_first": is_first}).drop("first")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, **linking: int) -> DataFrame:
     """Exactly one row of `docs` for each of the `near_duplicate_groups`: that with the lowest id, unchanged."""
     digest, copy = spare_name(), spare_name()
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance, **linking)
     firsts = stored(groups.where("is_first").select(F.col("digest").alias(digest)))
     # Spark applies the limit on the row number before the shuffle too, so repeats of a row do not pile up.
     number = F.row_number().over(Window.partitionBy(digest).orderBy(digest))

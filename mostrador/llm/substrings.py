@@ -186,7 +186,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     maximal repeats, as word numbers from 0 with exclusive ends) and `kept_text`, the other words joined by spaces.
 
     A null text has no words and keeps the empty text. Ids may be null or shared, and a repeated row repeats its
-    passages like any other copy. Stretches and windows count as equal if their 128-bit digests are.
+    passages like any other copy. Stretches and windows count as equal if their 128-bit digests are. A very long
+    text is searched to its end, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

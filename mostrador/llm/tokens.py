@@ -100,8 +100,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """`docs` with `n_tokens`, the length of each whole text under a byte-level BPE `tokenizer.json`.
 
     The count is that of the `tokenizers` library without added begin or end tokens, truncation or padding. Null and
-    empty texts have no tokens, and repeated rows are each counted. The file is read on the submitting machine only;
-    another kind of tokenizer raises `ValueError`. Nothing is shuffled.
+    empty texts have no tokens, very long ones count in full, repeated rows are each counted, and an empty table
+    gives no rows. The file is read on the submitting machine only; another kind of tokenizer raises `ValueError`.
+    Nothing is shuffled.
     """
     definition = _read_definition(tokenizer_path)
     shared = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(Tokenizer.from_str(definition))))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
 from mostrador.llm.mixing import cyclic_weights, mix_sources, named_weights, repeat_rows, water_fill
+from mostrador.llm.queries import source_mix
 from mostrador.operators.frames import small_table
 from tests.llm.corpus import documents, multiset, prose, split_words, with_odd_rows
 
@@ -58,3 +61,25 @@ def test_each_source_comes_near_its_target_and_reruns_agree(spark):
     assert multiset(mix_sources(docs, weigh, share=1.2, seed=1).collect()) != multiset(mixed)
     copies = Counter(row.doc_id for row in repeat_rows(again.where("source = 'hot'")).collect())
     assert copies == Counter({row.doc_id: row.repeats for row in mixed if row.source == "hot"})
+
+
+def test_the_report_against_plain_water_filling(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    docs = {row.doc_id: row for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    sizes, taken = Counter(), Counter()
+    for doc in docs.values():
+        sizes[doc.source] += len(split_words(doc.text))
+    free, targets = dict(zip(sorted(sizes), cycle((3, 1, 2)), strict=False)), {}
+    while free:
+        level = (1.5 * sizes.total() - sum(targets.values())) / sum(free.values())
+        clamped = [source for source, weight in free.items() if weight * level > 2 * sizes[source]]
+        targets |= {source: min(free.pop(source) * level, 2 * sizes[source]) for source in clamped or list(free)}
+
+    report = source_mix(spark, folder).collect()
+    assert sorted(row.doc_id for row in report) == sorted(docs)
+    for row in report:
+        source, size = docs[row.doc_id].source, len(split_words(docs[row.doc_id].text))
+        assert row[1:4] == (size, sizes[source], pytest.approx(targets[source]))
+        assert row.taken in {size * rounded(targets[source] / sizes[source]) for rounded in (math.floor, math.ceil)}
+        taken[source] += row.taken
+    assert taken == pytest.approx(targets, rel=0.01)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mostrador.llm.frames import stored
-from tests.llm.corpus import CLASHING, documents, prose, with_odd_rows
+from mostrador.llm.frames import read_table, stored
+from mostrador.operators.scratch import stored_steps
+from mostrador.sources.storage import Location
+from tests.llm.corpus import CLASHING, documents, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -39,23 +41,50 @@ def test_every_stage_takes_effect_on_planted_cases(spark, data_root):
     assert len(counts) == 40 and max(counts) - min(counts) <= 1
 
 
-@pytest.mark.parametrize("name", STAGES)
-def test_stages_take_odd_rows_and_clashing_columns(spark, sample_dir, name):
-    rows = [
-        (*row, None if place % 2 else "web")
-        for place, row in enumerate(with_odd_rows([prose(1, 40), prose(2, 200_000)]))
-    ]
-    docs = documents(spark, rows).select(
-        "*", *(F.lit(0).alias(extra) for extra in (*CLASHING, "score", "shard", "repeats"))
-    )
-    kept = STAGES[name](spark, docs, sample_dir).collect()
-    assert kept and {(row.doc_id, row.text, row.source) for row in kept} <= set(rows)
+@pytest.fixture(scope="module")
+def odd_rows(spark, sample_dir) -> dict[str, list[tuple]]:
+    """Odd rows by the first stage that would remove them. The junk and the leak are made up for the test."""
+    docs, labels, items = (read_table(spark, sample_dir, name) for name in ("documents", "labels", "benchmark"))
+    good = corpus_pipeline.decontaminate(spark, docs.join(labels.where("quality = 1"), "doc_id"), sample_dir)
+    texts = [text for (text,) in good.where("n_chars > 1500").select("text").distinct().orderBy(F.md5("text")).take(5)]
+    return {
+        "none": [(1, texts[0], "web"), (1, texts[1], None), (None, texts[2], "web"), (2, f"{texts[3]} " * 300, None)],
+        "quality": [(3, None, "web"), (4, "", None), (None, " \t\r\n", None), (5, "BUY!! NOW!! " * 90, "web")],
+        "near_duplicates": [(1, texts[0], "web")],
+        "decontamination": [(6, f"{texts[4]}\n{items.first().text}", None)],
+    }
+
+
+def run_stage(spark, sample_dir, name: str, rows: list[tuple]) -> list:
+    extra = (F.lit(0).alias(column) for column in (*CLASHING, "score", "shard", "repeats"))
+    return STAGES[name](spark, documents(spark, rows).select("*", *extra), sample_dir).collect()
+
+
+@pytest.mark.parametrize("name", [name for name in STAGES if name != "mixing"])
+def test_stages_keep_exactly_the_right_odd_rows(spark, sample_dir, odd_rows, name):
+    rows = [row for group in odd_rows.values() for row in group]
+    # Texts without words are near duplicates of each other.
+    gone = odd_rows.get(name, []) + odd_rows["quality"][1:3] * (name == "near_duplicates")
+    kept = Counter((row.doc_id, row.text, row.source) for row in run_stage(spark, sample_dir, name, rows))
+    assert kept == Counter(rows) - Counter(gone)
+
+
+def test_the_mix_of_odd_rows_is_exact(spark, sample_dir):
+    # Of 150% of 200,080 words, the source with weight 3 is clamped at twice its 80. The other's one text would
+    # have to be taken 1.4998 times.
+    web = [(1, prose(1, 20), "web"), (1, prose(1, 20), "web"), (1, prose(2, 20), "web"), (None, prose(3, 20), "web")]
+    long_row, wordless = (2, prose(2, 200_000), None), [(3, None, "web"), (4, "", None), (None, " \n", None)]
+    kept = run_stage(spark, sample_dir, "mixing", [*web, long_row, *wordless])
+    assert Counter((row.doc_id, row.text, row.source) for row in kept) == Counter([*web, *web, long_row])
 
 
-def test_no_documents_give_no_rows(spark, sample_dir, tmp_path):
+def test_no_documents_give_no_rows_and_only_the_result_stays_stored(spark, sample_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{sample_dir}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    with stored_steps() as steps:
+        result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.collect() == [] and len(steps) > 20
+    assert [step for step in steps if any(Location(spark, file).exists() for file in step.inputFiles())] == [result]
 
 
 def test_the_command_writes_shards_and_never_overwrites_them(spark, sample_dir, tmp_path):
