@@ -64,13 +64,12 @@ def customer_clusters(spark: SparkSession, source: Source, k: int = 5) -> DataFr
 def product_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Group the sold products into communities whose members share orders more often than chance would have it.
 
-    Every order counts the same for each of its products, whatever its size. A community is named after its lowest
+    Every order is linked once to each of its products, whatever its size. A community is named after its lowest
     product key. `cohesion` is the share of an order's other products that lie in the product's community, averaged
     over the orders in which it was not alone. A product that was only ever bought alone has a null cohesion.
     """
     baskets = Baskets(basket_items(open_model(spark, source).sales()))
-    members = modularity_communities(baskets.graph()).where("NOT node.is_basket")
-    members = materialize(members.selectExpr("node.id AS node", "community"))
+    members = materialize(modularity_communities(baskets.graph()).select("node", "community"))
     cohesion = baskets.cohesion(members.withColumnRenamed("node", "item")).withColumnRenamed("item", "node")
     communities = members.groupBy("community").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return (

@@ -13,8 +13,6 @@ from mostrador.operators.scratch import materialize
 BLOCK_ITEMS = 256
 MASK_BITS = 63
 NEIGHBOUR_MASK_BITS = 8
-# Edge weights are whole numbers. Every number up to 16 divides this one, and other shares round by under 0.02%.
-BASKET_WEIGHT = 720_720
 
 
 class Baskets:
@@ -108,25 +106,17 @@ class Baskets:
             sets = lookup(candidates, frequent.select(*items), items, "left_semi")
 
     def graph(self) -> DataFrame:
-        """Weighted edges (`src`, `dst`) between nodes (`is_basket`, `id`), to which every basket adds.
+        """The graph of baskets and their items as weighted edges (`src`, `dst`) between items, with loops.
 
-        A basket of any size from two up gives each of its items `BASKET_WEIGHT`, split evenly among the other items,
-        so a wholesale order says little about any two. Above `block_items` the same weight reaches them through a
-        node for the basket, in place of an edge for each pair.
+        A basket of any size from two up is a node with one edge to each of its items, and that node is merged into
+        its rarest item, the community that it gains most from joining. So no pairs are listed, and a basket weighs
+        as much as it has items.
         """
-
-        def node(column: str, is_basket: bool = False) -> Column:
-            return F.struct(F.lit(is_basket).alias("is_basket"), F.col(column).alias("id"))
-
-        ordinary = lookup(self.items, self._large, "basket", "left_anti")
-        members = ordinary.groupBy("basket").agg(F.collect_list("item").alias("items")).where("size(items) > 1")
-        share = F.round(BASKET_WEIGHT / (F.size("items") - 1)).cast("bigint")
-        pairs = members.select("items", share.alias("share"), F.explode("items").alias("item"))
-        pairs = pairs.select("item", "share", F.explode("items").alias("other")).where("item < other")
-        pairs = pairs.groupBy("item", "other").agg(F.sum("share").alias("weight"))
-        pairs = pairs.select(node("item"), node("other"), "weight").toDF("src", "dst", "weight")
-        spokes = lookup(self.items, self._large, "basket", "left_semi")
-        return pairs.union(spokes.select(node("item"), node("basket", is_basket=True), F.lit(BASKET_WEIGHT)))
+        rarities = lookup(self.items, self.item_counts(), "item").groupBy("basket")
+        anchors = rarities.agg(F.min(F.struct("baskets", "item"))["item"].alias("anchor"), F.count("*").alias("size"))
+        spokes = lookup(self.items, anchors.where("size > 1"), "basket")
+        ends = (F.least("item", "anchor").alias("src"), F.greatest("item", "anchor").alias("dst"))
+        return spokes.groupBy(*ends).agg(F.count("*").alias("weight"))
 
     def cohesion(self, members: DataFrame) -> DataFrame:
         """For each `item` of `members`: the mean share, over its baskets, of the other items in its `community`.

@@ -12,6 +12,7 @@ from mostrador.operators.joins import lookup
 from mostrador.operators.scratch import materialize, release
 
 DAMPING = 0.85
+MIN_STEP_SHARE = 0.02
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -137,6 +138,7 @@ def _local_moves(edges: DataFrame) -> DataFrame | None:
 
     A changing two thirds of the nodes move at once, since neighbours would otherwise keep trading places. A step
     that does not pay is taken back. If even the first does not, ever fewer nodes try, down to the best one alone.
+    Once a step adds less than `MIN_STEP_SHARE` of the rise so far, the rest is left to the smaller graph above.
     """
     strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     members = materialize(strengths.withColumn("community", F.col("node")))
@@ -144,6 +146,7 @@ def _local_moves(edges: DataFrame) -> DataFrame | None:
     state = _assess(edges, members, volume)
     release(members)
     (score, restless), share, has_risen = _modularity(state, volume), 2 / 3, False
+    first_score = score
     for step in itertools.count():
         if not restless:
             break
@@ -157,7 +160,10 @@ def _local_moves(edges: DataFrame) -> DataFrame | None:
         trial_score, trial_restless = _modularity(trial, volume)
         release(state if trial_score > score else trial)
         if trial_score > score:
+            has_slowed = trial_score - score < MIN_STEP_SHARE * (trial_score - first_score)
             state, score, restless, has_risen = trial, trial_score, trial_restless, True
+            if has_slowed:
+                break
         elif has_risen or is_last_resort:
             break
         else:

@@ -45,7 +45,7 @@ def test_from_landed_files_to_live_views_and_a_report(spark, tmp_path, capsys):
     assert main(["pack", *where]) == 0
     capsys.readouterr()
     assert main(["rules", "productos", *where]) == 0
-    (tmp_path / "rules.json").write_text(capsys.readouterr().out.replace('"warn"', '"drop"'))
+    (tmp_path / "rules.json").write_text(capsys.readouterr().out.replace('"warn"', '"drop"').replace(">= 0", ">= 10"))
     assert main(["backfill", "productos", "--rules", str(tmp_path / "rules.json"), *where]) == 0
     statement = "SELECT product_id, (SELECT count(*) FROM fact_ventas) AS sold FROM cli_quality.productos_dropped"
     assert main(["sql", statement, *where, "--output", str(tmp_path / "dropped")]) == 0
