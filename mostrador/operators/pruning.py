@@ -71,14 +71,14 @@ def among_keys(column: str, keys: Iterable[int], ranges: Sequence[Range] = ()) -
 class KeySet:
     """The whole-number keys in the only column of `keys`, for picking their rows out of large tables.
 
-    The lowest `MAX_LISTED_KEYS` are listed, and any others are covered by a few ranges. Where ids grow with time,
-    the former are a delivery's stragglers all over the history, and the latter its bulk at the end.
+    The keys of the lowest `MAX_LISTED_KEYS` rows are listed, and any others covered by a few ranges. Where ids grow
+    with time, the former are a delivery's stragglers all over the history, and the latter its bulk at the end.
     `keys` is read more than once, so it should be stored or cheap.
     """
 
     def __init__(self, keys: DataFrame):
         self._keys = keys.toDF("key").where("key IS NOT NULL")
-        self._listed = [row.key for row in self._keys.distinct().orderBy("key").take(MAX_LISTED_KEYS)]
+        self._listed = [row.key for row in self._keys.orderBy("key").take(MAX_LISTED_KEYS)]
         self._ranges = self._ranges_above(self._listed[-1]) if len(self._listed) == MAX_LISTED_KEYS else []
 
     def _ranges_above(self, floor: int) -> list[Range]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name
@@ -44,21 +44,22 @@ def _searches(rows: DataFrame, key: str, time: str) -> Iterator[Search]:
     """Searches that between them find every stored copy of `rows`, since copies share `key` and `time`.
 
     The rows with the lowest keys, which are the late ones where ids grow with time, are looked up one by one. Any
-    others are covered by their days and one range of keys, in a search of its own, as a range defeats Bloom filters.
+    others are covered by the delivery's days and one range of keys. That search is a second one, since a range or a
+    null in a condition puts Bloom filters out of use.
     """
-    places = rows.select(F.col(key).alias("key"), F.unix_date(F.to_date(time)).alias("day"))
+    places, whole = rows.select(F.col(key).alias("key"), F.unix_date(F.to_date(time)).alias("day")), Observation()
+    kinds = F.collect_set(F.struct("day", F.col("key").isNotNull())).alias("kinds")
+    places = places.observe(whole, kinds, F.max("key").alias("highest"))
     lowest = places.orderBy(F.col("key").asc_nulls_last()).take(MAX_LISTED_KEYS)
     listed = [tuple(place) for place in lowest if place.key is not None]
     yield _search_by_key(listed, key, time)
 
-    keyless_days = {place.day for place in lowest if place.key is None}
-    days, ranges = set(), []
+    days, keyless_days, ranges = set(), {place.day for place in lowest if place.key is None}, []
     if len(lowest) == MAX_LISTED_KEYS:
-        rest = places.where(F.col("key").isNull() | (F.col("key") >= F.lit(lowest[-1].key)))
-        highest = rest.groupBy("day", F.col("key").isNull()).agg(F.max("key")).collect()
-        keyless_days = {day for day, is_keyless, _ in highest if is_keyless}
-        if days := {day for day, is_keyless, _ in highest if not is_keyless}:
-            ranges = [(lowest[-1].key, max(last for _, is_keyless, last in highest if not is_keyless))]
+        seen = whole.get
+        keyless_days = {day for day, has_key in seen["kinds"] if not has_key}
+        if len(listed) == MAX_LISTED_KEYS:
+            days, ranges = {day for day, has_key in seen["kinds"] if has_key}, [(lowest[-1].key, seen["highest"])]
     if days or keyless_days:
         keyed = f"{on_days(time, days)} AND {among_keys(key, [], ranges)}"
         yield days | keyless_days, f"{keyed} OR {sql_name(key)} IS NULL AND {on_days(time, keyless_days)}"
