@@ -6,7 +6,9 @@ therefore combined before the shuffle, however many there are, and null equals n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name
@@ -14,15 +16,33 @@ from mostrador.functions.text import sql_name
 CHANGE = "_change"
 
 
+def _version(rows: DataFrame, keys: Sequence[str], by: str) -> Column:
+    ranked = (sql_name(name) for name in dict.fromkeys([by, *rows.columns]) if name not in keys)
+    return F.expr(f"struct({', '.join(ranked)})")
+
+
+def _unpacked(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [("" if name in keys else "_version.") + sql_name(name) for name in rows.columns]
+
+
 def latest_versions(rows: DataFrame, *keys: str, by: str = "audit_timestamp") -> DataFrame:
     """One row per key: the one with the greatest `by`.
 
     Ties go to the greatest remaining fields in column order, and null is least, so the result
     does not depend on the order in which the versions arrived.
     """
-    ranked = ", ".join(sql_name(name) for name in dict.fromkeys([by, *rows.columns]) if name not in keys)
-    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({ranked})) AS _latest"))
-    return winners.selectExpr(*(("" if name in keys else "_latest.") + sql_name(name) for name in rows.columns))
+    winners = rows.groupBy(*keys).agg(F.max(_version(rows, keys, by)).alias("_version"))
+    return winners.selectExpr(*_unpacked(rows, keys))
+
+
+def version_changes(stored: DataFrame, rows: DataFrame, key: str, by: str = "audit_timestamp") -> DataFrame:
+    """The `difference` that `rows` make to the `stored` latest versions, from one pass over both."""
+    both = stored.withColumn("_is_stored", F.lit(True)).unionByName(rows.withColumn("_is_stored", F.lit(False)))
+    version = _version(stored, [key], by)
+    ends = both.groupBy(key).agg(F.max(F.when(F.col("_is_stored"), version)).alias("old"), F.max(version).alias("new"))
+    changed = ends.where("old IS DISTINCT FROM new")
+    changes = changed.selectExpr(sql_name(key), f"stack(2, old, -1, new, 1) AS (_version, {CHANGE})")
+    return changes.where("_version IS NOT NULL").selectExpr(*_unpacked(stored, [key]), CHANGE)
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:

@@ -415,7 +415,11 @@ class MergeTable:
 
     def merge(self, before: DataFrame, after: DataFrame, batch: int) -> None:
         """Replace the stored rows `before` by the rows `after`, unless that batch is there already."""
-        self.changes.append(difference(before, after).sortWithinPartitions(self._key), batch)
+        self.apply(difference(before, after), batch)
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """The same for rows that are already marked as added or removed."""
+        self.changes.append(changes.sortWithinPartitions(self._key), batch)
 
     def _stored_rows(self) -> int:
         return self._base.read().union(self.changes.read().drop(CHANGE)).count()

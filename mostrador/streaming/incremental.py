@@ -16,7 +16,7 @@ from mostrador.functions.text import sql_name
 from mostrador.operators.frames import union_all
 from mostrador.operators.pruning import MAX_LISTED_KEYS, MAX_RANGES, KeySet, among_keys, any_of
 from mostrador.operators.timeline import on_days
-from mostrador.operators.versions import latest_versions, unseen_rows
+from mostrador.operators.versions import unseen_rows, version_changes
 from mostrador.sources.tables import AppendTable, MergeTable, SnapshotTable, period_of_day
 
 # Where to look for stored rows: the days whose periods are opened, and a SQL condition.
@@ -90,8 +90,7 @@ def append_first_seen(table: AppendTable, rows: DataFrame, batch: int) -> DataFr
 
 def upsert_latest(table: MergeTable, rows: DataFrame, key: str, batch: int) -> None:
     """Keep the latest version of each key. An older version that comes later changes nothing."""
-    before = table.read(matching=KeySet(rows.select(key)))
-    table.merge(before, latest_versions(before.unionByName(rows), key), batch)
+    table.apply(version_changes(table.read(matching=KeySet(rows.select(key))), rows, key), batch)
 
 
 def recompute_keys(
