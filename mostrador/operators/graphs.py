@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import lookup
@@ -103,34 +103,37 @@ def cooccurrence_pagerank(items: DataFrame, tolerance: float = 2e-4) -> DataFram
     return weights.select("item", (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("score"))
 
 
-def _assess(edges: DataFrame, members: DataFrame, volume: int) -> DataFrame:
-    """Each member with its weight `at_home`, the `best` community open to it, and the `gain` of moving there."""
+def _assess(edges: DataFrame, members: DataFrame, volume: int) -> tuple[DataFrame, int, int]:
+    """Each member with the `best` community open to it and the `gain` of moving there.
+
+    Also a whole number that rises and falls with modularity on one graph, and how many nodes want to move.
+    Each edge carries the `strength` of its source.
+    """
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     # A zero-weight offer from its own community lets a node compare staying with leaving.
     offers = (
         lookup(edges.where("src != dst"), members.selectExpr("node AS dst", "community"), "dst")
-        .selectExpr("src AS node", "community", "weight")
-        .union(members.selectExpr("node", "community", "0L AS weight"))
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"))
+        .selectExpr("src AS node", "community", "weight", "strength", "false AS stays")
+        .union(members.selectExpr("node", "community", "0L AS weight", "strength", "true AS stays"))
+        .groupBy("node", "strength", "community")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
     )
-    offers = lookup(lookup(offers, volumes, "community"), members.withColumnRenamed("community", "home"), "node")
-    worth = f"weight - double(strength) * (volume - if(community = home, strength, 0)) / {volume}"
-    offers = offers.selectExpr("*", f"{worth} AS worth", "community = home AS stays")
-    assessed = offers.groupBy("node", "strength", "home").agg(
+    worth = f"weight - double(strength) * (volume - if(stays, strength, 0)) / {volume}"
+    offers = lookup(offers, volumes, "community").selectExpr("*", f"{worth} AS worth")
+    assessed = offers.groupBy("node", "strength").agg(
         F.expr("max(struct(worth, stays, community)) AS best"),
-        F.expr("max(if(stays, struct(worth, weight, volume), NULL)) AS own"),
+        *(F.expr(f"max(if(stays, {name}, NULL)) AS {name}") for name in ("community", "worth", "weight", "volume")),
     )
-    columns = ("own.weight AS at_home", "own.volume", "best.community AS best", "best.worth - own.worth AS gain")
-    return materialize(assessed.selectExpr("node", "strength", "home AS community", *columns))
-
-
-def _modularity(assessed: DataFrame, volume: int) -> tuple[int, int]:
-    """A whole number that rises and falls with modularity on one graph, and how many nodes want to move."""
-    inside, expected, restless = assessed.selectExpr(
-        "sum(at_home)", "sum(CAST(strength AS decimal(19)) * CAST(volume AS decimal(18)))", "count_if(gain > 0)"
-    ).first()
-    return volume * (inside or 0) - int(expected or 0), restless
+    totals = Observation()
+    assessed = assessed.observe(
+        totals,
+        F.expr("sum(weight) AS inside"),
+        F.expr("string(sum(CAST(strength AS decimal(19)) * CAST(volume AS decimal(18)))) AS expected"),
+        F.expr("count_if(best.worth > worth) AS restless"),
+    )
+    columns = ("node", "strength", "community", "best.community AS best", "best.worth - worth AS gain")
+    state, (inside, expected, restless) = materialize(assessed.selectExpr(*columns)), totals.get.values()
+    return state, volume * inside - int(expected), restless
 
 
 def _local_moves(edges: DataFrame) -> DataFrame | None:
@@ -142,11 +145,13 @@ def _local_moves(edges: DataFrame) -> DataFrame | None:
     """
     strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     members = materialize(strengths.withColumn("community", F.col("node")))
-    volume = members.agg(F.sum("strength")).first()[0] or 0
-    state = _assess(edges, members, volume)
+    if not (volume := members.agg(F.sum("strength")).first()[0]):
+        release(members)
+        return None
+    edges = materialize(lookup(edges, members.selectExpr("node AS src", "strength"), "src"))
+    state, score, restless = _assess(edges, members, volume)
     release(members)
-    (score, restless), share, has_risen = _modularity(state, volume), 2 / 3, False
-    first_score = score
+    first_score, share, has_risen = score, 2 / 3, False
     for step in itertools.count():
         if not restless:
             break
@@ -156,8 +161,7 @@ def _local_moves(edges: DataFrame) -> DataFrame | None:
             moves = F.col("node") == state.agg(F.max(F.struct("gain", "node"))["node"]).scalar()
         community = F.when(moves, F.col("best")).otherwise(F.col("community"))
         moved = state.select("node", "strength", community.alias("community"))
-        trial = _assess(edges, moved, volume)
-        trial_score, trial_restless = _modularity(trial, volume)
+        trial, trial_score, trial_restless = _assess(edges, moved, volume)
         release(state if trial_score > score else trial)
         if trial_score > score:
             has_slowed = trial_score - score < MIN_STEP_SHARE * (trial_score - first_score)
@@ -168,6 +172,7 @@ def _local_moves(edges: DataFrame) -> DataFrame | None:
             break
         else:
             share /= 2
+    release(edges)
     if has_risen:
         return state
     release(state)
