@@ -21,6 +21,8 @@ PAGE_ROWS = 500
 ROW_GROUP_ROWS = 250_000
 # Keys this close together mostly share a page, so a range over a run of them reads no more than their list would.
 CLOSE_KEYS, MIN_RUN_KEYS = 100, 8
+# Every range lengthens the generated code, which the JVM does not compile beyond some size. A list does not.
+MAX_RUN_RANGES = 2
 STRETCHES_PER_DOUBLING = 256
 
 Range = tuple[int, int]
@@ -39,10 +41,10 @@ def lookup_options(keys: Sequence[str], page_rows: int | None = None) -> dict[st
     return {f"parquet.{name}": str(value) for name, value in options.items()}
 
 
-def covering_ranges(spans: Sequence[Range]) -> list[Range]:
-    """At most `MAX_RANGES` ranges that cover the ascending, disjoint `spans` and leave out the widest gaps."""
+def covering_ranges(spans: Sequence[Range], min_gap: int = 1) -> list[Range]:
+    """At most `MAX_RANGES` ranges over the ascending, disjoint `spans`, without the widest gaps from `min_gap` up."""
     gaps = [(after[0] - before[1], index) for index, (before, after) in enumerate(zip(spans, spans[1:]), start=1)]
-    cuts = sorted(index for width, index in sorted(gaps, reverse=True)[: MAX_RANGES - 1] if width > 1)
+    cuts = sorted(index for width, index in sorted(gaps, reverse=True)[: MAX_RANGES - 1] if width > min_gap)
     bounds = zip([0, *cuts], [*cuts, len(spans)], strict=True)
     return [(spans[start][0], spans[end - 1][1]) for start, end in bounds if spans]
 
@@ -52,20 +54,26 @@ def any_of(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 
 
+def _listed_or_ranged(column: str, keys: Iterable[int], ranges: Iterable[Range] = ()) -> str:
+    values = [f"{key}L" for key in sorted(set(keys))]
+    lists = (values[start : start + PUSHED_LIST_VALUES] for start in range(0, len(values), PUSHED_LIST_VALUES))
+    tests = [f"BETWEEN {first}L AND {last}L" for first, last in ranges] + [f"IN ({', '.join(one)})" for one in lists]
+    return any_of(f"{sql_name(column)} {test}" for test in tests)
+
+
 def among_keys(column: str, keys: Iterable[int], ranges: Sequence[Range] = ()) -> str:
-    """SQL that holds where `column` is one of `keys` or lies in one of `ranges`, and for few other values."""
+    """Short SQL that holds for `keys` and `ranges`, and in few other pages of a table that is sorted by `column`."""
     runs: list[list[int]] = []
     for key in sorted(set(keys)):
         if not runs or key - runs[-1][-1] > CLOSE_KEYS:
             runs.append([])
         runs[-1].append(key)
+    # Where every other page would be read anyway, the list is not worth its planning.
+    if len(runs) >= MIN_RUN_KEYS and runs[-1][-1] - runs[0][0] <= 2 * PAGE_ROWS * len(runs):
+        return _listed_or_ranged(column, [], [(runs[0][0], runs[-1][-1]), *ranges])
     runs.sort(key=len, reverse=True)
-    dense = [(run[0], run[-1]) for run in runs[:MAX_RANGES] if len(run) >= MIN_RUN_KEYS]
-    single = [f"{key}L" for key in sorted(key for run in runs[len(dense) :] for key in run)]
-    lists = (single[start : start + PUSHED_LIST_VALUES] for start in range(0, len(single), PUSHED_LIST_VALUES))
-    tests = [f"BETWEEN {first}L AND {last}L" for first, last in (*dense, *ranges)]
-    tests += [f"IN ({', '.join(values)})" for values in lists]
-    return any_of(f"{sql_name(column)} {test}" for test in tests)
+    dense = [(run[0], run[-1]) for run in runs[:MAX_RUN_RANGES] if len(run) >= MIN_RUN_KEYS]
+    return _listed_or_ranged(column, (key for run in runs[len(dense) :] for key in run), [*dense, *ranges])
 
 
 class KeySet:
@@ -85,16 +93,22 @@ class KeySet:
         # Stretches of equal width would be stretched out of use by one stray id, so they widen with the distance.
         stretch = F.floor(F.log2(F.col("key").cast("double") - float(floor) + 1) * STRETCHES_PER_DOUBLING)
         spans = self._keys.where(F.col("key") > floor).groupBy(stretch).agg(F.min("key"), F.max("key"))
-        return covering_ranges(sorted((first, last) for _, first, last in spans.collect()))
+        spans = sorted((first, last) for _, first, last in spans.collect())
+        return covering_ranges(spans, min_gap=sum(last - first for first, last in spans) // MAX_RANGES + PAGE_ROWS)
+
+    def condition(self, column: str, is_sorted: bool = True) -> str:
+        """SQL that holds for all the keys in `column`, and for few other values.
 
-    def condition(self, column: str) -> str:
-        """SQL that holds for all the keys in `column`, and for few other values."""
-        return among_keys(column, self._listed, self._ranges)
+        If the table is not sorted by that column, only Bloom filters can help, and they need every key listed.
+        """
+        if is_sorted or self._ranges:
+            return among_keys(column, self._listed, self._ranges)
+        return _listed_or_ranged(column, self._listed)
 
-    def near(self, rows: DataFrame, column: str) -> DataFrame:
+    def near(self, rows: DataFrame, column: str, is_sorted: bool = True) -> DataFrame:
         """The `rows` whose `column` may be one of the keys, which is enough before a join on it."""
-        return rows.where(self.condition(column))
+        return rows.where(self.condition(column, is_sorted))
 
-    def pick(self, rows: DataFrame, column: str) -> DataFrame:
+    def pick(self, rows: DataFrame, column: str, is_sorted: bool = True) -> DataFrame:
         """The `rows` whose `column` is one of the keys."""
-        return lookup(self.near(rows, column), self._keys.distinct().toDF(column), column, "left_semi")
+        return lookup(self.near(rows, column, is_sorted), self._keys.distinct().toDF(column), column, "left_semi")
