@@ -123,3 +123,7 @@ def test_a_day_is_merged_apart_from_the_history_and_only_once(spark, warehouse,
         ]
     stored = dict(AppendTable(warehouse, UPDATE_COSTS).read().groupBy("delivery").sum("rows_read").collect())
     assert all(row.rows_in <= row.rows_scanned == stored[row.delivery] for row in report)
+
+
+def test_no_data_gives_three_empty_merges(spark, empty_dir):
+    assert [row[1:] for row in merge_small_delivery(spark, empty_dir).collect()] == [(0,) * 7] * 3
