@@ -76,6 +76,15 @@ def among_keys(column: str, keys: Iterable[int], ranges: Sequence[Range] = ()) -
     return _listed_or_ranged(column, (key for run in runs[len(dense) :] for key in run), [*dense, *ranges])
 
 
+def key_ranges(keys: DataFrame, floor: int) -> list[Range]:
+    """A few ranges over the keys above `floor` in the only column of `keys`, which leave out the widest gaps."""
+    # Stretches of equal width would be stretched out of use by one stray id, so they widen with the distance.
+    stretch = F.floor(F.log2(F.col("key").cast("double") - float(floor) + 1) * STRETCHES_PER_DOUBLING)
+    spans = keys.toDF("key").where(F.col("key") > floor).groupBy(stretch).agg(F.min("key"), F.max("key"))
+    spans = sorted((first, last) for _, first, last in spans.collect())
+    return covering_ranges(spans, min_gap=sum(last - first for first, last in spans) // MAX_RANGES + PAGE_ROWS)
+
+
 class KeySet:
     """The whole-number keys in the only column of `keys`, for picking their rows out of large tables.
 
@@ -87,14 +96,7 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         self._keys = keys.toDF("key").where("key IS NOT NULL")
         self._listed = [row.key for row in self._keys.orderBy("key").take(MAX_LISTED_KEYS)]
-        self._ranges = self._ranges_above(self._listed[-1]) if len(self._listed) == MAX_LISTED_KEYS else []
-
-    def _ranges_above(self, floor: int) -> list[Range]:
-        # Stretches of equal width would be stretched out of use by one stray id, so they widen with the distance.
-        stretch = F.floor(F.log2(F.col("key").cast("double") - float(floor) + 1) * STRETCHES_PER_DOUBLING)
-        spans = self._keys.where(F.col("key") > floor).groupBy(stretch).agg(F.min("key"), F.max("key"))
-        spans = sorted((first, last) for _, first, last in spans.collect())
-        return covering_ranges(spans, min_gap=sum(last - first for first, last in spans) // MAX_RANGES + PAGE_ROWS)
+        self._ranges = key_ranges(self._keys, self._listed[-1]) if len(self._listed) == MAX_LISTED_KEYS else []
 
     def condition(self, column: str, is_sorted: bool = True) -> str:
         """SQL that holds for all the keys in `column`, and for few other values.

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name
 from mostrador.operators.frames import union_all
-from mostrador.operators.pruning import MAX_LISTED_KEYS, MAX_RANGES, KeySet, among_keys, any_of
+from mostrador.operators.pruning import MAX_LISTED_KEYS, MAX_RANGES, KeySet, Range, among_keys, any_of, key_ranges
 from mostrador.operators.timeline import on_days
 from mostrador.operators.versions import unseen_rows, version_changes
 from mostrador.sources.tables import AppendTable, MergeTable, SnapshotTable, period_of_day
 
 # Where to look for stored rows: the days whose periods are opened, and a SQL condition.
 Search = tuple[set[int | None], str]
+# Finding the gaps between a delivery's keys takes one more pass over it. That pays if its range of keys is this many
+# times wider than its rows need, and if the history has this many bytes, some ten rows, for each row delivered.
+SPARSE_KEYS, LONG_HISTORY_BYTES = 4, 256
 
 
 def _search_by_key(places: Sequence[tuple[int, int | None]], key: str, time: str) -> Search:
@@ -40,16 +43,25 @@ def _search_by_key(places: Sequence[tuple[int, int | None]], key: str, time: str
     return days, any_of(f"{on_days(time, span(days_of[n]))} AND {among_keys(key, keys_of[n])}" for n in keys_of)
 
 
-def _searches(rows: DataFrame, key: str, time: str) -> Iterator[Search]:
-    """Searches that between them find every stored copy of `rows`, since copies share `key` and `time`.
+def _unlisted_ranges(keys: DataFrame, count: int, span: Range, table: AppendTable) -> list[Range]:
+    """Ranges over those of the `count` keys that lie in `span`, such as one for a resent file and one for new rows."""
+    first, last = span
+    if last - first > SPARSE_KEYS * count and table.folder.size() > LONG_HISTORY_BYTES * count:
+        return [(first, first), *key_ranges(keys, first)]
+    return [span]
+
+
+def _searches(rows: DataFrame, table: AppendTable) -> Iterator[Search]:
+    """Searches that between them find every stored copy of `rows`, since copies share the table's key and time.
 
     The rows with the lowest keys, which are the late ones where ids grow with time, are looked up one by one. Any
-    others are covered by the delivery's days and one range of keys. That search is a second one, since a range or a
-    null in a condition puts Bloom filters out of use.
+    others are covered by the delivery's days and a few ranges of keys. That search is a second one, since a range or
+    a null in a condition puts Bloom filters out of use.
     """
+    key, time = table.spec.keys[0], table.spec.time
     places, whole = rows.select(F.col(key).alias("key"), F.unix_date(F.to_date(time)).alias("day")), Observation()
     kinds = F.collect_set(F.struct("day", F.col("key").isNotNull())).alias("kinds")
-    places = places.observe(whole, kinds, F.max("key").alias("highest"))
+    places = places.observe(whole, kinds, F.max("key").alias("highest"), F.count("*").alias("rows"))
     lowest = places.orderBy(F.col("key").asc_nulls_last()).take(MAX_LISTED_KEYS)
     listed = [tuple(place) for place in lowest if place.key is not None]
     yield _search_by_key(listed, key, time)
@@ -59,7 +71,8 @@ def _searches(rows: DataFrame, key: str, time: str) -> Iterator[Search]:
         seen = whole.get
         keyless_days = {day for day, has_key in seen["kinds"] if not has_key}
         if len(listed) == MAX_LISTED_KEYS:
-            days, ranges = {day for day, has_key in seen["kinds"] if has_key}, [(lowest[-1].key, seen["highest"])]
+            days = {day for day, has_key in seen["kinds"] if has_key}
+            ranges = _unlisted_ranges(rows.select(key), seen["rows"], (lowest[-1].key, seen["highest"]), table)
     if days or keyless_days:
         keyed = f"{on_days(time, days)} AND {among_keys(key, [], ranges)}"
         yield days | keyless_days, f"{keyed} OR {sql_name(key)} IS NULL AND {on_days(time, keyless_days)}"
@@ -76,7 +89,7 @@ def first_seen(rows: DataFrame, tables: Sequence[AppendTable], batch: int) -> Da
         return rows.distinct()
     candidates = (
         union_all(table.read(batch - 1, set(map(period_of_day, days))) for table in filled).where(condition)
-        for days, condition in _searches(rows, filled[0].spec.keys[0], filled[0].spec.time)
+        for days, condition in _searches(rows, filled[0])
     )
     return unseen_rows(rows, union_all(candidates))
 

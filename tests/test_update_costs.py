@@ -41,14 +41,14 @@ def records(spark: SparkSession, entity: Entity, numbers: range, key: str = "id"
     return rows.selectExpr(*(f"string({value}) AS {name}" for name, value in columns.items()))
 
 
-def deliver_after(spark, update, entities, key: str, size: int) -> tuple[Warehouse, int]:
+def deliver_after(spark, update, entities, key: str, size: int, repeats: int = REPEATS) -> tuple[Warehouse, int]:
     """Load a history, then new rows and repeats of its oldest, which are over a year late; measure the latter."""
     warehouse = Warehouse.scratch(spark)
     for entity in entities:
         AppendTable(warehouse, bronze_spec(entity)).append(records(spark, entity, range(size), key), 0)
     update(warehouse)
     for entity in entities:
-        new, late = (records(spark, entity, numbers, key) for numbers in (range(size, size + NEW_ROWS), range(REPEATS)))
+        new, late = (records(spark, entity, numbers, key) for numbers in (range(size, size + NEW_ROWS), range(repeats)))
         AppendTable(warehouse, bronze_spec(entity)).append(new.union(late), 1)
     return warehouse, measure(spark, partial(update, warehouse)).rows_read
 
@@ -69,6 +69,14 @@ def test_deduplication_reads_what_arrived(spark, update, spec, key):
         assert AppendTable(warehouse, spec).read().count() == size + NEW_ROWS
 
 
+def test_a_whole_file_sent_again_does_not_read_the_history_between_it_and_the_new_rows(spark):
+    deliver = partial(deliver_after, spark, update_distinct_lines, [LINES], "id", repeats=3 * MAX_LISTED_KEYS)
+    (small, few), (large, many) = in_parallel(spark, deliver, HISTORIES)
+    assert 0 < many < 1.5 * few, (few, many)
+    for warehouse, size in zip((small, large), HISTORIES, strict=True):
+        assert AppendTable(warehouse, DISTINCT_LINES).read().count() == size + NEW_ROWS
+
+
 def test_undated_rows_with_scattered_ids_read_no_history_unless_they_are_in_it(spark, warehouse):
     def undated(numbers: range) -> DataFrame:
         return LINES.typed(records(spark, LINES, numbers, "xxhash64(id)")).where("audit_timestamp IS NULL")
