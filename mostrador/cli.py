@@ -20,7 +20,8 @@ from mostrador.jobs.gold import refresh_wide_sales
 from mostrador.jobs.merges import merge_all
 from mostrador.jobs.readers import gold_dashboard
 from mostrador.jobs.refresh import ingest, refresh
-from mostrador.jobs.upkeep import TARGET_FILE_BYTES, compact_tables, replaced_folders, rewrite_small_files
+from mostrador.jobs.releases import release_changes, release_history, roll_back
+from mostrador.jobs.upkeep import TARGET_FILE_BYTES, compact_tables, keep_up, replaced_folders, rewrite_small_files
 from mostrador.operators.quality import RuleViolationError
 from mostrador.plans.model import StoredModel
 from mostrador.session import build_session
@@ -40,6 +41,7 @@ SILVER_TABLES = {entity.name: entity for entity in ENTITIES}
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mostrador", description="Retail sales analytics on Spark.")
+    parser.set_defaults(max_batches=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, summary: str, needs_warehouse: bool = True) -> argparse.ArgumentParser:
@@ -60,8 +62,12 @@ def _parser() -> argparse.ArgumentParser:
         )
         return options
 
+    def with_upkeep(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--max-batches", type=int, help="then pack or compact tables with so many loose batches")
+        return options
+
     def ingesting_command(name: str, summary: str) -> argparse.ArgumentParser:
-        options = judging_command(name, summary)
+        options = with_upkeep(judging_command(name, summary))
         options.add_argument("--strict-types", action="store_true", help="fail on a value that cannot be read")
         return options
 
@@ -72,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--force-gold", action="store_true", help="recompute gold even if silver has not changed")
     options.add_argument("--wide-sales", action="store_true", help="also store the sales that reports read")
     ingesting_command("merge", "Take newly landed files into silver, and merge them into the incremental tables.")
-    command("live", "Bring the live views up to date with bronze.")
+    with_upkeep(command("live", "Bring the live views up to date with bronze."))
     command("compact", "Net out the change logs of the merged tables.")
     options = command("pack", "Rewrite the small files that updates have left in the growing tables.")
     options.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the file size to aim for")
@@ -86,6 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("statement", help="such as: SELECT count(*) FROM gold.fact_ventas")
     options.add_argument("--output", help="a folder for the whole result, replacing the last; else its start is shown")
     options.add_argument("--format", choices=FORMATS, default="parquet", help="that of the output (default: parquet)")
+    options.add_argument("--release", type=int, help="the release that gold tables named without `gold.` show")
+    command("releases", "Show the releases of the star schema and their table versions.")
+    options = command("changes", "Count the rows that were added and removed between two releases.")
+    options.add_argument("before", type=int, help="a release, or 0 for nothing")
+    options.add_argument("after", type=int)
+    options = command("rollback", "Give readers an earlier release again, until the next refresh.")
+    options.add_argument("release", type=int)
     command("superseded", "Print the folders of table versions and batches that are no longer needed.")
     options = command("run", "Run a job, audit, report or model by name.", needs_warehouse=False)
     options.add_argument("name", choices=runnable_functions(), metavar="NAME", help="see the list command")
@@ -117,8 +130,8 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if not options.output:
-        run_query(warehouse, options.statement).show(SHOWN_ROWS, truncate=False)
-    elif replaced := export_query(warehouse, options.statement, options.output, options.format):
+        run_query(warehouse, options.statement, options.release).show(SHOWN_ROWS, truncate=False)
+    elif replaced := export_query(warehouse, options.statement, options.output, options.format, options.release):
         print(f"The previous export is kept as {replaced}")
 
 
@@ -171,6 +184,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 dashboard.show(SHOWN_ROWS, truncate=40)
             case "sql":
                 _sql(warehouse, options)
+            case "releases":
+                release_history(warehouse).show(SHOWN_ROWS)
+            case "changes":
+                release_changes(warehouse, options.before, options.after).show()
+            case "rollback":
+                print(f"Release {roll_back(warehouse, options.release)} shows the tables of release {options.release}")
             case "superseded":
                 for folder in (*superseded_versions(warehouse), *replaced_folders(warehouse)):
                     print(folder)
@@ -179,4 +198,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except RuleViolationError as violation:
         log.error("%s. Gold was left as it was; see --on-violation.", violation)
         return 1
+    if options.max_batches is not None:
+        keep_up(warehouse, options.max_batches)
     return 0

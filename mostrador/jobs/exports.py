@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mostrador.jobs.gold import refresh_gold
 from mostrador.jobs.readers import new_reader, open_tables
 from mostrador.jobs.refresh import update_silver
+from mostrador.jobs.releases import open_release
 from mostrador.plans.model import in_one_release
 from mostrador.session import configure, scratch_path
 from mostrador.sources.raw import RawTables
@@ -36,22 +37,25 @@ GROUP BY ALL
 """
 
 
-def run_query(warehouse: Warehouse, statement: str) -> DataFrame:
+def run_query(warehouse: Warehouse, statement: str, release: int | None = None) -> DataFrame:
     """The result of a SQL query over the stored tables, in which the star schema is that of one release.
 
     Tables are named as `layer.table`, and gold's by their name alone too. A statement that would change
     anything does not parse. The result keeps its release, however many refreshes follow before it is read.
+    With `release`, the names that stand alone show that one, while `gold.table` is still the newest.
     """
     open_tables(warehouse)
     session = configure(warehouse.spark.newSession())
-    session.sql(f"USE {warehouse.namespace('gold')}")
+    session.sql(f"USE {warehouse.namespace('gold') if release is None else open_release(warehouse, release)}")
     statement = statement.strip().rstrip(";")
     if not re.match(r"(?i)(show|describe|explain)\b", statement):
         statement = f"(\n{statement}\n)"
     return in_one_release(warehouse, lambda: session.sql(statement))
 
 
-def export_query(warehouse: Warehouse, statement: str, output: str, file_format: str = "parquet") -> Location | None:
+def export_query(
+    warehouse: Warehouse, statement: str, output: str, file_format: str = "parquet", release: int | None = None
+) -> Location | None:
     """Write the whole result of `run_query` into the folder `output`, with the statement beside it.
 
     The result is written first and then renamed into place, so a failed query leaves the last export as it was.
@@ -61,7 +65,7 @@ def export_query(warehouse: Warehouse, statement: str, output: str, file_format:
     target = Location(warehouse.spark, output).qualified()
     if target.names() and not (target / EXPORT_MARK).exists():
         raise FileExistsError(f"{target} holds something other than an earlier export")
-    result, replaced = run_query(warehouse, statement), None
+    result, replaced = run_query(warehouse, statement, release), None
     with Draft(target.parent) as draft:
         result.write.format(file_format).options(**FORMATS[file_format]).save(str(draft / "result"))
         (draft / "result").add_file(EXPORT_MARK, statement)

@@ -27,7 +27,8 @@ from mostrador.sources.warehouse import Warehouse
 def publish(warehouse: Warehouse, model: Model, tables: Sequence[GoldTable] = STAR) -> None:
     """Recompute the tables, apply their rules, replace them and store the rule counts.
 
-    All are written first and then released together, so wherever this stops, readers find all old or all new.
+    All are written first and then released together, so wherever this stops, readers find all old or all new,
+    and the rule counts that belong to those.
     """
     stored = {table: SnapshotTable(warehouse, table.spec) for table in tables}
     update_log = UpdateLog(warehouse)
@@ -42,9 +43,9 @@ def publish(warehouse: Warehouse, model: Model, tables: Sequence[GoldTable] = ST
 
         counts = in_parallel(warehouse.spark, write, tables)
         versions = {stored[table]: stored[table].add_version(draft / table.spec.name) for table in tables}
-    switch_over(versions)
     for (table, version), table_counts in zip(versions.items(), counts, strict=True):
         update_log.record(table.spec, version, table_counts)
+    switch_over(versions)
 
 
 def refresh_gold(warehouse: Warehouse, tables: Sequence[GoldTable] = STAR, force: bool = False) -> None:

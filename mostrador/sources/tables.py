@@ -322,6 +322,10 @@ class SnapshotTable(Table):
         """Whether the current version was computed from that state of its inputs."""
         return any((self._subfolder(version) / f"_built-from-{inputs}").exists() for version in self._current())
 
+    def read_version(self, version: int) -> DataFrame:
+        """Exactly that version, whether or not readers still get it."""
+        return self._scan([version])
+
     def read(self, through: int | None = None) -> DataFrame:
         """The current version, or the newest up to and including `through`; empty if there is none."""
         return self._scan(self._current(through))

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mostrador.sources.journal import releases
 from mostrador.sources.tables import TableSpec
 from mostrador.sources.warehouse import Warehouse
 
@@ -25,6 +26,7 @@ class UpdateLog:
         self._spark = warehouse.spark
         self._name = f"{warehouse.namespace('quality')}.update_log"
         self._folder = warehouse.root / "quality" / "update_log"
+        self._releases = releases(warehouse)
         self._folder.create_folder()
         if not self._spark.catalog.tableExists(self._name):
             comment = "Row and rule counts of every table update"
@@ -45,11 +47,13 @@ class UpdateLog:
         self._spark.catalog.refreshTable(self._name)
 
     def _in_effect(self) -> DataFrame:
-        """The updates behind today's rows: silver's under its newest rules, and the last that replaced gold."""
+        """The updates behind today's rows: silver's under its newest rules, and gold's that readers get."""
         updates = self._spark.read.schema(_SCHEMA).json(str(self._folder))
         updates = updates.withColumn("edition", F.expr("if(layer = 'gold', update_id, coalesce(revision, 0))"))
-        newest = F.max("edition").over(Window.partitionBy("layer", "dataset"))
-        return updates.withColumn("newest", newest).where("edition = newest")
+        current = F.max("edition").over(Window.partitionBy("layer", "dataset"))
+        for dataset, version in (self._releases.read() or {}).items():
+            current = F.when((F.col("layer") == "gold") & (F.col("dataset") == dataset), version).otherwise(current)
+        return updates.withColumn("current_edition", current).where("edition = current_edition")
 
     def rule_counts(self, layer: str) -> DataFrame:
         """Passed and failed rows per table and rule of a layer."""

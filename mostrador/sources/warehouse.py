@@ -52,16 +52,16 @@ class Warehouse:
         for entity in ENTITIES:
             self.landing_folder(entity)
 
-    def namespace(self, layer: str) -> str:
-        """The catalog name of a layer, which is created if it is missing."""
-        name = sql_name(self._prefix + layer)
-        if layer not in self._ready:
+    def namespace(self, layer: str, suffix: str = "") -> str:
+        """The catalog name of a layer, or with a `suffix` a further one for it, which is created if it is missing."""
+        name = sql_name(self._prefix + layer + suffix)
+        if name not in self._ready:
             folder = self.root / layer
             self.create_if_missing("SCHEMA", name, LAYERS[layer], folder)
             registered = Location(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri))
             if registered.qualified() != folder:
                 raise ValueError(f"Namespace {name} belongs to {registered}; give this warehouse another prefix")
-            self._ready.add(layer)
+            self._ready.add(name)
         return name
 
     def create_if_missing(self, kind: str, definition: str, comment: str, folder: Location) -> None:

@@ -8,14 +8,17 @@ import pytest
 from pyspark.errors import ParseException, SparkRuntimeException
 
 from mostrador import Warehouse, refresh
+from mostrador.cli import main
 from mostrador.jobs.exports import export_query, run_query
 from mostrador.jobs.gold import refresh_gold
 from mostrador.jobs.readers import new_reader
 from mostrador.jobs.refresh import ingest
+from mostrador.jobs.releases import changed_rows, open_release, release_changes, release_history, roll_back
 from mostrador.plans.model import in_one_release
-from mostrador.plans.tables import STAR
+from mostrador.plans.tables import FACT, STAR
 from mostrador.sources.journal import Journal
 from mostrador.sources.tables import SnapshotTable, superseded_versions
+from mostrador.sources.update_log import UpdateLog
 from tests.compare import rows_of
 from tests.shop import customer, land, line, order, product
 
@@ -33,6 +36,11 @@ def outdated(warehouse) -> Warehouse:
     return warehouse
 
 
+def logged_sizes(warehouse: Warehouse) -> tuple[int, ...]:
+    kept = dict(UpdateLog(warehouse).row_counts().select("dataset", "rows_kept").collect())
+    return tuple(kept[table.spec.name] for table in STAR)
+
+
 def crash_at(patch, owner: type, name: str, call: int) -> None:
     original, calls = getattr(owner, name), itertools.count(1)
 
@@ -59,6 +67,7 @@ def test_wherever_a_publication_stops_a_new_reader_sees_all_old_or_all_new_table
         assert tuple(reader.spark.table(name).count() for name in names) == sizes
         # The catalog of the process that crashed is put right too.
         assert tuple(run_query(outdated, SIZES).first()) == sizes
+        assert logged_sizes(outdated) == sizes
         assert not [folder for folder in superseded_versions(outdated) if folder.path.endswith("version-0")]
 
 
@@ -74,6 +83,51 @@ def test_a_query_keeps_its_release_and_one_that_straddles_two_is_resolved_again(
     assert tuple(opened_earlier.first()) == OLD
 
 
+def test_an_earlier_release_can_be_queried_compared_and_restored(spark, outdated):
+    # A second version of customer 1 doubles that customer's row and sale.
+    land(outdated, "third", customer(1, audit_timestamp="2030-01-01 00:00:00"))
+    refresh(outdated)
+    first, newest = open_release(outdated, 1), (3, 2, 2, 3)
+    assert [tuple(run_query(outdated, SIZES, release).first()) for release in (1, 2)] == [OLD, newest]
+    assert rows_of(changed_rows(outdated, FACT, 1, 2).select("order_item_id", "_change")) == [(1, 1), (2, 1)]
+
+    assert roll_back(outdated, 1) == roll_back(outdated, 1) == 3
+    assert tuple(run_query(new_reader(outdated), SIZES).first()) == logged_sizes(outdated) == OLD
+    assert ("fact_ventas", 0, 2, -20) in rows_of(release_changes(outdated, 2, 3))
+
+    refresh(outdated)
+    assert tuple(run_query(outdated, SIZES).first()) == logged_sizes(outdated) == newest
+    assert spark.table(f"{first}.fact_ventas").count() == 1
+    history = release_history(outdated).select("release", "fact_ventas")
+    assert history.collect() == [(4, 2), (3, 0), (2, 1), (1, 0)]
+
+
+def test_a_release_that_is_unknown_or_no_longer_stored_is_refused(outdated):
+    refresh_gold(outdated)
+    for release in (0, 3):
+        with pytest.raises(ValueError, match="no release"):
+            roll_back(outdated, release)
+    assert (SnapshotTable(outdated, FACT.spec).folder / "version-0").remove_if_own()
+    for use in (roll_back, open_release):
+        with pytest.raises(FileNotFoundError, match="fact_ventas"):
+            use(outdated, 1)
+    assert tuple(run_query(outdated, SIZES).first()) == NEW
+
+
+def test_releases_and_upkeep_from_the_command_line(outdated, capsys):
+    def output_of(*arguments: str) -> str:
+        assert main([*arguments, "--warehouse", str(outdated.root), "--prefix", "release_commands_"]) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    packs = outdated.root / "silver" / "clientes" / "_packs"
+    assert output_of("refresh", "--max-batches", "3") and not packs.exists()
+    assert output_of("refresh", "--max-batches", "2") and packs.exists()
+    assert "|2|1|1|1|1|" in output_of("releases")
+    assert "|fact_ventas|1|0|10.00|" in output_of("changes", "1", "2")
+    assert "|1|1|1|1|" in output_of("sql", SIZES, "--release", "1")
+    assert output_of("rollback", "1") and "|1|1|1|1|" in output_of("sql", SIZES)
+
+
 def test_an_export_is_whole_replaces_the_last_and_destroys_nothing(spark, outdated, tmp_path):
     output = str(tmp_path / "exports" / "sales")
     fact = f"{outdated.namespace('gold')}.fact_ventas"
