@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.frames import with_results
 from mostrador.llm.lce import ExtensionIndex
-from mostrador.llm.words import AS_WRITTEN, Words, cut_bytes, offsets_of, ranges, slices
+from mostrador.llm.words import AS_WRITTEN, Words, cut_bytes, flat_bytes, offsets_of, ranges, slices
 
 GRID_POINTS = 1 << 17
 RUN_FIELDS = ("start", "length", "period")
@@ -57,40 +57,60 @@ def _runs(words: Words, min_length: int, min_repeats: int) -> np.ndarray:
     return runs[:, np.lexsort(runs[[3, 1, 0]])]
 
 
-def _collapsed(words: Words, runs: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Per text, how many words lie in a run after its first period, and the other words joined by spaces."""
+def _kept_words(words: Words, runs: np.ndarray) -> np.ndarray:
+    """For each word, whether no run holds it after its first period."""
     texts, starts, lengths, periods = runs
     opened, closed = (
         np.bincount(words.first[texts] + starts + shift, minlength=len(words) + 1) for shift in (periods, lengths)
     )
-    is_kept = np.cumsum(opened - closed)[:-1] == 0
+    return np.cumsum(opened - closed)[:-1] == 0
+
+
+def _joined(words: Words, is_kept: np.ndarray) -> pa.Array:
+    """Per text, the kept words joined by spaces."""
     sizes = np.diff(words.offsets)
     bounds = offsets_of(sizes * is_kept)[words.first]
     has_words = np.diff(bounds) > 0
     data = np.delete(words.data[np.repeat(is_kept, sizes)], bounds[1:][has_words] - 1)
-    joined = cut_bytes(data, bounds - offsets_of(has_words)).cast(pa.binary()).view(pa.string())
-    return np.diff(offsets_of(~is_kept)[words.first]), joined
+    return cut_bytes(data, bounds - offsets_of(has_words))
+
 
+def _as_written(texts: pa.Array, words: Words, is_kept: np.ndarray) -> pa.Array:
+    """The texts without the other words and the white space before each. A text's first word is never one of those."""
+    data, offsets = flat_bytes(texts)
+    sizes = np.diff(words.ends - words.owners(), prepend=0, append=len(data))
+    removed = offsets_of(sizes[:-1] * ~is_kept)[words.first]
+    return cut_bytes(data[np.repeat(np.append(is_kept, True), sizes)], offsets - removed)
 
-def analyse_texts(texts: pa.Array, min_length: int, min_repeats: int) -> pa.StructArray:
+
+def analyse_texts(texts: pa.Array, min_length: int, min_repeats: int, keep_layout: bool = False) -> pa.StructArray:
     """The results of `find_periodic_runs` for a few texts, inside a task."""
     words = Words(texts, AS_WRITTEN)
     runs = _runs(words, min_length, min_repeats)
     bounds = offsets_of(np.bincount(runs[0], minlength=len(texts))).astype(np.int32)
-    listed = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(list(runs[1:]), RUN_FIELDS))
-    fields = ("n_words", "runs", "n_dropped", "collapsed_text")
-    return pa.StructArray.from_arrays([words.counts, listed, *_collapsed(words, runs)], fields)
-
-
-def find_periodic_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4) -> DataFrame:
+    is_kept = _kept_words(words, runs)
+    collapsed = _as_written(texts, words, is_kept) if keep_layout else _joined(words, is_kept)
+    results = {
+        "n_words": words.counts,
+        "runs": pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(list(runs[1:]), RUN_FIELDS)),
+        "n_dropped": np.diff(offsets_of(~is_kept)[words.first]),
+        "collapsed_text": collapsed.cast(pa.binary()).view(pa.string()),
+    }
+    return pa.StructArray.from_arrays(list(results.values()), list(results))
+
+
+def find_periodic_runs(
+    docs: DataFrame, min_length: int = 6, min_repeats: int = 4, keep_layout: bool = False
+) -> DataFrame:
     """`docs` with the `runs` in each `text`, and its `collapsed_text`, in which each run keeps only its first period.
 
     Words are separated by ASCII white space, compared as written and numbered from 0. A run is a stretch of at least
     `min_length` words and `min_repeats` times its smallest period, which neither neighbouring word continues. Runs
     come as `start`, `length` and `period`, by start and then period, and may overlap or nest. The collapsed text joins
-    the kept words by single spaces; `n_words` and `n_dropped` count all words and the others.
+    the kept words by single spaces; `n_words` and `n_dropped` count all words and the others. With `keep_layout` it
+    loses only the dropped words and the white space before each, so that paragraphs and indentation survive.
 
-    A null, empty or blank text has no runs and collapses to the empty text. Each row is judged by its own text, so
+    A null, empty or blank text has no runs and keeps no word; null becomes empty. Each row is judged on its own, so
     repeated rows come out alike and an empty table gives no rows. Nothing is shuffled. A very long text is searched
     whole by one task, in n log n steps and about 150 bytes per word, however repetitive it is.
     """
@@ -100,7 +120,7 @@ def find_periodic_runs(docs: DataFrame, min_length: int = 6, min_repeats: int =
     @F.arrow_udf(RESULT)
     def periodic_runs(texts: pa.Array) -> pa.Array:
         parts = slices(texts, 1 << 19)
-        return pa.concat_arrays([analyse_texts(texts[part], min_length, min_repeats) for part in parts])
+        return pa.concat_arrays([analyse_texts(texts[part], min_length, min_repeats, keep_layout) for part in parts])
 
     return with_results(docs, periodic_runs("text"))
 

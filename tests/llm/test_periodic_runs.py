@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -62,6 +64,26 @@ def test_runs_equal_brute_force(texts, min_length, min_repeats):
         assert row["n_words"] - row["n_dropped"] == len(split_words(kept))
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.none() | REPETITIVE_TEXTS, min_size=1, max_size=4), st.randoms(use_true_random=True))
+def test_keeping_the_layout_removes_only_dropped_words_and_the_space_before_them(texts, draw):
+    texts = [text and re.sub(" ", lambda _: draw.choice([" ", "\n\n", "\t "]), f" {text} ") for text in texts]
+    found = analyse_texts(pa.array(texts, pa.string()), 6, 4, keep_layout=True).field("collapsed_text")
+    for text, collapsed in zip(texts, found.to_pylist(), strict=True):
+        runs, _ = brute_force(text)
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        pieces = re.findall(r"\s*\S*", text or "")
+        assert collapsed == "".join(piece for place, piece in enumerate(pieces) if place not in dropped)
+
+
+def test_texts_without_runs_keep_their_layout_exactly(spark):
+    looping = "Title\n\n" + "  buy now\n" * 5 + "\nThe end\n"
+    rows = with_odd_rows([looping])
+    found = find_periodic_runs(documents(spark, rows), keep_layout=True).select("doc_id", "collapsed_text")
+    expected = ((doc_id, "Title\n\n  buy now\n\nThe end\n" if text == looping else text or "") for doc_id, text in rows)
+    assert multiset(found.collect()) == multiset(expected)
+
+
 def test_nested_and_overlapping_runs_thresholds_and_odd_rows(spark):
     nested, overlapping = "x " + ("a " * 6 + "b\n") * 4, "a b " * 4 + "b " * 5
     rows = with_odd_rows([nested, overlapping, "a " * 5, "a " * 5, "a b " * 3 + "a", "A a " * 3, prose(1, 400, 3)])
