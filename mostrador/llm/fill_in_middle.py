@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.boundary_set import CHUNK, BoundarySet
 from mostrador.llm.frames import spare_name, text_or_empty
-from mostrador.llm.words import WHITE_SPACE, flat_bytes
+from mostrador.llm.words import WHITE_SPACE, cut_bytes, flat_bytes, offsets_of, ranges
 
 _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 
@@ -76,9 +76,28 @@ def _cuts(text: Column, draws: list[Column], unit: str) -> Column:
     return cut_offsets(text, *draws)
 
 
-def _draws(seed: int) -> list[Column]:
-    """Four numbers below 2**32 from the SHA-256 of the seed and the document's id."""
-    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+def _in_contexts(docs: DataFrame, context_units: int, unit: str) -> DataFrame:
+    """A row for every `context_units` units of a text, and at least one, with that `piece`'s number and `text`."""
+
+    @F.arrow_udf("array<string>")
+    def pieces(texts: pa.Array) -> pa.Array:
+        data, text_offsets = flat_bytes(texts)
+        boundaries = unit_boundaries(data, text_offsets, unit)
+        before = boundaries.rank(text_offsets)
+        counts = np.maximum(-(-np.diff(before) // context_units), 1)
+        firsts = np.repeat(before[:-1], counts) + context_units * ranges(np.zeros_like(counts), counts)
+        cut = cut_bytes(data, np.append(boundaries.select(firsts), len(data)))
+        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), cut.cast(pa.binary()).view(pa.string()))
+
+    number, text = spare_name(), spare_name()
+    docs = docs.select("*", F.posexplode(pieces("text")).alias(number, text))
+    return docs.withColumns({"piece": F.col(number), "text": F.col(text)}).drop(number, text)
+
+
+def _draws(seed: int, *further_keys: str) -> list[Column]:
+    """Four numbers below 2**32 from the SHA-256 of the seed, the document's id and any further columns."""
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    digest = F.sha2(F.concat_ws(":", F.lit(str(seed)), doc_id, *further_keys), 256)
     return [F.conv(F.substring(digest, start, 8), 16, 10).cast("long") for start in (1, 9, 17, 25)]
 
 
@@ -89,6 +108,7 @@ def fill_in_middle(
     unit: str = "code_point",
     seed: int = 0,
     sentinels: Sentinels = Sentinels(),
+    context_units: int | None = None,
 ) -> DataFrame:
     """`docs` (`doc_id`, `text`) with the training text `output`, its `form`, its parts, and the text's `n_units`.
 
@@ -98,6 +118,10 @@ def fill_in_middle(
     the form `plain`, their text as output, and null parts. So do texts that hold a sentinel, and empty ones; null
     counts as empty. `restore_text` undoes every form.
 
+    A model sees one context at a time, so the parts of a longer text would never meet. With `context_units`, a text
+    first becomes rows of that many units, the last maybe fewer, numbered from 0 as `piece`. Each is then a text with
+    draws of its own, and together they give the whole.
+
     Draws depend on `seed` and the id alone, so reruns and repeated rows agree, and all null ids draw alike. An empty
     table gives no rows. Nothing is shuffled, and the boundaries of a very long text take at most a fifth of its size.
     """
@@ -105,7 +129,11 @@ def fill_in_middle(
         raise ValueError(f"The unit must be one of {', '.join(UNITS)}")
     if sentinels.are_ambiguous():
         raise ValueError("Sentinels must not contain or overlap each other")
-    text, (*cut_draws, chance, order) = text_or_empty(), _draws(seed)
+    if context_units is not None and context_units < 1:
+        raise ValueError("A context needs room for at least one unit")
+    if context_units:
+        docs = _in_contexts(docs, context_units, unit)
+    text, (*cut_draws, chance, order) = text_or_empty(), _draws(seed, "piece") if context_units else _draws(seed)
     is_plain = (text == "") | (chance % 100 >= percent)
     for sentinel in sentinels:
         is_plain |= text.contains(sentinel)
