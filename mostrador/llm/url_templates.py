@@ -13,6 +13,8 @@ is high. Everything runs as built-in Spark functions, on addresses and counts al
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -163,6 +165,17 @@ def judge_addresses(pages: DataFrame, is_bad: Column, settings: TreeSettings = T
     return lookup(addresses.drop("vote"), leaves, ["host", *parts]).drop(*parts)
 
 
+def _with_verdicts(pages: DataFrame, rules: DataFrame, judge: Callable[[], DataFrame]) -> DataFrame:
+    def verdicts() -> DataFrame:
+        judged = stored(judge())
+        judged = judged.join(fitting_rules(judged, rules), ["host", "path"], "left")
+        return judged.withColumn("verdict", F.coalesce("verdict", F.when(F.col("is_rejected"), BLOCK).otherwise(ALLOW)))
+
+    pages, found = attach(pages, host_and_path(F.col("url")), settled(verdicts))
+    results = ("host", "path", "rule", "verdict", "template", "purity")
+    return pages.withColumns({name: F.col(found)[name] for name in results}).drop(found)
+
+
 def filter_urls(
     pages: DataFrame, rules: DataFrame, is_bad: Column, settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
@@ -175,12 +188,26 @@ def filter_urls(
     address, repeated rows too, share a verdict, and an empty table gives no rows. URLs of any length and depth are
     judged whole. The pages are read twice, and only those of their columns that are selected later are shuffled.
     """
+    return _with_verdicts(pages, rules, partial(judge_addresses, pages, is_bad, settings))
 
-    def verdicts() -> DataFrame:
-        judged = stored(judge_addresses(pages, is_bad, settings))
-        judged = judged.join(fitting_rules(judged, rules), ["host", "path"], "left")
-        return judged.withColumn("verdict", F.coalesce("verdict", F.when(F.col("is_rejected"), BLOCK).otherwise(ALLOW)))
 
-    pages, found = attach(pages, host_and_path(F.col("url")), settled(verdicts))
-    results = ("host", "path", "rule", "verdict", "template", "purity")
-    return pages.withColumns({name: F.col(found)[name] for name in results}).drop(found)
+def filter_frontier(
+    links: DataFrame, fetched: DataFrame, rules: DataFrame, is_bad: Column, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """The same for `links` (`url`) that a crawler has yet to follow, by the labels `is_bad` of the `fetched` pages.
+
+    The links show which segments are variable, but cast no vote. So one on a host or branch without labels is allowed,
+    unless a rule blocks it. Odd URLs, repeated rows and empty tables fare as in `filter_urls`.
+    """
+    known = fetched.select("url", is_bad.alias("is_bad")).unionByName(links.select("url"), allowMissingColumns=True)
+    return _with_verdicts(links, rules, partial(judge_addresses, known, F.col("is_bad"), settings))
+
+
+def blocked_templates(judged: DataFrame) -> DataFrame:
+    """What a filter blocked without a rule, for review: per `host` and `template`, `purity`, `pages` and an `example`.
+
+    Every row counts as a page, and the example is the least path. Counts are combined before the shuffle.
+    """
+    blocked = judged.where(F.col("rule").isNull() & (F.col("verdict") == BLOCK))
+    templates = blocked.groupBy("host", "template", "purity")
+    return templates.agg(F.count("*").alias("pages"), F.min("path").alias("example"))

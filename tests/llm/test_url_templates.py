@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import uuid
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from mostrador.llm.queries import URL_RULES, url_verdicts
 from mostrador.llm.url_rules import ALLOW, BLOCK, UrlRule, fitting_rules, rule_table
-from mostrador.llm.url_templates import filter_urls, looks_like_junk
+from mostrador.llm.url_templates import blocked_templates, filter_frontier, filter_urls, looks_like_junk
 from mostrador.operators.frames import small_table
-from tests.llm.corpus import multiset, prose
+from tests.llm.corpus import CLASHING, multiset, prose
 
 PAGES = "url string, is_bad boolean"
 
@@ -27,6 +29,39 @@ def plain_search(url: str | None, rules: tuple[UrlRule, ...]) -> tuple:
     return host, path, best and best.host + best.path, best and best.verdict
 
 
+def plain_templates(votes: dict[str, bool | None], node: str = "", depth: int = 0) -> dict[str, str]:
+    """The template of each of one host's paths under the default settings, by recursion. No path is the bare root."""
+    segments = {path: re.sub("[0-9]+", "{n}", path).split("/")[1 + depth :] for path in votes}
+    support, branches = Counter(rest[0] for rest in segments.values()), defaultdict(list)
+    for path, (step, *_) in segments.items():
+        branches[step if support[step] >= 3 else "*"].append(path)
+
+    def labels(names: list[str]) -> list[bool]:
+        return [votes[path] for name in names for path in branches[name] if votes[path] is not None]
+
+    def are_alike(one: list[bool], other: list[bool]) -> bool:
+        share = sum(one + other) / len(one + other)
+        error = math.sqrt(share * (1 - share) * (1 / len(one) + 1 / len(other)))
+        return abs(sum(one) / len(one) - sum(other) / len(other)) <= 3 * error + 1e-12
+
+    bins, groups, templates = defaultdict(list), [], {}
+    for name in branches:
+        bins[20 * sum(own) // len(own) if (own := labels([name])) else -1].append(name)
+    for _, names in sorted(bins.items()):
+        if groups and labels(groups[-1]) and are_alike(labels(groups[-1]), labels(names)):
+            groups[-1] += names
+        else:
+            groups.append(names)
+    for names in groups:
+        merged = "*" if "*" in names else names[0] if len(names) == 1 else f"{{{min(names)},+{len(names) - 1}}}"
+        child, paths = f"{node}/{merged}", [path for name in names for path in branches[name]]
+        longer = {path: votes[path] for path in paths if len(segments[path]) > 1}
+        is_mixed = len(set(labels(names))) > 1
+        templates |= dict.fromkeys(paths, child)
+        templates |= plain_templates(longer, child, depth + 1) if is_mixed else dict.fromkeys(longer, f"{child}/**")
+    return templates
+
+
 def slug(seed: int) -> str:
     return prose(seed, 3).replace(" ", "-")
 
@@ -79,6 +114,36 @@ def test_pure_and_unlabelled_branches_end_early_and_a_difference_deep_in_a_path_
     }
 
 
+def test_a_frontier_on_random_sites_is_judged_as_a_plain_tree_would(spark):
+    draw, sites = random.Random(1), defaultdict(dict)
+    for number in range(4000):
+        host = f"site{int(draw.random() ** 2 * 12)}.example"
+        segments = draw.choices(["a", "b", "c", "d", f"p{number}", slug(number)], k=draw.randint(1, 4))
+        junk_share = random.Random(f"{host}{segments[:2]}").choice([0, 0, 0.3, 0.9, 1])
+        is_labelled = segments[0] != "d" and draw.random() < 0.7
+        sites[host]["/" + "/".join(segments)] = draw.random() < junk_share if is_labelled else None
+    labels = {f"http://{host}{path}": vote for host, votes in sites.items() for path, vote in votes.items()}
+    fetched = {url: vote for url, vote in labels.items() if vote is not None}
+    usual, expected = (sum(fetched.values()) + 1) / (len(fetched) + 2), {}
+    for host, votes in sites.items():
+        templates = plain_templates(votes)
+        counts = Counter((template, votes[path]) for path, template in templates.items())
+        for path, template in templates.items():
+            bad, good = counts[template, True], counts[template, False]
+            purity = (bad + 4 * usual) / (bad + good + 4)
+            expected[host, path] = template, pytest.approx(purity), BLOCK if bad and purity >= 0.7 else ALLOW
+    expected["", ""] = "/", pytest.approx(usual), ALLOW
+
+    urls = 2 * [None, *(url for url in labels if url not in fetched)]
+    links = small_table(spark, zip(urls), "url string").withColumns(dict.fromkeys([*CLASHING, "is_bad"], F.lit("own")))
+    judged = filter_frontier(links, small_table(spark, fetched.items(), PAGES), rule_table(spark, []), F.col("is_bad"))
+    rows = judged.collect()
+    assert multiset(row[: len(links.columns)] for row in rows) == multiset(links.collect())
+    assert all((row.template, row.purity, row.verdict) == expected[row.host, row.path] for row in rows)
+    blocked = Counter((row.host, row.template) for row in rows if row.verdict == BLOCK)
+    assert blocked and {row[:2]: row.pages for row in blocked_templates(judged).collect()} == blocked
+
+
 def test_weak_labels_see_only_the_visible_text(spark):
     pages = {
         "<script>a = {b: [1, 2]} || '</p>';</script><!-- $$$ --><p>Plain words &amp; 文字, in prose.</p>": False,
