@@ -6,9 +6,10 @@ that hold none of the listed keys, and its page index leaves one small page per
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name
@@ -17,6 +18,7 @@ from mostrador.session import PUSHED_LIST_VALUES
 
 MAX_RANGES = 32
 MAX_LISTED_KEYS = 1024
+HOT_KEY_ROWS = MAX_LISTED_KEYS // 4
 PAGE_ROWS = 500
 ROW_GROUP_ROWS = 250_000
 # Keys this close together mostly share a page, so a range over a run of them reads no more than their list would.
@@ -85,6 +87,19 @@ def key_ranges(keys: DataFrame, floor: int) -> list[Range]:
     return covering_ranges(spans, min_gap=sum(last - first for first, last in spans) // MAX_RANGES + PAGE_ROWS)
 
 
+def lowest_rows(rows: DataFrame) -> list[Row]:
+    """The `MAX_LISTED_KEYS` rows with the lowest `key`, null last. If there are fewer, no distinct row is missing.
+
+    They are found without a shuffle. Only if a hot key crowds the others out are the copies combined first.
+    """
+    order = F.col("key").asc_nulls_last()
+    lowest = rows.orderBy(order).take(MAX_LISTED_KEYS)
+    rows_per_key = Counter(row.key for row in lowest if row.key is not None)
+    if len(lowest) == MAX_LISTED_KEYS and max(rows_per_key.values(), default=0) > HOT_KEY_ROWS:
+        return rows.distinct().orderBy(order).take(MAX_LISTED_KEYS)
+    return lowest
+
+
 class KeySet:
     """The whole-number keys in the only column of `keys`, for picking their rows out of large tables.
 
@@ -95,7 +110,7 @@ class KeySet:
 
     def __init__(self, keys: DataFrame):
         self._keys = keys.toDF("key").where("key IS NOT NULL")
-        self._listed = [row.key for row in self._keys.orderBy("key").take(MAX_LISTED_KEYS)]
+        self._listed = [row.key for row in lowest_rows(self._keys)]
         self._ranges = key_ranges(self._keys, self._listed[-1]) if len(self._listed) == MAX_LISTED_KEYS else []
 
     def condition(self, column: str, is_sorted: bool = True) -> str:

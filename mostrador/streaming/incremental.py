@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name
 from mostrador.operators.frames import union_all
-from mostrador.operators.pruning import MAX_LISTED_KEYS, MAX_RANGES, KeySet, Range, among_keys, any_of, key_ranges
+from mostrador.operators.pruning import (
+    MAX_LISTED_KEYS,
+    MAX_RANGES,
+    KeySet,
+    Range,
+    among_keys,
+    any_of,
+    key_ranges,
+    lowest_rows,
+)
 from mostrador.operators.timeline import on_days
 from mostrador.operators.versions import unseen_rows, version_changes
 from mostrador.sources.tables import AppendTable, MergeTable, SnapshotTable, period_of_day
@@ -62,7 +71,7 @@ def _searches(rows: DataFrame, table: AppendTable) -> Iterator[Search]:
     places, whole = rows.select(F.col(key).alias("key"), F.unix_date(F.to_date(time)).alias("day")), Observation()
     kinds = F.collect_set(F.struct("day", F.col("key").isNotNull())).alias("kinds")
     places = places.observe(whole, kinds, F.max("key").alias("highest"), F.count("*").alias("rows"))
-    lowest = places.orderBy(F.col("key").asc_nulls_last()).take(MAX_LISTED_KEYS)
+    lowest = lowest_rows(places)
     listed = [tuple(place) for place in lowest if place.key is not None]
     yield _search_by_key(listed, key, time)
 

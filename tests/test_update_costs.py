@@ -135,3 +135,18 @@ def test_a_day_is_merged_apart_from_the_history_and_only_once(spark, warehouse,
 
 def test_no_data_gives_three_empty_merges(spark, empty_dir):
     assert [row[1:] for row in merge_small_delivery(spark, empty_dir).collect()] == [(0,) * 7] * 3
+
+
+def test_a_flood_of_one_old_row_does_not_widen_the_search_for_other_late_rows(spark, warehouse):
+    size, table = HISTORIES[1], AppendTable(warehouse, DISTINCT_LINES)
+    rows = LINES.typed(records(spark, LINES, range(size + NEW_ROWS)))
+    table.append(rows.where(f"order_item_id < {size}"), 0)
+    flood = rows.where("order_item_id = 1").selectExpr(f"inline(array_repeat(struct(*), {2 * MAX_LISTED_KEYS}))")
+    delivery = materialize(rows.where(f"order_item_id % 3000 = 7 OR order_item_id >= {size}").union(flood))
+    cost = measure(spark, partial(append_first_seen, table, delivery, 1))
+    assert cost.rows_written == NEW_ROWS and cost.rows_read < size / 4, cost
+
+
+def test_a_hot_key_leaves_room_for_the_others_in_a_key_set(spark):
+    keys = spark.range(5000).selectExpr("if(id < 100, 10000 * id, 0) AS id")
+    assert KeySet(keys).near(spark.range(1_000_000), "id").count() == 100
