@@ -12,7 +12,7 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-# The folders that this run wrote as drafts and then committed. No others are ever removed.
+# The files and folders that this run wrote as drafts and then committed. No others are ever removed.
 _MADE_IN_THIS_RUN: set[str] = set()
 
 
@@ -119,7 +119,7 @@ class Location:
         _MADE_IN_THIS_RUN.add(target.path)
 
     def remove_if_own(self) -> bool:
-        """Remove this folder if this run made it, and say whether it did."""
+        """Remove this file or folder if this run made it, and say whether it did."""
         if self.path not in _MADE_IN_THIS_RUN:
             return False
         _MADE_IN_THIS_RUN.remove(self.path)
@@ -138,6 +138,7 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self / name)
+        _MADE_IN_THIS_RUN.add((self / name).path)
         return True
 
 

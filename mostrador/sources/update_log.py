@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mostrador.functions.text import sql_string
+from mostrador.session import NO_SUCCESS_FILE
 from mostrador.sources.journal import releases
-from mostrador.sources.tables import TableSpec
+from mostrador.sources.storage import Location
+from mostrador.sources.tables import PACKS, TableSpec
 from mostrador.sources.warehouse import Warehouse
 
 _SCHEMA = (
@@ -17,23 +21,53 @@ _SCHEMA = (
     "rows_checked bigint, rows_kept bigint, rows_warned bigint, "
     "rules array<struct<rule string, severity string, passed bigint, failed bigint>>"
 )
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_LAST_PACKED = "_last-updates.json"
 
 
 class UpdateLog:
-    """The table `quality.update_log`, with one small JSON file per table and update."""
+    """The table `quality.update_log`, which gains one small JSON file per table and update.
+
+    `pack` rewrites all entries into a new folder. That then is the table, and takes the entries that follow.
+    """
 
     def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
         self._spark = warehouse.spark
         self._name = f"{warehouse.namespace('quality')}.update_log"
-        self._folder = warehouse.root / "quality" / "update_log"
+        self._root = warehouse.root / "quality" / "update_log"
         self._releases = releases(warehouse)
-        self._folder.create_folder()
+        self._root.create_folder()
         if not self._spark.catalog.tableExists(self._name):
             comment = "Row and rule counts of every table update"
-            warehouse.create_if_missing("TABLE", f"{self._name} ({_SCHEMA}) USING json", comment, self._folder)
+            warehouse.create_if_missing("TABLE", f"{self._name} ({_SCHEMA}) USING json", comment, self._folder())
+
+    @classmethod
+    def if_stored(cls, warehouse: Warehouse) -> UpdateLog | None:
+        """The warehouse's log; None if no update has made one yet."""
+        return cls(warehouse) if (warehouse.root / "quality" / "update_log").exists() else None
+
+    def _packs(self) -> list[Location]:
+        return [self._root / PACKS / f"pack-{number}" for number in (self._root / PACKS).numbered("pack")]
+
+    def _folder(self) -> Location:
+        return [self._root, *self._packs()][-1]
+
+    def register(self) -> None:
+        """Let the catalog name see the entries and packs that other processes have committed."""
+        if packs := self._packs():
+            self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {sql_string(str(packs[-1]))}")
+        self._spark.catalog.refreshTable(self._name)
 
     def record(self, table: TableSpec, update_id: int, counts: dict, revision: int = 0) -> None:
-        """Store an update's counts under that revision of the table's rules. A replay is not counted twice."""
+        """Store an update's counts under that revision of the table's rules. A replay is not counted twice.
+
+        A table's updates must ascend within a revision, since a pack remembers only the last of each.
+        """
+        folder = self._folder()
+        packed = json.loads((folder / _LAST_PACKED).read_text()) if folder != self._root else []
+        if any(series == [table.layer, table.name, revision] and update_id <= last for *series, last in packed):
+            return
         entry = {
             "layer": table.layer,
             "dataset": table.name,
@@ -43,13 +77,40 @@ class UpdateLog:
             **counts,
         }
         suffix = f"-revision-{revision}" if revision else ""
-        self._folder.add_file(f"{table.layer}-{table.name}-{update_id}{suffix}.json", json.dumps(entry) + "\n")
-        self._spark.catalog.refreshTable(self._name)
+        folder.add_file(f"{table.layer}-{table.name}-{update_id}{suffix}.json", json.dumps(entry) + "\n")
+        self.register()
+
+    def entries(self) -> DataFrame:
+        """Every update that was recorded so far."""
+        return self._spark.read.schema(_SCHEMA).json(str(self._folder()))
+
+    def loose_updates(self) -> int:
+        """The most updates that any one table has in files of their own."""
+        names = (name for name in self._folder().names() if not name.startswith(("_", ".", "part-")))
+        return max(Counter(tuple(name.split("-")[:2]) for name in names).values(), default=0)
+
+    def pack(self, min_updates: int = 0) -> None:
+        """Rewrite all entries into as few files as their size allows, if there are so many `loose_updates` and any."""
+        if self.loose_updates() < max(min_updates, 1):
+            return
+        entries, packs = self.entries(), self._root / PACKS
+        last_updates = entries.groupBy("layer", "dataset", F.coalesce("revision", F.lit(0))).agg(F.max("update_id"))
+        with self._warehouse.draft() as draft:
+            writer = entries.hint("rebalance", "layer").write.options(**NO_SUCCESS_FILE)
+            writer.json(str(draft / "entries"), timestampFormat=_EXACT_TIME)
+            (draft / "entries").add_file(_LAST_PACKED, json.dumps(last_updates.collect()))
+            packs.create_folder()
+            (draft / "entries").commit_as(packs / f"pack-{max(packs.numbered('pack'), default=-1) + 1}")
+        self.register()
+
+    def replaced(self) -> list[Location]:
+        """The files and packs whose entries the newest pack holds too."""
+        packs = self._packs()
+        return [*(self._root / "*.json").matches(), *packs[:-1]] if packs else []
 
     def _in_effect(self) -> DataFrame:
         """The updates behind today's rows: silver's under its newest rules, and gold's that readers get."""
-        updates = self._spark.read.schema(_SCHEMA).json(str(self._folder))
-        updates = updates.withColumn("edition", F.expr("if(layer = 'gold', update_id, coalesce(revision, 0))"))
+        updates = self.entries().withColumn("edition", F.expr("if(layer = 'gold', update_id, coalesce(revision, 0))"))
         current = F.max("edition").over(Window.partitionBy("layer", "dataset"))
         for dataset, version in (self._releases.read() or {}).items():
             current = F.when((F.col("layer") == "gold") & (F.col("dataset") == dataset), version).otherwise(current)
