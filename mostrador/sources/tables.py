@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name, sql_string
@@ -22,6 +22,7 @@ from mostrador.operators.versions import CHANGE, difference, net_changes
 from mostrador.session import NO_SUCCESS_FILE
 from mostrador.sources.journal import releases
 from mostrador.sources.storage import Location
+from mostrador.sources.views import ReleaseView, define_view
 from mostrador.sources.warehouse import LAYERS, Warehouse
 
 # Spark forgets files after a week by default, and then ignores any file that looks older.
@@ -74,14 +75,6 @@ def batch_of_file() -> Column:
     return F.regexp_extract("_metadata.file_path", rf"/batch-(-?\d+)/({PERIOD}=[^/]*/)?[^/]*$", 1).try_cast("bigint")
 
 
-def _define_view(spark: SparkSession, name: str, comment: str, query: str) -> None:
-    # Replacing a view drops it first; altering it leaves no moment without the name.
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER VIEW {name} AS {query}")
-    else:
-        spark.sql(f"CREATE VIEW {name} COMMENT {sql_string(comment)} AS {query}")
-
-
 class Table:
     """A folder whose committed subfolders are called `<kind>-<number>`."""
 
@@ -302,13 +295,18 @@ class SnapshotTable(Table):
         """Move a written folder into the table, ready for `switch_over`, and return its version."""
         version = self.next_number() if version is None else version
         folder.commit_as(self._subfolder(version))
+        if self.spec.released:
+            ReleaseView(self.warehouse).forget_files(self.spec.name, version)
         return version
 
     def register(self) -> None:
-        """Point the catalog name at the current version, if there is one."""
-        if versions := self._current():
+        """Point the catalog name at the current version, if there is one. Released tables all follow at once."""
+        versions = self._current()
+        if versions and self.spec.released:
+            ReleaseView(self.warehouse).show(self.spec.name, self.name, self.spec.comment)
+        elif versions:
             columns = ", ".join(map(sql_name, self.spec.columns))
-            _define_view(self.spark, self.name, self.spec.comment, f"SELECT {columns} FROM {self.as_sql(versions[-1])}")
+            define_view(self.spark, self.name, self.spec.comment, f"SELECT {columns} FROM {self.as_sql(versions[-1])}")
 
     def as_sql(self, version: int) -> str:
         """How a SQL statement names one version."""
@@ -334,7 +332,7 @@ class SnapshotTable(Table):
 def switch_over(versions: Mapping[SnapshotTable, int]) -> None:
     """Let readers see these versions. All released tables among them change in one step, by a new release.
 
-    The catalog names follow one by one, and whoever opens the tables points them at the newest release again.
+    Their catalog names follow in one more step. If that is cut off, whoever opens the tables next takes it.
     """
     if released := {table.spec.name: version for table, version in versions.items() if table.spec.released}:
         journal = releases(next(iter(versions)).warehouse)
@@ -402,7 +400,7 @@ class MergeTable:
                 f"ANTI JOIN ({net(log, '< 0')}) AS removed ON {same} UNION ALL {net(log, '> 0')}"
             )
         self.changes.register()
-        _define_view(spark, self.name, self.spec.comment, query)
+        define_view(spark, self.name, self.spec.comment, query)
 
     def read(self, matching: KeySet | None = None) -> DataFrame:
         """The rows as they are now: all, or only those with one of the `matching` keys."""

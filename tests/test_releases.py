@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import re
+from threading import Event
 
 import pytest
 from pyspark.errors import ParseException, SparkRuntimeException
 
-from mostrador import Warehouse, refresh
+from mostrador import Warehouse, open_tables, refresh
 from mostrador.cli import main
 from mostrador.jobs.exports import export_query, run_query
 from mostrador.jobs.gold import refresh_gold
@@ -16,11 +18,13 @@ from mostrador.jobs.refresh import ingest
 from mostrador.jobs.releases import changed_rows, open_release, release_changes, release_history, roll_back
 from mostrador.plans.model import in_one_release
 from mostrador.plans.tables import FACT, STAR
+from mostrador.session import side_by_side
+from mostrador.sources import views
 from mostrador.sources.journal import Journal
 from mostrador.sources.tables import SnapshotTable, superseded_versions
 from mostrador.sources.update_log import UpdateLog
-from tests.compare import rows_of
-from tests.shop import customer, land, line, order, product
+from tests.compare import executed_plan, rows_of
+from tests.shop import customer, land, line, local_path, order, product
 
 SIZES = f"SELECT {', '.join(f'(SELECT count(*) FROM {table.spec.name})' for table in STAR)}"
 OLD, NEW = (1, 1, 1, 1), (2, 2, 2, 2)
@@ -71,6 +75,84 @@ def test_wherever_a_publication_stops_a_new_reader_sees_all_old_or_all_new_table
         assert not [folder for folder in superseded_versions(outdated) if folder.path.endswith("version-0")]
 
 
+def plain_client(warehouse: Warehouse):
+    """A session that knows only the catalog, as a reporting tool does."""
+    session = warehouse.spark.newSession()
+    session.sql(f"USE {warehouse.namespace('gold')}")
+    return session
+
+
+@pytest.mark.parametrize(
+    ("crash", "sizes"),
+    [
+        ((Warehouse, "create_if_missing", 3), OLD),
+        ((views, "define_view", 1), OLD),
+        ((SnapshotTable, "register", 2), NEW),
+    ],
+    ids=["among_the_entries", "at_the_switch", "between_two_names"],
+)
+def test_a_client_that_only_knows_the_catalog_never_finds_a_mix_after_a_crash(outdated, monkeypatch, crash, sizes):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        crash_at(patch, *crash)
+        refresh_gold(outdated)
+    assert tuple(plain_client(outdated).sql(SIZES).first()) == sizes
+    open_tables(outdated)
+    assert tuple(plain_client(outdated).sql(SIZES).first()) == NEW
+
+
+def test_a_statement_is_resolved_against_one_release_while_others_appear(spark, outdated):
+    refresh_gold(outdated)
+    client, finished = plain_client(outdated), Event()
+    keys = " UNION ALL ".join(f"SELECT {next(iter(table.spec.columns))} FROM {table.spec.name}" for table in STAR)
+
+    def switch() -> None:
+        try:
+            for release in [1, 2] * 10:
+                roll_back(outdated, release)
+        finally:
+            finished.set()
+
+    def watch() -> set[frozenset[str]]:
+        seen = set()
+        while not finished.is_set():
+            seen.add(frozenset(re.findall(r"/version-(\d+)/", " ".join(client.sql(keys).inputFiles()))))
+        return seen
+
+    assert side_by_side(spark, switch, watch)[1] == {frozenset("0"), frozenset("1")}
+
+
+def test_a_released_table_is_scanned_as_if_its_folder_were_named(outdated):
+    rows = plain_client(outdated).sql("SELECT monto_total FROM fact_ventas WHERE order_id = 1")
+    plan = executed_plan(rows)
+    assert plan.count("FileScan") == 1 and "Union" not in plan and "struct(" not in plan
+    assert "EqualTo(order_id,1)" in plan and "struct<order_id:bigint,monto_total:decimal(27,2)>" in plan
+
+
+def test_the_catalog_keeps_the_entries_of_two_releases_and_all_files_stay(spark, outdated):
+    for _ in range(2):
+        refresh_gold(outdated, force=True)
+    entries = {table.name for table in spark.catalog.listTables(outdated.namespace("gold", "_versions"))}
+    assert entries == {views.RELEASE_VIEW, *(f"{table.spec.name}_{version}" for table in STAR for version in (1, 2))}
+    roll_back(outdated, 1)
+    assert tuple(plain_client(outdated).sql(SIZES).first()) == OLD
+
+
+def test_a_view_of_one_fixed_version_is_taken_over(spark, outdated):
+    fact = SnapshotTable(outdated, FACT.spec)
+    spark.sql(f"ALTER VIEW {fact.name} AS SELECT * FROM {fact.as_sql(0)}")
+    refresh_gold(outdated)
+    assert tuple(plain_client(outdated).sql(SIZES).first()) == NEW
+
+
+def test_a_warehouse_that_is_built_again_at_the_same_place_shows_its_own_rows(spark, outdated, tmp_path):
+    fact = SnapshotTable(outdated, FACT.spec).name
+    assert spark.table(fact).count() == 1
+    for folder in ("gold", "releases"):
+        local_path(outdated.root / folder).rename(tmp_path / f"earlier_{folder}")
+    refresh_gold(outdated)
+    assert spark.table(fact).count() == 2
+
+
 def test_a_query_keeps_its_release_and_one_that_straddles_two_is_resolved_again(spark, outdated):
     opened_earlier, attempts = run_query(outdated, SIZES), []
 
