@@ -8,7 +8,8 @@ Each host's paths form a tree, which is grown from the root, one level per step:
 3. A node whose labels all agree is not divided further.
 
 The leaves are templates such as `/{de,+2}/tag/**`. One is rejected if its smoothed share of bad pages, its purity,
-is high. Everything runs as built-in Spark functions, on addresses and counts alone.
+is high. Everything runs as built-in Spark functions, on addresses and counts alone. A grown tree can be kept as a
+`PathTree`, so that later URLs are judged without reading the labelled pages again.
 """
 
 from __future__ import annotations
@@ -17,17 +18,20 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.llm.frames import attach, settled, stored
 from mostrador.llm.url_rules import ALLOW, BLOCK, fitting_rules, host_and_path
 from mostrador.operators.frames import union_all
 from mostrador.operators.joins import SALTS, lookup
+from mostrador.operators.scratch import release, stored_steps
 
 # The shapes of variable parts. A hexadecimal id has a digit and at least 16 characters, dashes included.
 SHAPES = {r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])[0-9a-f-]{16,}+(?![g-z])": "{id}", r"[0-9]++": "{n}"}
 ANY_SEGMENT, ANY_REST, PATH_END = "*", "/**", "/"
+# No path holds a question mark, so no template leads through this segment.
+UNKNOWN_SEGMENT = "?"
 SINGLE_LEVELS = 8
 RATE_BINS = 20
 
@@ -50,6 +54,27 @@ class TreeSettings(NamedTuple):
     max_purity: float = 0.7
 
 
+class PathTree(NamedTuple):
+    """The path trees of all hosts, as two tables of any size.
+
+    `branches` says to which `child` a `branch` leads from a `node` of a `host` at a `depth`, and whether that
+    `is_mixed`. All variable segments of a node are one row. `templates` has each leaf's `purity` and `is_rejected`.
+    """
+
+    branches: DataFrame
+    templates: DataFrame
+
+    def save(self, folder: str) -> None:
+        """Write both tables as Parquet below `folder`. A tree that is there already is refused."""
+        for name, table in self._asdict().items():
+            table.write.parquet(f"{folder.rstrip('/')}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PathTree:
+        """The tree that was saved in `folder`."""
+        return cls(*(spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in cls._fields))
+
+
 def looks_like_junk(html: Column, max_symbol_share: float = 0.05) -> Column:
     """A weak label: whether too much of a page's visible text is symbols and digits. Null if it has no such text."""
     text = F.regexp_replace(html, INVISIBLE_HTML, "")
@@ -100,7 +125,7 @@ def _similar_bins(branches: DataFrame, significance: float) -> DataFrame:
 
 
 def _children(walkers: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each `step` that paths take from a `node`: the `child` that they reach, and whether that `is_mixed`."""
+    """For each `step` that paths take from a `node`: its `branch`, the `child` reached, and if that `is_mixed`."""
     steps = walkers.groupBy("host", "node", "step").agg(*_counts())
     is_variable = (F.col("paths") < settings.min_support) & (F.col("step") != PATH_END)
     steps = stored(steps.withColumn("branch", F.when(is_variable, ANY_SEGMENT).otherwise(F.col("step"))))
@@ -116,12 +141,13 @@ def _children(walkers: DataFrame, settings: TreeSettings) -> DataFrame:
     merged = branches.groupBy("host", "node", "lead").agg(name.alias("name"), is_mixed.alias("is_mixed"))
     branches = lookup(branches.select("host", "node", "branch", "lead"), merged, ["host", "node", "lead"])
     steps = lookup(steps.select("host", "node", "branch", "step"), branches, ["host", "node", "branch"])
-    return steps.select("host", "node", "step", F.concat_ws("/", "node", "name").alias("child"), "is_mixed")
+    return steps.select("host", "node", "step", "branch", F.concat_ws("/", "node", "name").alias("child"), "is_mixed")
 
 
-def _leaves(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """`shapes` (`host`, `shape` and their counts) with the `template` at which each leaves its host's tree.
+def _leaves(shapes: DataFrame, descend: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """`shapes` (`host`, `shape` and any other columns) with the `template` at which each leaves its host's tree.
 
+    `descend` adds `child` and `is_mixed` to the paths that take a `step` from a `node` at the given depth.
     Below `SINGLE_LEVELS`, each level takes as many segments as all before it, so that an endless path, as a crawler
     trap has, is followed to its end in a few steps.
     """
@@ -130,8 +156,7 @@ def _leaves(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     while not leaves or not walkers.isEmpty():
         width = 1 if depth < SINGLE_LEVELS else depth
         step = F.when(F.size(segments) > depth, F.array_join(F.slice(segments, depth + 1, width), "/"))
-        walkers, depth = walkers.withColumn("step", step.otherwise(PATH_END)), depth + width
-        walkers = lookup(walkers, _children(walkers, settings), ["host", "node", "step"], "left")
+        walkers, depth = descend(walkers.withColumn("step", step.otherwise(PATH_END)), depth), depth + width
         child, goes_on = F.coalesce("child", F.lit(PATH_END)), F.size(segments) > depth
         template = F.when(~goes_on, child).when(~F.col("is_mixed"), F.concat(child, F.lit(ANY_REST)))
         level = stored(walkers.select(*shapes.columns, child.alias("node"), template.alias("template")))
@@ -140,29 +165,79 @@ def _leaves(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return union_all(leaves)
 
 
-def judge_addresses(pages: DataFrame, is_bad: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """For each distinct `host` and `path` in the `url`s of `pages`: its `template`, `purity` and `is_rejected`.
+def _shape_keys() -> dict[str, Column]:
+    """Most addresses of a host may share one `shape`. By the `salt` it is counted, and joined back, in parts."""
+    return {"shape": _shape(F.col("path")), "salt": F.pmod(F.xxhash64("path"), F.lit(SALTS))}
 
-    `is_bad` labels a page, or is null. Each address has one vote, that of most of its labelled pages and good on a
-    tie, so a page that was fetched a million times condemns no others. A template without labels is not rejected.
-    """
+
+def _grow(pages: DataFrame, is_bad: Column, settings: TreeSettings) -> tuple[DataFrame, DataFrame, PathTree]:
+    """The distinct addresses of `pages` with their shapes, the leaf of each shape, and the tree."""
     votes = pages.select(*host_and_path(F.col("url")).values(), is_bad).toDF("host", "path", "vote")
     addresses = votes.groupBy("host", "path").agg((F.avg(F.col("vote").cast("int")) > 0.5).alias("vote"))
-    # Most addresses of a host may share one shape. It is counted, and joined back, in several parts.
-    parts = {"shape": _shape(F.col("path")), "salt": F.pmod(F.xxhash64("path"), F.lit(SALTS))}
-    addresses = stored(addresses.withColumns(parts))
+    addresses = stored(addresses.withColumns(_shape_keys()))
     counts = (F.count("*").alias("paths"), F.count("vote").alias("labelled"), F.count_if("vote").alias("bad"))
-    shapes = stored(addresses.groupBy("host", *parts).agg(*counts))
+    shapes, branches = stored(addresses.groupBy("host", *_shape_keys()).agg(*counts)), []
+
+    def descend(walkers: DataFrame, depth: int) -> DataFrame:
+        children = _children(walkers, settings)
+        branches.append(children.drop("step").withColumn("depth", F.lit(depth)))
+        return lookup(walkers, children.drop("branch"), ["host", "node", "step"], "left")
 
     _, labelled, bad = shapes.agg(*_counts()).first()
     usual = ((bad or 0) + 1) / ((labelled or 0) + 2)
     purity = (F.col("bad") + settings.smoothing * usual) / F.greatest(F.col("labelled") + settings.smoothing, F.lit(1))
     is_rejected = (F.col("bad") > 0) & (purity >= settings.max_purity)
-    leaves = _leaves(shapes, settings)
+    leaves = _leaves(shapes, descend)
     templates = leaves.groupBy("host", "template").agg(*_counts())
     templates = templates.select("host", "template", purity.alias("purity"), is_rejected.alias("is_rejected"))
-    leaves = lookup(leaves.select("host", *parts, "template"), templates, ["host", "template"])
-    return lookup(addresses.drop("vote"), leaves, ["host", *parts]).drop(*parts)
+    return addresses.drop("vote"), leaves, PathTree(union_all(branches).distinct(), templates)
+
+
+def _at_templates(addresses: DataFrame, leaves: DataFrame, templates: DataFrame) -> DataFrame:
+    """`addresses` with the columns of the templates that their shapes reach, or with nulls where there is none."""
+    keys = ["host", *_shape_keys()]
+    leaves = lookup(leaves.select(*keys, "template"), templates, ["host", "template"])
+    return lookup(addresses, leaves, keys, "left").drop(*_shape_keys())
+
+
+def judge_addresses(pages: DataFrame, is_bad: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """For each distinct `host` and `path` in the `url`s of `pages`: its `template`, `purity` and `is_rejected`.
+
+    `is_bad` labels a page, or is null. Each address has one vote, that of most of its labelled pages and good on a
+    tie, so a page that was fetched a million times condemns no others. A template without labels is not rejected.
+    """
+    addresses, leaves, tree = _grow(pages, is_bad, settings)
+    return _at_templates(addresses, leaves, tree.templates)
+
+
+def learn_path_tree(pages: DataFrame, is_bad: Column, settings: TreeSettings = TreeSettings()) -> PathTree:
+    """The tree that `filter_urls` grows from all `pages` (`url`), stored, for `filter_by_tree` and for saving.
+
+    Labels, odd URLs and repeated rows count as they do there, and an empty table gives a tree without hosts.
+    """
+    with stored_steps() as steps:
+        *_, grown = _grow(pages, is_bad, settings)
+    tree = PathTree(*map(stored, grown))
+    release(*steps)
+    return tree
+
+
+def _walk(links: DataFrame, tree: PathTree) -> DataFrame:
+    """The same as `judge_addresses` for the `url`s of `links`, by a tree that they do not change."""
+    addresses = links.select(*host_and_path(F.col("url")).values()).toDF("host", "path").distinct()
+    addresses = stored(addresses.withColumns(_shape_keys()))
+
+    def descend(walkers: DataFrame, depth: int) -> DataFrame:
+        level, way = tree.branches.where(F.col("depth") == depth), F.struct("child", "is_mixed")
+        named = level.select("host", "node", F.col("branch").alias("step"), way.alias("named"))
+        wildcards = level.where(F.col("branch") == ANY_SEGMENT).select("host", "node", way.alias("wildcard"))
+        walkers = lookup(lookup(walkers, named, ["host", "node", "step"], "left"), wildcards, ["host", "node"], "left")
+        off_tree = F.concat_ws("/", "node", F.lit(UNKNOWN_SEGMENT))
+        nowhere = F.struct(off_tree.alias("child"), F.lit(False).alias("is_mixed"))
+        taken = F.when(F.col("step") != PATH_END, F.coalesce("named", "wildcard", nowhere))
+        return walkers.withColumns({name: taken[name] for name in ("child", "is_mixed")})
+
+    return _at_templates(addresses, _leaves(addresses.drop("path").distinct(), descend), tree.templates)
 
 
 def _with_verdicts(pages: DataFrame, rules: DataFrame, judge: Callable[[], DataFrame]) -> DataFrame:
@@ -203,6 +278,17 @@ def filter_frontier(
     return _with_verdicts(links, rules, partial(judge_addresses, known, F.col("is_bad"), settings))
 
 
+def filter_by_tree(links: DataFrame, tree: PathTree, rules: DataFrame) -> DataFrame:
+    """The same for `links` (`url`) by a `tree` that was learned earlier, without reading the pages behind it.
+
+    A segment that the tree does not name takes its node's wildcard. A link that reaches no template, as one on a new
+    host, has a null `template` and `purity`, and is allowed unless a rule blocks it. A link's verdict depends on no
+    other link, so any split into batches gives the same, and the pages that the tree was learned from get what
+    `filter_urls` gives them. Odd URLs, repeated rows and empty tables fare as they do there.
+    """
+    return _with_verdicts(links, rules, partial(_walk, links, tree))
+
+
 def blocked_templates(judged: DataFrame) -> DataFrame:
     """What a filter blocked without a rule, for review: per `host` and `template`, `purity`, `pages` and an `example`.
 

@@ -9,11 +9,20 @@ import uuid
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mostrador.llm.queries import URL_RULES, url_verdicts
 from mostrador.llm.url_rules import ALLOW, BLOCK, UrlRule, fitting_rules, rule_table
-from mostrador.llm.url_templates import blocked_templates, filter_frontier, filter_urls, looks_like_junk
+from mostrador.llm.url_templates import (
+    PathTree,
+    blocked_templates,
+    filter_by_tree,
+    filter_frontier,
+    filter_urls,
+    learn_path_tree,
+    looks_like_junk,
+)
 from mostrador.operators.frames import small_table
 from tests.llm.corpus import CLASHING, multiset, prose
 
@@ -114,7 +123,8 @@ def test_pure_and_unlabelled_branches_end_early_and_a_difference_deep_in_a_path_
     }
 
 
-def test_a_frontier_on_random_sites_is_judged_as_a_plain_tree_would(spark):
+def random_sites() -> dict[str, dict[str, bool | None]]:
+    """Per host, its paths and their labels."""
     draw, sites = random.Random(1), defaultdict(dict)
     for number in range(4000):
         host = f"site{int(draw.random() ** 2 * 12)}.example"
@@ -122,6 +132,11 @@ def test_a_frontier_on_random_sites_is_judged_as_a_plain_tree_would(spark):
         junk_share = random.Random(f"{host}{segments[:2]}").choice([0, 0, 0.3, 0.9, 1])
         is_labelled = segments[0] != "d" and draw.random() < 0.7
         sites[host]["/" + "/".join(segments)] = draw.random() < junk_share if is_labelled else None
+    return sites
+
+
+def test_a_frontier_on_random_sites_is_judged_as_a_plain_tree_would(spark):
+    sites = random_sites()
     labels = {f"http://{host}{path}": vote for host, votes in sites.items() for path, vote in votes.items()}
     fetched = {url: vote for url, vote in labels.items() if vote is not None}
     usual, expected = (sum(fetched.values()) + 1) / (len(fetched) + 2), {}
@@ -144,6 +159,57 @@ def test_a_frontier_on_random_sites_is_judged_as_a_plain_tree_would(spark):
     assert blocked and {row[:2]: row.pages for row in blocked_templates(judged).collect()} == blocked
 
 
+def test_a_saved_tree_judges_its_own_pages_as_a_plain_tree_would_and_new_links_by_its_wildcards(spark, tmp_path):
+    sites = random_sites()
+    sites["shop"] = {f"/{part}/{slug(seed)}": part == "tag" for part in ("tag", "news") for seed in range(40)}
+    sites["shop"] |= {f"/mixed/{slug(seed)}": False for seed in range(40)}
+    sites["shop"] |= {f"/mixed/print/{number}": True for number in range(40)}
+    pages = [(f"http://{host}{path}", vote) for host, votes in sites.items() for path, vote in votes.items()]
+    learned = learn_path_tree(small_table(spark, [*pages, (None, None)], PAGES), F.col("is_bad"))
+    learned.save(str(tmp_path / "path tree"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        learned.save(str(tmp_path / "path tree"))
+    tree = PathTree.load(spark, str(tmp_path / "path tree"))
+    assert tree.branches.where("host = 'shop'").count() == 5
+
+    expected = {
+        "http://shop/tag/never/seen": ("/tag/**", BLOCK),
+        "http://shop/tag/kept": ("/tag/**", ALLOW),
+        "http://SHOP//mixed/print/123456?page=2": ("/mixed/print/**", BLOCK),
+        "http://shop/mixed/never-seen": ("/mixed/*", ALLOW),
+        "http://shop/tag": (None, ALLOW),
+        "http://shop/": (None, ALLOW),
+        f"http://shop/other/{'a/' * 50_000}": (None, ALLOW),
+        "http://new.example/tag/a": (None, ALLOW),
+        "http://blocked.example/a": (None, BLOCK),
+        None: ("/", ALLOW),
+    }
+    usual = (sum(vote is True for _, vote in pages) + 1) / (sum(vote is not None for _, vote in pages) + 2)
+    for host, votes in sites.items():
+        templates = plain_templates(votes)
+        counts = Counter((template, votes[path]) for path, template in templates.items())
+        for path, template in templates.items():
+            bad, good = counts[template, True], counts[template, False]
+            is_rejected = bad and (bad + 4 * usual) / (bad + good + 4) >= 0.7
+            expected[f"http://{host}{path}"] = template, BLOCK if is_rejected else ALLOW
+
+    rules = rule_table(spark, [UrlRule("shop", "/tag/kept", ALLOW), UrlRule("blocked.example", "/", BLOCK)])
+    links = small_table(spark, zip(2 * list(expected)), "url string")
+    links = links.withColumns(dict.fromkeys([*CLASHING, "node", "depth"], F.lit("own")))
+    rows = filter_by_tree(links, tree, rules).collect()
+    assert multiset(row[: len(links.columns)] for row in rows) == multiset(links.collect())
+    assert all((row.template, row.verdict) == expected[row.url] for row in rows)
+    assert all((row.template is None) == (row.purity is None) for row in rows)
+
+
+def test_a_tree_of_no_pages_leaves_all_to_the_rules_and_no_links_give_no_rows(spark):
+    nothing, rules = small_table(spark, [], PAGES), rule_table(spark, URL_RULES)
+    tree = learn_path_tree(nothing, F.col("is_bad"))
+    judged = filter_by_tree(small_table(spark, zip(["http://a.net/x", "http://a.io/x"]), "url string"), tree, rules)
+    assert dict(judged.select("host", "verdict").collect()) == {"a.net": BLOCK, "a.io": ALLOW}
+    assert filter_by_tree(nothing, tree, rules).collect() == []
+
+
 def test_weak_labels_see_only_the_visible_text(spark):
     pages = {
         "<script>a = {b: [1, 2]} || '</p>';</script><!-- $$$ --><p>Plain words &amp; 文字, in prose.</p>": False,
