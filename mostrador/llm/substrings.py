@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from mostrador.llm.frames import attach, row_digest, stored, with_results
+from mostrador.llm.frames import attach, row_digest, settled, stored, with_results
 from mostrador.llm.words import AS_WRITTEN, Words, merged_spans, ranges, slices
 from mostrador.operators.joins import lookup
 
@@ -162,6 +162,14 @@ def _repeated_windows(stretches: DataFrame, window: int) -> DataFrame:
     return masks.groupBy("variant").agg(F.bit_or("mask").alias("mask"))
 
 
+def _hits(docs: DataFrame, window: int) -> DataFrame:
+    """For each `doc` with a repeated window: as `hits`, the `place` and `mask` of the anchors of those windows."""
+    stretches = _seeded_stretches(docs, window)
+    hits = lookup(stretches, settled(partial(_repeated_windows, stretches, window)), "variant")
+    hits = hits.select("doc", F.explode("places").alias("place"), F.col("mask").bitwiseAND(F.col("own")).alias("mask"))
+    return hits.groupBy("doc").agg(F.collect_set(F.struct("place", "mask")).alias("hits"))
+
+
 def _removal(texts: pa.Array, hits: pa.Array, window: int) -> list[tuple]:
     """One `REMOVAL` row per text, from the (`place`, `mask`) of the anchors of its repeated windows."""
     words, flat = Words(texts, AS_WRITTEN), hits.flatten()
@@ -187,14 +195,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A null text has no words and keeps the empty text. Ids may be null or shared, and a repeated row repeats its
     passages like any other copy. Stretches and windows count as equal if their 128-bit digests are. A very long
-    text is searched to its end, and an empty table gives no rows.
+    text is searched to its end, and an empty table gives no rows. Of the search, only the places found stay stored.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    stretches = _seeded_stretches(docs, window)
-    hits = lookup(stretches, stored(_repeated_windows(stretches, window)), "variant")
-    hits = hits.select("doc", F.explode("places").alias("place"), F.col("mask").bitwiseAND(F.col("own")).alias("mask"))
-    hits = stored(hits.groupBy("doc").agg(F.collect_set(F.struct("place", "mask")).alias("hits")))
+    hits = settled(partial(_hits, docs, window))
     schema = StructType.fromDDL(REMOVAL)
     arrow_type = to_arrow_type(schema)
 

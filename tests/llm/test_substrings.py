@@ -7,6 +7,8 @@ from collections import Counter
 import pytest
 
 from mostrador.llm.substrings import remove_repeated_passages
+from mostrador.operators.scratch import stored_steps
+from mostrador.sources.storage import Location
 from tests.llm.corpus import documents, multiset, prose, split_words, with_odd_rows
 
 
@@ -60,3 +62,12 @@ def test_spans_are_maximal(spark):
     rows = [(1, "a b c d e x f g h"), (2, "a b c d"), (3, "c d e"), (4, "f g h")]
     first = remove_repeated_passages(documents(spark, rows), 3).where("doc_id = 1").first()
     assert [tuple(span) for span in first.removal_spans] == [(0, 5), (6, 9)] and first.kept_text == "x"
+
+
+def test_only_the_places_found_stay_stored(spark):
+    rows = [(1, prose(1, 80)), (2, f"{prose(2, 9)} {prose(1, 80)}")]
+    with stored_steps() as steps:
+        kept = remove_repeated_passages(documents(spark, rows), 35)
+    left = [step for step in steps if any(Location(spark, file).exists() for file in step.inputFiles())]
+    assert len(steps) > 5 and left == steps[-1:]
+    assert [row.n_removed for row in kept.collect()] == [80, 80]
