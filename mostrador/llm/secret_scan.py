@@ -22,13 +22,15 @@ SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 class Rule(NamedTuple):
     """A secret is `group` of a match of `pattern`, if it has `min_length` characters or more.
 
-    The group must end where the match does, and a match must not be empty.
+    The group must end where the match does, and a match must not be empty. With `whole_match`, the span also covers
+    what the match holds before the secret, such as the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -80,12 +82,16 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     lengths = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
     ends = _running(lengths, operator.add)
 
-    def span(end: Column, secret: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
+    def width(secret: Column, match: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, F.length(match))
+
+    def span(end: Column, width: Column) -> Column:
+        fields = {"start": end - width, "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    spans = F.zip_with(ends, F.regexp_extract_all(text, pattern, rule.group), span)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
+    secrets = F.regexp_extract_all(text, pattern, rule.group)
+    widths = F.zip_with(secrets, matches, width) if rule.whole_match else F.transform(secrets, lambda s: width(s, s))
+    return F.filter(F.zip_with(ends, widths, span), lambda found: found["start"].isNotNull())
 
 
 def candidates(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:

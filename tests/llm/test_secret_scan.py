@@ -35,7 +35,7 @@ def brute_force(text: str | None, rules) -> list[tuple]:
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
     )
     return sorted(
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(0 if rule.whole_match else rule.group), number, match.end(rule.group), rule.kind)
         for number, rule, match in matches
         if len(match[rule.group]) >= rule.min_length
     )
@@ -91,7 +91,8 @@ def test_rules_that_all_scan_fully(spark):
 
 def test_the_report_on_sample_data(spark, data_root):
     folder = str(data_root / "sf0.01")
-    rules = (BASE_RULES[0], Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0-9a-f]+", 0, 24))
+    assign = BASE_RULES[0]._replace(whole_match=True)
+    rules = (assign, Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0-9a-f]+", 0, 24))
     expected = []
     for doc in spark.read.parquet(f"{folder}/documents.parquet").collect():
         spans = brute_force(doc.text, rules)
@@ -102,6 +103,14 @@ def test_the_report_on_sample_data(spark, data_root):
     assert multiset(secret_findings(spark, folder).drop("spans").collect()) == multiset(expected)
 
 
+def test_the_report_spans_an_assignment_from_its_name_and_measures_only_its_value(spark, tmp_path):
+    texts = [(1, f'😀 Token = "{HEX}"'), (2, "password=abcde secret:abcdef"), (3, None)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = {1: "assign:2:43,hex:11:43", 2: "assign:15:28", 3: ""}
+    found = secret_findings(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256").collect()
+    assert multiset(found) == multiset((n, at, hashlib.sha256(at.encode()).hexdigest()) for n, at in spans.items())
+
+
 def test_redaction_replaces_each_secret_and_keeps_all_else(spark):
     cases = {
         f"😀é {ACCESS} and\n{HEX}": "😀é [ACCESS] and\n[HEX]",
