@@ -74,6 +74,13 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def expected_cores(spark: SparkSession) -> int:
+    """The cores to plan for. A cluster that allocates executors on demand has few of them when a job starts."""
+    cores = spark.sparkContext.defaultParallelism
+    on_demand = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, MIN_CLUSTER_CORES) if on_demand and not is_local(spark) else cores
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path nobody has used yet, inside the shared folder that `spark.checkpoint.dir` names.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mostrador.entities import LINES
 from mostrador.functions.text import sql_string
 from mostrador.plans.tables import seen_rows_spec
+from mostrador.session import SHUFFLE_PARTITIONS, expected_cores
 from mostrador.sources.raw import RawTables
 from mostrador.sources.tables import AppendTable, TableSpec, ddl
 from mostrador.sources.warehouse import Warehouse
@@ -25,6 +26,7 @@ RECENTLY_DISTINCT_LINES = TableSpec(
 )
 
 MEMORY = "30 days"
+STATE_STORES_PER_CORE, MIN_STATE_STORES = 2, 32
 
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
 ROCKSDB_STATE = {
@@ -78,13 +80,24 @@ def _recently_distinct_table(warehouse: Warehouse) -> str:
     return name
 
 
+def _state_stores(spark: SparkSession) -> int:
+    """How many partitions a new stream's state gets. Its checkpoint keeps that number.
+
+    Nothing merges a stream's partitions, and each of its tasks reports a metric for every one of them, so what
+    reaches the driver grows with their square. They therefore follow the cores and not the batch jobs' partitions.
+    """
+    enough = max(STATE_STORES_PER_CORE * expected_cores(spark), MIN_STATE_STORES)
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), enough)
+
+
 def update_recently_distinct_lines(warehouse: Warehouse) -> None:
     """Append the bronze order lines that were not seen in the last thirty days of loading."""
     table = _recently_distinct_table(warehouse)
     checkpoint = warehouse.checkpoint(RECENTLY_DISTINCT_LINES.layer, RECENTLY_DISTINCT_LINES.name)
+    settings = {**ROCKSDB_STATE, SHUFFLE_PARTITIONS: str(_state_stores(warehouse.spark))}
     with bronze_stream(warehouse, LINES, RECENTLY_DISTINCT_LINES) as raw:
         lines = drop_recent_repeats(LINES.typed(raw, "_ingested_at"), "_ingested_at", MEMORY)
-        update = start_update(lines, checkpoint, lambda writer: writer.toTable(table, "parquet"), ROCKSDB_STATE)
+        update = start_update(lines, checkpoint, lambda writer: writer.toTable(table, "parquet"), settings)
         update.awaitTermination()
     warehouse.spark.catalog.refreshTable(table)
 

@@ -20,7 +20,7 @@ from mostrador.streaming.live_orders import stream_order_status, stream_purchase
 from mostrador.streaming.live_sales import stream_channel_sales, stream_order_line_match
 from mostrador.streaming.live_views import LIVE_VIEWS, update_live_views
 from mostrador.streaming.monitors import stream_quality_windows, stream_stock_alerts
-from tests.compare import assert_same_rows, duck, query_model, rows_of
+from tests.compare import assert_same_rows, duck, query_model, rows_of, settings
 from tests.shop import customer, land, line, local_path, order, product, write_tables
 
 
@@ -192,3 +192,12 @@ def test_late_parents_correct_the_channel_sales_and_an_idle_update_changes_nothi
     stored = sorted(local_path(warehouse.root / "live").rglob("*"))
     update_live_views(warehouse)
     assert sorted(local_path(warehouse.root / "live").rglob("*")) == stored
+
+
+def test_bounded_dedup_does_not_open_a_state_store_for_every_shuffle_partition(spark, warehouse, tmp_path):
+    partitions, spec = 20 * spark.sparkContext.defaultParallelism + 100, dedup.RECENTLY_DISTINCT_LINES
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        emitted = stream_dedup_bounded(spark, write_tables(tmp_path, [line(1), line(1), line(2)]), warehouse)
+    stores = [name for name in (warehouse.checkpoint(spec.layer, spec.name) / "state/0").names() if name.isdigit()]
+    assert 0 < len(stores) < partitions / 3
+    assert rows_of(emitted.select("order_item_id", "emitted")) == [(1, 1), (2, 1)]
