@@ -23,6 +23,12 @@ PUSHED_LIST_VALUES = 128
 
 # Spark's default timestamp encoding carries no Parquet statistics, so time filters skip no data.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Spark sizes a task by compressed bytes. Rows of ids and amounts take up to forty times that once they are sorted or
+# grouped, so with its own sizes one task would hold gigabytes, and a hot key would be split far too late.
+TASK_SIZES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+}
 # For folders that nobody learns of before they are complete.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -49,6 +55,7 @@ def configure(spark: SparkSession) -> SparkSession:
     expected_cores = cores if is_local(spark) else max(cores, MIN_CLUSTER_CORES)
     defaults = {
         **PRUNABLE_TIMESTAMPS,
+        **TASK_SIZES,
         # Adaptive execution merges partitions that turn out small, but cannot add any.
         SHUFFLE_PARTITIONS: str(cores if is_local(spark) else 4 * expected_cores),
         # Split a hot join key even where the next aggregation then needs a shuffle of its own.
