@@ -16,7 +16,7 @@ from mostrador.jobs.gold import refresh_gold
 from mostrador.jobs.refresh import update_silver
 from mostrador.operators.frames import small_table
 from mostrador.operators.quality import Rule, Severity
-from mostrador.operators.versions import CHANGE, difference
+from mostrador.operators.versions import CHANGE
 from mostrador.plans.tables import FACT, STAR, silver_spec
 from mostrador.session import in_parallel
 from mostrador.sources.raw import RawTables
@@ -60,14 +60,14 @@ def rule_change_backfill(
         *(AppendTable(warehouse, silver_spec(owner)) for owner in ENTITIES),
         *(SnapshotTable(warehouse, table.spec) for table in STAR),
     ]
-    last_seen = {table: table.read() for table in tables}
+    last_seen = {table: table.folders() for table in tables}
 
     def compared(moment: str, table: AppendTable | SnapshotTable) -> tuple:
-        before, last_seen[table] = last_seen[table], table.read()
+        before, last_seen[table] = last_seen[table], table.folders()
         sales = total("monto_total") if table.spec is FACT.spec else F.lit(None)
-        rows, sales = last_seen[table].agg(F.count("*"), sales).first()
+        rows, sales = table.read().agg(F.count("*"), sales).first()
         moved = (F.coalesce(F.sum(F.greatest(sign * F.col(CHANGE), F.lit(0))), F.lit(0)) for sign in (1, -1))
-        return moment, table.spec.name, rows, *difference(before, last_seen[table]).agg(*moved).first(), sales
+        return moment, table.spec.name, rows, *table.changes_since(before).agg(*moved).first(), sales
 
     def update(deliveries: int | None) -> None:
         list(islice(replay, deliveries))

@@ -57,6 +57,11 @@ def net_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*columns).agg(F.sum(CHANGE).cast("int").alias(CHANGE)).where(F.col(CHANGE) != 0)
 
 
-def difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The removals and additions that turn `before` into `after`. An update is one of each."""
-    return net_changes(after.withColumn(CHANGE, F.lit(1)).unionByName(before.withColumn(CHANGE, F.lit(-1))))
+def difference(before: DataFrame, after: DataFrame, are_disjoint: bool = False) -> DataFrame:
+    """The removals and additions that turn `before` into `after`. An update is one of each.
+
+    If the two are known to share no row, as when one is empty, nothing can cancel out. Nothing is shuffled then,
+    and each copy of a row is a change of its own.
+    """
+    changes = after.withColumn(CHANGE, F.lit(1)).unionByName(before.withColumn(CHANGE, F.lit(-1)))
+    return changes if are_disjoint else net_changes(changes)

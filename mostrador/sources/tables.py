@@ -101,6 +101,22 @@ class Table:
         """Whether that number is committed."""
         return self._subfolder(number).exists()
 
+    def folders(self) -> list[str]:
+        """The subfolders that hold the table's rows now."""
+        raise NotImplementedError
+
+    def changes_since(self, folders: list[str]) -> DataFrame:
+        """The `difference` from the rows that the table had in these earlier `folders` to those that it has now.
+
+        A committed folder never changes, so one that the table still has is not read.
+        """
+        earlier, now = set(folders), set(self.folders())
+        gone, new = ([str(self.folder / name) for name in sorted(names)] for names in (earlier - now, now - earlier))
+        reader = self.spark.read.schema(ddl(self.spec.columns))
+        reader = reader.option("recursiveFileLookup", not self.spec.partition_by)
+        before, after = (reader.parquet(*paths).select(*self.spec.columns) for paths in (gone, new))
+        return difference(before, after, are_disjoint=not (gone and new))
+
     def claim(self, writer: str) -> None:
         """Record who numbers this table's updates. Another writer is refused, as its own would pass for replays."""
         claims = self.warehouse.root / "writers" / self.spec.layer / self.spec.name
@@ -163,6 +179,9 @@ class AppendTable(Table):
         packed = set().union(*packs.values())
         return packs | {f"{self.kind}-{number}": [number] for number in numbers if number not in packed}
 
+    def folders(self) -> list[str]:
+        return list(self.parts())
+
     def numbers(self, through: int | None = None) -> list[int]:
         numbers = sorted(set().union(*self.parts().values()))
         return [number for number in numbers if through is None or number <= through]
@@ -270,6 +289,9 @@ class SnapshotTable(Table):
         release = releases(self.warehouse).read() or {}
         return [release[self.spec.name]] if self.spec.name in release else []
 
+    def folders(self) -> list[str]:
+        return [f"{self.kind}-{version}" for version in self._current()]
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish `rows` as the next version, or as the given one unless it is there already."""
         if version is not None and self.has(version):

@@ -9,13 +9,13 @@ from mostrador import OnViolation, Warehouse, refresh
 from mostrador.entities import ORDERS
 from mostrador.jobs.backfill import CHANNEL_RULES, backfill
 from mostrador.jobs.merges import merge_sales
-from mostrador.jobs.upkeep import clear_replaced_folders, rewrite_small_files
+from mostrador.jobs.upkeep import clear_replaced_folders, pack_small_files, rewrite_small_files
 from mostrador.operators.quality import Rule, RuleViolationError, Severity
 from mostrador.sources.journal import releases
-from mostrador.sources.tables import AppendTable
+from mostrador.sources.tables import AppendTable, TableSpec
 from mostrador.sources.update_log import UpdateLog
 from mostrador.streaming.silver import Silver
-from tests.compare import rows_of
+from tests.compare import executed_plan, rows_of
 from tests.shop import customer, land, line, local_path, order, product, raw_table
 
 # The declared rules keep orders 1 and 3, and the new ones 1 and 2.
@@ -98,3 +98,16 @@ def test_rules_can_be_set_before_any_row_but_not_for_rows_that_bronze_lacks(spar
     assert orders_in(warehouse, "silver", "pedidos") == [1, 2]
     with pytest.raises(ValueError, match="not fed from bronze"):
         backfill(warehouse, ORDERS, ORDERS.rules)
+
+
+def test_a_table_tells_its_changes_from_the_folders_that_differ(spark, warehouse):
+    table = AppendTable(warehouse, TableSpec("live", "numbers", "Some numbers", {"id": "bigint"}))
+    table.append(spark.range(100), 0)
+    earlier = table.folders()
+    assert table.changes_since(earlier).inputFiles() == []
+    table.append(spark.range(99, 101), 1)
+    changes = table.changes_since(earlier)
+    assert all("batch-1" in file for file in changes.inputFiles()) and "Exchange" not in executed_plan(changes)
+    assert rows_of(changes) == [(99, 1), (100, 1)]
+    pack_small_files(table)
+    assert rows_of(table.changes_since(earlier)) == [(99, 1), (100, 1)]
