@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,18 +70,26 @@ def sales_cube(spark: SparkSession, source: Source, warehouse: Warehouse | None
     """Store dashboard totals for all sixteen combinations of year, channel, segment and status.
 
     `rolled_up` has one bit per column that a row totals over, the year's being the highest. An order
-    lies in one cell only, so orders add up and just customers need a distinct count.
+    lies in one cell only, so orders add up and just customers need a distinct count. Each customer is one bit
+    in a block of 64 keys, so a cell is copied sixteen times per block rather than per customer.
     """
-    cells = (
-        order_totals(open_model(spark, source).sales(), *CUBE_DIMENSIONS, "customer_key")
-        .groupBy(*CUBE_DIMENSIONS, "customer_key")
-        .agg(total("ventas").alias("ventas"), F.count("*").alias("pedidos"))
+    orders = order_totals(open_model(spark, source).sales(), *CUBE_DIMENSIONS, "customer_key").withColumns(
+        {
+            "block": F.shiftright("customer_key", 6),
+            "buyers": F.expr("shiftleft(1L, int(customer_key & 63))"),
+            "pedidos": F.lit(1),
+        }
     )
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().alias("rolled_up"),
-        total("ventas").alias("ventas"),
-        F.sum("pedidos").alias("pedidos"),
-        F.count_distinct("customer_key").alias("clientes"),
+    sums = (total("ventas").alias("ventas"), F.sum("pedidos").alias("pedidos"))
+    buyers = F.bit_or("buyers").alias("buyers")
+    cells = orders.groupBy("block", *CUBE_DIMENSIONS).agg(*sums, buyers)
+    sizes = range(len(CUBE_DIMENSIONS) + 1)
+    subsets = [["block", *subset] for size in sizes for subset in combinations(CUBE_DIMENSIONS, size)]
+    blocks = cells.groupingSets(subsets, "block", *CUBE_DIMENSIONS)
+    cube = (
+        blocks.agg(F.grouping_id().alias("rolled_up"), *sums, buyers)
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(*sums, F.sum(F.bit_count("buyers")).alias("clientes"))
     )
     return store(cube.withColumn("ticket_promedio", ratio("ventas", "pedidos")), SALES_CUBE, warehouse)
 

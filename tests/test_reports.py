@@ -6,11 +6,12 @@ import statistics
 from datetime import date, timedelta
 
 from mostrador.audits.records import typing_report
+from mostrador.reports import orders
 from mostrador.reports.customers import cohort_retention, customer_rfm, lapsed_customers
 from mostrador.reports.orders import ticket_percentiles
 from mostrador.reports.products import category_sales_rollup
 from mostrador.reports.trends import monthly_sales_growth, sales_anomalies
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, executed_plan, rows_of
 from tests.shop import Record, customer, line, order, product, write_tables
 
 MONEY = "decimal(37,2)"
@@ -121,3 +122,14 @@ def test_typing_counts_spellings_of_one_value_once(spark, tmp_path):
     assert [data_type for _, data_type in report.dtypes] == "string string bigint bigint bigint bigint string".split()
     assert report.count() == 19
     assert rows_of(report.where("field = 'cantidad'")) == [("detalle_pedidos", "cantidad", *counts)]
+
+
+def test_the_cube_counts_customers_by_blocks_of_keys_and_still_exactly(spark, tmp_path, monkeypatch):
+    buyers = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**32, 2**63 - 1]
+    sales = [(buyer, "2023-05-01", 10) for buyer in buyers] + [(buyer, START, 10) for buyer in (63, 63, -1, 5)]
+    monkeypatch.setattr(orders, "store", lambda rows, *table: rows)
+    cube = orders.sales_cube(spark, write_tables(tmp_path, shop(sales)))
+    assert "count(distinct" not in executed_plan(cube)
+    by_year = [(2023, 110, 11, 11), (2024, 40, 4, 3)]
+    expected = [(bits, *row) for bits in range(16) for row in ([(None, 150, 15, 12)] if bits & 8 else by_year)]
+    assert rows_of(cube.select("rolled_up", "anio", "ventas", "pedidos", "clientes")) == expected
