@@ -26,6 +26,7 @@ PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICRO
 # Spark sizes a task by compressed bytes. Rows of ids and amounts take up to forty times that once they are sorted or
 # grouped, so with its own sizes one task would hold gigabytes, and a hot key would be split far too late.
 TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
 }
