@@ -55,16 +55,20 @@ def open_release(warehouse: Warehouse, release: int) -> str:
     return namespace
 
 
-def changed_rows(warehouse: Warehouse, table: GoldTable, before: int, after: int) -> DataFrame:
+def changed_rows(warehouse: Warehouse, table: GoldTable, before: int, after: int, combine: bool = True) -> DataFrame:
     """The rows in which a table differs between two releases; `_change` counts the copies added, or removed if below 0.
 
     Release 0 has no rows. Copies are combined before the one shuffle, and a version that both share is not read.
+    Without `combine` the copies may stay apart, so that a comparison with no rows needs no shuffle.
     """
     stored = SnapshotTable(warehouse, table.spec)
     old, new = (_versions(warehouse, release).get(table) if release else None for release in (before, after))
     nothing = small_table(warehouse.spark, [], ddl(table.spec.columns))
-    sides = (nothing if version is None or old == new else stored.read_version(version) for version in (old, new))
-    return difference(*sides)
+    # A rollback compares the same versions as the release that it undoes. In the same order, they share one shuffle.
+    versions = sorted((old, new), key=lambda version: -1 if version is None else version)
+    sides = (nothing if version is None or old == new else stored.read_version(version) for version in versions)
+    changes = difference(*sides, are_disjoint=not combine and None in versions)
+    return changes if versions == [old, new] else changes.withColumn(CHANGE, -F.col(CHANGE))
 
 
 def release_changes(warehouse: Warehouse, before: int, after: int) -> DataFrame:
@@ -72,7 +76,7 @@ def release_changes(warehouse: Warehouse, before: int, after: int) -> DataFrame:
 
     def summary(table: GoldTable) -> DataFrame:
         sales = f"coalesce(sum({CHANGE} * monto_total), 0)" if table is FACT else "NULL"
-        return changed_rows(warehouse, table, before, after).selectExpr(
+        return changed_rows(warehouse, table, before, after, combine=False).selectExpr(
             f"{sql_string(table.spec.name)} AS dataset",
             f"coalesce(sum(greatest({CHANGE}, 0)), 0) AS rows_added",
             f"coalesce(sum(greatest(-{CHANGE}, 0)), 0) AS rows_removed",

@@ -229,3 +229,13 @@ def test_an_export_is_whole_replaces_the_last_and_destroys_nothing(spark, outdat
     kept = export_query(outdated, names, output, "csv")
     assert [row.asDict() for row in spark.read.csv(output, header=True).collect()] == [{"name": "Taza, roja "}]
     assert spark.read.parquet(str(kept)).count() == 500
+
+
+def test_a_release_and_its_rollback_are_compared_by_one_shuffle_and_the_first_by_none(outdated):
+    refresh_gold(outdated)
+    roll_back(outdated, 1)
+    changes = release_changes(outdated, 0, 1)
+    assert "hashpartitioning" not in executed_plan(changes) and ("fact_ventas", 1, 0, 10) in rows_of(changes)
+    changes = release_changes(outdated, 1, 2).union(release_changes(outdated, 2, 3)).where("dataset = 'fact_ventas'")
+    assert "ReusedExchange" in executed_plan(changes)
+    assert rows_of(changes) == [("fact_ventas", 0, 1, -10), ("fact_ventas", 1, 0, 10)]
