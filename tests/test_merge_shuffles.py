@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from mostrador.sources.tables import MergeTable, SnapshotTable, TableSpec
-from tests.compare import executed_plan, rows_of
+from mostrador.entities import LINES
+from mostrador.jobs.merges import MERGED_FACT, load_delivery, merge_sales, merged_changes
+from mostrador.operators.pruning import MANY_KEYS, KeySet
+from mostrador.operators.scratch import materialize
+from mostrador.sources.tables import MergeTable, SnapshotTable, TableSpec, ddl
+from mostrador.streaming.growth import SilverGrowth
+from tests.compare import executed_plan, rows_of, settings
+from tests.shop import customer, line, order, product
 
 
 @pytest.fixture
@@ -41,3 +47,33 @@ def test_compaction_nets_and_sorts_by_one_shuffle(spark, table, monkeypatch):
             table.compact()
             assert rows_of(table.read()) == rows_of(rows)
     assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_many_keys_are_narrowed_to_those_that_are_stored(spark, table):
+    table.merge(table.read(), numbers(spark, 0, 100_000, 7), 0)
+    delivered = KeySet(materialize(spark.range(99_998, 200_000).union(spark.range(1))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        rows = table.read(matching=delivered.narrowed_to(table.stored_keys()))
+        plan = executed_plan(rows)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows_of(rows) == [(0, 7), (99_998, 7), (99_999, 7)]
+
+
+def test_a_large_merge_that_is_cut_off_and_repeated_counts_nothing_twice(spark, warehouse, monkeypatch):
+    def deliver(number: int, first: int, end: int, units: int, *parents) -> None:
+        def raw(record):
+            return spark.createDataFrame([record.fields], ddl(record.entity.raw_fields))
+
+        lines = raw(line(0, cantidad=units)).drop(LINES.key)
+        lines = lines.crossJoin(spark.range(first, end).selectExpr(f"string(id) AS {LINES.key}"))
+        load_delivery(warehouse, {LINES: lines, **{record.entity: raw(record) for record in parents}}, number)
+
+    deliver(0, 0, 3, 1, customer(1), product(1), order(1))
+    merge_sales(warehouse)
+    deliver(1, 2, MANY_KEYS + 3, 2)
+    with monkeypatch.context() as patch:
+        patch.setattr(SilverGrowth, "mark_merged", lambda growth: None)
+        merge_sales(warehouse)
+    merge_sales(warehouse)
+    fact = MergeTable(warehouse, MERGED_FACT)
+    assert [merged_changes(fact, batch) for batch in (1, 2)] == [(MANY_KEYS, 1, 0, 20 * MANY_KEYS + 10), (0, 0, 0, 0)]
