@@ -13,6 +13,7 @@ from mostrador.operators.scratch import materialize, release
 
 DAMPING = 0.85
 MIN_STEP_SHARE = 0.02
+BLOCK_STRENGTH = 10_000
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -110,16 +111,21 @@ def _assess(edges: DataFrame, members: DataFrame, volume: int) -> tuple[DataFram
     Each edge carries the `strength` of its source.
     """
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+    members = lookup(members, volumes, "community")
+    # A node's offers meet in one task, which passes on only the best. Those of a hub are dealt over several.
+    block = F.pmod(F.xxhash64("community"), F.expr(f"abs(strength) DIV {BLOCK_STRENGTH} + 1"))
     # A zero-weight offer from its own community lets a node compare staying with leaving.
     offers = (
-        lookup(edges.where("src != dst"), members.selectExpr("node AS dst", "community"), "dst")
-        .selectExpr("src AS node", "community", "weight", "strength", "false AS stays")
-        .union(members.selectExpr("node", "community", "0L AS weight", "strength", "true AS stays"))
-        .groupBy("node", "strength", "community")
+        lookup(edges.where("src != dst"), members.selectExpr("node AS dst", "community", "volume"), "dst")
+        .selectExpr("src AS node", "community", "volume", "weight", "strength", "false AS stays")
+        .union(members.selectExpr("node", "community", "volume", "0L AS weight", "strength", "true AS stays"))
+        .withColumn("block", block)
+        .repartition("node", "block")
+        .groupBy("node", "block", "strength", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
     )
     worth = f"weight - double(strength) * (volume - if(stays, strength, 0)) / {volume}"
-    offers = lookup(offers, volumes, "community").selectExpr("*", f"{worth} AS worth")
+    offers = offers.selectExpr("*", f"{worth} AS worth")
     assessed = offers.groupBy("node", "strength").agg(
         F.expr("max(struct(worth, stays, community)) AS best"),
         *(F.expr(f"max(if(stays, {name}, NULL)) AS {name}") for name in ("community", "worth", "weight", "volume")),
