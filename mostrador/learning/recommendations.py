@@ -10,11 +10,12 @@ from mostrador.operators.ranking import running_totals, top_k_per_group
 from mostrador.operators.scratch import materialize
 from mostrador.operators.timeline import with_age
 from mostrador.plans.model import Source, open_model
+from mostrador.session import shuffles_sized_for
 
 HOLDOUT_DAYS = 90
 # How many purchases of average taste every customer is credited with before their own are seen.
 PRIOR_PURCHASES = 5
-RANKS_PER_CHUNK = 1_000
+RANKS_PER_CHUNK = 32
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
@@ -37,17 +38,20 @@ def recommend(purchases: DataFrame, k: int) -> DataFrame:
 
     tastes = _on_shelves(purchases).groupBy("customer_key", "shelf").agg(F.count("*").alias("bought"))
     last_rank = F.col("bought") + k
-    # Two steps keep each array small for an account that has bought nearly everything.
-    wanted = (
-        tastes.withColumn("start", F.explode(F.sequence(F.lit(1), last_rank, F.lit(RANKS_PER_CHUNK))))
-        .withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + (RANKS_PER_CHUNK - 1), last_rank))))
-        .drop("start")
-    )
+    # Customers meet whole chunks of a shelf, so the join sorts a row per taste and not one per candidate.
+    chunk = F.floor((F.col("rank") - 1) / RANKS_PER_CHUNK).alias("chunk")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "product_key", "buyers"))).alias("ranked")
+    chunks = shelves.groupBy("shelf", "reach_total", chunk).agg(ranked)
+    wanted = tastes.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.floor((last_rank - 1) / RANKS_PER_CHUNK))))
+    needed = F.least(last_rank - F.col("chunk") * RANKS_PER_CHUNK, F.lit(RANKS_PER_CHUNK)).cast("int")
     by_taste = F.when(F.col("shelf").isNull(), 0).otherwise(F.col("bought") / F.col("reach_total"))
     by_chance = F.lit(PRIOR_PURCHASES) / purchases.agg(F.count("*")).scalar()
     candidates = (
-        lookup(wanted, shelves, ["shelf", "rank"], nulls_match=True)
+        lookup(wanted, chunks, ["shelf", "chunk"], nulls_match=True)
+        .select("customer_key", "shelf", "bought", "reach_total", F.inline(F.slice("ranked", 1, needed)))
         .select("customer_key", "product_key", (F.col("buyers") * (by_taste + by_chance)).alias("score"))
+        # A candidate comes at most twice, so combining before the shuffle would only hold them all in memory.
+        .repartition("customer_key", "product_key")
         .groupBy("customer_key", "product_key")
         .agg(F.max("score").alias("score"))
         .join(purchases, ["customer_key", "product_key"], "left_anti")
@@ -58,9 +62,10 @@ def recommend(purchases: DataFrame, k: int) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """Recommend `k` new products to each customer, learning from all sales but the last ninety days."""
-    sales = open_model(spark, source).sales()
-    purchases = sales.groupBy("customer_key", "product_key", "subcategoria").agg(
+    model = open_model(spark, source)
+    purchases = model.sales().groupBy("customer_key", "product_key", "subcategoria").agg(
         F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day")
     )
-    known = with_age(materialize(purchases), "first_day", latest="last_day").where(F.col("age") >= HOLDOUT_DAYS)
-    return recommend(known.select("customer_key", "product_key", "subcategoria"), k)
+    with shuffles_sized_for(spark, model.line_count()):
+        known = with_age(materialize(purchases), "first_day", latest="last_day").where(F.col("age") >= HOLDOUT_DAYS)
+        return materialize(recommend(known.select("customer_key", "product_key", "subcategoria"), k))

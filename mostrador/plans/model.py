@@ -40,6 +40,10 @@ class Model:
         """The latest clean version of each id."""
         return latest_versions(self.valid(entity), entity.key)
 
+    def line_count(self) -> int:
+        """At least as many rows as `sales` has, counted without reading any column."""
+        return self.raw(LINES).count()
+
     def gold(self, table: GoldTable) -> DataFrame:
         """A table of the star schema."""
         return valid_rows(table.candidates(self.clean), table.rules).select(*table.spec.columns)
@@ -85,6 +89,9 @@ class StoredModel(Model):
     def clean(self, entity: Entity) -> DataFrame:
         return self._silver(entity)
 
+    def line_count(self) -> int:
+        return self._silver(LINES).count()
+
     def gold(self, table: GoldTable) -> DataFrame:
         stored = SnapshotTable(self._warehouse, table.spec)
         return stored.read() if stored.is_built_from(self.state(table.inputs)) else super().gold(table)

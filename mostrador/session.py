@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +21,8 @@ R = TypeVar("R")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+ROWS_PER_PARTITION = 100_000
 MIN_CLUSTER_CORES = 500
 MIN_CLUSTER_PARTITIONS = 400
 PUSHED_LIST_VALUES = 128
@@ -34,6 +39,10 @@ TASK_SIZES = {
 # For folders that nobody learns of before they are complete.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_SIZING = threading.Lock()
+# Per session: its own initial partitions, if it has any, and then those that each running job asked for.
+_ASKED_PARTITIONS: dict[SparkSession, list[int | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for this library; without `master`, spark-submit decides where it runs."""
@@ -88,6 +97,38 @@ def expected_cores(spark: SparkSession) -> int:
     return max(cores, MIN_CLUSTER_CORES) if on_demand and not is_local(spark) else cores
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Let the shuffles that run inside the block start with enough partitions for work on this many `rows`.
+
+    With a fixed number, the memory of a task grows with the tables. Adaptive execution merges what turns out small
+    again. Jobs that run side by side share the largest number, and the last one to end restores the session.
+    """
+    needed = math.ceil(rows / ROWS_PER_PARTITION)
+
+    def apply(own: int | None, *asked: int) -> None:
+        if max(asked, default=0) > (own or int(spark.conf.get(SHUFFLE_PARTITIONS))):
+            spark.conf.set(INITIAL_PARTITIONS, max(asked))
+        elif own:
+            spark.conf.set(INITIAL_PARTITIONS, own)
+        else:
+            spark.conf.unset(INITIAL_PARTITIONS)
+
+    with _SIZING:
+        own = spark.conf.get(INITIAL_PARTITIONS, None)
+        numbers = _ASKED_PARTITIONS.setdefault(spark, [int(own) if own else None])
+        numbers.append(needed)
+        apply(*numbers)
+    try:
+        yield
+    finally:
+        with _SIZING:
+            del numbers[numbers.index(needed, 1)]
+            apply(*numbers)
+            if len(numbers) == 1:
+                del _ASKED_PARTITIONS[spark]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path nobody has used yet, inside the shared folder that `spark.checkpoint.dir` names.
 
