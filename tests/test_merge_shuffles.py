@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mostrador.entities import LINES
+from mostrador.entities import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from mostrador.jobs.merges import MERGED_FACT, load_delivery, merge_sales, merged_changes
 from mostrador.operators.pruning import MANY_KEYS, KeySet
 from mostrador.operators.scratch import materialize
@@ -77,3 +77,31 @@ def test_a_large_merge_that_is_cut_off_and_repeated_counts_nothing_twice(spark,
     merge_sales(warehouse)
     fact = MergeTable(warehouse, MERGED_FACT)
     assert [merged_changes(fact, batch) for batch in (1, 2)] == [(MANY_KEYS, 1, 0, 20 * MANY_KEYS + 10), (0, 0, 0, 0)]
+
+
+def test_a_merge_does_not_shuffle_its_lines_to_meet_the_catalogue(spark, warehouse, monkeypatch):
+    plans, merge = [], MergeTable.merge
+
+    def watched(fact, before, after, batch):
+        plans.append(executed_plan(after))
+        merge(fact, before, after, batch)
+
+    def raw(*records):
+        return spark.createDataFrame([record.fields for record in records], ddl(records[0].entity.raw_fields))
+
+    monkeypatch.setattr(MergeTable, "merge", watched)
+    keys = spark.range(50_000).selectExpr(f"string(id) AS {PRODUCTS.key}")
+    rows = {
+        CUSTOMERS: raw(customer(1)),
+        ORDERS: raw(order(1)),
+        PRODUCTS: raw(product(1)).drop(PRODUCTS.key).crossJoin(keys),
+        LINES: raw(line(0)).drop(LINES.key, PRODUCTS.key).crossJoin(
+            spark.range(50_002).selectExpr(f"string(id) AS {LINES.key}", f"string(id) AS {PRODUCTS.key}")
+        ),
+    }
+    load_delivery(warehouse, rows, 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        merge_sales(warehouse)
+    assert "hashpartitioning(product" not in plans[0]
+    fact = MergeTable(warehouse, MERGED_FACT).read()
+    assert rows_of(fact.selectExpr("count(*)", "max(product_key)")) == [(50_000, 49_999)]
