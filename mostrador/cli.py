@@ -21,7 +21,7 @@ from mostrador.jobs.merges import merge_all
 from mostrador.jobs.readers import gold_dashboard
 from mostrador.jobs.refresh import ingest, refresh
 from mostrador.jobs.releases import release_changes, release_history, roll_back
-from mostrador.jobs.upkeep import TARGET_FILE_BYTES, compact_tables, keep_up, replaced_folders, rewrite_small_files
+from mostrador.jobs.upkeep import compact_tables, keep_up, replaced_folders, rewrite_small_files
 from mostrador.operators.quality import RuleViolationError
 from mostrador.plans.model import StoredModel
 from mostrador.session import build_session
@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     with_upkeep(command("live", "Bring the live views up to date with bronze."))
     command("compact", "Net out the change logs of the merged tables.")
     options = command("pack", "Rewrite the small files that updates have left in the growing tables.")
-    options.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the file size to aim for")
+    options.add_argument("--file-mb", type=int, help="the file size to aim for; by default 8 to 128, to use all cores")
     options = command("rules", "Print the rules of a silver table, as JSON.")
     options.add_argument("table", choices=SILVER_TABLES)
     options = judging_command("backfill", "Give a silver table other rules, and apply them to its history and to gold.")
@@ -172,7 +172,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             case "compact":
                 compact_tables(warehouse)
             case "pack":
-                rewrite_small_files(warehouse, options.file_mb << 20)
+                rewrite_small_files(warehouse, options.file_mb and options.file_mb << 20)
             case "rules":
                 _, rules = RuleBook(warehouse, SILVER_TABLES[options.table]).current()
                 print(json.dumps(list(map(asdict, rules)), indent=2))
