@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +13,25 @@ from mostrador.functions.money import ratio
 from mostrador.operators.baskets import Baskets
 from mostrador.operators.frames import union_all
 from mostrador.operators.graphs import cooccurrence_pagerank
+from mostrador.operators.scratch import materialize
 from mostrador.plans.model import Source, open_model
 from mostrador.plans.sales import basket_items
-from mostrador.session import side_by_side
+from mostrador.session import shuffles_sized_for, side_by_side
 
 
-def _baskets(spark: SparkSession, source: Source) -> Baskets:
-    return Baskets(basket_items(open_model(spark, source).sales()))
+@contextmanager
+def _baskets(spark: SparkSession, source: Source) -> Iterator[Baskets]:
+    """The orders as baskets. What is stored inside the block is computed in tasks that do not grow with the sales."""
+    model = open_model(spark, source)
+    with shuffles_sized_for(spark, model.line_count()):
+        yield Baskets(basket_items(model.sales()))
 
 
 def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that share enough orders, with the confidence in each direction and the lift."""
-    baskets = _baskets(spark, source)
-    return baskets.frequent_pairs(min_baskets).select(
+    with _baskets(spark, source) as baskets:
+        pairs = baskets.frequent_pairs(min_baskets)
+    return pairs.select(
         F.col("item_1").alias("product_a"),
         F.col("item_2").alias("product_b"),
         F.col("baskets").alias("together"),
@@ -35,14 +43,15 @@ def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 5) -> D
 
 def frequent_itemsets(spark: SparkSession, source: Source, min_baskets: int = 20, max_size: int = 4) -> DataFrame:
     """The sets of two to four products that enough orders hold in full, as candidates for bundles."""
-    baskets = _baskets(spark, source)
+    with _baskets(spark, source) as baskets:
+        by_size = list(baskets.frequent_sets(min_baskets, max_size))
     sets = union_all(
         frequent.select(
             F.concat_ws(",", *(F.col(item).cast("string") for item in frequent.columns[:size])).alias("products"),
             F.lit(size).alias("set_size"),
             "baskets",
         )
-        for size, frequent in enumerate(baskets.frequent_sets(min_baskets, max_size), start=2)
+        for size, frequent in enumerate(by_size, start=2)
     )
     return sets.withColumn("support", ratio("baskets", baskets.count()))
 
@@ -57,21 +66,22 @@ def approx_similar_products(
     Rarely sold products are left out before the join, and so are pairs whose order counts are too far apart.
     """
     min_shared = max(1, math.floor(2 * min_orders * min_jaccard / (1 + min_jaccard)))
-    return (
-        _baskets(spark, source)
-        .frequent_pairs(min_shared, min_item_baskets=min_orders, min_ratio=min_jaccard)
-        .select(
-            F.col("item_1").alias("product_a"),
-            F.col("item_2").alias("product_b"),
-            F.col("baskets").alias("shared_orders"),
-            ratio("baskets", F.expr("baskets_1 + baskets_2 - baskets")).alias("jaccard"),
-        )
-        .where(F.col("jaccard") >= min_jaccard)
-    )
+    with _baskets(spark, source) as baskets:
+        pairs = baskets.frequent_pairs(min_shared, min_item_baskets=min_orders, min_ratio=min_jaccard)
+    return pairs.select(
+        F.col("item_1").alias("product_a"),
+        F.col("item_2").alias("product_b"),
+        F.col("baskets").alias("shared_orders"),
+        ratio("baskets", F.expr("baskets_1 + baskets_2 - baskets")).alias("jaccard"),
+    ).where(F.col("jaccard") >= min_jaccard)
 
 
 def copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Each sold product's neighbours and PageRank in the network whose edges weigh the orders two products share."""
-    baskets = _baskets(spark, source)
-    neighbours, scores = side_by_side(spark, baskets.neighbour_counts, lambda: cooccurrence_pagerank(baskets.items))
+    with _baskets(spark, source) as baskets:
+        neighbours, scores = side_by_side(
+            spark,
+            lambda: materialize(baskets.neighbour_counts()),
+            lambda: materialize(cooccurrence_pagerank(baskets.items)),
+        )
     return neighbours.join(scores, "item").withColumnRenamed("item", "product_key")
