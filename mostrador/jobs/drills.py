@@ -14,14 +14,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.entities import CUSTOMERS, ENTITIES, LINES, ORDERS, PRODUCTS, Entity
-from mostrador.functions.money import TOTAL_AMOUNT, total
+from mostrador.entities import ENTITIES, LINES, PRODUCTS, Entity
+from mostrador.functions.money import TOTAL_AMOUNT, net_amount, total
 from mostrador.jobs.gold import publish, refresh_gold
 from mostrador.jobs.merges import load_deliveries
 from mostrador.operators.frames import small_table
-from mostrador.operators.quality import RuleViolationError, valid_rows
-from mostrador.plans import star
-from mostrador.plans.model import Model, StoredModel
+from mostrador.operators.joins import lookup
+from mostrador.operators.quality import RuleViolationError, is_valid
+from mostrador.operators.scratch import materialize, release
+from mostrador.plans.model import Model
 from mostrador.plans.tables import FACT, CleanRows, bronze_spec
 from mostrador.session import in_parallel, side_by_side
 from mostrador.sources.archive import land_files, read_archive
@@ -130,15 +131,21 @@ def _fact_totals(warehouse: Warehouse) -> tuple:
     return tuple(fact.agg(F.count("*"), total("monto_total")).first())
 
 
-def _lines_in_fact(lines: AppendTable, batch: int, model: Model) -> tuple[int, int]:
-    """How many clean lines give at least one fact row: of those before that batch, and of those in it."""
-    old, new = lines.read(through=batch - 1), lines.read_batch(batch)
-    marked = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    headers = star.order_headers(model.clean(ORDERS), star.customer_dimension(model.clean(CUSTOMERS)))
-    usable = headers.where("customer_key IS NOT NULL AND date_key IS NOT NULL").dropDuplicates(["order_id"])
-    products = star.product_dimension(model.clean(PRODUCTS).select("product_id").distinct())
-    placed = valid_rows(star.fact_candidates(marked, usable, products), FACT.rules)
-    return tuple(placed.selectExpr("count_if(NOT is_new)", "count_if(is_new)").first())
+def _parents_needed(lines: DataFrame) -> DataFrame:
+    """The order and product of each clean line, and whether it passes the fact's rules once it has its parents."""
+    parents = dict.fromkeys(("customer_key", "product_key", "date_key"), F.lit(0))
+    complete = lines.withColumns({**parents, "monto_total": net_amount()})
+    return complete.select("order_id", "product_id", is_valid(FACT.rules).alias("is_sound"))
+
+
+def _lines_left_out(lines: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Those of `lines`, as `_parents_needed` gives them, that have no row in a `fact` that was built with them.
+
+    A sound line of a known product is in the fact exactly if its order is, so no order or customer is joined again.
+    """
+    rows = lookup(lines, products.selectExpr("product_id", "true AS has_product").distinct(), "product_id", "left")
+    rows = lookup(rows, fact.selectExpr("order_id", "true AS has_order").distinct(), "order_id", "left")
+    return rows.where("(is_sound AND has_product AND has_order) IS NOT TRUE").select(*lines.columns)
 
 
 def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,20 +155,32 @@ def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     the first refresh after that parent has come.
     """
     warehouse = Warehouse.scratch(spark)
-    lines = Silver(warehouse, LINES).table
-
-    def refresh_fact() -> tuple:
+    lines, products = (Silver(warehouse, entity).table for entity in (LINES, PRODUCTS))
+
+    def still_out(number: int, earlier: DataFrame, known_products: DataFrame) -> tuple[DataFrame, int, int]:
+        # Silver only grows, so a line never leaves the fact. Only new lines and those that were out are in doubt.
+        new = _parents_needed(lines.read_batch(number)).withColumn("is_new", F.lit(True))
+        in_doubt = new.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        out = materialize(_lines_left_out(in_doubt, SnapshotTable(warehouse, FACT.spec).read(), known_products))
+        release(earlier)
+        return out, *out.selectExpr("count_if(NOT is_new)", "count_if(is_new)").first()
+
+    load_next = partial(next, load_deliveries(RawTables(spark, data_dir), warehouse, *ENTITIES), None)
+    report, out, out_before = [], _parents_needed(lines.read()), 0
+    following = load_next()
+    while (number := following) is not None:
         refresh_gold(warehouse, [FACT])
-        return _fact_totals(warehouse)
-
-    report, placed_before = [], 0
-    for number in load_deliveries(RawTables(spark, data_dir), warehouse, *ENTITIES):
-        totals, clean, (placed_old, placed_new) = side_by_side(
-            spark, refresh_fact, lines.read().count, partial(_lines_in_fact, lines, number, StoredModel(warehouse))
+        # These reads are fixed before the next delivery is loaded, so that need not wait for the counts.
+        totals, clean, (out, out_old, out_new), following = side_by_side(
+            spark,
+            partial(_fact_totals, warehouse),
+            lines.read().count,
+            partial(still_out, number, out, products.read()),
+            load_next,
         )
-        # Silver only grows, so a line never leaves the fact and every additional old line is a recovered one.
-        report.append((number, clean, *totals, clean - placed_old - placed_new, placed_old - placed_before))
-        placed_before = placed_old + placed_new
+        report.append((number, clean, *totals, out_old + out_new, out_before - out_old))
+        out_before = out_old + out_new
+    release(out)
     schema = (
         f"lote int, silver_lines bigint, fact_rows bigint, ventas {TOTAL_AMOUNT}, "
         "lines_out bigint, lines_recovered bigint"

@@ -23,6 +23,8 @@ HOT_KEY_ROWS = MAX_LISTED_KEYS // 4
 MANY_KEYS = 50_000
 PAGE_ROWS = 500
 ROW_GROUP_ROWS = 250_000
+# Parquet's codec takes a new buffer for every page, and Spark's 64 kB are sixteen times a small page of ids.
+SMALL_PAGE_BUFFERS = {"io.file.buffer.size": "4096"}
 # Keys this close together mostly share a page, so a range over a run of them reads no more than their list would.
 CLOSE_KEYS, MIN_RUN_KEYS = 100, 8
 # Every range lengthens the generated code, which the JVM does not compile beyond some size. A list does not.
@@ -42,7 +44,7 @@ def lookup_options(keys: Sequence[str], page_rows: int | None = None) -> dict[st
         bloom = {"enabled": "true", "fpp": 1e-4, "candidates.number": 9}
         options |= {f"bloom.filter.{name}#{key}": value for name, value in bloom.items()}
         options["bloom.filter.adaptive.enabled"] = "true"
-    return {f"parquet.{name}": str(value) for name, value in options.items()}
+    return {f"parquet.{name}": str(value) for name, value in options.items()} | SMALL_PAGE_BUFFERS
 
 
 def covering_ranges(spans: Sequence[Range], min_gap: int = 1) -> list[Range]:

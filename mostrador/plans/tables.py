@@ -141,6 +141,7 @@ FACT = GoldTable(
         "Sales fact: order lines with their dimension keys and net amount",
         FACT_COLUMNS,
         released=True,
+        varied=("order_item_id", "order_id", "customer_key", "product_key"),
     ),
     star.FACT_RULES,
     _fact_candidates,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.text import sql_name, sql_string
 from mostrador.operators.joins import lookup
-from mostrador.operators.pruning import PAGE_ROWS, KeySet, lookup_options
+from mostrador.operators.pruning import PAGE_ROWS, SMALL_PAGE_BUFFERS, KeySet, lookup_options
 from mostrador.operators.versions import CHANGE, difference, net_changes
 from mostrador.session import NO_SUCCESS_FILE
 from mostrador.sources.journal import releases
@@ -46,6 +46,7 @@ class TableSpec:
     the period of a `time` column, so that an update opens only the periods that it concerns. Its files are
     sorted by the first of the whole-number `keys`, and can be searched by all of them, `page_rows` at a time.
     Readers get the version of a `released` snapshot that the newest release names, so several change at one moment.
+    The `varied` columns have so many values that building a dictionary of them would only slow the writing.
     """
 
     layer: str
@@ -57,6 +58,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     page_rows: int | None = None
     released: bool = False
+    varied: tuple[str, ...] = ()
 
 
 def period_of(time: str) -> Column:
@@ -129,7 +131,8 @@ class Table:
         return self.folder / f"{self.kind}-{number}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.options(**NO_SUCCESS_FILE, **lookup_options(self.spec.keys, self.spec.page_rows))
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name in self.spec.varied}
+        return rows.write.options(**NO_SUCCESS_FILE, **plain, **lookup_options(self.spec.keys, self.spec.page_rows))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = {sql_name(name): data_type for name, data_type in self.spec.columns.items()}
@@ -253,6 +256,8 @@ class AppendTable(Table):
             # A file that lies in a batch itself may hold any period.
             paths = self.folder.any_of(parts).any_of(["part-*", *(f"{PERIOD}={name}" for name in periods)]).matches()
         reader = self.spark.read.schema(ddl({**self.spec.columns, BATCH: "bigint"}))
+        if self.spec.keys or self.spec.page_rows:
+            reader = reader.options(**SMALL_PAGE_BUFFERS)
         rows = reader.parquet(*map(str, paths), recursiveFileLookup=True)
         if not all(map(wanted.issuperset, parts.values())):
             rows = rows.where(F.col(BATCH).isNull() | F.col(BATCH).isin(batches))
