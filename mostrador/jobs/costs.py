@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +41,14 @@ def _store_costs(warehouse: Warehouse, delivery: str, number: int, costs: Mappin
     AppendTable(warehouse, UPDATE_COSTS).append(small_table(warehouse.spark, rows, ddl(UPDATE_COSTS.columns)), number)
 
 
-def _around_one_day(raw: RawTables, warehouse: Warehouse) -> Iterator[tuple[str, int, Delivery]]:
+def _around_one_day(
+    raw: RawTables, warehouse: Warehouse, copy_history: bool = True
+) -> Iterator[tuple[str, int, Delivery]]:
     """The name, number and rows of three deliveries: the `history`, one ordinary `day`, and the `rest`.
 
     The day is the last on which order lines and orders of that same day were loaded. Each delivery gets files of
-    its own first, as a real one has, so that reading it does not read the others.
+    its own first, as a real one has, so that reading it does not read the others. The history is nearly all of the
+    raw tables, so for a caller that reads it only once, `copy_history` costs far more than it saves.
     """
     loaded = F.to_date("_ingested_at")
     fresh_orders = ORDERS.typed(raw.read(ORDERS), "_ingested_at").where(F.col("fecha_pedido") == loaded)
@@ -55,9 +59,15 @@ def _around_one_day(raw: RawTables, warehouse: Warehouse) -> Iterator[tuple[str,
     def read(entity: Entity, folder: Location) -> DataFrame:
         return raw.spark.read.schema(ddl(bronze_spec(entity).columns)).parquet(str(folder))
 
-    history = {entity: raw.read(entity).withColumn(DELIVERY, due) for entity in ENTITIES}
-    with split_deliveries(warehouse, history) as deliveries:
-        for number, name in enumerate(("history", "day", "rest")):
+    names = dict(enumerate(("history", "day", "rest")))
+    tables = {entity: raw.read(entity).withColumn(DELIVERY, due) for entity in ENTITIES}
+    if not copy_history:
+        history = {entity: rows.where(F.col(DELIVERY) == 0).drop(DELIVERY) for entity, rows in tables.items()}
+        is_filled = in_parallel(raw.spark, lambda rows: not rows.isEmpty(), history.values())
+        yield names.pop(0), 0, dict(compress(history.items(), is_filled))
+        tables = {entity: rows.where(F.col("_ingested_at") >= day) for entity, rows in tables.items()}
+    with split_deliveries(warehouse, tables) as deliveries:
+        for number, name in names.items():
             folders = deliveries.get(number, {}).items()
             yield name, number, {entity: read(entity, folder) for entity, folder in folders if folder.exists()}
 
@@ -83,7 +93,7 @@ def refresh_small_delivery(spark: SparkSession, data_dir: str, warehouse: Wareho
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     report, before = [], {}
-    for delivery, number, rows in _around_one_day(RawTables(spark, data_dir), warehouse):
+    for delivery, number, rows in _around_one_day(RawTables(spark, data_dir), warehouse, copy_history=False):
         measured_update(warehouse, delivery, number, rows)
         for _, dataset, row_count, sales in table_sizes(warehouse).collect():
             report.append((delivery, dataset, row_count, row_count - before.get(dataset, 0), sales))

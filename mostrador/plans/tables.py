@@ -21,7 +21,8 @@ CleanRows = Callable[[Entity], DataFrame]
 def bronze_spec(entity: Entity) -> TableSpec:
     """The table of an entity's records as delivered."""
     comment = f"Raw {entity.label}: one row per record in a {entity.file_format.upper()} file, with its lineage"
-    return TableSpec("bronze", entity.raw_name, comment, {**entity.raw_fields, **LINEAGE})
+    varied = tuple(name for name, data_type in entity.fields.items() if data_type in ("bigint", "timestamp"))
+    return TableSpec("bronze", entity.raw_name, comment, {**entity.raw_fields, **LINEAGE}, varied=varied)
 
 
 def silver_spec(entity: Entity) -> TableSpec:
