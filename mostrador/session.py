@@ -22,6 +22,7 @@ R = TypeVar("R")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+ARTIFACT_ISOLATION = "spark.sql.artifact.isolation.enabled"
 ROWS_PER_PARTITION = 100_000
 MIN_CLUSTER_CORES = 500
 MIN_CLUSTER_PARTITIONS = 400
@@ -77,6 +78,9 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.files.minPartitionNum": str(4 * cores),
         # Left alone, a stream starts one task for each new file only to look up its size.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(expected_cores(spark)),
+        # A stream runs in a session of its own. Isolated, each update would get a new class loader on every executor,
+        # compile its generated code again and run that cold.
+        ARTIFACT_ISOLATION: "false",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

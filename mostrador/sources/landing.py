@@ -13,6 +13,9 @@ from mostrador.operators.frames import small_table
 from mostrador.sources.raw import LINEAGE
 from mostrador.sources.tables import NEVER_FORGET_FILES, ddl
 
+# The CSV parser takes a new buffer for every file, by default of a million characters. A longer line refills it.
+SMALL_CSV_BUFFER = {"inputBufferSize": "32768"}
+
 
 def with_lineage(rows: DataFrame) -> DataFrame:
     """Add to the rows of a file source the file that each came from and the time at which it was read."""
@@ -22,7 +25,7 @@ def with_lineage(rows: DataFrame) -> DataFrame:
 def read_csv_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
     """The records of the CSV files that arrive in `folder`. The header is skipped, and fields bind by position."""
     reader = spark.readStream.schema(ddl(dict.fromkeys(fields, "string"))).options(**NEVER_FORGET_FILES)
-    return with_lineage(reader.csv(folder, header=True, escape='"'))
+    return with_lineage(reader.options(**SMALL_CSV_BUFFER).csv(folder, header=True, escape='"'))
 
 
 def read_json_files(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
